@@ -3,15 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from closequarters.functions import reusable
+
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
 
+@reusable
 def time_bucket(time: Column | str, seconds: int) -> Column:
     """The number of whole periods of the given length from 1970 to an instant."""
     return F.floor(F.unix_seconds(time) / seconds)
 
 
+@reusable
 def utc_day(time: Column | str) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(time_bucket(time, SECONDS_PER_DAY).cast("int"))
@@ -22,6 +26,7 @@ def utc_minute(time: Column | str) -> Column:
     return F.timestamp_seconds(time_bucket(time, 60) * 60)
 
 
+@reusable
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """Whole seconds from one instant to another."""
     return F.unix_seconds(later) - F.unix_seconds(earlier)
@@ -30,3 +35,10 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 def shifted(time: Column | str, seconds: int) -> Column:
     """An instant moved forward, or back if ``seconds`` is negative."""
     return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS_PER_SECOND)
+
+
+@reusable
+def buckets_around(time: Column | str, reach_seconds: int, bucket_seconds: int) -> Column:
+    """The array of all time buckets that are at most ``reach_seconds`` before or after an instant."""
+    ends = (shifted(time, -reach_seconds), shifted(time, reach_seconds))
+    return F.sequence(*(time_bucket(end, bucket_seconds) for end in ends))

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from closequarters.functions import Operand, as_column
+from closequarters.functions import Operand, as_column, reusable
 
 # Mean radius of the Earth, and the length of a nautical mile.
 EARTH_RADIUS_NM = 3440.065
@@ -21,6 +21,7 @@ MARGIN_DEGREES = 1e-6
 MAP_CELL_DEGREES = 0.02
 
 
+@reusable
 def haversine_nm(lat_1: Operand, lon_1: Operand, lat_2: Operand, lon_2: Operand) -> Column:
     """Great-circle distance between two places; null if any coordinate is."""
     lat_1, lon_1, lat_2, lon_2 = map(as_column, (lat_1, lon_1, lat_2, lon_2))
@@ -67,6 +68,7 @@ def in_bounding_box(center_lat: float, center_lon: float, radius_nm: float) -> C
     return in_band & lon.between(west, east)
 
 
+@reusable
 def chart_position(
     lat: Operand, lon: Operand, center_lat: Operand, center_lon: Operand
 ) -> tuple[Column, Column]:
@@ -85,11 +87,13 @@ def place_on_chart(
     return center_lat + north / CHART_NM_PER_DEGREE, wrapped_degrees(center_lon + east / east_per_degree)
 
 
+@reusable
 def distance_key(distance_nm: Operand) -> Column:
     """A distance in whole billionths of a mile, so that its last bits never decide an order."""
     return F.floor(as_column(distance_nm) * 1e9 + 0.5)
 
 
+@reusable
 def speed_knots(distance_nm: Operand, seconds: Operand) -> Column:
     """The speed that covers a distance in the given time; null if no time passes."""
     return F.try_divide(as_column(distance_nm), as_column(seconds) / 3600.0)
@@ -101,6 +105,7 @@ def has_course(cog: Operand) -> Column:
     return (cog >= 0) & (cog < 360)
 
 
+@reusable
 def velocity_knots(sog: Operand, cog: Operand) -> tuple[Column, Column]:
     """The eastward and the northward part of a speed along a course."""
     sog, course = as_column(sog), F.radians(as_column(cog))

@@ -5,15 +5,17 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from closequarters.functions import as_column
+from closequarters.functions import as_column, reusable
 
 # Report times are written dd/MM/yyyy HH:mm:ss.
 _REPORT_TIME = r"\A\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d:\d\d\z"
 # Groups: digits before the point, digits after it, exponent.
 _NUMBER = r"\A *[+-]?(?=\.?\d)(\d*+)\.?+(\d*+)(?:[eE]([+-]?\d+))? *\z"
+_NUMBER_CHARACTERS = r"\A[\d .eE+-]++\z"
 _PLAIN_DIGITS = r"\A\d{1,18}\z"
 
 
+@reusable
 def report_time(text: Column | str) -> Column:
     """The UTC instant that a report time names."""
     text = as_column(text)
@@ -23,14 +25,16 @@ def report_time(text: Column | str) -> Column:
     return F.when(text.rlike(_REPORT_TIME), iso).try_cast("timestamp")
 
 
+@reusable
 def decimal_number(text: Column | str) -> Column:
     """A finite decimal number. A plain cast would also take 'NaN', 'inf', '12f' and hexadecimals."""
     text = as_column(text)
-    number = F.when(text.rlike(_NUMBER), text).try_cast("double")
+    number = F.when(text.rlike(_NUMBER_CHARACTERS), text).try_cast("double")
     # The remainder leaves a finite number as it is and turns an overflow such as 1e999 into NaN.
     return F.nanvl(number % math.inf, F.lit(None))
 
 
+@reusable
 def whole_number(text: Column | str) -> Column:
     """A whole number of 64 bits in any decimal spelling, such as '281000001.0' or '2.81e8'."""
     text = as_column(text)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closequarters.functions import reusable
 from closequarters.functions.clock import seconds_between
 from closequarters.functions.geo import haversine_nm, speed_knots
 from closequarters.operators.copies import collapse_copies, expand_copies
@@ -95,6 +96,7 @@ def is_jump(study: Study) -> Column:
     return judged & (speed > study.max_jump_speed_knots)
 
 
+@reusable
 def passes_gate(study: Study) -> Column:
     """The jump gate: no jump and, unless the study keeps them, no short gap.
 

@@ -6,6 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closequarters.functions import reusable
 from closequarters.functions.geo import HALF_CIRCUMFERENCE_NM, haversine_nm, in_bounding_box
 from closequarters.study import DEFAULT_STUDY, Study
 
@@ -27,6 +28,7 @@ def has_position() -> Column:
     return F.expr("lat >= -90 and lat <= 90 and lon >= -180 and lon <= 180")
 
 
+@reusable
 def is_valid(study: Study) -> Column:
     """In the period, from a well-formed vessel id and at possible coordinates."""
     return in_period(study) & has_vessel_id() & has_position()
@@ -40,6 +42,7 @@ def in_area_box(study: Study) -> Column:
     return in_bounding_box(study.center_lat, study.center_lon, study.radius_nm)
 
 
+@reusable
 def in_area(study: Study) -> Column:
     """Inside the study circle. The box comes first and spares far reports the trigonometry."""
     if study.radius_nm >= HALF_CIRCUMFERENCE_NM:
@@ -57,6 +60,7 @@ def has_moving_status(study: Study) -> Column:
     return reduce(and_, lacks_word, F.lit(True))
 
 
+@reusable
 def is_under_way(study: Study) -> Column:
     """Moving by both its speed and its status."""
     return has_moving_speed(study) & has_moving_status(study)

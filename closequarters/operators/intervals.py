@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.functions.clock import shifted, time_bucket
+from closequarters.functions.clock import buckets_around, shifted, time_bucket
 
 
 def each_vessel(encounters: DataFrame) -> DataFrame:
@@ -21,8 +21,7 @@ def points_around(
     """
     bucket_seconds = max(seconds, 60)
     start, end = shifted(time, -seconds), shifted(time, seconds)
-    buckets = F.sequence(time_bucket(start, bucket_seconds), time_bucket(end, bucket_seconds))
-    windows = moments.withColumn("bucket", F.explode(buckets))
+    windows = moments.withColumn("bucket", F.explode(buckets_around(time, seconds, bucket_seconds)))
     bucketed = points.withColumnRenamed("mmsi", "point_mmsi").withColumn(
         "point_bucket", time_bucket("event_time", bucket_seconds)
     )

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.functions import Operand, as_column
-from closequarters.functions.clock import seconds_between, shifted, time_bucket
+from closequarters.functions import Operand, as_column, reusable
+from closequarters.functions.clock import buckets_around, seconds_between, time_bucket
 from closequarters.functions.geo import MARGIN_DEGREES, NM_PER_DEGREE, haversine_nm
 
 # Sizes relative to the reach. With these a point visits four to five cells on average; smaller cells
@@ -41,6 +41,7 @@ class Grid:
         wanted = cell_degrees or REACHES_PER_CELL * reach_nm / NM_PER_DEGREE
         return cls(max(wanted, LEAST_CELL_DEGREES))
 
+    @reusable
     def cell(self, lat: Operand, lon: Operand) -> Column:
         """The number of the cell that holds a place."""
         row = self._row(as_column(lat))
@@ -49,23 +50,29 @@ class Grid:
 
     def cover(self, circles: DataFrame, lat: str, lon: str, radius_nm: Operand) -> DataFrame:
         """Each row once for every ``cell`` that its circle may overlap."""
-        lat, lon = F.col(lat), F.col(lon)
+        covered = circles
+        for step in self._covering_steps(lat, lon, radius_nm):
+            covered = covered.select("*", step)
+        return covered.drop("half_width", "grid_row", "row_length", "grid_column")
+
+    @reusable
+    def _covering_steps(self, lat: Operand, lon: Operand, radius_nm: Operand) -> tuple[Column, ...]:
+        lat, lon = as_column(lat), as_column(lon)
         half_height = F.greatest(as_column(radius_nm), F.lit(0.0)) / NM_PER_DEGREE + MARGIN_DEGREES
         stretch = F.sin(F.radians(half_height)) / F.cos(F.radians(lat))
         holds_pole = F.abs(lat) + half_height >= 90 - MARGIN_DEGREES
-        half_width = F.when(holds_pole, 180.0).otherwise(F.degrees(F.asin(stretch)))
         south = self._row(F.greatest(lat - half_height, F.lit(-90.0)))
         north = self._row(F.least(lat + half_height, F.lit(90.0)))
 
-        row, row_length = F.col("grid_row"), F.col("row_length")
-        west = self._column(lon - F.col("half_width"), row_length)
-        east = F.least(self._column(lon + F.col("half_width"), row_length), west + row_length - 1)
+        half_width, row, row_length = F.col("half_width"), F.col("grid_row"), F.col("row_length")
+        west = self._column(lon - half_width, row_length)
+        east = F.least(self._column(lon + half_width, row_length), west + row_length - 1)
         return (
-            circles.withColumn("half_width", half_width)
-            .withColumn("grid_row", F.explode(F.sequence(south, north)))
-            .withColumn("row_length", self._row_length(row))
-            .withColumn("grid_column", F.explode(F.sequence(west, east)))
-            .select(*circles.columns, self._number(row, F.col("grid_column"), row_length).alias("cell"))
+            F.when(holds_pole, 180.0).otherwise(F.degrees(F.asin(stretch))).alias("half_width"),
+            F.explode(F.sequence(south, north)).alias("grid_row"),
+            self._row_length(row).alias("row_length"),
+            F.explode(F.sequence(west, east)).alias("grid_column"),
+            self._number(row, F.col("grid_column"), row_length).alias("cell"),
         )
 
     def _row(self, lat: Column) -> Column:
@@ -118,13 +125,9 @@ def close_pairs(
 
     home = space_time_cell(time_bucket(time_a, bucket_seconds), grid.cell("lat_a", "lon_a"))
     residents = with_suffix(left, "a").withColumn("cell", home)
-    buckets_in_reach = F.sequence(
-        time_bucket(shifted(time_b, -max_seconds), bucket_seconds),
-        time_bucket(shifted(time_b, max_seconds), bucket_seconds),
-    )
     visitors = (
         grid.cover(with_suffix(right, "b"), "lat_b", "lon_b", max_distance_nm)
-        .withColumn("bucket", F.explode(buckets_in_reach))
+        .withColumn("bucket", F.explode(buckets_around(time_b, max_seconds, bucket_seconds)))
         .withColumn("cell", space_time_cell("bucket", "cell"))
         .drop("bucket")
     )
