@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.functions import evaluated_once
 from closequarters.functions.clock import SECONDS_PER_DAY, seconds_between, utc_day, utc_minute
+from closequarters.functions.columns import evaluated_once
 from closequarters.functions.geo import (
     CHART_NM_PER_DEGREE,
     NM_PER_DEGREE,
@@ -15,13 +15,15 @@ from closequarters.functions.geo import (
 )
 from closequarters.operators.candidates import PAIR
 from closequarters.operators.cleaning import track_columns
-from closequarters.operators.proximity import Grid, close_pairs, join_on_cell, space_time_cell, with_suffix
+from closequarters.operators.grid import cell_mates, place_extents
+from closequarters.operators.proximity import LIMITS_PER_CELL, close_pairs
 from closequarters.operators.tracks import legs, position_on_leg
 from closequarters.sources.workspace import stage
 from closequarters.study import DEFAULT_STUDY, Study
 
 # Divides a day, so that no piece of a leg crosses midnight.
 PIECE_SECONDS = 120
+USUAL_PIECE_NM = 0.25
 # Over one piece, flat and spherical distances differ by less than this factor up to 88 degrees latitude.
 PLANE_SLACK = 1.03
 
@@ -34,18 +36,13 @@ def interpolated_closest_approaches(points: DataFrame, study: Study = DEFAULT_ST
     geometry tells which of those pass close enough, and only they are measured second by second.
     """
     limit_nm = study.max_candidate_distance_nm
-    grid = Grid.for_reach(limit_nm, study.grid_degrees)
-    pieces = stage(_pieces(legs(points, study)))
-    reach_nm = (F.col("half_length_nm") + limit_nm * PLANE_SLACK / 2) * PLANE_SLACK
-    in_cells = grid.cover(pieces, "middle_lat", "middle_lon", reach_nm).withColumn(
-        "cell", space_time_cell("bucket", "cell")
-    )
-    side_a, side_b = (with_suffix(in_cells, side).withColumnRenamed(f"cell_{side}", "cell") for side in "ab")
-    together = join_on_cell(side_a, side_b).withColumns({
+    reach_nm = (F.col("half_length_nm") + limit_nm / 2) * PLANE_SLACK
+    box = place_extents("middle_lat", "middle_lon", reach_nm, LIMITS_PER_CELL * (max(limit_nm, 0) + USUAL_PIECE_NM))
+    together = cell_mates(stage(_pieces(legs(points, study))), box, owner="mmsi", same=["bucket"]).withColumns({
         "since": F.greatest("first_second_a", "first_second_b"),
         "until": F.least("last_second_a", "last_second_b"),
     })
-    passing = _passing_close(together.where("mmsi_a < mmsi_b and since <= until"), grid, limit_nm)
+    passing = _passing_close(together.where("since <= until"), limit_nm)
 
     second = F.col("second")
     distance = haversine_nm(*position_on_leg(second, "_a"), *position_on_leg(second, "_b"))
@@ -85,8 +82,8 @@ def _pieces(vessel_legs: DataFrame) -> DataFrame:
     )
 
 
-def _passing_close(together: DataFrame, grid: Grid, limit_nm: float) -> DataFrame:
-    """The pairs of pieces that may come within the limit, each from one of the cells they share."""
+def _passing_close(together: DataFrame, limit_nm: float) -> DataFrame:
+    """The pairs of pieces that may come within the limit."""
     since, narrowing = F.col("since"), F.expr("cos(radians(lat_a))")
     (lat_a, lon_a), (lat_b, lon_b) = position_on_leg(since, "_a"), position_on_leg(since, "_b")
     relative_motion = evaluated_once(
@@ -96,16 +93,8 @@ def _passing_close(together: DataFrame, grid: Grid, limit_nm: float) -> DataFram
         east_rate=F.expr("lon_rate_b - lon_rate_a") * narrowing,
     )
     wait = F.least(F.greatest(_time_to_closest(), F.lit(0.0)), F.expr("until - since"))
-    north, east = _offset_after(F.col("wait"))
-    lat, lon = position_on_leg(since + F.col("wait"), "_a")
-    # The place halfway between the two vessels is in reach of both pieces, and in just one cell.
-    halfway = grid.cell(lat + north / 2, lon + east / narrowing / 2)
-    return (
-        together.select("*", relative_motion)
-        .select("*", evaluated_once(wait=wait))
-        .where(F.hypot(north, east) <= limit_nm * PLANE_SLACK / NM_PER_DEGREE)
-        .where(space_time_cell("bucket_a", halfway) == F.col("cell"))
-    )
+    least_degrees = F.hypot(*_offset_after(wait))
+    return together.select("*", relative_motion).where(least_degrees <= limit_nm * PLANE_SLACK / NM_PER_DEGREE)
 
 
 def collision_course_warnings(
@@ -121,7 +110,7 @@ def collision_course_warnings(
         .agg(F.max(F.struct(*track_columns("cog"))).alias("last"))
         .select("mmsi", "minute_start", "last.*")
     )
-    pairs = close_pairs(latest, latest, range_nm, 0, F.expr("mmsi_a < mmsi_b"), time="minute_start")
+    pairs = close_pairs(latest, range_nm, max_seconds=0, time="minute_start")
 
     (east_a, north_a), (east_b, north_b) = velocity_knots("sog_a", "cog_a"), velocity_knots("sog_b", "cog_b")
     later = F.greatest("event_time_a", "event_time_b")

@@ -136,14 +136,16 @@ def nearest_vessels(points: DataFrame, max_distance_nm: float = 1.0, max_seconds
     """Every distinct position with the nearest point of another vessel, or nulls if none is in range."""
     position = ["mmsi", *FIX]
     fixes = points.select(position)
-    neighbor = F.struct(
-        distance_key("distance_nm").alias("distance_key"), "time_delta_seconds", "mmsi_b", "distance_nm"
-    )
-    pairs = close_pairs(fixes, fixes, max_distance_nm, max_seconds, F.expr("mmsi_a != mmsi_b"))
+    pairs = close_pairs(fixes, max_distance_nm, max_seconds).withColumn("distance_key", distance_key("distance_nm"))
+
+    def seen_from(own: str, other: str) -> str:
+        neighbor = f"struct(distance_key, time_delta_seconds, mmsi_{other} as nearest_mmsi, distance_nm)"
+        return f"struct({', '.join(f'{name}_{own} as {name}' for name in position)}, {neighbor} as neighbor)"
+
     return (
-        pairs.select(*(F.col(f"{name}_a").alias(name) for name in position), neighbor.alias("neighbor"))
+        pairs.selectExpr(f"inline(array({seen_from('a', 'b')}, {seen_from('b', 'a')}))")
         .unionByName(fixes, allowMissingColumns=True)
         .groupBy(position)
         .agg(F.min("neighbor").alias("nearest"))
-        .selectExpr(*position, "nearest.mmsi_b as nearest_mmsi", "nearest.distance_nm", "nearest.time_delta_seconds")
+        .select(*position, "nearest.nearest_mmsi", "nearest.distance_nm", "nearest.time_delta_seconds")
     )

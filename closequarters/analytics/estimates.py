@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closequarters.functions import evaluated_once
 from closequarters.functions.clock import utc_day
+from closequarters.functions.columns import evaluated_once
 from closequarters.functions.geo import map_cell
 from closequarters.functions.text import whole_number
 from closequarters.sources.sinks import read_or_empty, replace_partitions

@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from closequarters.analytics.encounters import EPISODE, MIDPOINT
 from closequarters.functions.clock import MICROS_PER_SECOND
-from closequarters.functions.geo import (
-    course_difference,
-    distance_key,
-    has_course,
-    haversine_nm,
-    velocity_knots,
-)
+from closequarters.functions.geo import course_difference, distance_key, has_course, haversine_nm, velocity_knots
 from closequarters.functions.text import whole_number
 from closequarters.operators.candidates import PAIR, is_contact
 from closequarters.operators.cleaning import is_jump, passes_gate

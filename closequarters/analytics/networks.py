@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.analytics.encounters import EPISODE
-from closequarters.functions.clock import time_bucket
 from closequarters.functions.geo import haversine_nm, map_cell
 from closequarters.operators.candidates import PAIR
 from closequarters.operators.components import with_component, with_region
+from closequarters.operators.grid import cell_mates, place_extents, time_extent
 from closequarters.operators.intervals import each_vessel
-from closequarters.operators.proximity import Grid, join_on_cell, with_suffix
+from closequarters.operators.proximity import LIMITS_PER_CELL
 from closequarters.sources.workspace import stage, stage_with_ids
 
 INCIDENT_BUCKET_SECONDS = 600
@@ -52,21 +52,19 @@ def multi_vessel_incidents(episodes: DataFrame, reach_nm: float = 1.0, least_ves
 
 
 def _simultaneous_links(episodes: DataFrame, reach_nm: float) -> DataFrame:
-    """Of two overlapping episodes one starts during the other, so starts are matched with spans."""
-    grid, place = Grid.for_reach(reach_nm), ("collision_lat", "collision_lon")
-    first_bucket, last_bucket = (time_bucket(time, INCIDENT_BUCKET_SECONDS) for time in ("start_time", "end_time"))
-    by_vessel = each_vessel(episodes)
-    starting = by_vessel.withColumn("cell", F.xxhash64("mmsi", first_bucket, grid.cell(*place)))
-    lasting = (
-        grid.cover(by_vessel, *place, reach_nm)
-        .withColumn("bucket", F.explode(F.sequence(first_bucket, last_bucket)))
-        .withColumn("cell", F.xxhash64("mmsi", "bucket", "cell"))
+    """The pairs of episodes that share a vessel and are close in both time and place."""
+    spans = each_vessel(episodes).selectExpr(
+        "episode_id", "mmsi", "start_time", "end_time", "collision_lat as lat", "collision_lon as lon"
     )
+    box = [
+        *place_extents("lat", "lon", reach_nm / 2, LIMITS_PER_CELL * reach_nm),
+        time_extent(F.unix_seconds("start_time"), F.unix_seconds("end_time"), INCIDENT_BUCKET_SECONDS),
+    ]
     return (
-        join_on_cell(starting, with_suffix(lasting, "other").withColumnRenamed("cell_other", "cell"))
-        .where("mmsi = mmsi_other and start_time between start_time_other and end_time_other")
-        .where(haversine_nm(*place, "collision_lat_other", "collision_lon_other") <= reach_nm)
-        .select("episode_id", "episode_id_other")
+        cell_mates(spans, box, owner="episode_id", same=["mmsi"])
+        .where("start_time_a <= end_time_b and start_time_b <= end_time_a")
+        .where(haversine_nm("lat_a", "lon_a", "lat_b", "lon_b") <= reach_nm)
+        .select("episode_id_a", "episode_id_b")
     )
 
 

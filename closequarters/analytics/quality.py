@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closequarters.functions import first_failure
 from closequarters.functions.clock import MICROS_PER_SECOND, seconds_between
+from closequarters.functions.columns import first_failure
 from closequarters.functions.geo import haversine_nm
 from closequarters.functions.text import decimal_number, report_time, whole_number
 from closequarters.operators import filters

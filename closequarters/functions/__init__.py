@@ -1,51 +1 @@
 """Column expressions for places, times and raw text."""
-
-from collections.abc import Callable, Mapping
-from functools import lru_cache, wraps
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.utils import get_active_spark_context
-
-Operand = Column | str | float
-
-
-def as_column(operand: Operand) -> Column:
-    """A string names a column and a number is a constant."""
-    if isinstance(operand, Column):
-        return operand
-    return F.col(operand) if isinstance(operand, str) else F.lit(operand)
-
-
-def reusable[**Arguments, Built](build: Callable[Arguments, Built]) -> Callable[Arguments, Built]:
-    """Build an expression from names and constants once per Spark context.
-
-    Every operator on a column is several calls into the JVM, which adds up to most of a second per
-    query or stream batch. Columns are immutable and belong to no frame, so they can be shared.
-    """
-    cached = lru_cache(typed=True)(lambda context, *args, **kwargs: build(*args, **kwargs))
-
-    @wraps(build)
-    def shared(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Built:
-        if any(isinstance(argument, Column) for argument in (*args, *kwargs.values())):
-            return build(*args, **kwargs)
-        return cached(get_active_spark_context(), *args, **kwargs)
-
-    return shared
-
-
-def evaluated_once(**columns: Column) -> Column:
-    """Select costly expressions as columns that later filters read instead of computing them again.
-
-    Spark pushes a filter through a projection by pasting the expression into every comparison that
-    uses it. It does not do so through a generator, and this one yields exactly one row.
-    """
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
-
-
-def first_failure[Label: (str, int)](tests: Mapping[Label, Column], otherwise: Label) -> Column:
-    """The label of the first test that a row does not pass. A test that gives null is not passed."""
-    outcome = F.lit(otherwise)
-    for label, test in reversed(tests.items()):
-        outcome = F.when(test, outcome).otherwise(label)
-    return outcome

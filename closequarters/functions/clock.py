@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from closequarters.functions import reusable
+from closequarters.functions.columns import reusable
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from closequarters.functions import Operand, as_column, reusable
+from closequarters.functions.columns import Operand, as_column, reusable
 
 # Mean radius of the Earth, and the length of a nautical mile.
 EARTH_RADIUS_NM = 3440.065
@@ -17,6 +17,7 @@ NM_PER_DEGREE = HALF_CIRCUMFERENCE_NM / 180
 CHART_NM_PER_DEGREE = 60.0
 # Added to every search bound, so that floating-point error never cuts off a point on the rim.
 MARGIN_DEGREES = 1e-6
+MARGIN_NM = MARGIN_DEGREES * NM_PER_DEGREE
 
 MAP_CELL_DEGREES = 0.02
 
@@ -43,6 +44,13 @@ def point_distance_nm(lat_1: float, lon_1: float, lat_2: float, lon_2: float) ->
     return math.asin(min(half_chord, 1.0)) * (2 * EARTH_RADIUS_NM)
 
 
+def earth_centered_nm(lat: Operand, lon: Operand) -> tuple[Column, Column, Column]:
+    """A place as x, y and z from the Earth's center. None differs between two places by more than their distance."""
+    lat, lon = F.radians(as_column(lat)), F.radians(as_column(lon))
+    from_axis = F.cos(lat) * EARTH_RADIUS_NM
+    return from_axis * F.cos(lon), from_axis * F.sin(lon), F.sin(lat) * EARTH_RADIUS_NM
+
+
 def wrapped_degrees(angle: Column) -> Column:
     """The same direction as an angle from -180 to 180. Angles in that range stay exact."""
     return angle - F.rint(angle / 360.0) * 360.0

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from closequarters.functions import as_column, reusable
+from closequarters.functions.columns import as_column, reusable
 
 # Report times are written dd/MM/yyyy HH:mm:ss.
 _REPORT_TIME = r"\A\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d:\d\d\z"
@@ -20,9 +20,10 @@ def report_time(text: Column | str) -> Column:
     """The UTC instant that a report time names."""
     text = as_column(text)
     day, month, year = F.substring(text, 1, 2), F.substring(text, 4, 2), F.substring(text, 7, 4)
-    # Casting ISO text takes about half the time of parsing by a pattern.
-    iso = F.concat(F.concat_ws("-", year, month, day), F.substring(text, 11, 9), F.lit("Z"))
-    return F.when(text.rlike(_REPORT_TIME), iso).try_cast("timestamp")
+    iso = F.concat(F.concat_ws("-", year, month, day), F.substring(text, 11, 9))
+    # Casting ISO text without a zone is several times faster than parsing a pattern or a zone per row.
+    wall_clock = F.when(text.rlike(_REPORT_TIME), iso).try_cast("timestamp_ntz")
+    return F.timestamp_seconds((wall_clock - F.expr("timestamp_ntz '1970-01-01'")).cast("bigint"))
 
 
 @reusable

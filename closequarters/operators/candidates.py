@@ -42,11 +42,9 @@ def find_candidates(points: DataFrame, study: Study = DEFAULT_STUDY) -> DataFram
     The points are read more than once, so stage them.
     """
     pairs = close_pairs(
-        points,
         points,
         study.max_candidate_distance_nm,
         study.max_time_delta_seconds,
-        F.expr("mmsi_a < mmsi_b"),
         cell_degrees=study.grid_degrees,
         bucket_seconds=study.time_bucket_seconds,
     )

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.functions import reusable
 from closequarters.functions.clock import seconds_between
+from closequarters.functions.columns import reusable
 from closequarters.functions.geo import haversine_nm, speed_knots
 from closequarters.operators.copies import collapse_copies, expand_copies
 from closequarters.operators.filters import moving_positions, with_center_distance

@@ -6,7 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.functions import reusable
+from closequarters.functions.columns import reusable
 from closequarters.functions.geo import HALF_CIRCUMFERENCE_NM, haversine_nm, in_bounding_box
 from closequarters.study import DEFAULT_STUDY, Study
 

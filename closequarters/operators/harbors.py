@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.functions.geo import HALF_CIRCUMFERENCE_NM, haversine_nm
-from closequarters.operators.proximity import Grid
+from closequarters.operators.grid import in_cells, place_extents
 from closequarters.sources.workspace import stage
 
 SEARCH_RADII_NM = (48.0, 384.0, 3072.0, HALF_CIRCUMFERENCE_NM + 1)
@@ -18,7 +18,7 @@ SEARCH_RADII_NM = (48.0, 384.0, 3072.0, HALF_CIRCUMFERENCE_NM + 1)
 def with_harbor(places: DataFrame, harbors: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Add ``harbor_id``: the nearest of the harbors whose circle holds the place, or null."""
     widest_nm = harbors.agg(F.max("radius_nm")).first()[0] or 0.0
-    matched = _nearest_in_reach(places, harbors, lat, lon, F.col("radius_nm"), Grid.for_reach(widest_nm))
+    matched = _nearest_in_reach(places, harbors, lat, lon, F.col("radius_nm"), max(4 * widest_nm, 1.0))
     return matched.select(*places.columns, "nearest.harbor_id")
 
 
@@ -31,8 +31,7 @@ def with_nearest_harbor(
     """
     found, searching = [], places
     for radius_nm in SEARCH_RADII_NM:
-        grid = Grid.for_reach(radius_nm / 4)
-        matched = stage(_nearest_in_reach(searching, harbors, lat, lon, F.lit(radius_nm), grid))
+        matched = stage(_nearest_in_reach(searching, harbors, lat, lon, F.lit(radius_nm), radius_nm))
         found.append(matched.where("nearest is not null"))
         unmatched = matched.where("nearest is null")
         if unmatched.isEmpty():
@@ -46,15 +45,16 @@ def with_nearest_harbor(
 
 
 def _nearest_in_reach(
-    places: DataFrame, harbors: DataFrame, lat: str, lon: str, reach_nm: Column, grid: Grid
+    places: DataFrame, harbors: DataFrame, lat: str, lon: str, reach_nm: Column, cell_nm: float
 ) -> DataFrame:
     circles = harbors.select("harbor_id", "center_lat", "center_lon", reach_nm.alias("reach_nm"))
-    covered = grid.cover(circles, "center_lat", "center_lon", "reach_nm")
+    covered = in_cells(circles, place_extents("center_lat", "center_lon", "reach_nm", cell_nm))
     distance = haversine_nm(lat, lon, "center_lat", "center_lon")
     in_reach = (F.col("own_cell") == F.col("cell")) & (distance <= F.col("reach_nm"))
     match = F.when(F.isnotnull("harbor_id"), F.struct(distance.alias("distance_nm"), "harbor_id"))
     return (
-        places.withColumn("own_cell", grid.cell(lat, lon))
+        in_cells(places, place_extents(lat, lon, 0.0, cell_nm))
+        .withColumnRenamed("cell", "own_cell")
         .join(covered, in_reach, "left")
         .groupBy(places.columns)
         .agg(F.min(match).alias("nearest"))

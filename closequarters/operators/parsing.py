@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.functions import evaluated_once
+from closequarters.functions.columns import evaluated_once
 from closequarters.functions.text import decimal_number, report_time, whole_number
 
 REPORT_TYPES = {

@@ -1,170 +1,50 @@
-"""The proximity join: all pairs of points that are close in both place and time.
+"""The proximity join: the pairs of points from two vessels that are close in both place and time.
 
-A join on inequalities alone would compare every point with every other. Here space and time are cut
-into cells. A left point goes to its own cell and a right point to each cell that its reach overlaps,
-so a close pair meets in exactly one cell, in an ordinary equality join. The reach is worked out from
-the limits asked for, so no pair is lost at wide limits, near the poles or across the 180th meridian.
+A join on inequalities alone would compare every point with every other. Here each point gets a box so
+large that the boxes of any close pair overlap, and only points that share a grid cell are measured. The
+boxes follow from the limits asked for, so no pair is lost however wide those are.
 """
 
-from __future__ import annotations
-
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.functions import Operand, as_column, reusable
-from closequarters.functions.clock import buckets_around, seconds_between, time_bucket
+from closequarters.functions.clock import seconds_between
 from closequarters.functions.geo import MARGIN_DEGREES, NM_PER_DEGREE, haversine_nm
+from closequarters.operators.grid import cell_mates, place_extents, time_extent
 
-# Sizes relative to the reach. With these a point visits four to five cells on average; smaller cells
-# mean more rows to shuffle and larger ones more pairs to compare.
-REACHES_PER_CELL = 4
-REACHES_PER_BUCKET = 2
-LEAST_CELL_DEGREES = 0.004
-
-POINTS_PER_SHARD = 2_000
-MOST_SHARDED_CELLS = 100_000
-
-_INDEX_BITS = 17
-
-
-@dataclass(frozen=True)
-class Grid:
-    """Cells of about equal area that cover the globe: rows of one height, shorter toward the poles."""
-
-    cell_degrees: float
-
-    @classmethod
-    def for_reach(cls, reach_nm: float, cell_degrees: float | None = None) -> Grid:
-        """The grid that suits a search radius, unless a cell height is asked for."""
-        wanted = cell_degrees or REACHES_PER_CELL * reach_nm / NM_PER_DEGREE
-        return cls(max(wanted, LEAST_CELL_DEGREES))
-
-    @reusable
-    def cell(self, lat: Operand, lon: Operand) -> Column:
-        """The number of the cell that holds a place."""
-        row = self._row(as_column(lat))
-        row_length = self._row_length(row)
-        return self._number(row, self._column(as_column(lon), row_length), row_length)
-
-    def cover(self, circles: DataFrame, lat: str, lon: str, radius_nm: Operand) -> DataFrame:
-        """Each row once for every ``cell`` that its circle may overlap."""
-        covered = circles
-        for step in self._covering_steps(lat, lon, radius_nm):
-            covered = covered.select("*", step)
-        return covered.drop("half_width", "grid_row", "row_length", "grid_column")
-
-    @reusable
-    def _covering_steps(self, lat: Operand, lon: Operand, radius_nm: Operand) -> tuple[Column, ...]:
-        lat, lon = as_column(lat), as_column(lon)
-        half_height = F.greatest(as_column(radius_nm), F.lit(0.0)) / NM_PER_DEGREE + MARGIN_DEGREES
-        stretch = F.sin(F.radians(half_height)) / F.cos(F.radians(lat))
-        holds_pole = F.abs(lat) + half_height >= 90 - MARGIN_DEGREES
-        south = self._row(F.greatest(lat - half_height, F.lit(-90.0)))
-        north = self._row(F.least(lat + half_height, F.lit(90.0)))
-
-        half_width, row, row_length = F.col("half_width"), F.col("grid_row"), F.col("row_length")
-        west = self._column(lon - half_width, row_length)
-        east = F.least(self._column(lon + half_width, row_length), west + row_length - 1)
-        return (
-            F.when(holds_pole, 180.0).otherwise(F.degrees(F.asin(stretch))).alias("half_width"),
-            F.explode(F.sequence(south, north)).alias("grid_row"),
-            self._row_length(row).alias("row_length"),
-            F.explode(F.sequence(west, east)).alias("grid_column"),
-            self._number(row, F.col("grid_column"), row_length).alias("cell"),
-        )
-
-    def _row(self, lat: Column) -> Column:
-        return F.floor((lat + 90.0) / self.cell_degrees)
-
-    def _row_length(self, row: Column) -> Column:
-        # A parabola is close enough to the cosine of the latitude, and comes out the same to the
-        # last bit on every machine.
-        northness = (row + 0.5) * (self.cell_degrees / 180)
-        return F.greatest(F.floor(northness * (1 - northness) * (4 * 360 / self.cell_degrees)), F.lit(1))
-
-    @staticmethod
-    def _column(lon: Column, row_length: Column) -> Column:
-        return F.floor((lon + 180.0) / 360.0 * row_length)
-
-    @staticmethod
-    def _number(row: Column, column: Column, row_length: Column) -> Column:
-        return F.shiftleft(row, _INDEX_BITS) + F.pmod(column, row_length)
-
-
-def space_time_cell(bucket: Operand, cell: Operand) -> Column:
-    """A time bucket and a grid cell packed into one number, which shuffles and sorts fastest."""
-    return F.shiftleft(as_column(bucket), 2 * _INDEX_BITS).bitwiseOR(as_column(cell))
-
-
-def with_suffix(frame: DataFrame, suffix: str) -> DataFrame:
-    """Rename all columns for one side of a self-join."""
-    return frame.toDF(*(f"{name}_{suffix}" for name in frame.columns))
+# With cells of this many times the limits, a point lands in two on average. Smaller cells mean more
+# rows to shuffle, and larger ones more pairs to compare.
+LIMITS_PER_CELL = 6
+LIMITS_PER_BUCKET = 4
+LEAST_CELL_NM = 0.01
 
 
 def close_pairs(
-    left: DataFrame,
-    right: DataFrame,
+    points: DataFrame,
     max_distance_nm: float,
     max_seconds: int,
-    condition: Column,
     time: str = "event_time",
     cell_degrees: float | None = None,
     bucket_seconds: int | None = None,
 ) -> DataFrame:
-    """Every pair of a left and a right point within both limits that meets ``condition``, once.
+    """Every pair of points with ``mmsi_a < mmsi_b`` that is within both limits, once.
 
-    Points have ``lat``, ``lon`` and a whole-second ``time``. The result has the left columns ending
-    in ``_a``, the right ones ending in ``_b``, ``time_delta_seconds`` and ``distance_nm``. The left
-    side is read twice, so stage it if it is costly to compute.
+    Points have ``mmsi``, ``lat``, ``lon`` and a whole-second ``time``. The result has their columns
+    ending in ``_a`` and ``_b``, ``time_delta_seconds`` and ``distance_nm``. The points are scanned twice,
+    so stage them. The cell and bucket sizes affect speed only, and are raised to at least the limits.
     """
-    grid = Grid.for_reach(max_distance_nm, cell_degrees)
-    bucket_seconds = max(bucket_seconds or REACHES_PER_BUCKET * max_seconds, 1)
-    time_a, time_b = f"{time}_a", f"{time}_b"
-
-    home = space_time_cell(time_bucket(time_a, bucket_seconds), grid.cell("lat_a", "lon_a"))
-    residents = with_suffix(left, "a").withColumn("cell", home)
-    visitors = (
-        grid.cover(with_suffix(right, "b"), "lat_b", "lon_b", max_distance_nm)
-        .withColumn("bucket", F.explode(buckets_around(time_b, max_seconds, bucket_seconds)))
-        .withColumn("cell", space_time_cell("bucket", "cell"))
-        .drop("bucket")
-    )
-
-    measures = {
-        "time_delta_seconds": F.abs(seconds_between(time_a, time_b)),
-        "distance_nm": haversine_nm("lat_a", "lon_a", "lat_b", "lon_b"),
-    }
+    cell_nm = cell_degrees * NM_PER_DEGREE if cell_degrees else LIMITS_PER_CELL * max_distance_nm
+    bucket_seconds = bucket_seconds or LIMITS_PER_BUCKET * max_seconds
+    second = F.unix_seconds(time)
+    box = [
+        *place_extents("lat", "lon", max_distance_nm / 2, max(cell_nm, max_distance_nm, LEAST_CELL_NM)),
+        time_extent(second, second + max(max_seconds, 0), max(bucket_seconds, max_seconds, 1)),
+    ]
+    delta = F.abs(seconds_between(f"{time}_a", f"{time}_b"))
+    distance = haversine_nm("lat_a", "lon_a", "lat_b", "lon_b")
     in_band = F.expr("abs(lat_a - lat_b)") <= max_distance_nm / NM_PER_DEGREE + MARGIN_DEGREES
-    is_close = (
-        (measures["time_delta_seconds"] <= max_seconds)
-        & in_band
-        & (measures["distance_nm"] <= max_distance_nm)
-    )
-    return join_on_cell(residents, visitors).where(condition & is_close).withColumns(measures).drop("cell")
-
-
-def join_on_cell(residents: DataFrame, visitors: DataFrame) -> DataFrame:
-    """Join two sides on ``cell``, sharing the work of crowded cells among several tasks.
-
-    A cell's work grows with the square of its rows, so it is a straggler long before adaptive
-    execution finds it large in bytes. The residents of such a cell are dealt into shards, and its
-    visitors go to every shard. The list of these cells is broadcast, and so is limited to the most
-    crowded; any others are joined whole.
-    """
-    crowded = residents.groupBy("cell").count().where(F.col("count") > POINTS_PER_SHARD)
-    # Size estimates do not see that visitors were multiplied, so the planner is told not to broadcast.
-    if crowded.isEmpty():
-        return residents.join(visitors.hint("merge"), "cell")
-    shard_counts = F.broadcast(
-        crowded.orderBy(F.desc("count"), "cell")
-        .limit(MOST_SHARDED_CELLS)
-        .select("cell", F.ceil(F.col("count") / POINTS_PER_SHARD).alias("shards"))
+    return (
+        cell_mates(points, box, owner="mmsi")
+        .where((delta <= max_seconds) & in_band & (distance <= max_distance_nm))
+        .withColumns({"time_delta_seconds": delta, "distance_nm": distance})
     )
-    shards = F.coalesce("shards", F.lit(1))
-    own_shard = F.pmod(F.xxhash64(*residents.columns), shards)
-    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
-    residents = residents.join(shard_counts, "cell", "left").withColumn("shard", own_shard)
-    visitors = visitors.join(shard_counts, "cell", "left").withColumn("shard", every_shard)
-    return residents.join(visitors.hint("merge"), ["cell", "shard"]).drop("shard", "shards")

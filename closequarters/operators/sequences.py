@@ -10,8 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closequarters.functions import as_column
 from closequarters.functions.clock import seconds_between, time_bucket
+from closequarters.functions.columns import as_column
 
 SLICE_SETTING = "spark.closequarters.sliceSeconds"
 DEFAULT_SLICE_SECONDS = 3600

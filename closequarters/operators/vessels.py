@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.operators.proximity import with_suffix
+from closequarters.operators.grid import with_suffix
 
 UNKNOWN_NAME = "Unknown"
 UNDEFINED_TYPE = "undefined"

@@ -9,12 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.operators.candidates import (
-    CANDIDATE_COLUMNS,
-    CANDIDATE_DETAIL,
-    top_candidates,
-    with_contact_columns,
-)
+from closequarters.operators.candidates import CANDIDATE_COLUMNS, CANDIDATE_DETAIL, top_candidates, with_contact_columns
 from closequarters.operators.cleaning import clean_points, track_columns
 from closequarters.operators.copies import expand_copies
 from closequarters.operators.intervals import each_vessel

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closequarters.functions import first_failure
 from closequarters.functions.clock import utc_day
+from closequarters.functions.columns import first_failure
 from closequarters.operators.filters import has_position, has_vessel_id, in_period
 from closequarters.operators.parsing import REPORT_SCHEMA, parse_reports
 from closequarters.sources.dataset import RAW_COLUMNS, RAW_SCHEMA

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from closequarters.functions import first_failure
 from closequarters.functions.clock import shifted
+from closequarters.functions.columns import first_failure
 from closequarters.operators.filters import is_valid
 from closequarters.operators.parsing import parse_reports
 from closequarters.sources.dataset import FEED_SCHEMA

@@ -50,7 +50,7 @@ class Study:
     trajectory_minutes: int = _parameter(10, "track length either side of an encounter")
     top_candidates: int = _parameter(100, "length of the candidate list")
     time_bucket_seconds: int | None = _parameter(None, "search bucket length; affects speed only")
-    grid_degrees: float | None = _parameter(None, "search cell height; affects speed only")
+    grid_degrees: float | None = _parameter(None, "search cell size; affects speed only")
 
     def __post_init__(self) -> None:
         for name in ("start", "end"):
