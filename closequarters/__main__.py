@@ -1,51 +1,8 @@
-"""Find the closest encounter of two moving vessels in daily AIS report files."""
+"""Makes ``python -m closequarters`` and ``spark-submit closequarters/__main__.py`` run the command line."""
 
 import sys
-from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser
-from collections.abc import Sequence
-from dataclasses import fields
-from datetime import datetime
-
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-
-from closequarters.plans.collision_report import NoEncounterError, run_collision_report
-from closequarters.study import Study
-
-_OPTION_KINDS = {
-    "bool": {"action": "store_true"},
-    "datetime": {"type": datetime.fromisoformat},
-    "float": {"type": float},
-    "int": {"type": int},
-    "tuple[str, ...]": {"type": lambda text: tuple(filter(None, text.split(","))), "metavar": "WORD,WORD"},
-}
-
-
-def parse_arguments(arguments: Sequence[str] | None = None) -> tuple[str, str, Study]:
-    """The input, the output folder and the study. Every field of ``Study`` is an option."""
-    parser = ArgumentParser("closequarters", description=__doc__, formatter_class=ArgumentDefaultsHelpFormatter)
-    parser.add_argument("--input", required=True, help="glob or folder of report files")
-    parser.add_argument("--output-dir", required=True, help="folder for the report")
-    for field in fields(Study):
-        kind = _OPTION_KINDS[field.type.removesuffix(" | None")]
-        option = "--" + field.name.replace("_", "-")
-        parser.add_argument(option, default=field.default, help=field.metadata["meaning"], **kind)
-    values = vars(parser.parse_args(arguments))
-    return values.pop("input"), values.pop("output_dir"), Study(**values)
-
-
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Write the report and print its summary. The exit status is 1 if there was no encounter."""
-    input_path, output_dir, study = parse_arguments(arguments)
-    spark = SparkSession.builder.appName("closequarters").getOrCreate()
-    try:
-        summary = run_collision_report(spark, input_path, output_dir, study)
-    except NoEncounterError as error:
-        print(error, file=sys.stderr)
-        return 1
-    print(summary.select(F.to_json(F.struct("*"), {"timeZone": "UTC", "pretty": "true"})).first()[0])
-    return 0
 
+from closequarters.cli import main
 
 if __name__ == "__main__":
     sys.exit(main())

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import seconds_between, time_bucket, utc_day
-from closequarters.functions.geo import distance_key
 from closequarters.operators.candidates import (
     PAIR,
     as_closeness_struct,
@@ -15,9 +14,7 @@ from closequarters.operators.candidates import (
     unpack_closest,
     with_contact_columns,
 )
-from closequarters.operators.cleaning import FIX
 from closequarters.operators.intervals import each_vessel
-from closequarters.operators.proximity import close_pairs
 from closequarters.operators.sequences import sessions
 from closequarters.operators.vessels import with_both_vessels, with_completed_names
 from closequarters.study import DEFAULT_STUDY, EPISODE_GAP_SECONDS, Study
@@ -130,22 +127,3 @@ def threshold_sensitivity(
         F.expr("count(distinct mmsi) as vessels"),
     )
     return under_all_limits(points.sparkSession.range(1)).drop("id").join(counts, limits, "left").fillna(0)
-
-
-def nearest_vessels(points: DataFrame, max_distance_nm: float = 1.0, max_seconds: int = 60) -> DataFrame:
-    """Every distinct position with the nearest point of another vessel, or nulls if none is in range."""
-    position = ["mmsi", *FIX]
-    fixes = points.select(position)
-    pairs = close_pairs(fixes, max_distance_nm, max_seconds).withColumn("distance_key", distance_key("distance_nm"))
-
-    def seen_from(own: str, other: str) -> str:
-        neighbor = f"struct(distance_key, time_delta_seconds, mmsi_{other} as nearest_mmsi, distance_nm)"
-        return f"struct({', '.join(f'{name}_{own} as {name}' for name in position)}, {neighbor} as neighbor)"
-
-    return (
-        pairs.selectExpr(f"inline(array({seen_from('a', 'b')}, {seen_from('b', 'a')}))")
-        .unionByName(fixes, allowMissingColumns=True)
-        .groupBy(position)
-        .agg(F.min("neighbor").alias("nearest"))
-        .select(*position, "nearest.nearest_mmsi", "nearest.distance_nm", "nearest.time_delta_seconds")
-    )

@@ -79,7 +79,8 @@ def _on_chart(rows: DataFrame, lat: str, lon: str, study: Study) -> DataFrame:
 def _transit_cells(points: DataFrame, study: Study) -> DataFrame:
     """The cells that each through voyage crossed, with when and how fast."""
     progress = haversine_nm("start_lat", "start_lon", "end_lat", "end_lon")
-    transits = voyages(points).where(progress >= F.greatest(F.lit(LEAST_TRANSIT_NM), F.col("length_nm") * LEAST_DIRECTNESS))
+    is_direct = progress >= F.col("length_nm") * LEAST_DIRECTNESS
+    transits = voyages(points).where(is_direct & (progress >= LEAST_TRANSIT_NM))
     return (
         _on_chart(voyage_points(points), "lat", "lon", study)
         .groupBy(*VOYAGE, *_CELL)
@@ -122,8 +123,8 @@ def _spaced_out(densest_first: Iterator[tuple]) -> Iterator[tuple]:
 
 def _catchments(waypoints: DataFrame) -> DataFrame:
     """The nearest waypoint of every cell that has one within the spacing."""
-    nearest = _spread(waypoints, SPACING_CELLS).groupBy(_CELL).agg(F.min(F.struct("distance", "waypoint")).alias("nearest"))
-    return nearest.select(*_CELL, "nearest.*")
+    nearest = F.min(F.struct("distance", "waypoint")).alias("nearest")
+    return _spread(waypoints, SPACING_CELLS).groupBy(_CELL).agg(nearest).select(*_CELL, "nearest.*")
 
 
 def _links(visits: DataFrame, catchments: DataFrame, least_vessels: int) -> DataFrame:
@@ -137,7 +138,8 @@ def _links(visits: DataFrame, catchments: DataFrame, least_vessels: int) -> Data
     links = stage(
         calls.withColumn("before", before)
         .where("before is not null")
-        .groupBy(F.least("before", "waypoint").alias("from_waypoint"), F.greatest("before", "waypoint").alias("to_waypoint"))
+        .selectExpr("*", "least(before, waypoint) as from_waypoint", "greatest(before, waypoint) as to_waypoint")
+        .groupBy(_LINK)
         .agg(
             F.expr("count(*) as passages"),
             F.expr("count(distinct mmsi) as vessels"),

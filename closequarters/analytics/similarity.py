@@ -94,7 +94,8 @@ def _prefix_partners(doubtful: DataFrame, routes: DataFrame) -> DataFrame:
     index = with_suffix(rarest_cells(routes, f"{GOOD_SIMILARITY - _SLACK}D"), "other")
     return (
         probes.join(index.hint("merge"), F.expr("cell = cell_other"))
-        .where("least(size - position, size_other - position_other) * (1 + threshold) >= threshold * (size + size_other)")
+        .withColumn("most_shared", F.expr("least(size - position, size_other - position_other)"))
+        .where("most_shared * (1 + threshold) >= threshold * (size + size_other)")
         .select("route", "route_other")
     )
 

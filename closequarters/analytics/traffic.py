@@ -8,7 +8,7 @@ from closequarters.functions.geo import MAP_CELL_DEGREES, has_course, map_cell
 from closequarters.operators.grid import with_suffix
 
 MAP_KEYS = ("time_bucket", "lat_cell", "lon_cell")
-NEAR_KEYS = tuple(f"near_{key}" for key in MAP_KEYS)
+BLOCK_KEYS = ("time_block", "lat_block", "lon_block")
 QUADRANTS = ("ne", "se", "sw", "nw")
 KEYS_PER_BLOCK = 6
 
@@ -21,32 +21,39 @@ def with_map_keys(
     return points.select("*", bucket, *map_cell(degrees=cell_degrees))
 
 
-def with_near_keys(keyed: DataFrame, keys_per_block: int = 1) -> DataFrame:
-    """Each row once per block of map keys that its 3 x 3 x 3 surroundings touch, named in ``NEAR_KEYS``.
+def with_near_blocks(keyed: DataFrame) -> DataFrame:
+    """Each row once per block of map keys that its 3 x 3 x 3 surroundings touch, named in ``BLOCK_KEYS``.
 
-    Blocks of one key give 27 rows; larger blocks give few, since most surroundings lie inside one.
+    That is two or three rows on average, where one per surrounding key would be 27.
     """
-    for key, near_key in zip(MAP_KEYS, NEAR_KEYS):
-        first, last = (F.floor((F.col(key) + step) / keys_per_block) for step in (-1, 1))
-        keyed = keyed.withColumn(near_key, F.explode(F.sequence(first, last)))
+    for key, block in zip(MAP_KEYS, BLOCK_KEYS):
+        first, last = (F.floor((F.col(key) + step) / KEYS_PER_BLOCK) for step in (-1, 1))
+        keyed = keyed.withColumn(block, F.explode(F.sequence(first, last)))
     return keyed
 
 
 def surrounding_traffic(points: DataFrame) -> DataFrame:
-    """For every map key at or beside traffic, occupied or not, the number of points around it."""
+    """For every map key at or beside traffic, occupied or not, the number of points around it.
+
+    Occupied keys are shuffled to the few blocks that they touch, and spread over their surroundings there.
+    """
     occupied = with_map_keys(points).groupBy(*MAP_KEYS).agg(F.sum("copies").alias("points"))
-    spread = with_near_keys(occupied).groupBy(*NEAR_KEYS).agg(F.sum("points"))
-    return spread.toDF(*MAP_KEYS, "nearby_points")
+    spread = with_near_blocks(occupied).repartition(*BLOCK_KEYS)
+    for key, block in zip(MAP_KEYS, BLOCK_KEYS):
+        first = F.greatest(F.col(key) - 1, F.col(block) * KEYS_PER_BLOCK)
+        last = F.least(F.col(key) + 1, (F.col(block) + 1) * KEYS_PER_BLOCK - 1)
+        spread = spread.withColumn(key, F.explode(F.sequence(first, last)))
+    return spread.groupBy(*BLOCK_KEYS, *MAP_KEYS).agg(F.sum("points").alias("nearby_points")).drop(*BLOCK_KEYS)
 
 
 def neighborhood_congestion(points: DataFrame) -> DataFrame:
     """Per occupied minute and map cell: its points and vessels, alone and with the 26 keys around it."""
     keyed = with_map_keys(points)
     presences = keyed.groupBy(*MAP_KEYS, "mmsi").agg(F.sum("copies").alias("copies"))
-    own_blocks = {near: F.floor(F.col(key) / KEYS_PER_BLOCK) for key, near in zip(MAP_KEYS, NEAR_KEYS)}
+    own_blocks = {block: F.floor(F.col(key) / KEYS_PER_BLOCK) for key, block in zip(MAP_KEYS, BLOCK_KEYS)}
     occupied = keyed.select(*MAP_KEYS).distinct().withColumns(own_blocks)
-    around = with_suffix(with_near_keys(presences, KEYS_PER_BLOCK), "b")
-    same_block = " and ".join(f"{key} = {key}_b" for key in NEAR_KEYS)
+    around = with_suffix(with_near_blocks(presences), "b")
+    same_block = " and ".join(f"{key} = {key}_b" for key in BLOCK_KEYS)
     adjacent = " and ".join(f"abs({key} - {key}_b) <= 1" for key in MAP_KEYS)
     same_key = " and ".join(f"{key} = {key}_b" for key in MAP_KEYS)
     return (

@@ -10,9 +10,11 @@ transmitters that send none, or share that too, are still told apart while they
 """
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -30,6 +32,7 @@ from closequarters.study import DEFAULT_STUDY, Study
 MAX_COAST_SECONDS = 600
 POSITION_SLACK_NM = 0.25
 LEAST_MANEUVER_KNOTS = 10.0
+SQUARE_DEGREES = 0.1
 # Position jumps last up to three reports, so a shorter trip is taken for one.
 LEAST_TRIP_POSITIONS = 4
 
@@ -96,9 +99,16 @@ def _track_of_each_trip(on_trips: DataFrame, study: Study) -> DataFrame:
     fix = F.struct("second", "lat", "lon")
     trips = (
         on_trips.groupBy("mmsi", "trip")
-        .agg(F.min("callsign").alias("callsign"), F.min(fix).alias("first"), F.max(fix).alias("last"), F.count("*").alias("positions"))
+        .agg(
+            F.min("callsign").alias("callsign"),
+            F.min(fix).alias("first"),
+            F.max(fix).alias("last"),
+            F.count("*").alias("positions"),
+        )
         .where(F.col("positions") >= LEAST_TRIP_POSITIONS)
-        .selectExpr("mmsi", "callsign", "first.*", "last.second as end", "last.lat as end_lat", "last.lon as end_lon", "trip")
+        .selectExpr(
+            "mmsi", "callsign", "first.*", "last.second as end", "last.lat as end_lat", "last.lon as end_lon", "trip"
+        )
     )
     chained = stage(scan_groups(
         trips,
@@ -123,7 +133,7 @@ class _Position(NamedTuple):
     in_slice: bool
 
 
-@dataclass
+@dataclass(eq=False)
 class _Tracklet:
     last: _Position
     callsign: str | None = None
@@ -131,28 +141,51 @@ class _Tracklet:
 
 
 def _follow(study: Study, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Nearest-neighbor tracking over one slice and its lead-in."""
-    tracklets: list[_Tracklet] = []
+    """Nearest-neighbor tracking over one slice and its lead-in.
+
+    Open tracklets are filed by map square. Nearly every position continues one in its own square, so
+    only the few that do not are compared with all the vessels that are using the id at the time.
+    """
+    by_square: dict[tuple, list[_Tracklet]] = defaultdict(list)
     for step_no, position in enumerate(map(_Position._make, rows)):
-        tracklets = [one for one in tracklets if position.second - one.last.second <= MAX_COAST_SECONDS]
-        misses = [_miss_nm(study, one, position) for one in tracklets]
-        if min(misses, default=math.inf) < math.inf:
-            tracklet = tracklets[misses.index(min(misses))]
+        tracklet = (
+            _best_fit(study, by_square[_square(position)], position, POSITION_SLACK_NM)
+            or _best_fit(study, chain.from_iterable(by_square.values()), position, math.inf)
+        )
+        if tracklet is None:
+            tracklet = _Tracklet(position)
         else:
-            tracklets.append(tracklet := _Tracklet(position))
+            by_square[left := _square(tracklet.last)].remove(tracklet)
+            if not by_square[left]:
+                del by_square[left]
         if position.in_slice:
             if tracklet.first_own_position is None:
                 tracklet.first_own_position = position.position_id
             taken_over_from = None if tracklet.last.in_slice else tracklet.last.position_id
             yield position.position_id, tracklet.first_own_position, step_no, taken_over_from
         tracklet.last, tracklet.callsign = position, tracklet.callsign or position.callsign
+        by_square[_square(position)].append(tracklet)
+
+
+def _square(position: _Position) -> tuple[float, float]:
+    return position.lat // SQUARE_DEGREES, position.lon // SQUARE_DEGREES
+
+
+def _best_fit(study: Study, tracklets: Iterable[_Tracklet], position: _Position, limit_nm: float) -> _Tracklet | None:
+    """The tracklet that misses a position by least, if that is less than the limit."""
+    best = None
+    for tracklet in tracklets:
+        if (miss_nm := _miss_nm(study, tracklet, position)) < limit_nm:
+            best, limit_nm = tracklet, miss_nm
+    return best
 
 
 def _miss_nm(study: Study, tracklet: _Tracklet, position: _Position) -> float:
     """How far a position lies from a tracklet's dead reckoning; infinite if it cannot belong to it."""
-    if tracklet.callsign and position.callsign and tracklet.callsign != position.callsign:
-        return math.inf
     last = tracklet.last
+    other_sign = tracklet.callsign and position.callsign and tracklet.callsign != position.callsign
+    if other_sign or position.second - last.second > MAX_COAST_SECONDS:
+        return math.inf
     hours = (position.second - last.second) / 3600
     speeds = [study.max_sog_knots if sog is None else sog for sog in (last.sog, position.sog)]
     possible_knots = min(max(speeds) + LEAST_MANEUVER_KNOTS, study.max_jump_speed_knots)

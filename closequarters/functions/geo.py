@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +45,14 @@ def point_distance_nm(lat_1: float, lon_1: float, lat_2: float, lon_2: float) ->
     return math.asin(min(half_chord, 1.0)) * (2 * EARTH_RADIUS_NM)
 
 
+def array_distance_nm(lat_1: np.ndarray, lon_1: np.ndarray, lat_2: np.ndarray, lon_2: np.ndarray) -> np.ndarray:
+    """The same for arrays of numbers."""
+    north, east = np.sin(np.radians(lat_2 - lat_1) / 2), np.sin(np.radians(lon_2 - lon_1) / 2)
+    narrowing = np.cos(np.radians(lat_1)) * np.cos(np.radians(lat_2))
+    half_chord = np.sqrt(north * north + narrowing * (east * east))
+    return np.arcsin(np.minimum(half_chord, 1.0)) * (2 * EARTH_RADIUS_NM)
+
+
 def earth_centered_nm(lat: Operand, lon: Operand) -> tuple[Column, Column, Column]:
     """A place as x, y and z from the Earth's center. None differs between two places by more than their distance."""
     lat, lon = F.radians(as_column(lat)), F.radians(as_column(lon))

@@ -90,7 +90,9 @@ def learn_corrections(cases: DataFrame) -> DataFrame:
 
 def forecast(cases: DataFrame, corrections: DataFrame) -> DataFrame:
     """Add ``predicted_lat`` and ``predicted_lon``. With nothing learned, this is plain dead reckoning."""
-    anywhere = corrections.where("lat_cell is null").selectExpr("speed_band", "ahead as usual_ahead", "aside as usual_aside")
+    anywhere = corrections.where("lat_cell is null").selectExpr(
+        "speed_band", "ahead as usual_ahead", "aside as usual_aside"
+    )
     ahead, aside = F.expr("coalesce(ahead, usual_ahead, 1)"), F.expr("coalesce(aside, usual_aside, 0)")
     east = ahead * F.col("run_east") + aside * F.col("run_north")
     north = ahead * F.col("run_north") - aside * F.col("run_east")

@@ -23,7 +23,8 @@ def motion_counts(points: DataFrame) -> DataFrame:
     motion = F.floor(F.col("cog") / (360 / COURSE_BANDS)) * SPEED_BANDS + speed_band
     return (
         points.where(has_course("cog"))
-        .groupBy("mmsi", utc_day("event_time").alias("event_day"), *map_cell(degrees=CELL_DEGREES), motion.alias("motion"))
+        .withColumns({"event_day": utc_day("event_time"), "motion": motion})
+        .groupBy("mmsi", "event_day", *map_cell(degrees=CELL_DEGREES), "motion")
         .agg(F.sum("copies").alias("points"))
     )
 
@@ -34,7 +35,10 @@ def learn_usual_motion(counts: DataFrame) -> DataFrame:
         counts.groupBy(*_CELL, "motion")
         .agg(F.sum("points").alias("seen"))
         .groupBy(_CELL)
-        .agg(F.sum("seen").alias("in_cell"), F.map_from_entries(F.collect_list(F.struct("motion", "seen"))).alias("by_motion"))
+        .agg(
+            F.sum("seen").alias("in_cell"),
+            F.map_from_entries(F.collect_list(F.struct("motion", "seen"))).alias("by_motion"),
+        )
     )
 
 

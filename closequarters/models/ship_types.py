@@ -35,8 +35,14 @@ _PER_VESSEL = {
     "mean_lon": "avg(if(inside, lon + 180, null))",
     "lat_spread": "stddev_pop(if(inside, lat, null))",
     "lon_spread": "stddev_pop(if(inside, lon, null))",
-    **{f"share_to_{high}_knots": f"avg(int(moving_sog >= {low} and moving_sog < {high}))" for low, high in pairwise(SPEED_BANDS_KNOTS)},
-    **{f"share_to_{high}_seconds": f"avg(int(gap >= {low} and gap < {high}))" for low, high in pairwise(INTERVAL_BANDS_SECONDS)},
+    **{
+        f"share_to_{high}_knots": f"avg(int(moving_sog >= {low} and moving_sog < {high}))"
+        for low, high in pairwise(SPEED_BANDS_KNOTS)
+    },
+    **{
+        f"share_to_{high}_seconds": f"avg(int(gap >= {low} and gap < {high}))"
+        for low, high in pairwise(INTERVAL_BANDS_SECONDS)
+    },
 }
 FEATURES = list(_PER_VESSEL)
 
@@ -71,5 +77,9 @@ def infer_ship_types(points: DataFrame, valid: DataFrame, study: Study = DEFAULT
     )
     model = train_classifier(vessels.where("split = 'train'").withColumnRenamed("ship_type", "label"), "mmsi", FEATURES)
     return classify(model, vessels).selectExpr(
-        "mmsi", f"coalesce(ship_type, '{UNDEFINED_TYPE}') as declared_type", "split", "predicted as predicted_type", "confidence"
+        "mmsi",
+        f"coalesce(ship_type, '{UNDEFINED_TYPE}') as declared_type",
+        "split",
+        "predicted as predicted_type",
+        "confidence",
     )

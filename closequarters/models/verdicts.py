@@ -66,7 +66,8 @@ def _with_relative_motion(nearby: DataFrame) -> DataFrame:
     """Compare each report with the other vessel's last one, carried forward by dead reckoning."""
     so_far = Window.partitionBy("review_id").orderBy("event_time", "mmsi").rowsBetween(Window.unboundedPreceding, -1)
     report, is_first = F.struct(*track_columns("cog")), F.col("party") == 0
-    of_first, of_second = (F.last(F.when(side, report), ignorenulls=True).over(so_far) for side in (is_first, ~is_first))
+    of_first = F.last(F.when(is_first, report), ignorenulls=True).over(so_far)
+    of_second = F.last(F.when(~is_first, report), ignorenulls=True).over(so_far)
     paired = nearby.withColumns({
         "own": F.when(is_first, of_first).otherwise(of_second),
         "other": F.when(is_first, of_second).otherwise(of_first),

@@ -6,9 +6,9 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closequarters.functions.geo import METERS_PER_NM, distance_key
+from closequarters.functions.geo import MARGIN_NM, METERS_PER_NM, distance_key
 from closequarters.operators.copies import expand_copies, most_copies
-from closequarters.operators.proximity import close_pairs
+from closequarters.operators.proximity import close_pairs, pilot_sample
 from closequarters.sources.workspace import stage
 from closequarters.study import DEFAULT_STUDY, Study
 
@@ -32,7 +32,6 @@ _TIE_BREAKS = (
     "name_a", "name_b", "sog_a", "sog_b", "cog_a", "cog_b", "length_m_a", "length_m_b",
 )
 PAIR = ("mmsi_a", "mmsi_b")
-FIRST_SEARCH_SHARE = 1 / 8
 
 
 def find_candidates(points: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -120,16 +119,12 @@ def rank_closest(candidates: DataFrame, count: int) -> DataFrame:
 def top_candidates(points: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The study's list of closest candidates among staged points, ranked and staged.
 
-    In dense traffic the list fills up with pairs far closer than the study's limit, and the work of a
-    search grows with the square of its radius. So a small radius is tried first: if it fills the list,
-    nothing farther apart can be on it. Otherwise the search is repeated at the full radius.
+    If a pilot sample fills the list, nothing farther apart than its last entry can be on the true list,
+    so that is the radius at which all the points are searched.
     """
-    count = max(study.top_candidates, 0)
-    first_radius = study.max_candidate_distance_nm * FIRST_SEARCH_SHARE
-    nearest = find_candidates(points, replace(study, max_candidate_distance_nm=first_radius))
-    # A pair on the very rim could tie with one just outside it.
-    nearest = nearest.where(distance_key("distance_nm") < distance_key(first_radius))
-    top = stage(rank_closest(nearest, count))
-    if top.count() == count:
-        return top
-    return stage(rank_closest(find_candidates(points, study), count))
+    if (pilot := pilot_sample(points)) is not None:
+        last = top_candidates(pilot, study).where(F.col("encounter_rank") == study.list_length).first()
+        if last is not None:
+            radius_nm = min(last.distance_nm + MARGIN_NM, study.max_candidate_distance_nm)
+            study = replace(study, max_candidate_distance_nm=radius_nm)
+    return stage(rank_closest(find_candidates(points, study), study.list_length))

@@ -20,7 +20,9 @@ TRACK_ORDER = (
     "ship_type", "mobile_type",
 )
 EVERY_COLUMN = TRACK_ORDER[-1]
+# A fix is a time and a place, and a position is one vessel's fix.
 FIX = ("event_time", "lat", "lon")
+POSITION = ("mmsi", *FIX)
 FIX_SCHEMA = "mmsi bigint, event_time timestamp, lat double, lon double"
 STEP_COLUMNS = ("dt_hours", "segment_nm", "observed_speed_knots")
 STEP_ROW_SCHEMA = REPORT_SCHEMA + "".join(f", {name} double" for name in ("distance_to_center_nm", *STEP_COLUMNS))

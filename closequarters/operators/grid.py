@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from closequarters.functions.columns import Operand, as_column, reusable
 from closequarters.functions.geo import MARGIN_NM, earth_centered_nm
+from closequarters.sources.workspace import stage
 
 ROWS_PER_SHARD = 2_000
-MOST_SHARDED_CELLS = 100_000
 CENSUS_SHARE = 0.02
 
 
@@ -60,50 +60,65 @@ def with_suffix(frame: DataFrame, suffix: str) -> DataFrame:
     return frame.toDF(*(f"{name}_{suffix}" for name in frame.columns))
 
 
-def cell_mates(rows: DataFrame, extents: Sequence[Extent], owner: str, same: Sequence[str] = ()) -> DataFrame:
+def cell_mates(
+    rows: DataFrame,
+    extents: Sequence[Extent],
+    owner: str,
+    same: Sequence[str] = (),
+    seekers: DataFrame | None = None,
+) -> DataFrame:
     """Once each, the pairs of rows that share a cell, among which are all whose boxes overlap.
 
     Columns end in ``_a`` and ``_b``, and ``_a`` has the lesser ``owner``; rows of one owner are never
     paired. Both sides of the join read one shuffle. The rows are scanned twice, so stage them.
+
+    If ``seekers`` are given, ``_a`` is one of those instead, and ``_b`` a row of any other owner.
     """
-    placed = in_cells(rows, extents, same)
-    if crowds := _crowded_cells(in_cells(rows.sample(CENSUS_SHARE, seed=0), extents, same), owner):
-        placed = _sharded(placed, crowds, owner)
-    meet = f"cell_a = cell_b and {owner}_a < {owner}_b and (guest_bits_a & guest_bits_b) = 0"
+    layout = _shard_layout(in_cells(rows.sample(CENSUS_SHARE, seed=0), extents, same), owner)
+
+    def placed(side: DataFrame) -> DataFrame:
+        in_grid = in_cells(side, extents, same)
+        return in_grid if layout is None else _sharded(in_grid, layout, owner)
+
+    right = placed(rows)
+    left, comparison = (right, "<") if seekers is None else (placed(seekers), "!=")
+    meet = f"cell_a = cell_b and {owner}_a {comparison} {owner}_b and (guest_bits_a & guest_bits_b) = 0"
     # Size estimates do not see that rows were multiplied, so the planner is told not to broadcast.
-    pairs = with_suffix(placed, "a").join(with_suffix(placed, "b").hint("merge"), F.expr(meet))
+    pairs = with_suffix(left, "a").join(with_suffix(right, "b").hint("merge"), F.expr(meet))
     return pairs.drop("cell_a", "cell_b", "guest_bits_a", "guest_bits_b")
 
 
-def _crowded_cells(census: DataFrame, owner: str) -> list[tuple]:
-    """The cells that need shards: the ``main_owner`` of each, and the shards for its rows and for the rest.
+def _shard_layout(census: DataFrame, owner: str) -> DataFrame | None:
+    """The crowded cells, if any: the ``main_owner`` of each, and the shards for its rows and for the rest.
 
     A cell's work grows with the square of its rows, so it is a straggler long before adaptive execution
     finds it large in bytes. The census only estimates sizes and decides how work is divided. Every row
-    is joined either way, and a cell that is not listed is joined whole.
+    is joined either way.
     """
     per_shard = ROWS_PER_SHARD * CENSUS_SHARE
-    return (
+    if census.groupBy("cell").count().where(F.col("count") > per_shard).isEmpty():
+        return None
+    return stage(
         census.groupBy("cell", owner)
         .count()
         .groupBy("cell")
         .agg(F.max_by(owner, "count").alias("main_owner"), F.max("count").alias("main"), F.sum("count").alias("total"))
-        .where(f"total > {per_shard}")
-        .orderBy(F.desc("total"))
-        .limit(MOST_SHARDED_CELLS)
-        .selectExpr("cell", "main_owner", f"1 + int(main / {per_shard})", f"1 + int((total - main) / {per_shard})")
-        .collect()
+        .where(F.col("total") > per_shard)
+        .selectExpr(
+            "cell",
+            "main_owner",
+            f"1 + int(main / {per_shard}) as main_shards",
+            f"1 + int((total - main) / {per_shard}) as other_shards",
+        )
     )
 
 
-def _sharded(placed: DataFrame, crowds: list[tuple], owner: str) -> DataFrame:
+def _sharded(placed: DataFrame, layout: DataFrame, owner: str) -> DataFrame:
     """Deal the rows of crowded cells into shards, and give every two shards a cell of their own to meet in.
 
     Two more guest bits keep a shard from meeting itself again there. The main owner's shards do not meet
     each other at all, so one transmitter that floods a cell costs no more than its rows.
     """
-    schema = "cell bigint, main_owner bigint, main_shards int, other_shards int"
-    layout = F.broadcast(placed.sparkSession.createDataFrame(crowds, schema))
     is_main, draw = f"{owner} = main_owner", f"xxhash64({', '.join(placed.columns)})"
     own_shard = f"if({is_main}, other_shards + pmod({draw}, main_shards), pmod({draw}, other_shards))"
     partners = f"sequence(0, other_shards + if({is_main}, 0, main_shards) - 1)"

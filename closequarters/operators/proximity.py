@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from closequarters.functions.clock import seconds_between
 from closequarters.functions.geo import MARGIN_DEGREES, NM_PER_DEGREE, haversine_nm
 from closequarters.operators.grid import cell_mates, place_extents, time_extent
+from closequarters.sources.workspace import stage
 
 # With cells of this many times the limits, a point lands in two on average. Smaller cells mean more
 # rows to shuffle, and larger ones more pairs to compare.
@@ -18,6 +19,9 @@ LIMITS_PER_CELL = 6
 LIMITS_PER_BUCKET = 4
 LEAST_CELL_NM = 0.01
 
+POINTS_WITHOUT_PILOT = 10_000_000
+PILOT_SHARE = 0.05
+
 
 def close_pairs(
     points: DataFrame,
@@ -26,12 +30,15 @@ def close_pairs(
     time: str = "event_time",
     cell_degrees: float | None = None,
     bucket_seconds: int | None = None,
+    seekers: DataFrame | None = None,
 ) -> DataFrame:
     """Every pair of points with ``mmsi_a < mmsi_b`` that is within both limits, once.
 
     Points have ``mmsi``, ``lat``, ``lon`` and a whole-second ``time``. The result has their columns
     ending in ``_a`` and ``_b``, ``time_delta_seconds`` and ``distance_nm``. The points are scanned twice,
     so stage them. The cell and bucket sizes affect speed only, and are raised to at least the limits.
+
+    If ``seekers`` are given, the pairs are those of a seeker, ``_a``, with a point of any other vessel.
     """
     cell_nm = cell_degrees * NM_PER_DEGREE if cell_degrees else LIMITS_PER_CELL * max_distance_nm
     bucket_seconds = bucket_seconds or LIMITS_PER_BUCKET * max_seconds
@@ -44,7 +51,18 @@ def close_pairs(
     distance = haversine_nm("lat_a", "lon_a", "lat_b", "lon_b")
     in_band = F.expr("abs(lat_a - lat_b)") <= max_distance_nm / NM_PER_DEGREE + MARGIN_DEGREES
     return (
-        cell_mates(points, box, owner="mmsi")
+        cell_mates(points, box, owner="mmsi", seekers=seekers)
         .where((delta <= max_seconds) & in_band & (distance <= max_distance_nm))
         .withColumns({"time_delta_seconds": delta, "distance_nm": distance})
     )
+
+
+def pilot_sample(points: DataFrame) -> DataFrame | None:
+    """A staged sample on which to try out a search, or None if the staged points are too few to need one.
+
+    The work of a search grows with the square of its radius. One that wants only the closest pairs can
+    learn from a pilot how small a radius will do, and then run at that radius over all the points.
+    """
+    if points.count() <= POINTS_WITHOUT_PILOT:
+        return None
+    return stage(points.sample(PILOT_SHARE, seed=0))

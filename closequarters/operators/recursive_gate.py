@@ -13,19 +13,21 @@ of the reports in the horizon before it, or with an anchor so old that it makes
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.functions.geo import point_distance_nm
+from closequarters.functions.geo import MARGIN_NM, NM_PER_DEGREE, array_distance_nm, point_distance_nm
 from closequarters.operators.scans import scan_groups
 from closequarters.sources.workspace import stage
 from closequarters.study import DEFAULT_STUDY, Study
 
 REPORTS_PER_WALK = 100_000
 HORIZONS_PER_BLOCK = 4
+FIXES_PER_CHUNK = 20_000
 
 _FIX = ("second", "lat", "lon")
 _LONG_AGO = (-(2**62), 0.0, 0.0)
@@ -108,18 +110,57 @@ def _kept_reports(study: Study, reports: Iterator[tuple]) -> Iterator[tuple]:
 
 def _passages(study: Study, rows: Iterator[tuple]) -> Iterator[tuple]:
     """For every anchor that a block can be entered with, that anchor and the one it is left with."""
-    # Current anchor -> the entering anchors that led to it. Walks that meet go on as one.
-    walks = {_LONG_AGO: [_LONG_AGO]}
-    for row in rows:
-        fix, in_block = row[:3], row[3]
-        accepting = [anchor for anchor in walks if _accepted_speed(study, anchor, fix) is not None]
-        entries = [entry for anchor in accepting for entry in walks.pop(anchor)]
-        if not in_block:
-            # Whatever accepted this fix cannot be the anchor when the block starts; the fix itself can.
-            walks.update({fix: [fix], _LONG_AGO: [_LONG_AGO]})
-        elif entries:
-            walks[fix] = entries
-    return (entry + anchor for anchor, entries in walks.items() for entry in entries)
+    entries = exits = np.array([_LONG_AGO])
+    for in_block, part in groupby(rows, itemgetter(3)):
+        for chunk in batched(part, FIXES_PER_CHUNK):
+            fixes = np.array(chunk)[:, :3]
+            if in_block:
+                exits = _anchors_after(study, exits, fixes)
+            else:
+                # Whatever accepts a later fix of the lead-in cannot be the anchor when the block starts.
+                recent = np.vstack([entries[1:], fixes])
+                entries = exits = np.vstack([_LONG_AGO, recent[_first_accepted(study, recent, fixes) < 0]])
+    for entering, leaving in zip(entries.tolist(), exits.tolist()):
+        yield int(entering[0]), *entering[1:], int(leaving[0]), *leaving[1:]
+
+
+def _anchors_after(study: Study, anchors: np.ndarray, fixes: np.ndarray) -> np.ndarray:
+    """What each anchor has become once the gate has gone through the ordered fixes."""
+    accepted = _first_accepted(study, fixes, fixes)
+    ends_at = np.where(accepted < 0, np.arange(len(fixes)), accepted)
+    # Each pass doubles how far along its chain of accepted fixes every fix has been followed.
+    for _ in range(len(fixes).bit_length()):
+        ends_at = ends_at[ends_at]
+    first = _first_accepted(study, anchors, fixes)
+    return np.where(first[:, None] < 0, anchors, fixes[ends_at[first]])
+
+
+def _first_accepted(study: Study, anchors: np.ndarray, fixes: np.ndarray) -> np.ndarray:
+    """For each anchor, the index of the first of the ordered fixes that it accepts, or -1.
+
+    All anchors look ahead together, and the fewer are still looking, the more fixes each tries at once.
+    """
+    accepted = np.full(len(anchors), -1)
+    next_try = np.searchsorted(fixes[:, 0], anchors[:, 0] + max(study.min_jump_dt_seconds, 1))
+    looking = np.flatnonzero(next_try < len(fixes))
+    while len(looking):
+        stride = len(fixes) // len(looking) + 1
+        tried = np.minimum(next_try[looking, None] + np.arange(stride), len(fixes) - 1)
+        hits = _reachable(study, anchors[looking].repeat(stride, axis=0), fixes[tried.ravel()]).reshape(tried.shape)
+        found = hits.any(axis=1)
+        accepted[looking[found]] = tried[found, hits[found].argmax(axis=1)]
+        next_try[looking] += stride
+        looking = looking[~found & (next_try[looking] < len(fixes))]
+    return accepted
+
+
+def _reachable(study: Study, anchors: np.ndarray, fixes: np.ndarray) -> np.ndarray:
+    """Row by row, whether a later fix is a believable distance from its anchor. Latitude rules out most."""
+    hours = (fixes[:, 0] - anchors[:, 0]) / 3600
+    near = np.abs(fixes[:, 1] - anchors[:, 1]) * NM_PER_DEGREE <= hours * study.max_jump_speed_knots + MARGIN_NM
+    speeds = array_distance_nm(*anchors[near, 1:].T, *fixes[near, 1:].T) / hours[near]
+    near[np.flatnonzero(near)] = speeds <= study.max_jump_speed_knots
+    return near
 
 
 def _entering_anchors(passages: Iterator[tuple]) -> Iterator[tuple]:

@@ -1,5 +1,7 @@
 """Clean points as tracks: cut out around encounters, or joined up into motion between reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,11 +49,15 @@ def encounter_paths(tracks: DataFrame) -> DataFrame:
     )
 
 
-def first_per_second(reports: DataFrame, *totals: Column) -> DataFrame:
-    """Each vessel's first report in track order at each second, with aggregates over that second."""
+def first_per_second(reports: DataFrame, *totals: Column, within: Sequence[str] = ()) -> DataFrame:
+    """Each vessel's first report in track order at each second, with aggregates over that second.
+
+    Rows that differ in a column of ``within`` are treated apart.
+    """
+    keys = [*within, "mmsi", "event_time"]
     details = [name for name in TRACK_ORDER[1:] if name in reports.columns]
-    seconds = reports.groupBy("mmsi", "event_time").agg(F.min(F.struct(details)).alias("first"), *totals)
-    return seconds.select("mmsi", "event_time", "first.*", *seconds.columns[3:])
+    seconds = reports.groupBy(keys).agg(F.min(F.struct(details)).alias("first"), *totals)
+    return seconds.select(["first.*" if name == "first" else name for name in seconds.columns])
 
 
 def linked_fixes(points: DataFrame) -> DataFrame:

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from closequarters.functions.clock import SECONDS_PER_DAY, shifted, utc_day
 from closequarters.functions.geo import distance_key
 from closequarters.operators.candidates import PAIR, find_candidates
-from closequarters.operators.cleaning import FIX, FIX_SCHEMA, jump_gate, track_steps
+from closequarters.operators.cleaning import FIX_SCHEMA, POSITION, jump_gate, track_steps
 from closequarters.operators.filters import area_positions, is_under_way, moving_positions
 from closequarters.sources.versioned import DayTable, SnapshotTable, days_in
 from closequarters.sources.workspace import stage
 from closequarters.study import DEFAULT_STUDY, Study
 
-_POSITION = ["mmsi", *FIX]
 _DAY_AND_PAIR = ["event_day", *PAIR]
 
 
@@ -41,7 +40,7 @@ class PairResults:
         """Start anew with the results of the archive's typed reports."""
         # A position at which nothing was under way has no copies, but is still known to the archive.
         moving_copies = F.count_if(is_under_way(self._study)).alias("copies")
-        self._archived.replace(area_positions(archive, self._study).groupBy(_POSITION).agg(moving_copies))
+        self._archived.replace(area_positions(archive, self._study).groupBy(*POSITION).agg(moving_copies))
         self._added.replace(self._added.read().limit(0))
         self._points.replace(self._cleaned(self._archived.read()))
         self._results.replace(self._totals(self._points.read()))
@@ -53,14 +52,14 @@ class PairResults:
         replaced last, so a backfill that stops halfway finds the same work when it is run again.
         """
         archived = self._archived.read()
-        offered = moving_positions(messages, self._study).select("msg_id", *_POSITION)
-        missed = stage(offered.distinct().join(archived, _POSITION, "left_anti"))
+        offered = moving_positions(messages, self._study).select("msg_id", *POSITION)
+        missed = stage(offered.distinct().join(archived, list(POSITION), "left_anti"))
         self._added.replace(self._added.read().unionByName(missed).distinct())
 
         def of_affected_vessels(rows: DataFrame) -> DataFrame:
             return rows.join(missed.select("mmsi").distinct(), "mmsi", "left_semi")
 
-        added = self._added.read().groupBy(_POSITION).agg(F.count("*").alias("copies"))
+        added = self._added.read().groupBy(*POSITION).agg(F.count("*").alias("copies"))
         new_points = self._cleaned(of_affected_vessels(archived.unionByName(added)))
         taken_back = of_affected_vessels(self._points.read()).withColumn("copies", -F.col("copies"))
         changes = stage(_net_copies(new_points, taken_back))
@@ -101,7 +100,7 @@ class PairResults:
 
 
 def _net_copies(counted: DataFrame, signed_changes: DataFrame) -> DataFrame:
-    totals = counted.unionByName(signed_changes).groupBy(*_POSITION, "event_day")
+    totals = counted.unionByName(signed_changes).groupBy(*POSITION, "event_day")
     return totals.agg(F.sum("copies").alias("copies")).where("copies != 0")
 
 

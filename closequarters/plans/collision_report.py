@@ -1,8 +1,11 @@
-"""The collision report: from daily report files to a candidate list, two tracks and a summary."""
+"""The collision report: from daily report files to a candidate list, two tracks, a map and a summary."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closequarters.operators.parsing import parse_reports
+from closequarters.plans.concurrency import run_concurrently
 from closequarters.plans.detection import Detection
 from closequarters.sources.report_files import read_report_files
 from closequarters.study import DEFAULT_STUDY, Study
@@ -19,15 +22,16 @@ def write_collision_report(
     study: Study = DEFAULT_STUDY,
     in_parts: bool = False,
 ) -> DataFrame:
-    """Replace ``candidates``, ``tracks`` and ``summary`` under ``output_dir`` and return the summary.
+    """Replace ``candidates``, ``tracks``, ``map`` and ``summary`` under ``output_dir`` and return the summary.
 
     Without any candidate the outputs are still replaced, so that an earlier run's encounter cannot be
     taken for this one's, and the result has no row.
     """
     detection = Detection.run(parse_reports(read_report_files(spark, input_path, in_parts)), study)
-    detection.write_candidates(output_dir)
-    detection.write_tracks(output_dir)
-    return detection.write_summary(output_dir, {"input": input_path}).where("mmsi_a is not null")
+    write_summary = partial(detection.write_summary, origin={"input": input_path})
+    writers = (write_summary, detection.write_candidates, detection.write_tracks, detection.write_map)
+    summary, *_ = run_concurrently(spark, [partial(write, output_dir) for write in writers])
+    return summary.where("mmsi_a is not null")
 
 
 def run_collision_report(

@@ -13,6 +13,7 @@ from closequarters.operators.candidates import CANDIDATE_COLUMNS, CANDIDATE_DETA
 from closequarters.operators.cleaning import clean_points, track_columns
 from closequarters.operators.copies import expand_copies
 from closequarters.operators.intervals import each_vessel
+from closequarters.operators.maps import encounter_maps
 from closequarters.operators.tracks import TRACK_EXPORT_COLUMNS, encounter_tracks
 from closequarters.operators.vessels import with_completed_names
 from closequarters.sources.sinks import write_csv, write_json
@@ -84,6 +85,11 @@ class Detection:
         write_csv(tracks.orderBy("mmsi", *track_columns("name")), f"{output_dir}/tracks")
         return tracks
 
+    def write_map(self, output_dir: str) -> None:
+        """Replace ``map``: both tracks and the closest approach as one GeoJSON file."""
+        maps = encounter_maps(self.closest(), self.points, self.study)
+        write_json(maps.select("geojson.*").coalesce(1), f"{output_dir}/map")
+
     def write_summary(
         self, output_dir: str, origin: Mapping[str, str] | None = None, *totals: DataFrame
     ) -> DataFrame:

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import utc_day
-from closequarters.operators.cleaning import FIX, FIX_SCHEMA, TRACK_ORDER, track_columns
+from closequarters.operators.cleaning import FIX, FIX_SCHEMA, POSITION, TRACK_ORDER, track_columns
 from closequarters.sources.versioned import DayTable, days_in
 from closequarters.sources.workspace import staged
 
-_POSITION = ("mmsi", *FIX)
-
 
 class PositionStore:
     """A position table split by day. Both ways of adding to it take valid typed reports."""
@@ -47,9 +45,9 @@ def _one_per_position(rows: DataFrame) -> DataFrame:
     details = [name for name in TRACK_ORDER if name in rows.columns and name not in FIX]
     # Flipping the bits of an id reverses its order, and cannot overflow as negating it could.
     precedence = F.struct(F.isnull("msg_id"), F.bitwise_not("msg_id"), *details, "msg_id")
-    origin = "case when every(origin = 'archive') then 'archive' when every(origin = 'feed') then 'feed' else 'both' end"
+    origin = "if(min(origin) = max(origin), min(origin), 'both')"
     return (
-        rows.groupBy(*_POSITION)
+        rows.groupBy(*POSITION)
         .agg(F.min(precedence).alias("winner"), F.expr(origin).alias("origin"))
-        .select(*_POSITION, "winner.*", "origin", utc_day("event_time").alias("event_day"))
+        .select(*POSITION, "winner.*", "origin", utc_day("event_time").alias("event_day"))
     )

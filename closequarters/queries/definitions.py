@@ -11,6 +11,11 @@ from importlib.resources import files
 _FOLDER = files(__package__) / "sql"
 
 
+def has_plain_sql(name: str) -> bool:
+    """Whether there is a definition of this name. Estimates, models and recursive walks have none."""
+    return (_FOLDER / f"{name}.sql").is_file()
+
+
 def plain_sql(name: str) -> str:
     """A definition as one statement over the input tables, led by the definitions it builds on."""
     bodies: dict[str, str] = {}
@@ -20,7 +25,7 @@ def plain_sql(name: str) -> str:
         current = wanted.pop()
         bodies[current] = (_FOLDER / f"{current}.sql").read_text(encoding="utf-8")
         sources = re.findall(r"\b(?:from|join) (\w+_\w+)", bodies[current])
-        builds_on[current] = [source for source in sources if (_FOLDER / f"{source}.sql").is_file()]
+        builds_on[current] = list(filter(has_plain_sql, sources))
         wanted += [source for source in builds_on[current] if source not in bodies]
     parts = (f"{one} as (\n{bodies[one]})" for one in TopologicalSorter(builds_on).static_order())
     return "with " + ",\n".join(parts) + f"\nselect * from {name}"

@@ -11,6 +11,7 @@ from closequarters.operators.candidates import (
     find_candidates,
 )
 from closequarters.operators.copies import expand_copies
+from closequarters.operators.maps import encounter_maps
 from closequarters.operators.tracks import TRACK_EXPORT_COLUMNS, encounter_paths, encounter_tracks
 from closequarters.plans.collision_report import write_collision_report
 from closequarters.plans.detection import Detection
@@ -21,7 +22,7 @@ from closequarters.sources.workspace import new_folder
 
 
 def collision_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The whole job on the daily CSV files: writes candidates, tracks and summary; returns the summary."""
+    """The whole job on the daily CSV files: writes candidates, tracks, map and summary; returns the summary."""
     output_dir = output_dir or new_folder(spark, "collision-report")
     return write_collision_report(spark, unpacked_files(spark, data_dir), output_dir, in_parts=True)
 
@@ -63,6 +64,12 @@ def top_encounter_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return encounter_paths(encounter_tracks(detection.top, detection.points))
 
 
+def top_encounter_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A GeoJSON map of each of the 100 closest encounters: both tracks, their ends and the closest approach."""
+    detection = Detection.run(archive(spark, data_dir))
+    return encounter_maps(detection.top, detection.points).withColumn("geojson", F.to_json("geojson"))
+
+
 def study_run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A report and a summary row for every stored parameter set."""
     runs = load_study_runs(read_table(spark, data_dir, "study_runs"))

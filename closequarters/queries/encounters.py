@@ -2,12 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closequarters.analytics import approach, encounters, evidence, networks, risk
+from closequarters.analytics import approach, encounters, evidence, networks, risk, triage
 from closequarters.analytics.encounters import EPISODE, MIDPOINT
 from closequarters.operators.candidates import PAIR, expand_candidates, find_candidates
-from closequarters.operators.cleaning import clean_points, fixes_only, jump_gate, moving_steps
+from closequarters.operators.cleaning import clean_points, fixes_only, jump_gate
 from closequarters.operators.copies import expand_copies
-from closequarters.queries.inputs import archive, archive_points, episodes_among, staged_points, valid_archive
+from closequarters.operators.nearest import nearest_vessels
+from closequarters.queries.inputs import (
+    archive,
+    archive_points,
+    episodes_among,
+    staged_points,
+    staged_steps,
+    valid_archive,
+)
 from closequarters.sources.dataset import read_table
 from closequarters.sources.workspace import stage
 from closequarters.study import DEFAULT_STUDY
@@ -60,7 +68,7 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean position with the nearest other vessel within a mile and a minute."""
-    return encounters.nearest_vessels(staged_points(spark, data_dir))
+    return nearest_vessels(staged_points(spark, data_dir))
 
 
 def interpolated_closest_approach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +83,7 @@ def collision_course_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each episode checked for motion before and after, convergence and freedom from position jumps."""
-    steps = stage(moving_steps(archive(spark, data_dir), through="lon"))
+    steps = staged_steps(spark, data_dir)
     return evidence.verify_episodes(episodes_among(jump_gate(steps)), steps)
 
 
@@ -102,6 +110,18 @@ def open_water_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.open_water_episodes(episodes, read_table(spark, data_dir, "harbors"))
 
 
+def contact_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every episode within contact distance, either explained as harmless or marked as a suspected collision."""
+    episodes = episodes_among(staged_points(spark, data_dir))
+    return triage.triage_contacts(episodes, valid_archive(spark, data_dir), read_table(spark, data_dir, "harbors"))
+
+
+def passes_of_still_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close passes of vessels lying still at sea, which a detection among moving vessels cannot see."""
+    points, harbors = archive_points(spark, data_dir, through="sog"), read_table(spark, data_dir, "harbors")
+    return triage.passes_of_still_vessels(points, valid_archive(spark, data_dir), harbors)
+
+
 def review_case_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both vessels' clean points within ten minutes of every case that is up for review."""
     reviews = read_table(spark, data_dir, "encounter_reviews")
@@ -122,7 +142,7 @@ def encounters_by_ship_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vessel_encounter_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's episodes, contacts and partners against the distance it sailed."""
-    steps = stage(moving_steps(archive(spark, data_dir), through="lon"))
+    steps = staged_steps(spark, data_dir)
     return risk.vessel_exposure(episodes_among(jump_gate(steps)), steps)
 
 

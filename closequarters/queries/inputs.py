@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closequarters.analytics.encounters import episodes
 from closequarters.operators.candidates import find_candidates
-from closequarters.operators.cleaning import clean_points
+from closequarters.operators.cleaning import clean_points, moving_steps
 from closequarters.operators.filters import valid_positions
 from closequarters.operators.parsing import parse_reports
 from closequarters.sources.dataset import read_table
@@ -45,5 +45,10 @@ def staged_points(spark: SparkSession, data_dir: str, through: str = "lon") -> D
     return stage(archive_points(spark, data_dir, through))
 
 
+def staged_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's track steps before the jump gate, for a query that also looks at what the gate drops."""
+    return stage(moving_steps(archive(spark, data_dir), through="lon"))
+
+
 def episodes_among(points: DataFrame) -> DataFrame:
     return episodes(find_candidates(points))

@@ -9,9 +9,13 @@ class SharedPath:
     """A file or folder reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._as_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -37,7 +41,14 @@ class SharedPath:
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(str(self))
+
+    def move_to(self, target: str) -> None:
+        """Give this file or folder a path, on the same file system, that nothing has yet."""
+        destination = self._as_path(target)
+        self._files.mkdirs(destination.getParent())
+        if self._files.exists(destination) or not self._files.rename(self._path, destination):
+            raise FileExistsError(target)
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -6,18 +6,18 @@ reached its ``received_at``, which lets jobs finish what they hold back when no
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from closequarters.functions.clock import shifted
 from closequarters.functions.columns import first_failure
 from closequarters.operators.filters import is_valid
 from closequarters.operators.parsing import parse_reports
 from closequarters.sources.dataset import FEED_SCHEMA
+from closequarters.sources.files import SharedPath
 from closequarters.sources.sinks import read_or_empty
 from closequarters.study import DEFAULT_STUDY, MAX_DELAY_SECONDS, Study
 
@@ -28,8 +28,8 @@ MESSAGES_PER_DELIVERY = 5_000_000
 
 
 def read_feed(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
-    """The feed as a stream under its declared schema. Options go to Spark's file source."""
-    return spark.readStream.schema(FEED_SCHEMA).options(**options).parquet(inbox)
+    """The files in and below a folder as a stream under the feed's schema. Options go to Spark's file source."""
+    return spark.readStream.schema(FEED_SCHEMA).options(recursiveFileLookup=True, **options).parquet(inbox)
 
 
 def message_outcome(study: Study) -> Column:
@@ -69,17 +69,28 @@ class FeedJob(ABC):
         """The job over a stream of messages, ready to be given a trigger and started."""
         return self._writer(feed).option("checkpointLocation", f"{self.folder}/checkpoint")
 
+    def follow(self, inbox: str, interval: str = "1 minute") -> StreamingQuery:
+        """Start working on whatever arrives, one batch per interval, until the returned query is stopped."""
+        return self.writer(read_feed(self.spark, inbox)).trigger(processingTime=interval).start()
+
     def catch_up(self, inbox: str) -> None:
         """Work through everything that has arrived, then stop."""
         self.writer(read_feed(self.spark, inbox)).trigger(availableNow=True).start().awaitTermination()
 
     def replay(self, recording: DataFrame, least_deliveries: int = 2) -> DataFrame:
-        """Stream a recorded feed through the job, to its very end, and return the job's result."""
-        inbox = f"{self.folder}/replay"
+        """Stream a recorded feed through the job, to its very end, and return the job's result.
+
+        The recording is cut into deliveries in one pass, and the job is restarted for each.
+        """
+        inbox, waiting = f"{self.folder}/replay", f"{self.folder}/waiting-{uuid4().hex}"
         closing = self._end_of(recording).toDF("received_at").where("received_at is not null")
-        *earlier, last = deliveries(recording, least_deliveries)
-        for delivery in (*earlier, last.unionByName(closing, allowMissingColumns=True)):
-            delivery.write.parquet(inbox, mode="append")
+        messages = recording.unionByName(closing, allowMissingColumns=True)
+        messages.withColumn("delivery", delivery_no(recording, least_deliveries)).write.parquet(
+            waiting, partitionBy="delivery"
+        )
+        written = (name for name in SharedPath(self.spark, waiting).names() if name.startswith("delivery="))
+        for number in sorted(int(name.removeprefix("delivery=")) for name in written):
+            SharedPath(self.spark, f"{waiting}/delivery={number}").move_to(f"{inbox}/{number}")
             self.catch_up(inbox)
         return self.result()
 
@@ -101,11 +112,11 @@ class FeedJob(ABC):
         return read_or_empty(self.spark, f"{self.folder}/{table}", schema)
 
 
-def deliveries(recording: DataFrame, least: int) -> Iterator[DataFrame]:
-    """A recorded feed cut into pieces of about equal size, in order of ``received_at``."""
-    count = max(least, math.ceil(recording.count() / MESSAGES_PER_DELIVERY))
-    received = F.unix_micros("received_at")
-    shares = [piece / count for piece in range(count)]
-    starts = recording.select(F.percentile_approx(received, shares, 100 * count)).first()[0] or []
-    for start, end in pairwise([-(2**63), *starts[1:], 2**63 - 1]):
-        yield recording.where((received >= start) & (received < end))
+def delivery_no(recording: DataFrame, least: int) -> Column:
+    """A number that rises with ``received_at`` and cuts a recorded feed into equal spans of time."""
+    received = F.unix_seconds("received_at")
+    size, bulk = recording.select(F.count("*"), F.percentile_approx(received, [0.01, 0.99], 1000)).first()
+    start, end = bulk or (0, 0)
+    count = max(least, math.ceil(size / MESSAGES_PER_DELIVERY))
+    span_no = F.floor((received - start) / (end - start + 1) * count)
+    return F.least(F.greatest(span_no, F.lit(0)), F.lit(count - 1))

@@ -67,6 +67,11 @@ class Study:
     def trajectory_seconds(self) -> int:
         return max(self.trajectory_minutes, 0) * 60
 
+    @property
+    def list_length(self) -> int:
+        """``top_candidates`` within the range of a rank, which is a 32-bit number."""
+        return min(max(self.top_candidates, 0), 2**31 - 1)
+
     def worldwide(self) -> Study:
         """The same study with a circle that covers the globe."""
         return replace(self, radius_nm=HALF_CIRCUMFERENCE_NM)

@@ -1,6 +1,7 @@
 """Comparing results as multisets of rows, with a tolerance on floating-point numbers."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
@@ -10,6 +11,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from closequarters.queries.definitions import plain_sql
 from closequarters.sources.dataset import TABLE_SCHEMAS
 
 Rows = DataFrame | pa.Table | Iterable[dict]
@@ -17,7 +19,7 @@ Rows = DataFrame | pa.Table | Iterable[dict]
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         connection.execute("set TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
@@ -25,6 +27,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def defined(name: str, data_dir: str) -> list[dict]:
+    """The rows of one of the library's SQL definitions."""
+    return records(run_sql(plain_sql(name), data_dir))
+
+
 def records(rows: Rows) -> list[dict]:
     """Rows as dictionaries, with every instant as a UTC time without a zone."""
     if isinstance(rows, DataFrame):
@@ -39,6 +46,14 @@ def column(rows: Rows, name: str) -> list:
     return sorted((row[name] for row in records(rows)), key=_sort_key)
 
 
+def grouped(rows: Rows, *keys: str) -> dict[tuple, list[dict]]:
+    """The rows of each key, in their given order."""
+    groups = defaultdict(list)
+    for row in records(rows):
+        groups[tuple(row[key] for key in keys)].append(row)
+    return dict(groups)
+
+
 def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Both have the same columns and the same rows equally often, in any order."""
     actual, expected = (sorted(records(rows), key=_row_key) for rows in (actual, expected))

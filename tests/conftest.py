@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.comparison")
+from tests.awkward import write_awkward_tables
+from tests.fleet import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +15,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """The session's zone is far from UTC and has summer time, so a result that depends on it fails."""
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "3g")
+        # The tests run thousands of tiny jobs, for which setting up costs more than the work itself.
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn400m -XX:ReservedCodeCacheSize=512m")
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.ui.retainedExecutions", "20")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
@@ -39,6 +48,18 @@ def large_sample_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A few hours of traffic that is full of ties, borderline values, repeats and bad text."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Every input table without a row."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Sets session options for the length of one test."""
