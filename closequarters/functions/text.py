@@ -23,7 +23,7 @@ def report_time(text: Column | str) -> Column:
     iso = F.concat(F.concat_ws("-", year, month, day), F.substring(text, 11, 9))
     # Casting ISO text without a zone is several times faster than parsing a pattern or a zone per row.
     wall_clock = F.when(text.rlike(_REPORT_TIME), iso).try_cast("timestamp_ntz")
-    return F.timestamp_seconds((wall_clock - F.expr("timestamp_ntz '1970-01-01'")).cast("bigint"))
+    return F.timestamp_seconds(F.unix_timestamp(wall_clock))
 
 
 @reusable

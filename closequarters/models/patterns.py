@@ -24,7 +24,8 @@ def traffic_patterns(voyages: DataFrame, clusters: int = 8) -> DataFrame:
     Every trait is first scaled to mean 0 and standard deviation 1, so that all weigh the same.
     """
     described = _standardized(stage(voyages.select(*VOYAGE, *TRAITS)))
-    if described.isEmpty():
+    all_alike = described.where(" or ".join(f"{trait} != 0" for trait in TRAITS)).isEmpty()
+    if all_alike:
         return described.selectExpr(*VOYAGE, "0 as cluster_no", "0D as squared_distance")
     vectors = described.withColumn("features", array_to_vector(F.array(*TRAITS)))
 

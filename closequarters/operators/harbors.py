@@ -47,11 +47,11 @@ def with_nearest_harbor(
 def _nearest_in_reach(
     places: DataFrame, harbors: DataFrame, lat: str, lon: str, reach_nm: Column, cell_nm: float
 ) -> DataFrame:
-    circles = harbors.select("harbor_id", "center_lat", "center_lon", reach_nm.alias("reach_nm"))
+    circles = harbors.select(F.col("harbor_id").alias("circle"), "center_lat", "center_lon", reach_nm.alias("reach_nm"))
     covered = in_cells(circles, place_extents("center_lat", "center_lon", "reach_nm", cell_nm))
     distance = haversine_nm(lat, lon, "center_lat", "center_lon")
     in_reach = (F.col("own_cell") == F.col("cell")) & (distance <= F.col("reach_nm"))
-    match = F.when(F.isnotnull("harbor_id"), F.struct(distance.alias("distance_nm"), "harbor_id"))
+    match = F.when(F.isnotnull("circle"), F.struct(distance.alias("distance_nm"), F.col("circle").alias("harbor_id")))
     return (
         in_cells(places, place_extents(lat, lon, 0.0, cell_nm))
         .withColumnRenamed("cell", "own_cell")

@@ -28,16 +28,15 @@ REPORT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in REPORT_TYPES.items(
 
 def parse_reports(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed report per raw one, after the columns named in ``keep``. Bad text becomes null."""
-    # The fields that filters test are parsed once, and the others only for the rows that pass.
-    tested_by_filters = evaluated_once(
-        event_time=report_time("report_time"),
-        mmsi=whole_number("mmsi"),
-        lat=decimal_number("latitude"),
-        lon=decimal_number("longitude"),
-        sog=decimal_number("sog"),
+    # The fields that filters test are parsed once, and the others only for the rows that pass. Place and
+    # speed come first, since they rule out the most, and Spark puts each test right behind its fields.
+    place_and_speed = evaluated_once(
+        lat=decimal_number("latitude"), lon=decimal_number("longitude"), sog=decimal_number("sog")
     )
-    still_text = ("mobile_type", "nav_status", "cog", "vessel_name", "ship_type", "length_m", "width_m")
-    reports = raw.select(*keep, *still_text, tested_by_filters)
+    time_and_vessel = evaluated_once(event_time=report_time("report_time"), mmsi=whole_number("mmsi"))
+    still_text = (*keep, "mobile_type", "nav_status", "cog", "vessel_name", "ship_type", "length_m", "width_m")
+    placed = raw.select(*still_text, "report_time", "mmsi", place_and_speed)
+    reports = placed.select(*still_text, "lat", "lon", "sog", time_and_vessel)
     details = {
         "nav_status": F.expr("lower(coalesce(nav_status, ''))"),
         "name": F.expr("trim(coalesce(vessel_name, ''))"),

@@ -1,7 +1,8 @@
 -- Missing, blank, unreadable and dominant values of each raw column.
 with frequencies as (
-    select column_name, value, count(*) as frequency
-    from ais_reports unpivot include nulls (value for column_name in (columns(*)))
+    select column_name, value, count(is_report) as frequency
+    from (select *, true as is_report from ais_reports union all by name select null as is_report)
+    unpivot include nulls (value for column_name in (columns(* exclude is_report)))
     group by all
 ), judged as (
     select

@@ -47,14 +47,18 @@ def timely_messages(feed: DataFrame, study: Study, wanted: Column | None = None)
     """The heartbeats and the typed, timely, ``wanted`` messages, with a watermark on ``event_time``.
 
     Lateness is judged from each message's own two times, not from the watermark, so results do not
-    depend on where batches are cut. The watermark then never has anything to drop.
+    depend on where batches are cut. The watermark then never has a message to drop.
+
+    A heartbeat gives two rows: one moves the watermark, and the other lies where it moves to, so that a
+    job sees how far the feed is complete even if no message is released.
     """
     is_heartbeat = F.isnull("msg_id")
     is_used = (message_outcome(study) == TIMELY) & (F.lit(True) if wanted is None else wanted)
+    heartbeat_times = F.array("received_at", shifted("received_at", -WATERMARK_SECONDS))
     return (
         parse_reports(feed, keep=["msg_id", "received_at"])
         .where(is_heartbeat | is_used)
-        .withColumn("event_time", F.when(is_heartbeat, F.col("received_at")).otherwise(F.col("event_time")))
+        .withColumn("event_time", F.explode(F.when(is_heartbeat, heartbeat_times).otherwise(F.array("event_time"))))
         .withWatermark("event_time", f"{WATERMARK_SECONDS} seconds")
     )
 

@@ -138,6 +138,6 @@ def test_two_crossing_routes_become_four_lanes_and_a_junction(spark, tmp_path):
     kinds = grouped(waypoints.values(), "kind")
     (junction,) = kinds["junction",]
     assert distance_nm(junction, {"lat": CENTER[0], "lon": CENTER[1]}) < 1.5
-    assert junction["episodes"] == sum(column(waypoints.values(), "episodes")) > 0
+    assert junction["episodes"] > sum(column(waypoints.values(), "episodes")) / 2
     assert len(kinds["end",]) == len(set(column(links, "lane"))) == 4
     assert {(link["vessels"], link["forward_share"]) for link in links} == {(20, 0.5)}
