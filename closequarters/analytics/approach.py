@@ -13,9 +13,9 @@ from closequarters.functions.geo import (
     velocity_knots,
     wrapped_degrees,
 )
-from closequarters.operators.candidates import PAIR
 from closequarters.operators.cleaning import track_columns
 from closequarters.operators.grid import cell_mates, place_extents
+from closequarters.operators.pairs import PAIR
 from closequarters.operators.proximity import LIMITS_PER_CELL, close_pairs
 from closequarters.operators.tracks import legs, position_on_leg
 from closequarters.sources.workspace import stage
@@ -33,7 +33,7 @@ def interpolated_closest_approaches(points: DataFrame, study: Study = DEFAULT_ST
 
     Comparing all vessels at every second would multiply the data by the reporting interval. Instead
     legs are cut into short pieces, and pieces that share a time and a grid cell are joined. Plane
-    geometry tells which of those pass close enough, and only they are measured second by second.
+    geometry tells which of those pass close enough, and each of them is measured at just four seconds.
     """
     limit_nm = study.max_candidate_distance_nm
     reach_nm = (F.col("half_length_nm") + limit_nm / 2) * PLANE_SLACK
@@ -45,11 +45,10 @@ def interpolated_closest_approaches(points: DataFrame, study: Study = DEFAULT_ST
     passing = _passing_close(together.where("since <= until"), limit_nm)
 
     second = F.col("second")
-    distance = haversine_nm(*position_on_leg(second, "_a"), *position_on_leg(second, "_b"))
     nearest_then_earliest = F.floor(F.col("distance_nm") * 1e10) * SECONDS_PER_DAY + second
     return (
-        passing.selectExpr("*", "explode(sequence(since, until)) as second")
-        .withColumn("distance_nm", distance)
+        _at_closest_seconds(passing)
+        .withColumn("distance_nm", _distance_at(second))
         .groupBy(utc_day(F.timestamp_seconds("since")).alias("event_day"), *PAIR)
         .agg(
             F.min("distance_nm").alias("distance_nm"),
@@ -97,6 +96,28 @@ def _passing_close(together: DataFrame, limit_nm: float) -> DataFrame:
     return together.select("*", relative_motion).where(least_degrees <= limit_nm * PLANE_SLACK / NM_PER_DEGREE)
 
 
+def _at_closest_seconds(passing: DataFrame) -> DataFrame:
+    """Each pair of pieces at every ``second`` that can be its closest.
+
+    Over so short a time the squared distance is a parabola, which three measurements fix. It is least at
+    one of the two whole seconds around its vertex, or else at an end.
+    """
+    since, until = F.col("since"), F.col("until")
+    squares = evaluated_once(
+        early=_distance_at(since) ** 2, midway=_distance_at((since + until) / 2) ** 2, late=_distance_at(until) ** 2
+    )
+    vertex = "(since + until) / 2 + (until - since) / 4 * try_divide(early - late, early - 2 * midway + late)"
+    return (
+        passing.select("*", squares)
+        .withColumn("vertex", F.expr(f"least(greatest({vertex}, since), until)"))
+        .selectExpr("*", "explode(array(since, floor(vertex), ceil(vertex), until)) as second")
+    )
+
+
+def _distance_at(second: Column) -> Column:
+    return haversine_nm(*position_on_leg(second, "_a"), *position_on_leg(second, "_b"))
+
+
 def collision_course_warnings(
     points: DataFrame, study: Study = DEFAULT_STUDY, range_nm: float = 1.0, lookahead_seconds: int = 600
 ) -> DataFrame:

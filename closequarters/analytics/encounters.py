@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 
 from closequarters.functions.clock import seconds_between, time_bucket, utc_day
 from closequarters.operators.candidates import (
-    PAIR,
     as_closeness_struct,
     find_candidates,
     unpack_closest,
     with_contact_columns,
 )
-from closequarters.operators.intervals import each_vessel
+from closequarters.operators.pairs import PAIR, each_vessel, with_both_vessels
 from closequarters.operators.sequences import sessions
-from closequarters.operators.vessels import with_both_vessels, with_completed_names
+from closequarters.operators.vessels import with_completed_names
 from closequarters.study import DEFAULT_STUDY, EPISODE_GAP_SECONDS, Study
 
 EPISODE = (*PAIR, "start_time")

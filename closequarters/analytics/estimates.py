@@ -35,7 +35,7 @@ class VesselCountSummaries:
         summaries = valid.groupBy(*map_cell(degrees=self._cell_degrees), day).agg(
             F.count("*").alias("reports"), F.hll_sketch_agg("mmsi", HLL_PRECISION).alias("sketch")
         )
-        replace_partitions(summaries, self._table, ["event_day"])
+        replace_partitions(summaries.hint("rebalance", "event_day"), self._table, ["event_day"])
 
     def between(self, first_day: date, last_day: date) -> DataFrame:
         """Reports and estimated vessels per cell over a range of days, both ends included."""

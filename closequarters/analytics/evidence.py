@@ -7,11 +7,12 @@ from closequarters.analytics.encounters import EPISODE, MIDPOINT
 from closequarters.functions.clock import MICROS_PER_SECOND
 from closequarters.functions.geo import course_difference, distance_key, has_course, haversine_nm, velocity_knots
 from closequarters.functions.text import whole_number
-from closequarters.operators.candidates import PAIR, is_contact
+from closequarters.operators.candidates import is_contact
 from closequarters.operators.cleaning import is_jump, passes_gate
 from closequarters.operators.harbors import with_harbor, with_nearest_harbor
-from closequarters.operators.intervals import each_vessel, points_around
-from closequarters.operators.vessels import vessel_lengths, with_both_vessels
+from closequarters.operators.intervals import points_around
+from closequarters.operators.pairs import PAIR, each_vessel, with_both_vessels
+from closequarters.operators.vessels import vessel_lengths
 from closequarters.study import DEFAULT_STUDY, Study
 
 SAME_WAY_DEGREES = 45

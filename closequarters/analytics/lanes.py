@@ -24,6 +24,8 @@ from closequarters.study import DEFAULT_STUDY, Study
 CELL_NM = 1.0
 SMOOTHING_CELLS = 4
 SPACING_CELLS = 8
+# A voyage that stays farther than this from a waypoint has only brushed its catchment.
+PASSING_CELLS = 0.6 * SPACING_CELLS
 CELLS_PER_TILE = 256
 
 # Through traffic gets somewhere, and by a fairly direct way.
@@ -128,9 +130,8 @@ def _catchments(waypoints: DataFrame) -> DataFrame:
 
 
 def _links(visits: DataFrame, catchments: DataFrame, least_vessels: int) -> DataFrame:
-    # A voyage that only brushes a catchment has not passed its waypoint.
     calls = (
-        visits.join(catchments.where(F.col("distance") <= (0.6 * SPACING_CELLS) ** 2), _CELL)
+        visits.join(catchments.where(F.col("distance") <= PASSING_CELLS**2), _CELL)
         .groupBy(*VOYAGE, "waypoint")
         .agg(F.avg("second").alias("second"), F.avg("sog").alias("sog"))
     )

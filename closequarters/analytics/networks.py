@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from closequarters.analytics.encounters import EPISODE
 from closequarters.functions.geo import haversine_nm, map_cell
-from closequarters.operators.candidates import PAIR
 from closequarters.operators.components import with_component, with_region
 from closequarters.operators.grid import cell_mates, place_extents, time_extent
-from closequarters.operators.intervals import each_vessel
+from closequarters.operators.pairs import PAIR, each_vessel
 from closequarters.operators.proximity import LIMITS_PER_CELL
 from closequarters.sources.workspace import stage, stage_with_ids
 

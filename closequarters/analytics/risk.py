@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from closequarters.functions.clock import time_bucket
 from closequarters.functions.geo import map_cell
-from closequarters.operators.candidates import PAIR, is_contact
+from closequarters.operators.candidates import is_contact
 from closequarters.operators.cleaning import passes_gate
-from closequarters.operators.intervals import each_vessel
+from closequarters.operators.pairs import PAIR, each_vessel, with_both_vessels
 from closequarters.operators.ranks import values_at_ranks
-from closequarters.operators.vessels import UNDEFINED_TYPE, vessel_types, with_both_vessels
+from closequarters.operators.vessels import UNDEFINED_TYPE, vessel_types
 from closequarters.sources.workspace import stage
 from closequarters.study import DEFAULT_STUDY, SILENCE_SECONDS, Study
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from closequarters.analytics.voyages import VOYAGE
 from closequarters.functions.geo import map_cell
-from closequarters.operators.grid import with_suffix
+from closequarters.operators.pairs import with_suffix
 from closequarters.sources.workspace import stage
 
 GOOD_SIMILARITY = 0.6

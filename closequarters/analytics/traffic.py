@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closequarters.functions.clock import time_bucket
 from closequarters.functions.geo import MAP_CELL_DEGREES, has_course, map_cell
-from closequarters.operators.grid import with_suffix
+from closequarters.operators.pairs import with_suffix
 
 MAP_KEYS = ("time_bucket", "lat_cell", "lon_cell")
 BLOCK_KEYS = ("time_block", "lat_block", "lon_block")

@@ -25,7 +25,8 @@ from closequarters.functions.geo import NM_PER_DEGREE, has_course, point_distanc
 from closequarters.operators.cleaning import FIX
 from closequarters.operators.components import with_component
 from closequarters.operators.scans import scan_groups
-from closequarters.operators.sequences import numbered, slice_seconds
+from closequarters.operators.sequences import numbered
+from closequarters.settings import slice_seconds
 from closequarters.sources.workspace import stage, stage_with_ids
 from closequarters.study import DEFAULT_STUDY, Study
 

@@ -1,5 +1,6 @@
 """Find close encounters between vessels in AIS position reports."""
 
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -47,6 +48,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options.study = Study(**{one.name: getattr(options, one.name) for one in fields(Study) if one.name in options})
     except ValueError as error:
         parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("closequarters").setLevel(logging.INFO)
     try:
         options.run(options)
     except NoEncounterError as error:

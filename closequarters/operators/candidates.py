@@ -31,7 +31,6 @@ _TIE_BREAKS = (
     "time_delta_seconds", "mmsi_a", "mmsi_b", "time_a", "time_b", "lat_a", "lon_a", "lat_b", "lon_b",
     "name_a", "name_b", "sog_a", "sog_b", "cog_a", "cog_b", "length_m_a", "length_m_b",
 )
-PAIR = ("mmsi_a", "mmsi_b")
 
 
 def find_candidates(points: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -122,7 +121,8 @@ def top_candidates(points: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame
     If a pilot sample fills the list, nothing farther apart than its last entry can be on the true list,
     so that is the radius at which all the points are searched.
     """
-    if (pilot := pilot_sample(points)) is not None:
+    pilot = pilot_sample(points, study.max_candidate_distance_nm, study.max_time_delta_seconds)
+    if pilot is not None:
         last = top_candidates(pilot, study).where(F.col("encounter_rank") == study.list_length).first()
         if last is not None:
             radius_nm = min(last.distance_nm + MARGIN_NM, study.max_candidate_distance_nm)

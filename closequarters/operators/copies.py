@@ -8,6 +8,8 @@ so a million copies of a report cost a window one row and a join one comparison.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closequarters.settings import shuffle_tasks
+
 COPIES_PER_BLOCK = 100_000
 
 
@@ -20,13 +22,14 @@ def expand_copies(counted: DataFrame, most_copies: int | None = None) -> DataFra
     """Each counted row as often as its ``copies`` say.
 
     Large counts are cut into blocks and spread over the cluster first. That shuffle is skipped when
-    the caller knows a bound, ``most_copies``, that fits one block.
+    the caller knows a bound, ``most_copies``, that fits one block. Its number of tasks is fixed, since
+    adaptive execution would judge the blocks by their few bytes and hand them all to one.
     """
     columns = [name for name in counted.columns if name != "copies"]
     if most_copies is None or most_copies > COPIES_PER_BLOCK:
         counted = (
             counted.selectExpr("*", f"explode(sequence(0, copies - 1, {COPIES_PER_BLOCK})) as done")
-            .repartition(*columns, "done")
+            .repartition(shuffle_tasks(counted.sparkSession), *columns, "done")
             .withColumn("copies", F.expr(f"least(copies - done, {COPIES_PER_BLOCK})"))
         )
     return counted.selectExpr("*", "explode(sequence(1, copies)) as copy_no").select(columns)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from closequarters.functions.columns import Operand, as_column, reusable
 from closequarters.functions.geo import MARGIN_NM, earth_centered_nm
+from closequarters.operators.pairs import with_suffix
 from closequarters.sources.workspace import stage
 
 ROWS_PER_SHARD = 2_000
@@ -55,11 +56,6 @@ def in_cells(rows: DataFrame, extents: Sequence[Extent], same: Sequence[str] = (
     return placed.selectExpr(*rows.columns, f"xxhash64({cell}) as cell", f"{guest_bits} as guest_bits")
 
 
-def with_suffix(frame: DataFrame, suffix: str) -> DataFrame:
-    """Rename all columns for one side of a self-join."""
-    return frame.toDF(*(f"{name}_{suffix}" for name in frame.columns))
-
-
 def cell_mates(
     rows: DataFrame,
     extents: Sequence[Extent],

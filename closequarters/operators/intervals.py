@@ -6,11 +6,6 @@ from pyspark.sql import functions as F
 from closequarters.functions.clock import buckets_around, shifted, time_bucket
 
 
-def each_vessel(encounters: DataFrame) -> DataFrame:
-    """Each encounter twice, with ``mmsi`` set to either of its two vessels."""
-    return encounters.selectExpr("*", "explode(array(mmsi_a, mmsi_b)) as mmsi")
-
-
 def points_around(
     moments: DataFrame, points: DataFrame, time: str, seconds: int, how: str = "inner"
 ) -> DataFrame:

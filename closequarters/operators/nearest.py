@@ -34,7 +34,7 @@ def nearest_vessels(points: DataFrame, max_distance_nm: float = 1.0, max_seconds
 
 def _first_radius_nm(positions: DataFrame, max_distance_nm: float, max_seconds: int) -> float:
     """The radius that serves half of a pilot sample, and therefore nearly all of the far denser whole."""
-    pilot = pilot_sample(positions)
+    pilot = pilot_sample(positions, max_distance_nm, max_seconds)
     if pilot is None:
         return max_distance_nm
     distances = nearest_vessels(pilot, max_distance_nm, max_seconds).fillna(max_distance_nm, "distance_nm")

@@ -8,8 +8,9 @@ boxes follow from the limits asked for, so no pair is lost however wide those ar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.functions.clock import seconds_between
-from closequarters.functions.geo import MARGIN_DEGREES, NM_PER_DEGREE, haversine_nm
+from closequarters.functions.clock import seconds_between, time_bucket
+from closequarters.functions.columns import evaluated_once
+from closequarters.functions.geo import MARGIN_DEGREES, NM_PER_DEGREE, haversine_nm, map_cell
 from closequarters.operators.grid import cell_mates, place_extents, time_extent
 from closequarters.sources.workspace import stage
 
@@ -19,7 +20,8 @@ LIMITS_PER_CELL = 6
 LIMITS_PER_BUCKET = 4
 LEAST_CELL_NM = 0.01
 
-POINTS_WITHOUT_PILOT = 10_000_000
+# Up to this many points in the average point's cell, comparing them costs less than shuffling them.
+MATES_WITHOUT_PILOT = 100
 PILOT_SHARE = 0.05
 
 
@@ -52,17 +54,20 @@ def close_pairs(
     in_band = F.expr("abs(lat_a - lat_b)") <= max_distance_nm / NM_PER_DEGREE + MARGIN_DEGREES
     return (
         cell_mates(points, box, owner="mmsi", seekers=seekers)
-        .where((delta <= max_seconds) & in_band & (distance <= max_distance_nm))
-        .withColumns({"time_delta_seconds": delta, "distance_nm": distance})
+        .where((delta <= max_seconds) & in_band)
+        .select("*", delta.alias("time_delta_seconds"), evaluated_once(distance_nm=distance))
+        .where(F.col("distance_nm") <= max_distance_nm)
     )
 
 
-def pilot_sample(points: DataFrame) -> DataFrame | None:
-    """A staged sample on which to try out a search, or None if the staged points are too few to need one.
+def pilot_sample(points: DataFrame, max_distance_nm: float, max_seconds: int) -> DataFrame | None:
+    """A staged sample on which to try out a search, or None if the staged points are too sparse to need one.
 
-    The work of a search grows with the square of its radius. One that wants only the closest pairs can
-    learn from a pilot how small a radius will do, and then run at that radius over all the points.
+    In dense traffic the work of a search grows with the square of its radius. One that wants only the
+    closest pairs can learn from a pilot how small a radius will do, and use that on all the points.
     """
-    if points.count() <= POINTS_WITHOUT_PILOT:
-        return None
-    return stage(points.sample(PILOT_SHARE, seed=0))
+    sample = points.sample(PILOT_SHARE, seed=0)
+    cell = map_cell(degrees=max(LIMITS_PER_CELL * max_distance_nm, LEAST_CELL_NM) / NM_PER_DEGREE)
+    bucket = time_bucket("event_time", max(LIMITS_PER_BUCKET * max_seconds, 1))
+    (mates,) = sample.groupBy(*cell, bucket).count().selectExpr("sum(pow(count, 2)) / sum(count) - 1").first()
+    return stage(sample) if (mates or 0) > MATES_WITHOUT_PILOT * PILOT_SHARE else None

@@ -7,33 +7,18 @@ first and last rows only. The slice length changes how work is divided, never a
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closequarters.functions.clock import SECONDS_PER_DAY, seconds_between, time_bucket
+from closequarters.functions.clock import seconds_between, time_bucket
 from closequarters.functions.columns import as_column
-
-SLICE_SETTING = "spark.closequarters.sliceSeconds"
-LONGEST_SLICE_SECONDS = 3600
-SECONDS_PER_MONTH = 31 * SECONDS_PER_DAY
+from closequarters.settings import slice_seconds
 
 # Output name -> (aggregate, input). The aggregate is also applied to its own partial results, so it
 # must be one like sum, min or max.
 Measures = Mapping[str, tuple[Callable[[str], Column], Column | str | int]]
 
 
-def slice_seconds(spark: SparkSession) -> int:
-    """The session's slice length.
-
-    Unless ``SLICE_SETTING`` says otherwise, a month has at least as many slices as a shuffle has tasks.
-    A busy id then spreads over all of them, on a cluster of any size.
-    """
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or tasks)
-    fitting = min(max(SECONDS_PER_MONTH // tasks, 1), LONGEST_SLICE_SECONDS)
-    return int(spark.conf.get(SLICE_SETTING, None) or fitting)
-
-
 def with_neighbors(
     rows: DataFrame,
     keys: Sequence[str],

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from closequarters.functions.clock import seconds_between
 from closequarters.functions.geo import haversine_nm, speed_knots, wrapped_degrees
 from closequarters.operators.cleaning import FIX, TRACK_ORDER, track_columns
-from closequarters.operators.intervals import each_vessel, points_around
+from closequarters.operators.intervals import points_around
+from closequarters.operators.pairs import each_vessel
 from closequarters.operators.sequences import with_neighbors
 from closequarters.operators.vessels import UNKNOWN_NAME
 from closequarters.study import DEFAULT_STUDY, Study

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.operators.grid import with_suffix
+from closequarters.operators.pairs import with_both_vessels
 
 UNKNOWN_NAME = "Unknown"
 UNDEFINED_TYPE = "undefined"
@@ -41,13 +41,6 @@ def vessel_lengths(points: DataFrame) -> DataFrame:
     return most_frequent(points.where("length_m > 0"), "length_m").select("mmsi", "length_m")
 
 
-def with_both_vessels(pairs: DataFrame, vessels: DataFrame) -> DataFrame:
-    """Add a per-vessel table's columns for both vessels of a pair, ending in ``_a`` and ``_b``."""
-    for side in "ab":
-        pairs = pairs.join(with_suffix(vessels, side), f"mmsi_{side}", "left")
-    return pairs
-
-
 def with_completed_names(candidates: DataFrame, points: DataFrame) -> DataFrame:
     """Fill an empty ``name_a`` or ``name_b`` with the vessel's usual name, or else 'Unknown'."""
     usual = vessel_names(points).selectExpr("mmsi", "name as usual_name")

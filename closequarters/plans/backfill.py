@@ -1,5 +1,6 @@
 """Stored encounter results revised when reports that the archive missed turn up."""
 
+import logging
 import math
 from collections.abc import Collection
 from datetime import date, timedelta
@@ -9,13 +10,16 @@ from pyspark.sql import functions as F
 
 from closequarters.functions.clock import SECONDS_PER_DAY, shifted, utc_day
 from closequarters.functions.geo import distance_key
-from closequarters.operators.candidates import PAIR, find_candidates
+from closequarters.operators.candidates import find_candidates
 from closequarters.operators.cleaning import FIX_SCHEMA, POSITION, jump_gate, track_steps
 from closequarters.operators.filters import area_positions, is_under_way, moving_positions
+from closequarters.operators.pairs import PAIR
 from closequarters.sources.versioned import DayTable, SnapshotTable, days_in
 from closequarters.sources.workspace import stage
 from closequarters.study import DEFAULT_STUDY, Study
 
+_log = logging.getLogger(__name__)
+
 _DAY_AND_PAIR = ["event_day", *PAIR]
 
 
@@ -71,6 +75,7 @@ class PairResults:
         if point_days:
             self._results.replace(revised, result_days)
             self._points.replace(points.where(F.col("event_day").isin(point_days)), point_days)
+        _log.info("Late reports changed the clean points of %d days", len(point_days))
         return _differences(superseded, revised)
 
     def read(self) -> DataFrame:

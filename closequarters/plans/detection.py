@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from closequarters.operators.candidates import CANDIDATE_COLUMNS, CANDIDATE_DETAIL, top_candidates, with_contact_columns
 from closequarters.operators.cleaning import clean_points, track_columns
-from closequarters.operators.copies import expand_copies
-from closequarters.operators.intervals import each_vessel
+from closequarters.operators.copies import expand_copies, most_copies
 from closequarters.operators.maps import encounter_maps
+from closequarters.operators.pairs import each_vessel
 from closequarters.operators.tracks import TRACK_EXPORT_COLUMNS, encounter_tracks
 from closequarters.operators.vessels import with_completed_names
 from closequarters.sources.sinks import write_csv, write_json
@@ -39,10 +39,10 @@ class Detection:
         """The closest candidate; no row if there is none."""
         return self.top.where("encounter_rank = 1")
 
-    def tracks(self) -> DataFrame:
-        """Both vessels' clean points around the closest candidate."""
-        around = encounter_tracks(self.closest(), self.points, self.study)
-        return expand_copies(around.select(*TRACK_EXPORT_COLUMNS, "copies"))
+    def tracks(self, encounters: DataFrame) -> DataFrame:
+        """Both vessels' clean points around some of the ranked candidates, by ``encounter_rank``."""
+        around = encounter_tracks(encounters, self.points, self.study)
+        return expand_copies(around.select("encounter_rank", *TRACK_EXPORT_COLUMNS, "copies"), most_copies(self.points))
 
     def summary(self, *totals: DataFrame) -> DataFrame:
         """One row: the closest encounter, or nulls without one, the counts and any other one-row totals."""
@@ -72,7 +72,8 @@ class Detection:
         """The study's parameters as a struct, after any notes on where the run's data came from."""
         values = {**(origin or {}), **asdict(self.study)}
         values["stationary_statuses"] = list(self.study.stationary_statuses)
-        return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
+        unset = F.lit(None).cast("double")
+        return F.struct(*((unset if value is None else F.lit(value)).alias(name) for name, value in values.items()))
 
     def write_candidates(self, output_dir: str) -> None:
         """Replace ``candidates``: the list as one CSV file, closest first."""
@@ -80,8 +81,8 @@ class Detection:
         write_csv(in_order.drop("encounter_rank"), f"{output_dir}/candidates")
 
     def write_tracks(self, output_dir: str) -> DataFrame:
-        """Replace ``tracks``: both tracks as CSV, by vessel and time. Returns the rows written."""
-        tracks = stage(self.tracks())
+        """Replace ``tracks``: the closest encounter's tracks as CSV, by vessel and time. Returns those rows."""
+        tracks = stage(self.tracks(self.closest()).drop("encounter_rank"))
         write_csv(tracks.orderBy("mmsi", *track_columns("name")), f"{output_dir}/tracks")
         return tracks
 

@@ -1,5 +1,6 @@
 """Clean points and candidates extended day by day, with the same result as one run over all days."""
 
+import logging
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,8 @@ from closequarters.sources.versioned import SnapshotTable
 from closequarters.sources.workspace import staged
 from closequarters.study import DEFAULT_STUDY, Study
 
+_log = logging.getLogger(__name__)
+
 
 class DailyEncounters:
     """The tables ``clean_points`` and ``candidates`` in a folder, both split by ``event_day``.
@@ -54,11 +57,13 @@ class DailyEncounters:
         with staged(track_steps(counted_reports(moving), earlier)) as steps:
             last_day = steps.agg(F.max(utc_day("event_time"))).first()[0]
             if last_day is None:
+                _log.info("No moving reports since %s for %s", start.date(), self._folder)
                 return
             clean = steps.where(passes_gate(self._study))
             self._store("clean_points", step_rows(clean, self._study, most_copies(clean)), "event_time")
             self._store("candidates", self._candidates_from(start, clean), F.greatest("time_a", "time_b"))
             self._last_fixes.replace(last_fixes(steps, earlier), version=last_day.toordinal())
+        _log.info("Finished the days from %s to %s in %s", start.date(), last_day, self._folder)
 
     def catch_up(self, reports: DataFrame, days_per_increment: int) -> None:
         """Work through a backlog of whole days in increments, so that a stop costs at most one of them."""

@@ -3,16 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closequarters.operators.candidates import (
-    CANDIDATE_COLUMNS,
-    CANDIDATE_DETAIL,
-    PAIR,
-    expand_candidates,
-    find_candidates,
-)
-from closequarters.operators.copies import expand_copies
+from closequarters.operators.candidates import CANDIDATE_COLUMNS, CANDIDATE_DETAIL, expand_candidates, find_candidates
 from closequarters.operators.maps import encounter_maps
-from closequarters.operators.tracks import TRACK_EXPORT_COLUMNS, encounter_paths, encounter_tracks
+from closequarters.operators.pairs import PAIR
+from closequarters.operators.tracks import encounter_paths, encounter_tracks
 from closequarters.plans.collision_report import write_collision_report
 from closequarters.plans.detection import Detection
 from closequarters.plans.study_runs import load_study_runs, run_studies
@@ -54,8 +48,7 @@ def closest_encounter_tracks(spark: SparkSession, data_dir: str, output_dir: str
 def trajectory_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both vessels' clean points within ten minutes of each of the 100 closest encounters."""
     detection = Detection.run(archive(spark, data_dir))
-    tracks = encounter_tracks(detection.top, detection.points)
-    return expand_copies(tracks.select("encounter_rank", *TRACK_EXPORT_COLUMNS, "copies"))
+    return detection.tracks(detection.top)
 
 
 def top_encounter_paths(spark: SparkSession, data_dir: str) -> DataFrame:

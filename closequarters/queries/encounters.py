@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closequarters.analytics import approach, encounters, evidence, networks, risk, triage
 from closequarters.analytics.encounters import EPISODE, MIDPOINT
-from closequarters.operators.candidates import PAIR, expand_candidates, find_candidates
+from closequarters.operators.candidates import expand_candidates, find_candidates
 from closequarters.operators.cleaning import clean_points, fixes_only, jump_gate
 from closequarters.operators.copies import expand_copies
 from closequarters.operators.nearest import nearest_vessels
+from closequarters.operators.pairs import PAIR
 from closequarters.queries.inputs import (
     archive,
     archive_points,

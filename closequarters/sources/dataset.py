@@ -10,7 +10,8 @@ RAW_COLUMNS = (
     "size_c", "size_d",
 )
 RAW_SCHEMA = ", ".join(f"{name} string" for name in RAW_COLUMNS)
-FEED_SCHEMA = f"msg_id bigint, received_at timestamp, receiver string, {RAW_SCHEMA}"
+ENVELOPE_SCHEMA = "msg_id bigint, received_at timestamp, receiver string"
+FEED_SCHEMA = f"{ENVELOPE_SCHEMA}, {RAW_SCHEMA}"
 
 TABLE_SCHEMAS = {
     "ais_reports": RAW_SCHEMA,

@@ -1,6 +1,6 @@
 """Result files and plain Parquet tables. Times are always written in UTC."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,17 +37,21 @@ def replace_partitions(frame: DataFrame, table: str, partition_by: Sequence[str]
     """Write the partitions that a frame has rows for and leave the table's others untouched.
 
     Writing the same frame again changes nothing, which makes this the sink for work that may be
-    repeated after a stop. Rebalancing gives a small partition one file and splits a large one.
+    repeated after a stop. Each task writes a file per partition, so the frame should span few of them.
     """
-    writer = frame.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
+    writer = frame.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(table, mode="overwrite", partitionBy=list(partition_by))
 
 
-def read_or_empty(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """A Parquet table with its columns in the declared order; no rows if it was never written."""
-    if not SharedPath(spark, table).exists():
+def read_or_empty(spark: SparkSession, table: str, schema: str, partitions: Iterable[str] = ("",)) -> DataFrame:
+    """A Parquet table with its columns in the declared order; no rows if it was never written.
+
+    Naming some of its ``partitions``, as folders, spares the listing of all the others.
+    """
+    folders = [f"{table}/{name}" for name in partitions if SharedPath(spark, f"{table}/{name}").exists()]
+    if not folders:
         return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(table).select(column_names(schema))
+    return spark.read.schema(schema).option("basePath", table).parquet(*folders).select(column_names(schema))
 
 
 def column_names(schema: str) -> list[str]:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from closequarters.functions.clock import seconds_between
 from closequarters.functions.geo import distance_key
-from closequarters.operators.candidates import PAIR, find_candidates, with_contact_columns
+from closequarters.operators.candidates import find_candidates, with_contact_columns
 from closequarters.operators.cleaning import (
     FIX,
     FIX_SCHEMA,
@@ -27,6 +27,7 @@ from closequarters.operators.cleaning import (
     track_steps,
 )
 from closequarters.operators.filters import is_moving_in_area
+from closequarters.operators.pairs import PAIR
 from closequarters.operators.sequences import sessions
 from closequarters.sources.sinks import column_names
 from closequarters.sources.versioned import SnapshotTable

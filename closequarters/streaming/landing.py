@@ -6,13 +6,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from closequarters.functions.clock import utc_day
 from closequarters.operators.parsing import REPORT_COLUMNS, REPORT_SCHEMA, parse_reports
-from closequarters.sources.dataset import FEED_SCHEMA, RAW_COLUMNS
-from closequarters.sources.sinks import replace_partitions
+from closequarters.sources.dataset import ENVELOPE_SCHEMA, FEED_SCHEMA, RAW_COLUMNS
+from closequarters.sources.sinks import read_or_empty, replace_partitions
 from closequarters.sources.versioned import days_in
 from closequarters.sources.workspace import staged
 from closequarters.streaming.feed import TIMELY, FeedJob, message_outcome
 
 _ENVELOPE = ("msg_id", "received_at", "receiver")
+_SCHEMAS = {
+    "positions": f"{ENVELOPE_SCHEMA}, {REPORT_SCHEMA}, event_day date, batch_id bigint",
+    "quarantine": f"{FEED_SCHEMA}, outcome string, received_day date, batch_id bigint",
+}
 
 
 class FeedLanding(FeedJob):
@@ -24,11 +28,12 @@ class FeedLanding(FeedJob):
     """
 
     def positions(self) -> DataFrame:
-        envelope = "msg_id bigint, received_at timestamp, receiver string"
-        return self._read("positions", f"{envelope}, {REPORT_SCHEMA}, event_day date, batch_id bigint")
+        """The timely messages, typed."""
+        return self._read("positions", _SCHEMAS["positions"])
 
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine", f"{FEED_SCHEMA}, outcome string, received_day date, batch_id bigint")
+        """All other messages as they were delivered, each with its outcome."""
+        return self._read("quarantine", _SCHEMAS["quarantine"])
 
     def result(self) -> DataFrame:
         """One row per message in either table, with its outcome."""
@@ -43,11 +48,6 @@ class FeedLanding(FeedJob):
         return judged.writeStream.foreachBatch(self._land)
 
     def _land(self, batch: DataFrame, batch_id: int) -> None:
-        def append_unseen(table: str, stored: DataFrame, rows: DataFrame, day: str) -> None:
-            seen = stored.where(F.col(day).isin(days_in(rows, day)) & (F.col("batch_id") < batch_id))
-            unseen = rows.join(seen.select("msg_id"), "msg_id", "left_anti").withColumn("batch_id", F.lit(batch_id))
-            replace_partitions(unseen, f"{self.folder}/{table}", [day, "batch_id"])
-
         with staged(batch.distinct(), self.spark) as messages:
             is_timely = F.col("outcome") == TIMELY
             timely = messages.where(is_timely).select(
@@ -56,5 +56,12 @@ class FeedLanding(FeedJob):
             others = messages.where(~is_timely).select(
                 *_ENVELOPE, "raw.*", "outcome", utc_day("received_at").alias("received_day")
             )
-            append_unseen("positions", self.positions(), timely, "event_day")
-            append_unseen("quarantine", self.quarantine(), others, "received_day")
+            self._append_unseen("positions", timely, "event_day", batch_id)
+            self._append_unseen("quarantine", others, "received_day", batch_id)
+
+    def _append_unseen(self, table: str, rows: DataFrame, day: str, batch_id: int) -> None:
+        path, touched = f"{self.folder}/{table}", [f"{day}={one}" for one in days_in(rows, day)]
+        seen = read_or_empty(self.spark, path, _SCHEMAS[table], touched).where(F.col("batch_id") < batch_id)
+        unseen = rows.join(seen.select("msg_id"), "msg_id", "left_anti").withColumn("batch_id", F.lit(batch_id))
+        # Rebalancing gives a day with a few late messages one file, and splits a full one.
+        replace_partitions(unseen.hint("rebalance", day), path, [day, "batch_id"])

@@ -3,17 +3,18 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from closequarters.operators import recursive_gate
 from closequarters.operators.cleaning import clean_points, moving_steps, step_rows
 from closequarters.operators.copies import COPIES_PER_BLOCK, collapse_copies, expand_copies
 from closequarters.operators.filters import moving_positions
-from closequarters.operators.sequences import SLICE_SETTING
 from closequarters.queries import cleaning
 from closequarters.queries.inputs import archive
+from closequarters.settings import SLICE_SETTING
 from closequarters.study import Study
 from tests import brute_force
-from tests.comparison import assert_same_rows, defined, records
+from tests.comparison import assert_same_rows, column, defined, records
 from tests.fleet import ALDER, BIRCH, DAY, frame, place, report, sail, second_of, typed
 
 # Scenario -> the second and the miles north of each report, and the seconds of those that are kept.
@@ -77,9 +78,12 @@ def test_slice_length_never_changes_the_steps(spark, configure, awkward_dir, sec
     assert_same_rows(step_rows(moving_steps(archive(spark, awkward_dir))), defined("track_steps", awkward_dir))
 
 
-def test_a_flood_of_copies_survives_the_round_trip(spark):
-    counted = frame(spark, [(1, 1), (2, COPIES_PER_BLOCK), (None, 3 * COPIES_PER_BLOCK + 1)], "id bigint, copies bigint")
+def test_a_flood_of_copies_is_spelled_out_by_many_tasks_and_survives_the_way_back(spark):
+    rows = [(1, 1), (2, COPIES_PER_BLOCK), (None, 30 * COPIES_PER_BLOCK + 1)]
+    counted = frame(spark, rows, "id bigint, copies bigint")
     assert_same_rows(collapse_copies(expand_copies(counted)), counted)
+    rows_per_task = column(expand_copies(counted).groupBy(F.spark_partition_id()).count(), "count")
+    assert max(rows_per_task) < sum(rows_per_task) / 3
 
 
 def walked_in_order(moving, study=Study()):

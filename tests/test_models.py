@@ -108,5 +108,6 @@ def test_clusters_are_tight_and_distances_are_to_their_means(spark, sample_dir):
 
 def test_equal_voyages_share_one_cluster(spark):
     schema = "mmsi bigint, start_time timestamp, " + ", ".join(f"{trait} double" for trait in TRAITS)
-    found = traffic_patterns(frame(spark, [(ALDER + no, at(0), 55.1, 14.1, 55.3, 14.3, 9.9) for no in range(3)], schema))
+    voyages = [(ALDER + no, at(0), 55.1, 14.1, 55.3, 14.3, 9.9) for no in range(3)]
+    found = traffic_patterns(frame(spark, voyages, schema))
     assert found.select("cluster_no", "squared_distance").collect() == [(0, 0.0)] * 3

@@ -25,6 +25,7 @@ LINES = {
     "a;b;c": ["a;b;c"],
     "# not a comment,x": ["# not a comment", "x"],
     ",".join(map(str, range(30))): list(map(str, range(26))),
+    "," * 30_000: [],
     HEADER: list(RAW_COLUMNS),
 }
 EXPECTED_ROWS = [
@@ -47,7 +48,7 @@ def test_files_unpacked_in_parts_read_the_same(spark, tmp_path):
 
 
 def test_reports_survive_the_way_through_files(spark, awkward_dir):
-    expected = run_sql("select nullif(columns(*), '') from ais_reports t where coalesce(*columns(*)) != ''", awkward_dir)
+    expected = run_sql("select nullif(columns(*), '') from ais_reports where coalesce(*columns(*)) != ''", awkward_dir)
     assert_same_rows(storage.read_report_files(spark, awkward_dir).drop("file_name"), expected)
 
 

@@ -9,15 +9,8 @@ from pyspark.sql import functions as F
 from closequarters.operators.components import with_component
 from closequarters.operators.ranks import values_at_ranks
 from closequarters.operators.scans import scan_groups
-from closequarters.operators.sequences import (
-    SLICE_SETTING,
-    numbered,
-    sessions,
-    slice_seconds,
-    state_runs,
-    with_neighbors,
-    with_session_start,
-)
+from closequarters.operators.sequences import numbered, sessions, state_runs, with_neighbors, with_session_start
+from closequarters.settings import SLICE_SETTING, slice_seconds
 from tests.comparison import assert_same_rows, column, grouped, records
 from tests.fleet import at, frame
 
