@@ -36,6 +36,8 @@ LEAST_MANEUVER_KNOTS = 10.0
 SQUARE_DEGREES = 0.1
 # Position jumps last up to three reports, so a shorter trip is taken for one.
 LEAST_TRIP_POSITIONS = 4
+# A call sign with more trips than this is itself shared too widely to tell which of them belong together.
+MOST_TRIPS_PER_CALLSIGN = 10_000
 
 
 def split_shared_identities(valid: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -98,10 +100,10 @@ def _trip_of_each_position(positions: DataFrame, study: Study) -> DataFrame:
 
 def _track_of_each_trip(on_trips: DataFrame, study: Study) -> DataFrame:
     fix = F.struct("second", "lat", "lon")
-    trips = (
+    trips = stage(
         on_trips.groupBy("mmsi", "trip")
         .agg(
-            F.min("callsign").alias("callsign"),
+            F.expr("coalesce(min(callsign), '') as callsign"),
             F.min(fix).alias("first"),
             F.max(fix).alias("last"),
             F.count("*").alias("positions"),
@@ -111,16 +113,18 @@ def _track_of_each_trip(on_trips: DataFrame, study: Study) -> DataFrame:
             "mmsi", "callsign", "first.*", "last.second as end", "last.lat as end_lat", "last.lon as end_lon", "trip"
         )
     )
+    sender = ["mmsi", "callsign"]
+    on_its_own = F.when(F.col("count") > MOST_TRIPS_PER_CALLSIGN, F.col("trip"))
     chained = stage(scan_groups(
-        trips,
-        ["mmsi", "callsign"],
+        trips.join(trips.groupBy(sender).count(), sender).withColumn("on_its_own", on_its_own),
+        [*sender, "on_its_own"],
         trips.columns[2:],
         partial(_chain_trips, study),
         "second bigint, lat double, lon double, trip bigint, first_trip bigint",
     ))
     openings = chained.where("trip = first_trip").withColumn("event_time", F.timestamp_seconds("second"))
     tracks = numbered(openings, ["mmsi"], FIX, "track_no").select("first_trip", "track_no")
-    return chained.join(tracks, "first_trip").select("trip", "track_no", "callsign")
+    return chained.join(tracks, "first_trip").selectExpr("trip", "track_no", "nullif(callsign, '') as callsign")
 
 
 class _Position(NamedTuple):

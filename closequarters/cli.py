@@ -31,6 +31,9 @@ FEED_JOBS = {
     "silences": SilenceAlerts,
 }
 
+# A command opens no web page, and writes times in the Parquet type that later scans can skip data by.
+SESSION_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _OPTION_KINDS = {
     "bool": {"action": "store_true"},
     "datetime": {"type": datetime.fromisoformat, "metavar": "TIME"},
@@ -60,19 +63,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _report(options: Namespace) -> None:
     """Find the closest encounter in daily report files; write its candidates, tracks, map and summary."""
-    summary = run_collision_report(_session(), options.input, options.output_dir, options.study)
+    summary = run_collision_report(_session(options), options.input, options.output_dir, options.study)
     print(summary.select(F.to_json(F.struct("*"), {"timeZone": "UTC", "pretty": "true"})).first()[0])
 
 
 def _land(options: Namespace) -> None:
     """Load the report files that are new since the last call into a typed table and a quarantine."""
-    spark = _session()
+    spark = _session(options)
     FileLanding(spark, options.folder, options.study).load(watch_report_files(spark, options.input))
 
 
 def _extend(options: Namespace) -> None:
     """Extend stored clean points and candidates by the landed days that they do not cover yet."""
-    spark = _session()
+    spark = _session(options)
     tables = DailyEncounters(spark, options.folder, options.study)
     is_due = F.col("event_day").between(tables.first_unfinished_day(), options.through)
     tables.extend(FileLanding(spark, options.landing).positions().where(is_due))
@@ -80,7 +83,7 @@ def _extend(options: Namespace) -> None:
 
 def _stream(options: Namespace) -> None:
     """Run a job on the live feed, resuming where it last stopped."""
-    job = FEED_JOBS[options.job](_session(), options.folder, options.study)
+    job = FEED_JOBS[options.job](_session(options), options.folder, options.study)
     if options.every:
         job.follow(options.inbox, options.every).awaitTermination()
     else:
@@ -89,7 +92,7 @@ def _stream(options: Namespace) -> None:
 
 def _query(options: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    result = QUERIES[options.name](_session(), options.data_dir)
+    result = QUERIES[options.name](_session(options), options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -102,12 +105,19 @@ def _list(options: Namespace) -> None:
         print(f"{name}: {query.__doc__}")
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("closequarters").getOrCreate()
+def _session(options: Namespace) -> SparkSession:
+    return SparkSession.builder.appName("closequarters").config(map=SESSION_SETTINGS | dict(options.conf)).getOrCreate()
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _parser() -> ArgumentParser:
-    study = ArgumentParser(add_help=False)
+    session = ArgumentParser(add_help=False)
+    session.add_argument("--conf", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="for Spark")
+    study = ArgumentParser(add_help=False, parents=[session])
     thresholds = study.add_argument_group("study")
     for field in fields(Study):
         kind = _OPTION_KINDS[field.type.removesuffix(" | None")]
@@ -141,7 +151,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--folder", required=True, help="folder of the job's tables and checkpoint")
     stream.add_argument("--every", help="keep running with this trigger, such as '1 minute'; else catch up and stop")
 
-    query = command("query", _query)
+    query = command("query", _query, session)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the command 'list'")
     query.add_argument("--data-dir", required=True, help="folder of the input tables")
     query.add_argument("--output", help="new folder for the result as Parquet; else its first rows are shown")

@@ -35,10 +35,3 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 def shifted(time: Column | str, seconds: int) -> Column:
     """An instant moved forward, or back if ``seconds`` is negative."""
     return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS_PER_SECOND)
-
-
-@reusable
-def buckets_around(time: Column | str, reach_seconds: int, bucket_seconds: int) -> Column:
-    """The array of all time buckets that are at most ``reach_seconds`` before or after an instant."""
-    ends = (shifted(time, -reach_seconds), shifted(time, reach_seconds))
-    return F.sequence(*(time_bucket(end, bucket_seconds) for end in ends))

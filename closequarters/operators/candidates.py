@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from closequarters.functions.geo import MARGIN_NM, METERS_PER_NM, distance_key
 from closequarters.operators.copies import expand_copies, most_copies
-from closequarters.operators.proximity import close_pairs, pilot_sample
+from closequarters.operators.proximity import close_pairs, is_crowded
 from closequarters.sources.workspace import stage
 from closequarters.study import DEFAULT_STUDY, Study
 
@@ -31,6 +31,7 @@ _TIE_BREAKS = (
     "time_delta_seconds", "mmsi_a", "mmsi_b", "time_a", "time_b", "lat_a", "lon_a", "lat_b", "lon_b",
     "name_a", "name_b", "sog_a", "sog_b", "cog_a", "cog_b", "length_m_a", "length_m_b",
 )
+PILOT_SHARE = 0.1
 
 
 def find_candidates(points: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -118,12 +119,12 @@ def rank_closest(candidates: DataFrame, count: int) -> DataFrame:
 def top_candidates(points: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The study's list of closest candidates among staged points, ranked and staged.
 
-    If a pilot sample fills the list, nothing farther apart than its last entry can be on the true list,
-    so that is the radius at which all the points are searched.
+    Crowded traffic gets a pilot search on a sample. If that fills the list, nothing farther apart than its
+    last entry can be on the true list, so that is the radius at which all the points are searched.
     """
-    pilot = pilot_sample(points, study.max_candidate_distance_nm, study.max_time_delta_seconds)
-    if pilot is not None:
-        last = top_candidates(pilot, study).where(F.col("encounter_rank") == study.list_length).first()
+    if is_crowded(points, study.max_candidate_distance_nm, study.max_time_delta_seconds):
+        pilot = top_candidates(stage(points.sample(PILOT_SHARE, seed=1)), study)
+        last = pilot.where(F.col("encounter_rank") == study.list_length).first()
         if last is not None:
             radius_nm = min(last.distance_nm + MARGIN_NM, study.max_candidate_distance_nm)
             study = replace(study, max_candidate_distance_nm=radius_nm)

@@ -68,9 +68,11 @@ def cell_mates(
     Columns end in ``_a`` and ``_b``, and ``_a`` has the lesser ``owner``; rows of one owner are never
     paired. Both sides of the join read one shuffle. The rows are scanned twice, so stage them.
 
-    If ``seekers`` are given, ``_a`` is one of those instead, and ``_b`` a row of any other owner.
+    If ``seekers`` are given, ``_a`` is one of those instead, and ``_b`` a row of any other owner. Then
+    it is the seekers that are scanned twice.
     """
-    layout = _shard_layout(in_cells(rows.sample(CENSUS_SHARE, seed=0), extents, same), owner)
+    census = (rows if seekers is None else seekers).sample(CENSUS_SHARE, seed=0)
+    layout = _shard_layout(in_cells(census, extents, same), owner)
 
     def placed(side: DataFrame) -> DataFrame:
         in_grid = in_cells(side, extents, same)

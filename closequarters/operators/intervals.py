@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.functions.clock import buckets_around, shifted, time_bucket
+from closequarters.functions.clock import shifted, time_bucket
 
 
 def points_around(
-    moments: DataFrame, points: DataFrame, time: str, seconds: int, how: str = "inner"
+    moments: DataFrame, points: DataFrame, time: str, seconds: int, how: str = "inner", after: bool = True
 ) -> DataFrame:
-    """Join each moment with the points of its ``mmsi`` at most ``seconds`` before or after ``time``.
+    """Join each moment with the points of its ``mmsi`` at most ``seconds`` before or ``after`` its ``time``.
 
     The join is on the vessel and a time bucket, so a moment is compared with the points near it and
-    not with the vessel's whole track, and a busy vessel spreads over many tasks.
+    not with the vessel's whole track, and a busy vessel spreads over many tasks. A left join gives a row
+    of nulls for each bucket without points, so aggregate its result.
     """
     bucket_seconds = max(seconds, 60)
-    start, end = shifted(time, -seconds), shifted(time, seconds)
-    windows = moments.withColumn("bucket", F.explode(buckets_around(time, seconds, bucket_seconds)))
+    start, end = shifted(time, -seconds), shifted(time, seconds if after else 0)
+    buckets = F.sequence(time_bucket(start, bucket_seconds), time_bucket(end, bucket_seconds))
+    windows = moments.withColumn("bucket", F.explode(buckets))
     bucketed = points.withColumnRenamed("mmsi", "point_mmsi").withColumn(
         "point_bucket", time_bucket("event_time", bucket_seconds)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closequarters.functions.geo import distance_key
 from closequarters.operators.cleaning import POSITION
-from closequarters.operators.proximity import LEAST_CELL_NM, close_pairs, pilot_sample
+from closequarters.operators.proximity import LEAST_CELL_NM, close_pairs, is_crowded
 from closequarters.sources.workspace import stage
 
 WIDENING = 4
@@ -20,8 +20,11 @@ def nearest_vessels(points: DataFrame, max_distance_nm: float = 1.0, max_seconds
     radius that suits the density, and widens only for the positions that have not found one yet.
     """
     positions = points.select(*POSITION)
+    radius_nm = max_distance_nm
+    while radius_nm > LEAST_CELL_NM and is_crowded(positions, radius_nm, max_seconds):
+        radius_nm /= WIDENING
+
     settled, seekers = [], positions
-    radius_nm = _first_radius_nm(positions, max_distance_nm, max_seconds)
     while radius_nm < max_distance_nm:
         nearest = stage(_nearest_within(seekers, positions, radius_nm, max_seconds))
         # A neighbor on the very rim could tie with one just outside it.
@@ -32,15 +35,6 @@ def nearest_vessels(points: DataFrame, max_distance_nm: float = 1.0, max_seconds
     return reduce(DataFrame.unionByName, settled, _nearest_within(seekers, positions, max_distance_nm, max_seconds))
 
 
-def _first_radius_nm(positions: DataFrame, max_distance_nm: float, max_seconds: int) -> float:
-    """The radius that serves half of a pilot sample, and therefore nearly all of the far denser whole."""
-    pilot = pilot_sample(positions, max_distance_nm, max_seconds)
-    if pilot is None:
-        return max_distance_nm
-    distances = nearest_vessels(pilot, max_distance_nm, max_seconds).fillna(max_distance_nm, "distance_nm")
-    return max([LEAST_CELL_NM, *distances.approxQuantile("distance_nm", [0.5], 0.01)])
-
-
 def _nearest_within(seekers: DataFrame, positions: DataFrame, radius_nm: float, max_seconds: int) -> DataFrame:
     neighbor = F.struct(
         distance_key("distance_nm"), "time_delta_seconds", F.col("mmsi_b").alias("nearest_mmsi"), "distance_nm"

@@ -12,7 +12,6 @@ from closequarters.functions.clock import seconds_between, time_bucket
 from closequarters.functions.columns import evaluated_once
 from closequarters.functions.geo import MARGIN_DEGREES, NM_PER_DEGREE, haversine_nm, map_cell
 from closequarters.operators.grid import cell_mates, place_extents, time_extent
-from closequarters.sources.workspace import stage
 
 # With cells of this many times the limits, a point lands in two on average. Smaller cells mean more
 # rows to shuffle, and larger ones more pairs to compare.
@@ -21,8 +20,8 @@ LIMITS_PER_BUCKET = 4
 LEAST_CELL_NM = 0.01
 
 # Up to this many points in the average point's cell, comparing them costs less than shuffling them.
-MATES_WITHOUT_PILOT = 100
-PILOT_SHARE = 0.05
+CROWDED_CELL_POINTS = 100
+SAMPLE_SHARE = 0.05
 
 
 def close_pairs(
@@ -60,14 +59,14 @@ def close_pairs(
     )
 
 
-def pilot_sample(points: DataFrame, max_distance_nm: float, max_seconds: int) -> DataFrame | None:
-    """A staged sample on which to try out a search, or None if the staged points are too sparse to need one.
+def is_crowded(points: DataFrame, max_distance_nm: float, max_seconds: int) -> bool:
+    """Whether a search of staged points at these limits would spend most of its time comparing.
 
-    In dense traffic the work of a search grows with the square of its radius. One that wants only the
-    closest pairs can learn from a pilot how small a radius will do, and use that on all the points.
+    Its work then grows with the square of the radius, so a search that wants only the closest pairs should
+    first find out how small a radius will do. This is judged from a sample, and decides nothing but that.
     """
-    sample = points.sample(PILOT_SHARE, seed=0)
     cell = map_cell(degrees=max(LIMITS_PER_CELL * max_distance_nm, LEAST_CELL_NM) / NM_PER_DEGREE)
     bucket = time_bucket("event_time", max(LIMITS_PER_BUCKET * max_seconds, 1))
-    (mates,) = sample.groupBy(*cell, bucket).count().selectExpr("sum(pow(count, 2)) / sum(count) - 1").first()
-    return stage(sample) if (mates or 0) > MATES_WITHOUT_PILOT * PILOT_SHARE else None
+    cells = points.sample(SAMPLE_SHARE, seed=0).groupBy(*cell, bucket).count()
+    (sampled_mates,) = cells.selectExpr("sum(pow(count, 2)) / sum(count) - 1").first()
+    return (sampled_mates or 0) > CROWDED_CELL_POINTS * SAMPLE_SHARE

@@ -1,7 +1,8 @@
 """Ordered scans for the few steps in which each row's fate depends on the decisions before it."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -33,11 +34,13 @@ def scan_groups(
     arrow_type = to_arrow_schema(result_type)
 
     def scan_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*map(_as_list, batch.columns)))
+        keyed_rows = chain.from_iterable(
+            zip(_as_tuples(batch.columns[:key_count]), _as_tuples(batch.columns[key_count:])) for batch in batches
+        )
         results = (
             key + result
-            for key, group in groupby(rows, lambda row: row[:key_count])
-            for result in scan(row[key_count:] for row in group)
+            for key, group in groupby(keyed_rows, itemgetter(0))
+            for result in scan(map(itemgetter(1), group))
         )
         for chunk in batched(results, ROWS_PER_BATCH):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_type)
@@ -46,6 +49,6 @@ def scan_groups(
     return in_order.mapInArrow(scan_partition, result_type)
 
 
-def _as_list(column: pa.Array) -> list:
+def _as_tuples(columns: list[pa.Array]) -> Iterator[tuple]:
     # The way through NumPy is many times faster, but would turn null numbers into NaN.
-    return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
+    return zip(*(one.to_pylist() if one.null_count else one.to_numpy(zero_copy_only=False).tolist() for one in columns))

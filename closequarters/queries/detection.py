@@ -52,7 +52,7 @@ def trajectory_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_encounter_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same tracks as one ordered, labeled path per encounter and vessel, ready to draw."""
+    """The tracks around the 100 closest encounters as one ordered, labeled path per encounter and vessel."""
     detection = Detection.run(archive(spark, data_dir))
     return encounter_paths(encounter_tracks(detection.top, detection.points))
 

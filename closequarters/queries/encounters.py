@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closequarters.analytics import approach, encounters, evidence, networks, risk, triage
+from closequarters.analytics import approach, avoidance, encounters, evidence, networks, risk, triage
 from closequarters.analytics.encounters import EPISODE, MIDPOINT
 from closequarters.operators.candidates import expand_candidates, find_candidates
 from closequarters.operators.cleaning import clean_points, fixes_only, jump_gate
@@ -82,6 +82,18 @@ def collision_course_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return approach.collision_course_warnings(archive_points(spark, data_dir, through="cog"))
 
 
+def warning_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early collision course warnings saw each episode coming, which tells whether they are worth raising."""
+    points = staged_points(spark, data_dir, through="cog")
+    return avoidance.warning_lead_times(episodes_among(fixes_only(points)), approach.collision_course_warnings(points))
+
+
+def evasive_maneuvers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each vessel of an episode turned or slowed before the closest moment, or just stood on."""
+    points = staged_points(spark, data_dir, through="cog")
+    return avoidance.evasive_maneuvers(episodes_among(fixes_only(points)), points)
+
+
 def verify_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each episode checked for motion before and after, convergence and freedom from position jumps."""
     steps = staged_steps(spark, data_dir)
@@ -119,7 +131,7 @@ def contact_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passes_of_still_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close passes of vessels lying still at sea, which a detection among moving vessels cannot see."""
-    points, harbors = archive_points(spark, data_dir, through="sog"), read_table(spark, data_dir, "harbors")
+    points, harbors = staged_points(spark, data_dir, through="sog"), read_table(spark, data_dir, "harbors")
     return triage.passes_of_still_vessels(points, valid_archive(spark, data_dir), harbors)
 
 

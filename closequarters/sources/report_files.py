@@ -9,7 +9,8 @@ from closequarters.sources.dataset import RAW_COLUMNS, RAW_SCHEMA
 LINES_PER_PART = 1_000_000
 
 # Short lines are padded with nulls and long ones cut. A backslash is an ordinary character.
-_CSV_OPTIONS = {"header": True, "mode": "PERMISSIVE", "encoding": "UTF-8", "escape": '"'}
+# The parser fails on more than ``maxColumns`` fields, as when part of a file has lost its line ends.
+_CSV_OPTIONS = {"header": True, "mode": "PERMISSIVE", "encoding": "UTF-8", "escape": '"', "maxColumns": 500_000}
 
 
 def read_report_files(spark: SparkSession, path: str, in_parts: bool = False) -> DataFrame:

@@ -66,12 +66,12 @@ class LiveCleaning(FeedJob):
         return released.writeStream.outputMode("append").foreachBatch(self._on_messages)
 
     def _on_messages(self, released: DataFrame, batch_id: int) -> None:
-        # Heartbeats are dropped only here: in the stream's plan the filter would run before the watermark.
-        counted = released.where("msg_id is not null").withColumn("copies", F.lit(1))
-        with staged(counted, self.spark) as messages:
-            latest_second = messages.select(F.max(F.unix_seconds("event_time"))).first()[0]
+        with staged(released, self.spark) as rows:
+            latest_second = rows.select(F.max(F.unix_seconds("event_time"))).first()[0]
             if latest_second is None:
                 return
+            # Heartbeats are dropped only here: in the stream's plan the filter would run before the watermark.
+            messages = rows.where("msg_id is not null").withColumn("copies", F.lit(1))
             earlier = self._last_fixes.read(before=batch_id)
             clean = track_steps(messages, earlier, tie_break=["msg_id"]).where(passes_gate(self.study))
             points = self._append_batch("clean_points", clean, POINT_SCHEMA, batch_id)

@@ -42,10 +42,10 @@ def write_awkward_tables(folder: Path, seed: int = 5) -> str:
     chance = random.Random(seed)
     sent = [one for number, origin in enumerate(_WATERS) for one in _track(chance, ALDER + number, origin)]
     sent += [one for boat in range(6) for one in _track(chance, SHARED_ID, (CENTER[0] + boat // 2 / 10, CENTER[1]))]
-    sent += _tow(ALDER + 50, minutes=20, north_nm=-9) + _tow(ALDER + 60, minutes=19, north_nm=-20)
     sent += chance.choices(sent, k=150) + [sent[20]] * 25
     chance.shuffle(sent)
     archive = [raw for _, raw in sent if chance.random() < 0.85]
+    archive += _tow(ALDER + 50, minutes=20, north_nm=-9) + _tow(ALDER + 60, minutes=19, north_nm=-20)
     return write_tables(
         folder,
         ais_reports=[*archive, {}],
@@ -85,10 +85,9 @@ def _track(chance: random.Random, vessel: int, origin: tuple[float, float]) -> l
     return sent
 
 
-def _tow(tug: int, minutes: int, north_nm: float) -> list[tuple[int, dict]]:
+def _tow(tug: int, minutes: int, north_nm: float) -> list[dict]:
     seconds = range(-600, -600 + 60 * minutes, 60)
-    tracks = (sail(tug + astern, seconds, place(north_nm - 0.04 * astern), sog=4) for astern in (0, 1))
-    return [sent for track in tracks for sent in zip(seconds, track)]
+    return sail(tug, seconds, place(north_nm), sog=4) + sail(tug + 1, seconds, place(north_nm - 0.04), sog=4)
 
 
 def _feed(chance: random.Random, sent: list[tuple[int, dict]]) -> list[dict]:

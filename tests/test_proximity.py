@@ -102,26 +102,24 @@ def test_a_trillion_repeated_candidates_fill_the_list_without_being_spelled_out(
     assert {row["encounter_rank"]: row["mmsi_b"] for row in top} == {1: CEDAR, 2: CEDAR, 3: BIRCH, 4: BIRCH}
 
 
-def test_only_dense_traffic_gets_a_pilot(spark):
-    assert proximity.pilot_sample(frame(spark, cloud(3000, 30.0, 600), POINT_SCHEMA), 0.25, 60) is None
-    assert 100 < proximity.pilot_sample(frame(spark, cloud(3000, 0.2, 60), POINT_SCHEMA), 0.25, 60).count() < 200
+def test_one_dense_spot_makes_traffic_crowded(spark):
+    open_sea = cloud(3000, 30.0, 600)
+    assert not proximity.is_crowded(frame(spark, open_sea, POINT_SCHEMA), 0.25, 60)
+    assert proximity.is_crowded(frame(spark, open_sea + cloud(1500, 0.01, 0), POINT_SCHEMA), 0.25, 60)
 
 
 @pytest.mark.parametrize("length", [25, 2000])
 def test_a_pilot_never_changes_the_top_list(spark, monkeypatch, length):
     # Rounded coordinates make many distances tie, also at the end of the list.
-    points = [one | {"lat": round(one["lat"], 3), "lon": round(one["lon"], 3)} for one in cloud(600, 0.5, 200)]
+    points = [one | {"lat": round(one["lat"], 3), "lon": round(one["lon"], 3)} for one in cloud(900, 0.2, 100)]
     points, study = frame(spark, points, POINT_SCHEMA).drop("id"), Study(top_candidates=length)
-    monkeypatch.setattr(proximity, "MATES_WITHOUT_PILOT", 50)
-    monkeypatch.setattr(proximity, "PILOT_SHARE", 0.3)
-    assert proximity.pilot_sample(points, 0.25, 60) is not None
+    assert proximity.is_crowded(points, 0.25, 60)
     assert_same_rows(top_candidates(points, study), rank_closest(find_candidates(points, study), length))
 
 
-@pytest.mark.parametrize("mates_without_pilot", [60, 10**6])
-def test_nearest_vessel_is_the_same_in_one_search_or_widening_ones(spark, monkeypatch, mates_without_pilot):
-    monkeypatch.setattr(proximity, "MATES_WITHOUT_PILOT", mates_without_pilot)
-    monkeypatch.setattr(proximity, "PILOT_SHARE", 0.3)
+@pytest.mark.parametrize("crowded_from", [10, 10**6])
+def test_nearest_vessel_is_the_same_in_one_search_or_widening_ones(spark, monkeypatch, crowded_from):
+    monkeypatch.setattr(proximity, "CROWDED_CELL_POINTS", crowded_from)
     points = cloud(500, 0.5, 100) + cloud(200, 6.0, 300, seed=1)
     neighbors = {id(point): [] for point in points}
     for a, b in brute_force.close_pairs(points, 1.0, 60):
