@@ -28,8 +28,9 @@ with added as (
             + cos(radians(a.lat)) * cos(radians(b.lat))
             * pow(sin(radians(b.lon - a.lon) / 2), 2))) as distance_nm
     from clean a
-    join clean b
-        on b.event_time between a.event_time - interval 60 seconds and a.event_time + interval 60 seconds
+    join (select *, event_time + to_hours(step) as near_time from clean, range(-1, 2) steps(step)) b
+        on date_trunc('hour', near_time) = date_trunc('hour', a.event_time)
+        and b.event_time between a.event_time - interval 60 seconds and a.event_time + interval 60 seconds
     where a.mmsi < b.mmsi and distance_nm <= 0.25
     union all
     select false, mmsi_a, mmsi_b, collision_time::date, distance_nm from encounter_candidates

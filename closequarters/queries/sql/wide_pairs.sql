@@ -13,6 +13,7 @@ select
         + cos(radians(a.lat)) * cos(radians(b.lat))
         * pow(sin(radians(b.lon - a.lon) / 2), 2))) as distance_nm
 from clean_positions a
-join clean_positions b
-    on b.event_time between a.event_time - interval 120 seconds and a.event_time + interval 120 seconds
+join (select *, event_time + to_hours(step) as near_time from clean_positions, range(-1, 2) steps(step)) b
+    on date_trunc('hour', near_time) = date_trunc('hour', a.event_time)
+    and b.event_time between a.event_time - interval 120 seconds and a.event_time + interval 120 seconds
 where a.mmsi != b.mmsi and distance_nm <= 1
