@@ -10,9 +10,10 @@ from closequarters.functions.text import whole_number
 from closequarters.operators.candidates import is_contact
 from closequarters.operators.cleaning import is_jump, passes_gate
 from closequarters.operators.harbors import with_harbor, with_nearest_harbor
-from closequarters.operators.intervals import points_around
+from closequarters.operators.intervals import near_moments, points_around
 from closequarters.operators.pairs import PAIR, each_vessel, with_both_vessels
 from closequarters.operators.vessels import vessel_lengths
+from closequarters.sources.workspace import stage
 from closequarters.study import DEFAULT_STUDY, Study
 
 SAME_WAY_DEGREES = 45
@@ -95,12 +96,13 @@ def speed_change_at_contact(episodes: DataFrame, valid: DataFrame, study: Study
 
     Speeds come from all valid reports, because cleaning would hide a vessel that has stopped.
     """
+    moments = stage(each_vessel(episodes.where(is_contact(study))).select(*EPISODE, "mmsi", "collision_time"))
     seconds = (
-        valid.where(F.col("sog").between(0, study.max_sog_knots))
+        near_moments(valid, moments, "collision_time", study.trajectory_seconds)
+        .where(F.col("sog").between(0, study.max_sog_knots))
         .groupBy("mmsi", "event_time")
         .agg(F.count("*").alias("reports"), F.sum("sog").alias("sog_total"))
     )
-    moments = each_vessel(episodes.where(is_contact(study))).select(*EPISODE, "mmsi", "collision_time")
     phases = {"before": "event_time <= collision_time", "after": "event_time > collision_time"}
     totals = [
         F.expr(f"sum(if({test}, {name}, 0)) as {name}_{phase}")

@@ -1,10 +1,10 @@
 """Encounters chained together: fleets, incidents of several vessels and regions of danger."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closequarters.analytics.encounters import EPISODE
-from closequarters.functions.geo import haversine_nm, map_cell
+from closequarters.functions.geo import earth_centered_nm, haversine_nm, map_cell
 from closequarters.operators.components import with_component, with_region
 from closequarters.operators.grid import cell_mates, place_extents, time_extent
 from closequarters.operators.pairs import PAIR, each_vessel
@@ -51,19 +51,37 @@ def multi_vessel_incidents(episodes: DataFrame, reach_nm: float = 1.0, least_ves
 
 
 def _simultaneous_links(episodes: DataFrame, reach_nm: float) -> DataFrame:
-    """The pairs of episodes that share a vessel and are close in both time and place."""
+    """Enough links to connect all episodes that share a vessel and are close in both time and place.
+
+    Linking every two would be quadratic for each vessel in a crowd. Instead an episode is linked to its
+    huddle, and two huddles are linked if any of their episodes are close.
+    """
     spans = each_vessel(episodes).selectExpr(
         "episode_id", "mmsi", "start_time", "end_time", "collision_lat as lat", "collision_lon as lon"
     )
+    spans = stage(_with_huddle(spans, reach_nm))
     box = [
         *place_extents("lat", "lon", reach_nm / 2, LIMITS_PER_CELL * reach_nm),
         time_extent(F.unix_seconds("start_time"), F.unix_seconds("end_time"), INCIDENT_BUCKET_SECONDS),
     ]
     return (
-        cell_mates(spans, box, owner="episode_id", same=["mmsi"])
+        cell_mates(spans, box, owner="huddle", same=["mmsi"])
         .where("start_time_a <= end_time_b and start_time_b <= end_time_a")
         .where(haversine_nm("lat_a", "lon_a", "lat_b", "lon_b") <= reach_nm)
-        .select("episode_id_a", "episode_id_b")
+        .select("huddle_a", "huddle_b")
+        .union(spans.select("episode_id", "huddle"))
+    )
+
+
+def _with_huddle(spans: DataFrame, reach_nm: float) -> DataFrame:
+    """Add ``huddle``: the first of a run of one vessel's overlapping episodes in a cube wholly within reach."""
+    cube = [F.floor(axis / (reach_nm / 2)) for axis in earth_centered_nm("lat", "lon")]
+    in_order = Window.partitionBy("mmsi", "cube").orderBy("start_time", "episode_id")
+    busy_until = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("cube", F.array(cube))
+        .withColumn("opener", F.when(F.col("start_time") <= busy_until, None).otherwise(F.col("episode_id")))
+        .select(*spans.columns, F.last("opener", ignorenulls=True).over(in_order).alias("huddle"))
     )
 
 

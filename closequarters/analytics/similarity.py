@@ -6,12 +6,13 @@ Comparing all voyages that share a cell would be quadratic in every lane. Three
 2. Routes are sorted by several MinHash signatures (an LSH forest; Bawa, Condie and Ganesan, 2005) and
    compared with the routes next to them. In a busy lane this alone finds a near-perfect match.
 3. Where a clearly better match could still exist, an exact prefix-filter search (Xiao et al., 2008) looks
-   for it, at a threshold raised by what step 2 found.
+   for it, at a threshold raised by what step 2 found. A bitmap of each route's cells (Sandes, Teodoro and
+   Melo, 2020) rules out most pairs inside that join, before they are shuffled.
 
 So whenever the best possible match reaches ``GOOD_SIMILARITY``, the one named is within ``TOLERANCE`` of it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closequarters.analytics.voyages import VOYAGE
@@ -23,6 +24,7 @@ GOOD_SIMILARITY = 0.6
 TOLERANCE = 0.1
 SIGNATURES = 6
 HASHES_PER_SIGNATURE = 6
+BITMAP_WORDS = 4
 
 _SLACK = 1e-9
 
@@ -83,12 +85,16 @@ def _signature_neighbors(routes: DataFrame) -> DataFrame:
 def _prefix_partners(doubtful: DataFrame, routes: DataFrame) -> DataFrame:
     """All pairs that could reach the doubtful route's threshold.
 
-    Such a pair must share one of the rarest few cells of each, with enough cells left after it.
+    Such a pair must share one of the rarest few cells of each, with enough cells left after it. And since
+    every cell flips one bit of a bitmap, two routes differ in at least as many cells as their bitmaps in bits.
     """
+    words = [f"bitmap_{no}" for no in range(BITMAP_WORDS)]
+    least_different = " + ".join(f"bit_count({word} ^ {word}_other)" for word in words)
 
     def rarest_cells(frame: DataFrame, threshold: str) -> DataFrame:
         prefix = f"slice(cells, 1, size(cells) - int(ceil({threshold} * size(cells))) + 1)"
-        return frame.selectExpr("*", "size(cells) as size", f"posexplode({prefix}) as (position, cell)").drop("cells")
+        described = frame.withColumns({"size": F.size("cells"), **{word: _bitmap(no) for no, word in enumerate(words)}})
+        return described.selectExpr("*", f"posexplode({prefix}) as (position, cell)").drop("cells")
 
     probes = rarest_cells(doubtful, "threshold")
     index = with_suffix(rarest_cells(routes, f"{GOOD_SIMILARITY - _SLACK}D"), "other")
@@ -96,10 +102,17 @@ def _prefix_partners(doubtful: DataFrame, routes: DataFrame) -> DataFrame:
         probes.join(index.hint("merge"), F.expr("cell = cell_other"))
         .withColumn("most_shared", F.expr("least(size - position, size_other - position_other)"))
         .where("most_shared * (1 + threshold) >= threshold * (size + size_other)")
+        .where(f"({least_different}) * (1 + threshold) <= (1 - threshold) * (size + size_other)")
         .select("route", "route_other")
     )
 
 
+def _bitmap(word_no: int) -> Column:
+    bit_no = f"pmod(hash(cell), {64 * BITMAP_WORDS})"
+    flip = f"if({bit_no} div 64 = {word_no}, shiftleft(1L, {bit_no} % 64), 0L)"
+    return F.expr(f"aggregate(cells, 0L, (bits, cell) -> bits ^ {flip})")
+
+
 def _best_matches(pairs: DataFrame, routes: DataFrame) -> DataFrame:
     """Per route, the most similar of its partners that has a voyage of another vessel."""
     return (

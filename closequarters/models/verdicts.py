@@ -13,7 +13,7 @@ from closequarters.functions.clock import seconds_between
 from closequarters.functions.geo import chart_position, course_difference, has_course, velocity_knots
 from closequarters.models.classifier import as_features, classify, data_split, train_classifier
 from closequarters.operators.cleaning import track_columns
-from closequarters.operators.intervals import points_around
+from closequarters.operators.intervals import near_moments, points_around
 from closequarters.operators.tracks import first_per_second
 from closequarters.sources.workspace import stage
 from closequarters.study import DEFAULT_STUDY, Study
@@ -44,14 +44,14 @@ FEATURES = list(_PER_CASE)
 
 def case_features(reviews: DataFrame, valid: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each review with its ``FEATURES``, all missing if neither vessel has a report near the case time."""
-    ship_type = F.lower(F.trim("ship_type"))
-    believable = valid.withColumns({
+    cases, ship_type = review_cases(reviews), F.lower(F.trim("ship_type"))
+    believable = near_moments(valid, cases, "case_time", study.trajectory_seconds).withColumns({
         "sog": F.when(F.col("sog").between(0, study.max_sog_knots), F.col("sog")),
         "cog": F.when(has_course("cog"), F.col("cog")),
     }).select("mmsi", *track_columns("cog"), *((ship_type == kind).alias(kind) for kind in WORKING_TYPES))
     # One row per vessel and second bounds a case at a few thousand rows, however busy its ids.
     seconds = first_per_second(believable, *(F.max(kind).alias(kind) for kind in WORKING_TYPES))
-    nearby = points_around(review_cases(reviews), seconds, "case_time", study.trajectory_seconds)
+    nearby = points_around(cases, seconds, "case_time", study.trajectory_seconds)
     evidence = (
         _with_relative_motion(nearby)
         .groupBy("review_id", "mmsi")

@@ -1,6 +1,6 @@
 """The range join that cuts a vessel's track out around a moment."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import shifted, time_bucket
@@ -15,12 +15,26 @@ def points_around(
     not with the vessel's whole track, and a busy vessel spreads over many tasks. A left join gives a row
     of nulls for each bucket without points, so aggregate its result.
     """
-    bucket_seconds = max(seconds, 60)
     start, end = shifted(time, -seconds), shifted(time, seconds if after else 0)
-    buckets = F.sequence(time_bucket(start, bucket_seconds), time_bucket(end, bucket_seconds))
-    windows = moments.withColumn("bucket", F.explode(buckets))
-    bucketed = points.withColumnRenamed("mmsi", "point_mmsi").withColumn(
-        "point_bucket", time_bucket("event_time", bucket_seconds)
-    )
+    bucketed = points.withColumnRenamed("mmsi", "point_mmsi").withColumn("point_bucket", _bucket("event_time", seconds))
     inside = F.expr("mmsi = point_mmsi and bucket = point_bucket") & F.col("event_time").between(start, end)
-    return windows.join(bucketed, inside, how).drop("bucket", "point_bucket", "point_mmsi")
+    joined = _with_buckets(moments, start, end, seconds).join(bucketed, inside, how)
+    return joined.drop("bucket", "point_bucket", "point_mmsi")
+
+
+def near_moments(points: DataFrame, moments: DataFrame, time: str, seconds: int) -> DataFrame:
+    """The points that share a vessel and a time bucket with a moment, each once.
+
+    These include all that ``points_around`` would join, so that the rest need not be prepared for it.
+    """
+    wanted = _with_buckets(moments, shifted(time, -seconds), shifted(time, seconds), seconds)
+    bucketed = points.withColumn("bucket", _bucket("event_time", seconds))
+    return bucketed.join(wanted.select("mmsi", "bucket"), ["mmsi", "bucket"], "left_semi").drop("bucket")
+
+
+def _with_buckets(moments: DataFrame, start: Column, end: Column, seconds: int) -> DataFrame:
+    return moments.withColumn("bucket", F.explode(F.sequence(_bucket(start, seconds), _bucket(end, seconds))))
+
+
+def _bucket(time: Column | str, seconds: int) -> Column:
+    return time_bucket(time, max(seconds, 60))

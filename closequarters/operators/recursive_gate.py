@@ -146,7 +146,7 @@ def _first_accepted(study: Study, anchors: np.ndarray, fixes: np.ndarray) -> np.
     while len(looking):
         stride = len(fixes) // len(looking) + 1
         tried = np.minimum(next_try[looking, None] + np.arange(stride), len(fixes) - 1)
-        hits = _reachable(study, anchors[looking].repeat(stride, axis=0), fixes[tried.ravel()]).reshape(tried.shape)
+        hits = _reachable(study, anchors[looking], fixes, tried)
         found = hits.any(axis=1)
         accepted[looking[found]] = tried[found, hits[found].argmax(axis=1)]
         next_try[looking] += stride
@@ -154,13 +154,15 @@ def _first_accepted(study: Study, anchors: np.ndarray, fixes: np.ndarray) -> np.
     return accepted
 
 
-def _reachable(study: Study, anchors: np.ndarray, fixes: np.ndarray) -> np.ndarray:
-    """Row by row, whether a later fix is a believable distance from its anchor. Latitude rules out most."""
-    hours = (fixes[:, 0] - anchors[:, 0]) / 3600
-    near = np.abs(fixes[:, 1] - anchors[:, 1]) * NM_PER_DEGREE <= hours * study.max_jump_speed_knots + MARGIN_NM
-    speeds = array_distance_nm(*anchors[near, 1:].T, *fixes[near, 1:].T) / hours[near]
-    near[np.flatnonzero(near)] = speeds <= study.max_jump_speed_knots
-    return near
+def _reachable(study: Study, anchors: np.ndarray, fixes: np.ndarray, tried: np.ndarray) -> np.ndarray:
+    """Whether each fix in an anchor's row of ``tried`` is a believable distance away. Latitude rules out most."""
+    hours = (fixes[:, 0][tried] - anchors[:, :1]) / 3600
+    north_nm = np.abs(fixes[:, 1][tried] - anchors[:, 1:2]) * NM_PER_DEGREE
+    hits = north_nm <= hours * study.max_jump_speed_knots + MARGIN_NM
+    near = np.nonzero(hits)
+    speeds = array_distance_nm(*anchors[near[0], 1:].T, *fixes[tried[near], 1:].T) / hours[near]
+    hits[near] = speeds <= study.max_jump_speed_knots
+    return hits
 
 
 def _entering_anchors(passages: Iterator[tuple]) -> Iterator[tuple]:
