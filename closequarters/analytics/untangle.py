@@ -26,10 +26,10 @@ from closequarters.operators.cleaning import FIX
 from closequarters.operators.components import with_component
 from closequarters.operators.scans import scan_groups
 from closequarters.operators.sequences import numbered
-from closequarters.settings import slice_seconds
 from closequarters.sources.workspace import stage, stage_with_ids
 from closequarters.study import DEFAULT_STUDY, Study
 
+SLICE_SECONDS = 1800
 MAX_COAST_SECONDS = 600
 POSITION_SLACK_NM = 0.25
 LEAST_MANEUVER_KNOTS = 10.0
@@ -77,10 +77,9 @@ def _positions_of_shared_ids(valid: DataFrame, study: Study) -> DataFrame:
 
 
 def _trip_of_each_position(positions: DataFrame, study: Study) -> DataFrame:
-    length = max(slice_seconds(positions.sparkSession), MAX_COAST_SECONDS)
-    own_slice = f"floor(second / {length})"
+    own_slice = f"floor(second / {SLICE_SECONDS})"
     with_lead_in = positions.selectExpr(
-        "*", f"explode(sequence({own_slice}, floor((second + {MAX_COAST_SECONDS}) / {length}))) as time_slice"
+        "*", f"explode(sequence({own_slice}, floor((second + {MAX_COAST_SECONDS}) / {SLICE_SECONDS}))) as time_slice"
     ).selectExpr("*", f"time_slice = {own_slice} as in_slice")
     followed = stage(scan_groups(
         with_lead_in,

@@ -1,6 +1,7 @@
 """Result files and plain Parquet tables. Times are always written in UTC."""
 
 from collections.abc import Iterable, Sequence
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ def write_csv(frame: DataFrame, folder: str) -> None:
 
     An empty text is written as ``""`` and a null as nothing, so the two stay apart.
     """
+    _check_replaceable(frame.sparkSession, folder, "csv")
     frame.write.options(**_UTC_TIMES).csv(
         folder,
         mode="overwrite",
@@ -29,10 +31,18 @@ def write_csv(frame: DataFrame, folder: str) -> None:
 
 def write_json(frame: DataFrame, folder: str) -> DataFrame:
     """Replace a folder of JSON lines, nulls spelled out, and return the rows as written."""
+    _check_replaceable(frame.sparkSession, folder, "json")
     frame.write.options(**_UTC_TIMES).json(folder, mode="overwrite", ignoreNullFields=False)
     return frame.sparkSession.read.options(**_UTC_TIMES).json(folder, frame.schema, mode="FAILFAST")
 
 
+def _check_replaceable(spark: SparkSession, folder: str, extension: str) -> None:
+    """A mistyped output folder must not cost anyone their files."""
+    for name in SharedPath(spark, folder).names():
+        if not name.startswith(("_", ".")) and not fnmatch(name, f"part-*.{extension}"):
+            raise FileExistsError(f"{folder} holds {name}, which is not earlier output, so it is not replaced")
+
+
 def replace_partitions(frame: DataFrame, table: str, partition_by: Sequence[str]) -> None:
     """Write the partitions that a frame has rows for and leave the table's others untouched.
 

@@ -96,6 +96,7 @@ class FeedJob(ABC):
         for number in sorted(int(name.removeprefix("delivery=")) for name in written):
             SharedPath(self.spark, f"{waiting}/delivery={number}").move_to(f"{inbox}/{number}")
             self.catch_up(inbox)
+        SharedPath(self.spark, waiting).remove()
         return self.result()
 
     @abstractmethod

@@ -14,6 +14,7 @@ from closequarters.queries import detection
 from closequarters.queries.catalog import QUERIES
 from closequarters.queries.inputs import archive
 from closequarters.sources.dataset import read_table
+from closequarters.sources.sinks import write_csv
 from closequarters.study import Study
 from tests import brute_force
 from tests.comparison import assert_same_rows, column, defined, grouped, records
@@ -108,6 +109,13 @@ def test_a_run_without_candidates_fails_clearly_and_leaves_no_stale_result(spark
     assert (tmp_path / "out/notes.txt").exists()
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    write_lines(tmp_path / "logbook.csv", ["kept"])
+    with pytest.raises(FileExistsError, match="logbook.csv"):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "logbook.csv").exists()
+
+
 def test_an_impossible_parameter_is_refused_before_any_work(tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         run_report(tmp_path, "--center-lat", "95")
@@ -150,6 +158,9 @@ def test_study_runs_each_clean_anew_and_replace_only_their_own_outputs(spark, aw
         assert row["candidate_pairs_reported"] == len(csv_rows(tmp_path / f"run-{run.run_id}/candidates"))
         assert row["track_points"] == len(csv_rows(tmp_path / f"run-{run.run_id}/tracks"))
     assert [run_id for (run_id,), (row,) in found.items() if row["mmsi_a"] is None] == [4]
+    (closest,), (with_defaults,) = defined("closest_encounter", awkward_dir), found[1,]
+    assert_same_rows([{name: with_defaults[name] for name in closest}], [closest])
+    assert with_defaults["track_points"] == len(defined("closest_encounter_tracks", awkward_dir))
 
     others = sorted(tmp_path.glob("run-[234]/*/*"))
     shorter = replace(runs[0], study=replace(runs[0].study, top_candidates=2))
