@@ -1,7 +1,7 @@
 """A network of shipping lanes and junctions, learned from the voyages that pass through.
 
 1. Through traffic is counted on a chart grid and smoothed, so that each lane becomes a ridge.
-2. *Waypoints* are set on the ridges, densest first and a fixed spacing apart.
+2. *Waypoints* are set on the crests of the ridges, densest first and a fixed spacing apart.
 3. Each voyage is retold as the waypoints it passed. Two that many vessels pass in a row get a *link*.
 4. Waypoints with three or more links are junctions, and the chains of links between them are *lanes*.
 
@@ -22,7 +22,7 @@ from closequarters.sources.workspace import stage, stage_with_ids
 from closequarters.study import DEFAULT_STUDY, Study
 
 CELL_NM = 1.0
-SMOOTHING_CELLS = 4
+SMOOTHING_CELLS = 5
 SPACING_CELLS = 8
 # A voyage that stays farther than this from a waypoint has only brushed its catchment.
 PASSING_CELLS = 0.6 * SPACING_CELLS
@@ -31,7 +31,9 @@ CELLS_PER_TILE = 256
 # Through traffic gets somewhere, and by a fairly direct way.
 LEAST_TRANSIT_NM = 6.0
 LEAST_DIRECTNESS = 0.7
-# A link must carry this share of the mean link's passages, so stray routes stay out as data grows.
+# A waypoint needs this share of the mean density, and a link this share of the mean link's passages, so
+# that stray routes stay out however much data there is.
+LEAST_DENSITY_SHARE = 0.6
 LEAST_LINK_SHARE = 0.3
 
 _CELL = ["x", "y"]
@@ -103,15 +105,25 @@ def _spread(cells: DataFrame, radius: int) -> DataFrame:
 
 
 def _waypoints(visits: DataFrame) -> DataFrame:
-    weight = SMOOTHING_CELLS**2 + 1 - F.col("distance")
-    ridges = (
+    """A cell is on a crest if the center of gravity of the traffic around it lies within the cell itself."""
+    cells = stage(
         _spread(visits.groupBy(_CELL).count(), SMOOTHING_CELLS)
+        .withColumn("weight", F.col("count") * (SMOOTHING_CELLS**2 + 1 - F.col("distance")))
         .groupBy(_CELL)
-        .agg((-F.sum(F.col("count") * weight)).alias("sparseness"), F.min("distance").alias("distance"))
-        .where("distance = 0")
+        .agg(
+            F.expr("sum(weight) as density"),
+            F.expr("hypot(sum(weight * dx), sum(weight * dy)) / sum(weight) as off_center"),
+            F.expr("bool_or(distance = 0) as is_sailed"),
+        )
+        .where("is_sailed")
+    )
+    crests = (
+        cells.where(F.col("density") >= cells.select(F.avg("density")).scalar() * LEAST_DENSITY_SHARE)
+        .where("off_center <= 0.5")
+        .withColumn("sparseness", -F.col("density"))
         .withColumns({f"tile_{axis}": F.floor(F.col(axis) / CELLS_PER_TILE + 0.5) for axis in _CELL})
     )
-    picked = scan_groups(ridges, ["tile_x", "tile_y"], ["sparseness", *_CELL], _spaced_out, "x bigint, y bigint")
+    picked = scan_groups(crests, ["tile_x", "tile_y"], ["sparseness", *_CELL], _spaced_out, "x bigint, y bigint")
     return picked.selectExpr(*_CELL, "format_string('%+d%+d', x, y) as waypoint")
 
 

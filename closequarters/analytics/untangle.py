@@ -4,6 +4,7 @@
 2. A slice's scan starts a little early, so it sees which tracklet of the slice before it takes over.
    Chains of tracklets are *trips*: stretches over which one vessel was followed without a break.
 3. Trips with the same call sign become one *track*, as long as one vessel could have sailed them all.
+   If several vessels send none, a trip continues a track only soon after it ended, or from where it did.
 
 Motion does the separating. A call sign only keeps different vessels apart and bridges long silences, so
 transmitters that send none, or share that too, are still told apart while they are at sea together.
@@ -27,13 +28,14 @@ from closequarters.operators.components import with_component
 from closequarters.operators.scans import scan_groups
 from closequarters.operators.sequences import numbered
 from closequarters.sources.workspace import stage, stage_with_ids
-from closequarters.study import DEFAULT_STUDY, Study
+from closequarters.study import DEFAULT_STUDY, SILENCE_SECONDS, Study
 
 SLICE_SECONDS = 1800
 MAX_COAST_SECONDS = 600
 POSITION_SLACK_NM = 0.25
 LEAST_MANEUVER_KNOTS = 10.0
 SQUARE_DEGREES = 0.1
+SAME_BERTH_NM = 0.25
 # Position jumps last up to three reports, so a shorter trip is taken for one.
 LEAST_TRIP_POSITIONS = 4
 # A call sign with more trips than this is itself shared too widely to tell which of them belong together.
@@ -113,11 +115,14 @@ def _track_of_each_trip(on_trips: DataFrame, study: Study) -> DataFrame:
         )
     )
     sender = ["mmsi", "callsign"]
-    on_its_own = F.when(F.col("count") > MOST_TRIPS_PER_CALLSIGN, F.col("trip"))
+    by_sender = trips.join(trips.groupBy(sender).count(), sender).withColumns({
+        "on_its_own": F.when(F.col("count") > MOST_TRIPS_PER_CALLSIGN, F.col("trip")),
+        "is_signed": F.col("callsign") != "",
+    })
     chained = stage(scan_groups(
-        trips.join(trips.groupBy(sender).count(), sender).withColumn("on_its_own", on_its_own),
+        by_sender,
         [*sender, "on_its_own"],
-        trips.columns[2:],
+        [*trips.columns[2:], "is_signed"],
         partial(_chain_trips, study),
         "second bigint, lat double, lon double, trip bigint, first_trip bigint",
     ))
@@ -203,14 +208,24 @@ def _miss_nm(study: Study, tracklet: _Tracklet, position: _Position) -> float:
     return point_distance_nm(lat, lon, position.lat, position.lon)
 
 
-def _chain_trips(study: Study, trips: Iterator[tuple]) -> Iterator[tuple]:
+def _chain_trips(study: Study, rows: Iterator[tuple]) -> list[tuple]:
+    """The start and id of each of one call sign's trips, with the first trip of its track."""
+    trips = list(rows)
+    *_, is_signed = trips[0]
+    chained = list(_chained(study, trips, across_silences=True))
+    is_one_vessel = len({first_trip for *_, first_trip in chained}) == 1
+    return chained if is_signed or is_one_vessel else list(_chained(study, trips, across_silences=False))
+
+
+def _chained(study: Study, trips: list[tuple], across_silences: bool) -> Iterator[tuple]:
     """Add each trip to the nearest track that could have reached its start, or open a new track."""
     track_ends: dict[int, list] = {}
-    for second, lat, lon, *end, trip in trips:
+    for second, lat, lon, *end, trip, _ in trips:
         reachable = {}
         for first_trip, (end_second, end_lat, end_lon) in track_ends.items():
-            distance = point_distance_nm(end_lat, end_lon, lat, lon)
-            if second > end_second and distance <= study.max_jump_speed_knots * (second - end_second) / 3600:
+            silence, distance = second - end_second, point_distance_nm(end_lat, end_lon, lat, lon)
+            seems_same = across_silences or silence <= SILENCE_SECONDS or distance <= SAME_BERTH_NM
+            if seems_same and silence > 0 and distance <= study.max_jump_speed_knots * silence / 3600:
                 reachable[first_trip] = distance
         first_trip = min(reachable, key=reachable.get, default=trip)
         track_ends[first_trip] = end

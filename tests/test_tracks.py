@@ -5,16 +5,18 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from closequarters.analytics.approach import interpolated_closest_approaches
 from closequarters.analytics.untangle import split_shared_identities
 from closequarters.analytics.voyages import voyage_points
-from closequarters.operators.cleaning import clean_points
+from closequarters.operators.cleaning import POSITION, clean_points
+from closequarters.operators.filters import valid_positions
 from closequarters.operators.parsing import parse_reports
 from closequarters.operators.simplify import simplify_voyages
 from closequarters.queries import encounters, quality, traffic
 from closequarters.queries.inputs import staged_points
-from closequarters.sources.dataset import RAW_SCHEMA
+from closequarters.sources.dataset import RAW_SCHEMA, read_table
 from tests.awkward import SHARED_ID
 from tests.brute_force import distance_nm, seconds_apart
 from tests.comparison import assert_same_rows, column, defined, grouped, records
@@ -111,6 +113,13 @@ def test_boats_that_share_an_id_are_told_apart_where_they_cross(spark):
     assert sum(row["reports"] for row in found) == len(reports) + 5 - 30
 
 
+def test_the_only_vessel_without_a_call_sign_keeps_one_track(spark):
+    reports = sail(SHARED_ID, range(0, 900, 30), place(20), sog=5, callsign="XX1")
+    reports += sail(SHARED_ID, range(10, 900, 30)) + sail(SHARED_ID, range(50_000, 50_900, 30), place(-30), 50_000)
+    found = records(split_shared_identities(parse_reports(frame(spark, reports, RAW_SCHEMA), keep=["callsign"])))
+    assert {(row["sog"], row["track_no"], row["callsign"]) for row in found} == {(5, 1, "XX1"), (10, 2, None)}
+
+
 def test_untangled_tracks_could_each_be_sailed_by_one_vessel(spark, sample_dir):
     found = sorted(records(quality.split_shared_identities(spark, sample_dir)), key=lambda row: row["event_time"])
     reports_per_id = Counter(column(defined("valid_positions", sample_dir), "mmsi"))
@@ -123,6 +132,15 @@ def test_untangled_tracks_could_each_be_sailed_by_one_vessel(spark, sample_dir):
             assert distance_nm(earlier, later) <= 0.5 + 65 * seconds_apart(earlier, later) / 3600
 
 
+def test_motion_alone_keeps_vessels_apart_when_their_call_signs_are_held_out(spark, sample_dir):
+    valid = valid_positions(parse_reports(read_table(spark, sample_dir, "ais_reports"), keep=["callsign"]))
+    tracks = split_shared_identities(valid.withColumn("callsign", F.lit("Unknown"))).drop("callsign")
+    held_out = valid.where("callsign not in ('', 'Unknown')").select(*POSITION, "callsign")
+    signed = records(tracks.where("track_no is not null").join(held_out, list(POSITION)))
+    senders = [Counter(column(track, "callsign")) for track in grouped(signed, "mmsi", "track_no").values()]
+    assert sum(max(counts.values()) for counts in senders) > 0.95 * len(signed)
+
+
 def test_two_crossing_routes_become_four_lanes_and_a_junction(spark, tmp_path):
     chance, reports = random.Random(11), []
     for no in range(40):
@@ -138,6 +156,8 @@ def test_two_crossing_routes_become_four_lanes_and_a_junction(spark, tmp_path):
     kinds = grouped(waypoints.values(), "kind")
     (junction,) = kinds["junction",]
     assert distance_nm(junction, {"lat": CENTER[0], "lon": CENTER[1]}) < 1.5
+    for one in waypoints.values():
+        assert min(distance_nm(one, one | on_route) for on_route in ({"lat": CENTER[0]}, {"lon": CENTER[1]})) < 0.5
     assert junction["episodes"] > sum(column(waypoints.values(), "episodes")) / 2
     assert len(kinds["end",]) == len(set(column(links, "lane"))) == 4
     assert {(link["vessels"], link["forward_share"]) for link in links} == {(20, 0.5)}
