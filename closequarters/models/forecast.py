@@ -1,8 +1,8 @@
 """Where a vessel will be in ten minutes: dead reckoning, corrected by what earlier vessels did there.
 
 The model is a table. For each sea cell, heading and speed it holds how much of the dead-reckoned run
-vessels made good and how far they strayed to one side, as medians, so that it bends where lanes bend
-and slows where vessels slow. Where too few vessels have been, the values for that speed anywhere apply.
+vessels made good and how far they strayed to one side, so that it bends where lanes bend and slows where
+vessels slow. Where too few vessels have been, the values for that speed anywhere apply.
 """
 
 from datetime import datetime, timedelta
@@ -68,7 +68,11 @@ def forecast_cases(points: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame
 
 
 def learn_corrections(cases: DataFrame) -> DataFrame:
-    """``ahead`` and ``aside``, as shares of the run, per situation and (without a cell) per speed band."""
+    """``ahead`` and ``aside``, as shares of the run, per situation and (without a cell) per speed band.
+
+    Each departs from dead reckoning only as far as three in four vessels did. Where they disagree, the
+    straight run is the best guess, and their average would only add noise to it.
+    """
     east, north = chart_position("actual_lat", "actual_lon", "lat", "lon")
     run_east, run_north = F.col("run_east"), F.col("run_north")
     squared_run = run_east**2 + run_north**2
@@ -76,13 +80,17 @@ def learn_corrections(cases: DataFrame) -> DataFrame:
         "ahead": F.try_divide(east * run_east + north * run_north, squared_run),
         "aside": F.try_divide(east * run_north - north * run_east, squared_run),
     }
+    agreed = (
+        F.expr(f"least(greatest({straight}, percentile_approx({name}, 0.25)), percentile_approx({name}, 0.75)) {name}")
+        for name, straight in (("ahead", 1), ("aside", 0))
+    )
     # Each vessel has one vote per situation, so that one slow boat's many minutes do not make the rule.
     return (
         cases.where("heading_band is not null")
         .groupBy(*_SITUATION, "mmsi")
         .agg(*(F.avg(share).alias(name) for name, share in shares.items()))
         .groupingSets([_SITUATION, ["speed_band"]], *_SITUATION)
-        .agg(*(F.percentile_approx(name, 0.5).alias(name) for name in shares), F.count("*").alias("votes"))
+        .agg(*agreed, F.count("*").alias("votes"))
         .where(F.col("votes") >= LEAST_VESSELS)
         .drop("votes")
     )
