@@ -48,7 +48,9 @@ def test_files_unpacked_in_parts_read_the_same(spark, tmp_path):
 
 
 def test_reports_survive_the_way_through_files(spark, awkward_dir):
-    expected = run_sql("select nullif(columns(*), '') from ais_reports where coalesce(*columns(*)) != ''", awkward_dir)
+    # The files hold every archived report but the one that is all nulls.
+    as_fields = "select nullif(columns(*), '') from ais_reports where coalesce(*columns(*)) is not null"
+    expected = run_sql(as_fields, awkward_dir)
     assert_same_rows(storage.read_report_files(spark, awkward_dir).drop("file_name"), expected)
 
 
