@@ -49,8 +49,8 @@ def test_files_unpacked_in_parts_read_the_same(spark, tmp_path):
 
 def test_reports_survive_the_way_through_files(spark, awkward_dir):
     # The files hold every archived report but the one that is all nulls.
-    as_fields = "select nullif(columns(*), '') from ais_reports where coalesce(*columns(*)) is not null"
-    expected = run_sql(as_fields, awkward_dir)
+    reports = [row for row in records(run_sql("select * from ais_reports", awkward_dir)) if any(row.values())]
+    expected = [{name: text or None for name, text in row.items()} for row in reports]
     assert_same_rows(storage.read_report_files(spark, awkward_dir).drop("file_name"), expected)
 
 
