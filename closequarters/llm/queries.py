@@ -47,7 +47,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity. The labels of a third are held out; the others give the toxic examples and the prior."""
+    """Every document's toxicity. A third of the labels are held out; the rest give toxic examples and the prior."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
     labels = read_table(spark, data_dir, "labels").where(~held_out & F.col("toxic").isin(0, 1))
     prior = labels.where(F.col("doc_id").isNotNull()).agg(F.avg("toxic")).first()[0] or 0.0

@@ -6,7 +6,7 @@ PU learning (Kiryo, Niu, du Plessis and Sugiyama, 2017) minimizes this estimate,
 it falls below zero, which only a model that learns its examples by heart can make it do.
 
 The model is linear in *cues*: words and beginnings of words that are far more common in toxic documents
-than in the corpus.
+than in the corpus. Near copies of a document count as one example, or its rare words would pass for cues.
 """
 
 import string
@@ -30,13 +30,14 @@ STEM_BYTES = (4, 5, 6, 7, 8, 10)
 # A stem is named by so many bits of its hash, which leaves room to sort it by the number of its text.
 STEM_BITS = 48
 MOST_CANDIDATES = 1 << 19
-MOST_CUES = 2048
-# A cue must mark at least this share of toxic documents, and that must be this unlikely (in nats) to be chance.
-LEAST_PRECISION = 0.5
+MOST_CUES = 4096
+# At least this share of a cue's documents must be toxic, and that must be this unlikely (in nats) to be chance.
+LEAST_PRECISION = 0.3
 LEAST_EVIDENCE = 7.0
-TRAINING_STEPS = 400
-LEARNING_RATE = 0.2
-LASSO = 0.1
+# Every cue starts as evidence, so that it keeps a weight even where other cues explain its examples.
+STARTING_WEIGHT = 1.5
+TRAINING_STEPS = 300
+LEARNING_RATE = 4.0
 
 
 @dataclass(frozen=True)
@@ -62,15 +63,16 @@ class ToxicityModel:
 
         candidates, in_toxic = _candidates(toxic)
         in_corpus = _document_counts(unlabelled, candidates)
-        cues = _telling(candidates, in_toxic, toxic_rows, (in_corpus + 1) / (unlabelled_rows + 2), prior)
+        cues = candidates[_telling(in_toxic, toxic_rows, in_corpus, unlabelled_rows, prior)]
         positives = _Examples.collected(sample_of_texts(toxic, toxic_rows, sample_rows), cues)
         mixture = _Examples.collected(sample_of_texts(unlabelled, unlabelled_rows, sample_rows), cues)
-        return cls(cues, _minimize_risk(positives, mixture, prior, len(cues)))
+        kept = _telling(*positives.cue_counts(len(cues)), *mixture.cue_counts(len(cues)), prior)
+        return cls(cues[kept], _minimize_risk(positives.with_cues(kept), mixture.with_cues(kept), prior, len(kept)))
 
     def score(self, text: Column | str = "text") -> Column:
         """From 0 to 1, higher for likelier toxic texts. A null or empty text scores like any text without cues."""
         known, weights = pd.Index(self.cues), self.weights
-        return number_per_text(lambda texts: sigmoid(_Examples.of(texts, known).logits(weights)), text)
+        return number_per_text(lambda texts: sigmoid(_Examples.of(_words(texts), known).logits(weights)), text)
 
 
 def _stems(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,77 +123,87 @@ def _document_counts(docs: DataFrame, stems: np.ndarray) -> np.ndarray:
     return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), len(stems))
 
 
-def _telling(stems: np.ndarray, in_toxic: np.ndarray, toxic_rows: int, usual: np.ndarray, prior: float) -> np.ndarray:
-    """The stems whose share of the toxic documents is most clearly above their ``usual`` share."""
-    share = in_toxic / (toxic_rows + 1e-6)
-    evidence = toxic_rows * (share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual)))
+def _telling(in_toxic: np.ndarray, toxic: float, in_corpus: np.ndarray, corpus: float, prior: float) -> np.ndarray:
+    """The places of the stems whose share of the toxic documents is most clearly above their share of the corpus."""
+    share, usual = (in_toxic + 1e-6) / (toxic + 2e-6), (in_corpus + 1) / (corpus + 2)
+    evidence = toxic * (share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual)))
     evidence[(share <= usual) | (prior * share / usual < LEAST_PRECISION)] = 0
     best = np.argsort(-evidence, kind="stable")[:MOST_CUES]
-    return stems[best[evidence[best] >= LEAST_EVIDENCE]]
+    return best[evidence[best] >= LEAST_EVIDENCE]
 
 
 @dataclass(frozen=True)
 class _Examples:
-    """A sparse matrix with a row per document. Its columns are a constant, the length, and then the cues."""
+    """Documents, each with its size and what it counts for, and a sparse matrix of the cues in them."""
 
-    count: int
+    word_counts: np.ndarray
+    importance: np.ndarray
     rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
+    cues: np.ndarray
+    strengths: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, cues: pd.Index) -> "_Examples":
-        words = _words(texts)
+    def of(cls, words: Words, known: pd.Index) -> "_Examples":
+        """A cue that occurs once in 200 words has the strength 1."""
         owners, stems, counts = _stems(words)
-        places = cues.get_indexer(stems)
-        is_cue, each = places >= 0, np.arange(len(texts))
-        return cls(
-            len(texts),
-            np.concatenate([each, each, owners[is_cue]]),
-            np.concatenate([np.zeros_like(each), np.ones_like(each), places[is_cue] + 2]),
-            np.concatenate([np.ones(len(texts)), -np.sqrt(words.counts / 1000), np.log2(1 + counts[is_cue])]),
-        )
+        places = known.get_indexer(stems)
+        rows, cues, counts = (cells[places >= 0] for cells in (owners, places, counts))
+        strengths = np.log2(1 + counts * 400 / (words.counts[rows] + 200))
+        return cls(words.counts, np.ones(len(words.counts)), rows, cues, strengths)
 
     @classmethod
     def collected(cls, sample: DataFrame, cues: np.ndarray) -> "_Examples":
+        """Documents with the same MinHash of their trigrams share one example's importance."""
         known = pd.Index(cues)
 
-        def as_lists(rows: pa.RecordBatch) -> Columns:
-            examples = cls.of(rows["text"], known)
-            order = np.argsort(examples.rows, kind="stable")
-            bounds = run_bounds(examples.rows[order])
-            return [pa.ListArray.from_arrays(bounds, cells[order]) for cells in (examples.columns, examples.values)]
-
-        vectors = map_slices(sample, as_lists, "columns array<int>, values array<double>")
-        table = vectors.withColumn("order", F.xxhash64("columns", "values")).toArrow().sort_by("order")
-        columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
-        cells = (columns.value_parent_indices(), columns.flatten(), values.flatten())
-        return cls(len(table), *(part.to_numpy() for part in cells))
+        def described(rows: pa.RecordBatch) -> Columns:
+            found = cls.of(words := _words(rows["text"]), known)
+            families = np.zeros(len(rows), np.int64)
+            np.minimum.at(families, words.owners, words.run_hashes(3).view(np.int64))
+            bounds = np.searchsorted(found.rows, np.arange(len(rows) + 1))
+            lists = (pa.ListArray.from_arrays(bounds, cells) for cells in (found.cues, found.strengths))
+            return families, words.counts, *lists
+
+        vectors = map_slices(sample, described, "family bigint, words bigint, cues array<int>, strengths array<double>")
+        table = vectors.withColumn("order", F.xxhash64(*vectors.columns)).toArrow().sort_by("order")
+        _, family, family_sizes = np.unique(table["family"].to_numpy(), return_inverse=True, return_counts=True)
+        places, strengths = (table[name].combine_chunks() for name in ("cues", "strengths"))
+        cells = (part.to_numpy() for part in (places.value_parent_indices(), places.flatten(), strengths.flatten()))
+        return cls(table["words"].to_numpy(), 1 / family_sizes[family], *cells)
+
+    def cue_counts(self, cues: int) -> tuple[np.ndarray, float]:
+        """How many examples have each cue, and how many there are."""
+        return np.bincount(self.cues, self.importance[self.rows], cues), self.importance.sum()
+
+    def with_cues(self, kept: np.ndarray) -> "_Examples":
+        places = pd.Index(kept).get_indexer(self.cues)
+        cells = (part[places >= 0] for part in (self.rows, places, self.strengths))
+        return _Examples(self.word_counts, self.importance, *cells)
 
     def logits(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.count)
+        """The weights are an intercept, a discount for the cues that a long text has by chance, and one per cue."""
+        evidence = np.bincount(self.rows, self.strengths * weights[2:][self.cues], len(self.word_counts))
+        return weights[0] - weights[1] * self._lengths() + evidence
+
+    def risk(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean sigmoid loss of calling the examples harmless, and its gradient."""
+        losses, shares = sigmoid(self.logits(weights)), self.importance / self.importance.sum()
+        slopes = shares * losses * (1 - losses)
+        by_cue = np.bincount(self.cues, self.strengths * slopes[self.rows], len(weights) - 2)
+        return shares @ losses, np.concatenate([[slopes.sum(), -slopes @ self._lengths()], by_cue])
 
-    def mean_gradient(self, slopes: np.ndarray, size: int) -> np.ndarray:
-        return np.bincount(self.columns, self.values * slopes[self.rows], size) / max(self.count, 1)
+    def _lengths(self) -> np.ndarray:
+        return np.sqrt(self.word_counts / 1000)
 
 
 def _minimize_risk(positives: _Examples, mixture: _Examples, prior: float, cues: int) -> np.ndarray:
-    """Adam on the non-negative PU risk with the logistic loss. No cue can speak for a text, nor can its length."""
-    size = cues + 2
-    weights, momentum, energy = np.zeros((3, size))
-    weights[0] = np.log(prior / max(1 - prior, 1e-6))
-    for step in range(1, TRAINING_STEPS + 1):
-        on_positives, on_mixture = positives.logits(weights), mixture.logits(weights)
-        negative_risk = np.logaddexp(0, on_mixture).mean() - prior * np.logaddexp(0, on_positives).mean()
-        negative_slope = mixture.mean_gradient(sigmoid(on_mixture), size)
-        negative_slope -= prior * positives.mean_gradient(sigmoid(on_positives), size)
-        positive_slope = prior * positives.mean_gradient(sigmoid(on_positives) - 1, size)
-        slope = positive_slope + negative_slope if negative_risk >= 0 else -negative_slope
-        slope[2:] += LASSO * prior / positives.count
-
-        momentum += 0.1 * (slope - momentum)
-        energy += 0.01 * (slope**2 - energy)
-        direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-4)
-        weights -= LEARNING_RATE * (1 - step / TRAINING_STEPS) * direction
+    """Gradient descent on the non-negative PU risk. No cue can speak for a text, nor can shortness."""
+    weights = np.concatenate([[np.log(prior / max(1 - prior, 1e-6)), 0], np.full(cues, STARTING_WEIGHT)])
+    for step in range(TRAINING_STEPS):
+        (on_positives, positive_slope), (on_mixture, mixture_slope) = positives.risk(weights), mixture.risk(weights)
+        harmless_risk, harmless_slope = on_mixture - prior * on_positives, mixture_slope - prior * positive_slope
+        # The loss of calling an example toxic is one less that of calling it harmless.
+        slope = harmless_slope - prior * positive_slope if harmless_risk >= 0 else -harmless_slope
+        weights -= LEARNING_RATE * (1 - step / TRAINING_STEPS) * slope / prior
         weights[1:] = np.maximum(weights[1:], 0)
     return weights
