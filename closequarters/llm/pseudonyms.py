@@ -21,6 +21,11 @@ MONTHS = [
     "July", "August", "September", "October", "November", "December",
 ]
 LONG_MONTHS = [1, 3, 5, 7, 8, 10, 12]
+# The countries of the Single Euro Payments Area by the length of their IBANs.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|NL", 19: "SI", 20: "AT|EE|LT|LU", 21: "CH|HR|LI|LV", 22: "BG|DE|GB|IE|VA", 23: "GI",
+    24: "AD|CZ|ES|RO|SE|SK", 25: "PT", 26: "IS", 27: "FR|GR|IT|MC|SM", 28: "CY|HU|PL", 31: "MT",
+}
 
 # Gives the permutation of an array of integers among their choices; null if one is not among them.
 Permute = Callable[[Column, Column], Column]
@@ -82,7 +87,7 @@ def _permutation(key: str, inverse: bool) -> Permute:
 
 
 def _replace_each(text: Column, pattern: str, replacements: Column) -> Column:
-    """Put the n-th replacement in place of the n-th match; null if there are no replacements."""
+    """Put the n-th replacement in place of the n-th match; null if the array of replacements is."""
     pieces = F.zip_with(F.split(text, pattern, -1), replacements, lambda gap, new: F.concat_ws("", gap, new))
     return F.array_join(pieces, "")
 
@@ -209,10 +214,12 @@ MAILBOX_CHARACTER = r"[\w.%+À-ɏ-]"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 YEAR, MONTH_NAME = r"(?:19|20)\d\d", f"(?:{'|'.join(MONTHS)})"
 NUMERIC_DATES = "|".join(rf"{YEAR}[{mark}]\d\d?[{mark}]\d\d?|\d\d?[{mark}]\d\d?[{mark}]{YEAR}" for mark in "-/.")
+# Only its country tells where an IBAN that is written in groups ends.
+GROUPED_IBANS = "|".join(rf"(?:{codes})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_LENGTHS.items())
 # Where several fit at one place, the first counts.
 FORMATS = (
     Format("email", rf"(?<!{MAILBOX_CHARACTER}){MAILBOX_CHARACTER}++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){{1,9}}", _email),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{1,4}){2,7})", _iban),
+    Format("iban", rf"(?=[A-Z]{{2}}\d\d)(?:[A-Z0-9]{{15,34}}|{GROUPED_IBANS})", _iban),
     Format("card", r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
     Format("phone", r"(?:\+\d{1,3}[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", _phone),
