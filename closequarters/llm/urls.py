@@ -26,9 +26,10 @@ ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # A gram is a character in the lowest byte, the characters before it in the next six, and its order in the top one.
 LONGEST_CONTEXT = 6
-REJECTED_BIT = 1 << 62
 CALIBRATION_FOLDS = 5
-RATIO_STEP = 0.01
+RATIO_STEP = 0.002
+# What each distinct follower of a context counts for the shorter context. More makes noisy examples matter less.
+ESCAPE_WEIGHT = 16
 # The models do not tell letter cases apart, nor digits.
 FOLDED = bytes.maketrans(string.digits.encode(), b"0" * 10).lower()
 
@@ -78,21 +79,19 @@ class UrlModel:
     intercept: float = -np.inf
 
     @classmethod
-    def fit(cls, examples: DataFrame, most_grams: int = 1 << 21) -> "UrlModel":
+    def fit(cls, examples: DataFrame, most_grams: int = 1 << 20) -> "UrlModel":
         """From all rows of ``url`` and ``rejected``: four fifths are counted, and the others calibrate.
 
-        The models keep the ``most_grams`` most frequent grams, and fall back on shorter ones for the rest.
+        Both models keep the same ``most_grams`` most frequent grams, and fall back on shorter ones for the rest.
         If the fifth lacks either verdict, all rows calibrate.
         """
         urls = examples.select(F.coalesce("url", F.lit("")).alias("text"), "rejected").dropna()
         calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
-        counted = map_slices(urls.where(~calibrates), _gram_counts, "gram bigint, count bigint")
-        totals = stage(counted.groupBy("gram").agg(F.sum("count").alias("count")))
-        kept = most_frequent(totals, F.col("count"), most_grams).toArrow().sort_by("gram")
-        grams, counts = kept["gram"].to_numpy(), kept["count"].to_numpy()
-        split = np.searchsorted(grams, REJECTED_BIT)
-        accepted = CharacterModel(grams[:split], counts[:split])
-        model = cls(accepted, CharacterModel(grams[split:] - REJECTED_BIT, counts[split:]))
+        counted = map_slices(urls.where(~calibrates), _gram_counts, "gram bigint, seen bigint, rejected bigint")
+        totals = stage(counted.groupBy("gram").agg(F.sum("seen").alias("seen"), F.sum("rejected").alias("rejected")))
+        kept = most_frequent(totals, F.col("seen"), most_grams).toArrow().sort_by("gram")
+        grams, seen, rejected = (column.to_numpy() for column in kept.columns)
+        model = cls(CharacterModel(grams, seen - rejected), CharacterModel(grams, rejected))
         return model._calibrated(urls.where(calibrates)) or model._calibrated(urls) or model
 
     def ratio(self, url: Column | str) -> Column:
@@ -103,7 +102,7 @@ class UrlModel:
         return 1 / (1 + F.exp(-self.ratio(url) * self.slope - self.intercept))
 
     def _calibrated(self, urls: DataFrame) -> "UrlModel | None":
-        """Platt's scaling, on a histogram. Ratios are bounded, so it has some thousands of bins at most."""
+        """Platt's scaling, on a histogram. Ratios are bounded, and so is the number of its bins."""
         bins = urls.groupBy(F.round(self.ratio("text") / RATIO_STEP).alias("bin"), "rejected").count()
         steps, rejected, counts = np.array(sorted(bins.collect()), float).reshape(-1, 3).T
         blocked, allowed = counts @ rejected, counts @ (1 - rejected)
@@ -118,12 +117,13 @@ class CharacterModel:
     """Predicts the next byte of a URL from the counts of some grams, which are in ascending order."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
+        grams, counts = grams[counts > 0], counts[counts > 0]
         bounds = run_bounds(grams >> 8)
         self._grams, self._contexts = pd.Index(grams), pd.Index(grams[bounds[:-1]] >> 8)
         # The last item of each stands for what was never seen.
         self._counts = np.append(counts, 0)
         self._totals = np.append(np.add.reduceat(counts, bounds[:-1]), 0)
-        self._followers = np.append(np.diff(bounds), 1)
+        self._escapes = np.append(np.diff(bounds), 1) * ESCAPE_WEIGHT
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each column of ``character_grams``. A context with many different followers is trusted less."""
@@ -131,8 +131,8 @@ class CharacterModel:
         for of_one_order in grams:
             seen = self._counts[self._grams.get_indexer(of_one_order)]
             context = self._contexts.get_indexer(of_one_order >> 8)
-            followers = self._followers[context]
-            estimate = (seen + followers * estimate) / (self._totals[context] + followers)
+            escapes = self._escapes[context]
+            estimate = (seen + escapes * estimate) / (self._totals[context] + escapes)
         return estimate
 
 
@@ -156,7 +156,9 @@ def _ratios(accepted: CharacterModel, rejected: CharacterModel, urls: pa.Array)
 def _gram_counts(rows: pa.RecordBatch) -> Columns:
     grams, bounds = character_grams(rows["text"])
     rejected = np.repeat(rows["rejected"].to_numpy(zero_copy_only=False), np.diff(bounds))
-    return np.unique(grams + rejected * REJECTED_BIT, return_counts=True)
+    numbers, distinct = pd.factorize(grams.reshape(-1))
+    of_rejected = numbers.reshape(grams.shape)[:, rejected].reshape(-1)
+    return distinct, np.bincount(numbers), np.bincount(of_rejected, minlength=len(distinct))
 
 
 def _longest_fit(rules: Sequence[Rule]) -> Column:
