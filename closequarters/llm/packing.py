@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,15 +40,16 @@ def pack_documents(
         tokenizer, bins = None, OpenBins(sequence_tokens, open_sequences)
         for rows in slices(batches, LOOKAHEAD_BYTES):
             tokenizer = tokenizer or BulkTokenizer(definition)
-            ids, bounds = tokenizer.encode(rows["text"])
-            owners, numbers, starts, lengths = _pieces(np.diff(bounds) + 1, sequence_tokens)
+            ids, sizes = _ended_ids(tokenizer, rows, end_id)
+            owners, numbers, starts, lengths = _pieces(sizes, sequence_tokens)
             longest_first = np.argsort(-lengths, kind="stable")
             places = np.empty((len(lengths), 2), np.int64)
             places[longest_first] = list(map(bins.place, lengths[longest_first].tolist()))
-            packed = binaries(np.insert(ids, bounds[1:], end_id), bounds_of(lengths))
+            packed = binaries(ids, bounds_of(lengths))
             yield rows["doc_id"].take(owners), numbers, starts, lengths, packed, places[:, 0], places[:, 1]
 
-    pieces = map_batches(ids_and_texts(docs).sortWithinPartitions("doc_id", "text"), pack, PIECE_SCHEMA)
+    texts = ids_and_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    pieces = map_batches(texts.sortWithinPartitions("doc_id", "text"), pack, PIECE_SCHEMA)
     partition = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     return pieces.withColumn("sequence_id", partition + F.col("sequence_id"))
 
@@ -97,6 +99,13 @@ class OpenBins:
         return number, space
 
 
+def _ended_ids(tokenizer: BulkTokenizer, rows: pa.RecordBatch, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all documents end to end, and how many each has."""
+    encoded = (tokenizer.encode(part["text"]) for part in slices(iter([rows])))
+    ids, sizes = zip(*((np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1) for ids, bounds in encoded))
+    return np.concatenate(ids), np.concatenate(sizes)
+
+
 def _pieces(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
     """Of each piece: its document's row, its number, its start and its length."""
     counts = -(-sizes // capacity)

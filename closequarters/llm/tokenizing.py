@@ -1,17 +1,21 @@
 """Token ids of many texts at once, with each distinct word encoded only once."""
 
 import json
+import os
+import re
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from closequarters.llm.batches import binaries, contents
+from closequarters.llm.batches import binaries, bounds_of, contents
 
 TOKEN_ID = np.dtype("<u4")
 REMEMBERED_FRAGMENTS = 500_000
 LONGEST_REMEMBERED_BYTES = 32
-FRAGMENTS_PER_CALL = 2000
+FRAGMENTS_PER_CALL = 256
 
 
 class BulkTokenizer:
@@ -24,14 +28,19 @@ class BulkTokenizer:
 
     def __init__(self, definition: str) -> None:
         """``definition`` is the content of a tokenizer's JSON file."""
+        # A task has one core. More threads would only spin, and each would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _splits_like_byte_level(self._tokenizer)
+        # A byte-level token spells each of its bytes with one character.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets between which those of each text lie."""
+        """The ids of all texts, which are valid UTF-8, end to end; and the offsets between which each text's lie."""
         data, offsets = contents(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._may_cut:
@@ -43,19 +52,27 @@ class BulkTokenizer:
         ids, id_offsets = contents(encoded.take(fragments.indices))
         return ids.view(TOKEN_ID), id_offsets[np.searchsorted(cuts, offsets)] // TOKEN_ID.itemsize
 
-    def _ids_of(self, fragments: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._remembered.get, fragments))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(new), FRAGMENTS_PER_CALL):
-            places = new[first : first + FRAGMENTS_PER_CALL]
-            strings = [fragment.decode(errors="replace") for fragment in fragments[places]]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-                encoded[place] = np.array(encoding.ids, TOKEN_ID).tobytes()
-        short = [place for place in new if len(fragments[place]) <= LONGEST_REMEMBERED_BYTES]
-        room = REMEMBERED_FRAGMENTS - len(self._remembered)
-        self._remembered.update((fragments[place], encoded[place]) for place in short[:room])
+    def _ids_of(self, fragments: np.ndarray) -> np.ndarray:
+        encoded = np.fromiter(map(self._remembered.get, fragments), object, len(fragments))
+        new = np.flatnonzero(np.equal(encoded, None))
+        for places in map(list, batched(new.tolist(), FRAGMENTS_PER_CALL)):
+            encoded[places] = self._encoded(fragments[places])
+        short = [place for place in new.tolist() if len(fragments[place]) <= LONGEST_REMEMBERED_BYTES]
+        short = short[: REMEMBERED_FRAGMENTS - len(self._remembered)]
+        self._remembered.update(zip(fragments[short], encoded[short]))
         return encoded
 
+    def _encoded(self, fragments: np.ndarray) -> np.ndarray:
+        strings = [fragment.decode() for fragment in fragments]
+        if self._may_cut:
+            (encoding,) = self._tokenizer.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoding.ids, TOKEN_ID)
+            bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(list(map(len, fragments))))
+        else:
+            each = [one.ids for one in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+            ids, bounds = np.concatenate(each).astype(TOKEN_ID), bounds_of(list(map(len, each)))
+        return binaries(ids, bounds).to_numpy(zero_copy_only=False)
+
 
 def _never_merged(second_last: np.ndarray, last: np.ndarray, following: np.ndarray) -> np.ndarray:
     # No two-byte character with a lead byte from 0xC3 on is a space.
@@ -69,9 +86,11 @@ def _splits_like_byte_level(tokenizer: Tokenizer) -> bool:
     if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
         return False
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
-    spanning_a_cut = (
-        token.lstrip or token.rstrip or token.single_word or set(token.content) & set(" \n.,")
+    plain = splitter["type"] == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
+    marks = (getattr(tokenizer.model, name, None) for name in ("continuing_subword_prefix", "end_of_word_suffix"))
+    unusual_tokens = (
+        token.lstrip or token.rstrip or token.single_word or re.search(r"[.,]|[^!-~]", token.content)
         for token in tokenizer.get_added_tokens_decoder().values()
     )
-    plain = splitter["type"] == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    return plain and not any(spanning_a_cut)
+    has_every_byte = set(ByteLevel.alphabet()) <= tokenizer.get_vocab().keys()
+    return plain and has_every_byte and not any(marks) and not any(unusual_tokens)
