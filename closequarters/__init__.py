@@ -1,5 +1,12 @@
 """Close encounters between vessels, found in AIS position reports with PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from closequarters.study import DEFAULT_STUDY, Study
 
 __all__ = ["DEFAULT_STUDY", "Study"]
+
+# Python code travels with its tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -38,6 +38,11 @@ def place_extents(lat: Operand, lon: Operand, radius_nm: Operand, cell_nm: float
     return tuple(Extent((axis - reach) / cell_nm, (axis + reach) / cell_nm) for axis in earth_centered_nm(lat, lon))
 
 
+def point_extents(lat: Operand, lon: Operand, cell_nm: float) -> tuple[Extent, ...]:
+    """A box without size, which lies in exactly one cell."""
+    return tuple(Extent(axis / cell_nm, axis / cell_nm) for axis in earth_centered_nm(lat, lon))
+
+
 def time_extent(first_second: Column, last_second: Column, bucket_seconds: int) -> Extent:
     return Extent(first_second / bucket_seconds, last_second / bucket_seconds)
 

@@ -1,10 +1,14 @@
-"""The range join that cuts a vessel's track out around a moment."""
+"""Range joins in time: a vessel's track around a moment, and the moments within a span."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import shifted, time_bucket
 
+SPAN_BUCKET_SECONDS = 3600
+
 
 def points_around(
     moments: DataFrame, points: DataFrame, time: str, seconds: int, how: str = "inner", after: bool = True
@@ -32,6 +36,15 @@ def near_moments(points: DataFrame, moments: DataFrame, time: str, seconds: int)
     return bucketed.join(wanted.select("mmsi", "bucket"), ["mmsi", "bucket"], "left_semi").drop("bucket")
 
 
+def within_spans(
+    moments: DataFrame, time: str, spans: DataFrame, start: Column, end: Column, keys: Sequence[str]
+) -> DataFrame:
+    """Join each moment with the spans of equal ``keys`` that hold its ``time``, ends included, hour by hour."""
+    bucketed = moments.withColumn("bucket", _bucket(time, SPAN_BUCKET_SECONDS))
+    joined = bucketed.join(_with_buckets(spans, start, end, SPAN_BUCKET_SECONDS), [*keys, "bucket"])
+    return joined.where(F.col(time).between(start, end)).drop("bucket")
+
+
 def _with_buckets(moments: DataFrame, start: Column, end: Column, seconds: int) -> DataFrame:
     return moments.withColumn("bucket", F.explode(F.sequence(_bucket(start, seconds), _bucket(end, seconds))))
 

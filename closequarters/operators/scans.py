@@ -5,20 +5,14 @@ from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import closequarters
-
 ROWS_PER_BATCH = 10_000
 
 Scan = Callable[[Iterator[tuple]], Iterable[tuple]]
 
-# Scans travel with their tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(closequarters)
-
 
 def scan_groups(
     frame: DataFrame, keys: Sequence[str], values: Sequence[str], scan: Scan, schema: str
@@ -45,8 +39,12 @@ def scan_groups(
         for chunk in batched(results, ROWS_PER_BATCH):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_type)
 
-    in_order = frame.select(*keys, *values).repartition(*keys).sortWithinPartitions(*keys, *values)
-    return in_order.mapInArrow(scan_partition, result_type)
+    return groups_in_order(frame, keys, values).mapInArrow(scan_partition, result_type)
+
+
+def groups_in_order(frame: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The keys and values, with each group in one partition, in one run and in ascending order."""
+    return frame.select(*keys, *values).repartition(*keys).sortWithinPartitions(*keys, *values)
 
 
 def _as_tuples(columns: list[pa.Array]) -> Iterator[tuple]:

@@ -7,7 +7,8 @@ tells the planner its true size.
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from closequarters.sources.files import SharedPath
 
+_scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in shared storage that nothing has used before."""
@@ -23,13 +26,25 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute a result now and read it from shared storage until the application ends."""
+    """Compute a result now and read it from shared storage until the application or a ``staging_scope`` ends."""
     folder = new_folder(frame.sparkSession, "stage")
+    path, scope = SharedPath(frame.sparkSession, folder), _scope.get()
     stored = _store(frame, folder, frame.sparkSession)
-    SharedPath(frame.sparkSession, folder).remove_at_exit()
+    if scope is None:
+        path.remove_at_exit()
+    else:
+        scope.callback(path.remove)
     return stored
 
 
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove what this thread stages within a ``with`` block when it ends, so a long-lived job leaves nothing."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def stage_with_ids(frame: DataFrame, name: str) -> DataFrame:
     """Stage distinct rows with a unique 64-bit id each.
 

@@ -31,7 +31,7 @@ from closequarters.operators.pairs import PAIR
 from closequarters.operators.sequences import sessions
 from closequarters.sources.sinks import column_names
 from closequarters.sources.versioned import SnapshotTable
-from closequarters.sources.workspace import staged
+from closequarters.sources.workspace import staged, staging_scope
 from closequarters.streaming.feed import FeedJob, timely_messages
 from closequarters.study import DEFAULT_STUDY, EPISODE_GAP_SECONDS, Study
 
@@ -76,7 +76,8 @@ class LiveCleaning(FeedJob):
             clean = track_steps(messages, earlier, tie_break=["msg_id"]).where(passes_gate(self.study))
             points = self._append_batch("clean_points", clean, POINT_SCHEMA, batch_id)
             self._last_fixes.replace(last_fixes(messages, earlier), batch_id)
-        self._on_points(points, batch_id, F.timestamp_seconds(F.lit(latest_second)))
+        with staging_scope():
+            self._on_points(points, batch_id, F.timestamp_seconds(F.lit(latest_second)))
 
     def _on_points(self, points: DataFrame, batch_id: int, complete_until: Column) -> None:
         """Hook for a batch's clean points. All later ones will lie after ``complete_until``."""
