@@ -1,45 +1,58 @@
 """The reports of a shared vessel id untangled into one track per real vessel.
 
-1. Within each time slice of an id, a report joins the *tracklet* whose course and speed predict it best.
-2. A slice's scan starts a little early, so it sees which tracklet of the slice before it takes over.
-   Chains of tracklets are *trips*: stretches over which one vessel was followed without a break.
-3. Trips with the same call sign become one *track*, as long as one vessel could have sailed them all.
-   If several vessels send none, a trip continues a track only soon after it ended, or from where it did.
+1. Within each *tile*, half an hour of some miles of sea, a report joins the *tracklet* nearby whose course
+   and speed predict it best.
+2. A tile also sees the reports just before and around it, and so which tracklet each of its own takes over.
+   Loose ends are joined with the loose starts in their reach. Chains of tracklets are *trips*: stretches
+   over which one vessel was followed without a silence.
+3. Successive trips with the same call sign become one *track*, as long as one vessel could have sailed
+   them. If several vessels send none, a trip continues a track only from the berth at which it ended.
 
 Motion does the separating. A call sign only keeps different vessels apart and bridges long silences, so
 transmitters that send none, or share that too, are still told apart while they are at sea together.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.analytics.identities import identity_clashes
-from closequarters.functions.geo import NM_PER_DEGREE, has_course, point_distance_nm
+from closequarters.functions.clock import seconds_between
+from closequarters.functions.geo import (
+    NM_PER_DEGREE,
+    chart_position,
+    has_course,
+    haversine_nm,
+    point_distance_nm,
+    velocity_knots,
+)
 from closequarters.operators.cleaning import FIX
 from closequarters.operators.components import with_component
+from closequarters.operators.grid import cell_mates, in_cells, place_extents, point_extents, time_extent
 from closequarters.operators.scans import scan_groups
-from closequarters.operators.sequences import numbered
+from closequarters.operators.sequences import numbered, sessions, with_neighbors
 from closequarters.sources.workspace import stage, stage_with_ids
 from closequarters.study import DEFAULT_STUDY, SILENCE_SECONDS, Study
 
-SLICE_SECONDS = 1800
-MAX_COAST_SECONDS = 600
+TILE_SECONDS, TILE_NM = 1800, 20.0
+MAX_COAST_SECONDS, HALO_NM = 600, 1.0
+SQUARE_DEGREES = 0.02
 POSITION_SLACK_NM = 0.25
+DRIFT_KNOTS = 3.0
 LEAST_MANEUVER_KNOTS = 10.0
-SQUARE_DEGREES = 0.1
+FASTEST_KNOTS = 100.0
 SAME_BERTH_NM = 0.25
 # Position jumps last up to three reports, so a shorter trip is taken for one.
 LEAST_TRIP_POSITIONS = 4
-# A call sign with more trips than this is itself shared too widely to tell which of them belong together.
-MOST_TRIPS_PER_CALLSIGN = 10_000
+LEAST_PAUSE_SECONDS = 30
+
+SENDER = ["mmsi", "callsign"]
 
 
 def split_shared_identities(valid: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -50,12 +63,22 @@ def split_shared_identities(valid: DataFrame, study: Study = DEFAULT_STUDY) -> D
     and ``reports`` counts the position's rows, so every report of a shared id is accounted for.
     """
     positions = stage_with_ids(_positions_of_shared_ids(valid, study), "position_id")
-    on_trips = stage(positions.join(_trip_of_each_position(positions, study), "position_id"))
+    on_trips = stage(_with_trip(positions, study))
     return on_trips.drop("callsign").join(_track_of_each_trip(on_trips, study), "trip", "left").select(
         "mmsi", "track_no", "callsign", *FIX, "sog", "cog", "reports"
     )
 
 
+def in_tiles(positions: DataFrame) -> DataFrame:
+    """Each position in the ``cell`` of its own tile, and as a guest in those of the tiles that it borders on."""
+    second = F.col("second")
+    point = [*point_extents("lat", "lon", TILE_NM), time_extent(second, second, TILE_SECONDS)]
+    coasting = time_extent(second, second + MAX_COAST_SECONDS, TILE_SECONDS)
+    box = [*place_extents("lat", "lon", HALO_NM, TILE_NM), coasting]
+    at_home = in_cells(positions, point, ["mmsi"]).select(*positions.columns, F.col("cell").alias("home"))
+    return in_cells(at_home, box, ["mmsi"]).withColumn("is_own", F.expr("cell = home"))
+
+
 def _positions_of_shared_ids(valid: DataFrame, study: Study) -> DataFrame:
     """An id is shared if it clashes with itself or has several call signs. Aircraft leap by nature."""
     reports = stage(
@@ -78,29 +101,56 @@ def _positions_of_shared_ids(valid: DataFrame, study: Study) -> DataFrame:
     )
 
 
-def _trip_of_each_position(positions: DataFrame, study: Study) -> DataFrame:
-    own_slice = f"floor(second / {SLICE_SECONDS})"
-    with_lead_in = positions.selectExpr(
-        "*", f"explode(sequence({own_slice}, floor((second + {MAX_COAST_SECONDS}) / {SLICE_SECONDS}))) as time_slice"
-    ).selectExpr("*", f"time_slice = {own_slice} as in_slice")
-    followed = stage(scan_groups(
-        with_lead_in,
-        ["mmsi", "time_slice"],
-        _Position._fields,
-        partial(_follow, study),
-        "position_id bigint, tracklet bigint, step_no bigint, taken_over_from bigint",
-    ))
-    tracklets = followed.groupBy("tracklet").agg(
-        F.max_by("position_id", "step_no").alias("last_position"), F.max("taken_over_from").alias("taken_over_from")
+def _with_trip(positions: DataFrame, study: Study) -> DataFrame:
+    steps = scan_groups(
+        in_tiles(positions),
+        ["mmsi", "cell"],
+        Position._fields,
+        partial(follow, study),
+        "position_id bigint, tracklet bigint, taken_over_from bigint",
+    )
+    followed = stage(positions.join(steps.drop("mmsi", "cell"), "position_id"))
+    fix = F.struct("second", "lat", "lon", "sog", "cog", "position_id")
+    known = (F.min(name).alias(name) for name in ("callsign", "taken_over_from"))
+    tracklets = stage(
+        followed.groupBy("mmsi", "tracklet").agg(F.min(fix).alias("first"), F.max(fix).alias("last"), *known)
+    )
+    # Only a tracklet's very last position can be taken over, and only once, so chains never fork.
+    ends = tracklets.selectExpr("tracklet as earlier", "last.position_id as taken_over_from")
+    takeovers = stage(tracklets.join(ends, "taken_over_from").groupBy("earlier").agg(F.min("tracklet").alias("later")))
+
+    def loose(end: str, role: str) -> DataFrame:
+        unlinked = tracklets.join(takeovers.select(F.col(role).alias("tracklet")), "tracklet", "left_anti")
+        return unlinked.select(*SENDER, "tracklet", f"{end}.*")
+
+    links = takeovers.union(_rejoined(stage(loose("last", "earlier")), loose("first", "later"), study))
+    return with_component(followed, "tracklet", links).withColumnRenamed("component", "trip")
+
+
+def _rejoined(ends: DataFrame, starts: DataFrame, study: Study) -> DataFrame:
+    """Link an end to the start, before a silence, that comes soonest and closest to its dead reckoning."""
+    knots = F.least(F.col("sog") + LEAST_MANEUVER_KNOTS, F.lit(min(study.max_jump_speed_knots, FASTEST_KNOTS)))
+
+    def waiting(fixes: DataFrame, seconds: int) -> DataFrame:
+        return fixes.withColumns({"knots": knots, "wait": F.lit(seconds)})
+
+    second, radius = F.col("second"), F.expr("knots * wait / 3600") + POSITION_SLACK_NM / 2
+    box = [*place_extents("lat", "lon", radius, TILE_NM), time_extent(second, second + F.col("wait"), TILE_SECONDS)]
+    pairs = cell_mates(waiting(starts, 0), box, "tracklet", ["mmsi"], seekers=waiting(ends, SILENCE_SECONDS))
+
+    hours = F.expr("(second_b - second_a) / 3600")
+    (east, north), velocity = chart_position("lat_b", "lon_b", "lat_a", "lon_a"), velocity_knots("sog_a", "cog_a")
+    miss_nm = F.hypot(east - F.zeroifnull(velocity[0] * hours), north - F.zeroifnull(velocity[1] * hours))
+    return _one_to_one(
+        pairs.where("mmsi_a = mmsi_b and coalesce(callsign_a = callsign_b, true) and second_b - second_a <= wait_a")
+        .where("(second_a, lat_a, lon_a) < (second_b, lat_b, lon_b)")
+        .where(haversine_nm("lat_a", "lon_a", "lat_b", "lon_b") <= F.col("knots_a") * hours + POSITION_SLACK_NM)
+        .select("tracklet_a", "tracklet_b", miss_nm + LEAST_MANEUVER_KNOTS * hours)
     )
-    # Only a tracklet's very last position can be taken over, so chains never fork.
-    ends = tracklets.selectExpr("tracklet as earlier", "last_position as taken_over_from")
-    links = tracklets.join(ends, "taken_over_from").select("earlier", "tracklet")
-    return with_component(followed, "tracklet", links).selectExpr("position_id", "component as trip")
 
 
 def _track_of_each_trip(on_trips: DataFrame, study: Study) -> DataFrame:
-    fix = F.struct("second", "lat", "lon")
+    fix = F.struct(*FIX, "trip")
     trips = stage(
         on_trips.groupBy("mmsi", "trip")
         .agg(
@@ -110,28 +160,54 @@ def _track_of_each_trip(on_trips: DataFrame, study: Study) -> DataFrame:
             F.count("*").alias("positions"),
         )
         .where(F.col("positions") >= LEAST_TRIP_POSITIONS)
-        .selectExpr(
-            "mmsi", "callsign", "first.*", "last.second as end", "last.lat as end_lat", "last.lon as end_lon", "trip"
-        )
     )
-    sender = ["mmsi", "callsign"]
-    by_sender = trips.join(trips.groupBy(sender).count(), sender).withColumns({
-        "on_its_own": F.when(F.col("count") > MOST_TRIPS_PER_CALLSIGN, F.col("trip")),
-        "is_signed": F.col("callsign") != "",
-    })
-    chained = stage(scan_groups(
-        by_sender,
-        [*sender, "on_its_own"],
-        [*trips.columns[2:], "is_signed"],
-        partial(_chain_trips, study),
-        "second bigint, lat double, lon double, trip bigint, first_trip bigint",
-    ))
-    openings = chained.where("trip = first_trip").withColumn("event_time", F.timestamp_seconds("second"))
-    tracks = numbered(openings, ["mmsi"], FIX, "track_no").select("first_trip", "track_no")
-    return chained.join(tracks, "first_trip").selectExpr("trip", "track_no", "nullif(callsign, '') as callsign")
-
-
-class _Position(NamedTuple):
+    silence = seconds_between("end.event_time", "start.event_time")
+    distance = haversine_nm("end.lat", "end.lon", "start.lat", "start.lon")
+    at_berths = _successive_at_berths(trips).where(distance <= SAME_BERTH_NM)
+    links = _one_to_one(
+        _successive_of_senders(trips).withColumn("rank", F.lit(0))
+        .union(at_berths.withColumn("rank", F.lit(1)))
+        .where((silence > 0) & (distance <= silence / 3600 * study.max_jump_speed_knots))
+        .select("end.trip", "start.trip", F.struct("rank", silence))
+    )
+    chained = stage(with_component(trips, "trip", links))
+    openings = chained.groupBy("mmsi", "component").agg(F.min("first").alias("first")).select("*", "first.*")
+    tracks = numbered(openings, ["mmsi"], FIX, "track_no").select("component", "track_no")
+    return chained.join(tracks, "component").selectExpr("trip", "track_no", "nullif(callsign, '') as callsign")
+
+
+def _successive_of_senders(trips: DataFrame) -> DataFrame:
+    """The ``end`` before and the ``start`` after each pause of a call sign.
+
+    Trips without one count as one sender's too, unless two of them were ever under way at once.
+    """
+    span = ("first.event_time", "last.event_time")
+    measures = {"first": (F.min, "first"), "last": (F.max, "last"), "sailed": (F.sum, seconds_between(*span))}
+    spells = stage(sessions(trips, SENDER, LEAST_PAUSE_SECONDS, measures, *span))
+    overlapping = spells.where("callsign = ''").where(F.col("sailed") > seconds_between("start_time", "end_time"))
+    of_one_vessel = spells.join(overlapping.select(SENDER).distinct(), SENDER, "left_anti")
+    paired = with_neighbors(of_one_vessel, SENDER, ["start_time"], ["last"])
+    return paired.selectExpr("previous.last as end", "first as start")
+
+
+def _successive_at_berths(trips: DataFrame) -> DataFrame:
+    """Each ``end`` of a trip with a ``start`` close by, if nothing else of that sender happened there between them."""
+    events = trips.selectExpr(*SENDER, "posexplode(array(first, last)) as (ends, fix)").select("*", "fix.*")
+    placed = in_cells(events, place_extents("lat", "lon", SAME_BERTH_NM / 2, SAME_BERTH_NM), SENDER)
+    paired = with_neighbors(placed, [*SENDER, "cell"], ["event_time", "trip", "ends"], ["fix", "ends"])
+    return paired.where("previous.ends > ends").selectExpr("previous.fix as end", "fix as start")
+
+
+def _one_to_one(options: DataFrame) -> DataFrame:
+    """Of rows of an earlier id, a later id and a cost, each earlier one takes its cheapest, and so does each later."""
+    chosen = options.toDF("earlier", "later", "cost")
+    for chooser in ("earlier", "later"):
+        cheapest = F.min(F.struct("cost", "earlier", "later")).alias("cheapest")
+        chosen = chosen.groupBy(chooser).agg(cheapest).select("cheapest.*")
+    return chosen.drop("cost")
+
+
+class Position(NamedTuple):
     second: int
     lat: float
     lon: float
@@ -139,94 +215,59 @@ class _Position(NamedTuple):
     cog: float | None
     callsign: str | None
     position_id: int
-    in_slice: bool
+    is_own: bool
 
 
 @dataclass(eq=False)
 class _Tracklet:
-    last: _Position
+    last: Position
     callsign: str | None = None
     first_own_position: int | None = None
 
 
-def _follow(study: Study, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Nearest-neighbor tracking over one slice and its lead-in.
+def follow(study: Study, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Nearest-neighbor tracking over one tile's positions in order, guests included.
 
-    Open tracklets are filed by map square. Nearly every position continues one in its own square, so
-    only the few that do not are compared with all the vessels that are using the id at the time.
+    Gives the id of each own position, that of its tracklet, and that of the guest which it follows, if any.
+    Open tracklets are filed by map square, and a position is compared only with those in and around its own.
     """
-    by_square: dict[tuple, list[_Tracklet]] = defaultdict(list)
-    for step_no, position in enumerate(map(_Position._make, rows)):
-        tracklet = (
-            _best_fit(study, by_square[_square(position)], position, POSITION_SLACK_NM)
-            or _best_fit(study, chain.from_iterable(by_square.values()), position, math.inf)
-        )
-        if tracklet is None:
-            tracklet = _Tracklet(position)
-        else:
-            by_square[left := _square(tracklet.last)].remove(tracklet)
-            if not by_square[left]:
-                del by_square[left]
-        if position.in_slice:
-            if tracklet.first_own_position is None:
+    by_square: dict[tuple, list[_Tracklet]] = {}
+    for position in map(Position._make, rows):
+        tracklet, least_miss = _Tracklet(position), math.inf
+        lat_square, lon_square = own_square = _square(position)
+        for square in product(range(lat_square - 1, lat_square + 2), range(lon_square - 1, lon_square + 2)):
+            # A square's tracklets are in order of their last positions.
+            nearby = by_square.get(square, ())
+            while nearby and position.second - nearby[0].last.second > MAX_COAST_SECONDS:
+                del nearby[0]
+            for other in nearby:
+                if (miss_nm := _miss_nm(study, other, position)) < least_miss:
+                    tracklet, least_miss = other, miss_nm
+        if least_miss < math.inf:
+            by_square[_square(tracklet.last)].remove(tracklet)
+        if position.is_own:
+            if tracklet.first_own_position is None or not tracklet.last.is_own:
                 tracklet.first_own_position = position.position_id
-            taken_over_from = None if tracklet.last.in_slice else tracklet.last.position_id
-            yield position.position_id, tracklet.first_own_position, step_no, taken_over_from
+            taken_over_from = None if tracklet.last.is_own else tracklet.last.position_id
+            yield position.position_id, tracklet.first_own_position, taken_over_from
         tracklet.last, tracklet.callsign = position, tracklet.callsign or position.callsign
-        by_square[_square(position)].append(tracklet)
+        by_square.setdefault(own_square, []).append(tracklet)
 
 
-def _square(position: _Position) -> tuple[float, float]:
-    return position.lat // SQUARE_DEGREES, position.lon // SQUARE_DEGREES
+def _square(position: Position) -> tuple[int, int]:
+    return math.floor(position.lat / SQUARE_DEGREES), math.floor(position.lon / SQUARE_DEGREES)
 
 
-def _best_fit(study: Study, tracklets: Iterable[_Tracklet], position: _Position, limit_nm: float) -> _Tracklet | None:
-    """The tracklet that misses a position by least, if that is less than the limit."""
-    best = None
-    for tracklet in tracklets:
-        if (miss_nm := _miss_nm(study, tracklet, position)) < limit_nm:
-            best, limit_nm = tracklet, miss_nm
-    return best
-
-
-def _miss_nm(study: Study, tracklet: _Tracklet, position: _Position) -> float:
-    """How far a position lies from a tracklet's dead reckoning; infinite if it cannot belong to it."""
+def _miss_nm(study: Study, tracklet: _Tracklet, position: Position) -> float:
+    """How far a position lies from a tracklet's dead reckoning; infinite if it does not plainly belong to it."""
     last = tracklet.last
-    other_sign = tracklet.callsign and position.callsign and tracklet.callsign != position.callsign
-    if other_sign or position.second - last.second > MAX_COAST_SECONDS:
-        return math.inf
-    hours = (position.second - last.second) / 3600
-    speeds = [study.max_sog_knots if sog is None else sog for sog in (last.sog, position.sog)]
-    possible_knots = min(max(speeds) + LEAST_MANEUVER_KNOTS, study.max_jump_speed_knots)
-    if point_distance_nm(last.lat, last.lon, position.lat, position.lon) > possible_knots * hours + POSITION_SLACK_NM:
+    if tracklet.callsign and position.callsign and tracklet.callsign != position.callsign:
         return math.inf
-    lat, lon = last.lat, last.lon
+    hours, lat, lon = (position.second - last.second) / 3600, last.lat, last.lon
     if last.sog is not None and last.cog is not None:
-        run_degrees, course = last.sog * hours / NM_PER_DEGREE, math.radians(last.cog)
+        knots = min(last.sog, study.max_jump_speed_knots - DRIFT_KNOTS)
+        run_degrees, course = knots * hours / NM_PER_DEGREE, math.radians(last.cog)
         lon += run_degrees * math.sin(course) / math.cos(math.radians(lat))
         lat = min(max(lat + run_degrees * math.cos(course), -90), 90)
-    return point_distance_nm(lat, lon, position.lat, position.lon)
-
-
-def _chain_trips(study: Study, rows: Iterator[tuple]) -> list[tuple]:
-    """The start and id of each of one call sign's trips, with the first trip of its track."""
-    trips = list(rows)
-    *_, is_signed = trips[0]
-    chained = list(_chained(study, trips, across_silences=True))
-    is_one_vessel = len({first_trip for *_, first_trip in chained}) == 1
-    return chained if is_signed or is_one_vessel else list(_chained(study, trips, across_silences=False))
-
-
-def _chained(study: Study, trips: list[tuple], across_silences: bool) -> Iterator[tuple]:
-    """Add each trip to the nearest track that could have reached its start, or open a new track."""
-    track_ends: dict[int, list] = {}
-    for second, lat, lon, *end, trip, _ in trips:
-        reachable = {}
-        for first_trip, (end_second, end_lat, end_lon) in track_ends.items():
-            silence, distance = second - end_second, point_distance_nm(end_lat, end_lon, lat, lon)
-            seems_same = across_silences or silence <= SILENCE_SECONDS or distance <= SAME_BERTH_NM
-            if seems_same and silence > 0 and distance <= study.max_jump_speed_knots * silence / 3600:
-                reachable[first_trip] = distance
-        first_trip = min(reachable, key=reachable.get, default=trip)
-        track_ends[first_trip] = end
-        yield second, lat, lon, trip, first_trip
+    miss_nm = point_distance_nm(lat, lon, position.lat, position.lon)
+    return miss_nm if miss_nm <= POSITION_SLACK_NM + DRIFT_KNOTS * hours else math.inf
