@@ -1,23 +1,33 @@
-"""Daily report files: CSV with a header line and the 26 raw fields, bound by position."""
+"""Daily report files: CSV with a header line and the 26 raw fields, bound by position.
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+Spark's CSV source drops lines of tabs or control characters, takes the first line that it does not drop for
+the header, and fails on a line with very many fields. So the files are read as lines of text, in splits as
+usual, and the lines are cut into the declared columns here.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from closequarters.sources.dataset import RAW_COLUMNS, RAW_SCHEMA
+from closequarters.functions.columns import evaluated_once
+from closequarters.sources.dataset import RAW_COLUMNS
 
 LINES_PER_PART = 1_000_000
 
-# Short lines are padded with nulls and long ones cut. A backslash is an ordinary character.
-# The parser fails on more than ``maxColumns`` fields, as when part of a file has lost its line ends.
-_CSV_OPTIONS = {"header": True, "mode": "PERMISSIVE", "encoding": "UTF-8", "escape": '"', "maxColumns": 500_000}
+# A field and the comma after it. Within quotes a quote is doubled; a backslash is an ordinary character.
+_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def read_report_files(spark: SparkSession, path: str, in_parts: bool = False) -> DataFrame:
     """The raw reports in the files of a glob or folder, each with its ``file_name``.
 
-    Blank lines and each file's header are skipped; no other line is dropped or fails the read. Set
-    ``in_parts`` for a folder written by ``unpack_report_files``.
+    Each file's first line is skipped, and so are lines of nothing but spaces. No other line is dropped or
+    fails the read: a short one is padded with nulls and a long one cut. Set ``in_parts`` for a folder
+    written by ``unpack_report_files``.
     """
     return _scan(spark.read, path, in_parts)
 
@@ -36,27 +46,53 @@ def unpack_report_files(lines: DataFrame, folder: str, lines_per_part: int = LIN
     """Write the files kept in a table of ``file_name``, ``line_no`` and ``line_text`` to a new folder.
 
     So that no task has to write a huge file alone, each becomes a folder ``file_name=<name>`` of
-    parts, and every part starts with a header line.
+    parts, which are named by the number of their first line.
     """
-    in_order = ("file_name", "part", "line_no")
-    opens_part = F.row_number().over(Window.partitionBy("file_name", "part").orderBy("line_no")) == 1
-    header = F.when(opens_part, ",".join(RAW_COLUMNS))
+    part = Window.partitionBy("file_name", F.floor(F.col("line_no") / lines_per_part))
     (
-        lines.where("line_no > 1")
-        .withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-        .select(*in_order, F.concat_ws("\n", header, "line_text").alias("text"))
-        .sortWithinPartitions(*in_order)
-        .drop("line_no")
-        .write.partitionBy("file_name", "part")
+        lines.withColumn("first_line", F.min("line_no").over(part))
+        .sortWithinPartitions("file_name", "first_line", "line_no")
+        .select("file_name", "first_line", "line_text")
+        .write.partitionBy("file_name", "first_line")
         .text(folder)
     )
 
 
 def _scan(reader: DataFrameReader | DataStreamReader, path: str, in_parts: bool) -> DataFrame:
+    opens_file = F.col("_metadata.file_block_start") == 0
     if in_parts:
-        schema, file_name = f"{RAW_SCHEMA}, file_name string, part bigint", "file_name"
+        lines = reader.schema("value string, file_name string, first_line bigint").text(path, lineSep="\n")
+        stored_name = file_name = F.col("file_name")
+        opens_file &= F.col("first_line") == 1
     else:
+        lines = reader.schema("value string").text(path)
         # The name comes percent-encoded, and decoding would turn a plain plus into a space.
-        schema, file_name = RAW_SCHEMA, "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    rows = reader.options(**_CSV_OPTIONS).schema(schema).csv(path)
-    return rows.selectExpr(f"{file_name} as file_name", *RAW_COLUMNS)
+        stored_name, file_name = F.col("_metadata.file_name"), F.expr("url_decode(replace(file_name, '+', '%2B'))")
+    opening = F.when(opens_file, F.xxhash64("_metadata.file_path")).otherwise(0).alias("opening")
+    return (
+        lines.select(stored_name.alias("file_name"), "value", opening)
+        .mapInArrow(_without_first_lines, "file_name string, value string")
+        .where(F.trim("value") != "")
+        .select(file_name.alias("file_name"), evaluated_once(fields=_fields(F.col("value"))))
+        .selectExpr("file_name", *(f"nullif(get(fields, {no}), '') as {name}" for no, name in enumerate(RAW_COLUMNS)))
+    )
+
+
+def _without_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``opening`` names the file on the lines of its first split, which a task reads in order, and is 0 on others."""
+    previous = 0
+    for batch in filter(len, batches):
+        opening = batch["opening"].to_numpy()
+        is_first = (opening != 0) & (opening != np.append(previous, opening[:-1]))
+        previous = opening[-1]
+        yield batch.drop_columns("opening").filter(~is_first)
+
+
+def _fields(line: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inside).otherwise(field)
+
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    plain = F.split(line, ",", len(RAW_COLUMNS) + 1)
+    return F.when(line.contains('"'), F.transform(F.slice(with_quotes, 1, len(RAW_COLUMNS)), unquoted)).otherwise(plain)

@@ -25,7 +25,11 @@ LINES = {
     "a;b;c": ["a;b;c"],
     "# not a comment,x": ["# not a comment", "x"],
     ",".join(map(str, range(30))): list(map(str, range(26))),
-    "," * 30_000: [],
+    "\t": ["\t"],
+    " \x00\x1a\x1f ": [" \x00\x1a\x1f "],
+    '"say ""ahoy""",",",",': ['say "ahoy"', ",", '"'],
+    "," * 600_000: [],
+    '"a,b",' * 600_000: ["a,b"] * 26,
     HEADER: list(RAW_COLUMNS),
 }
 EXPECTED_ROWS = [
@@ -41,6 +45,24 @@ def test_every_line_but_the_header_and_blank_ones_gives_a_row(spark, tmp_path):
     assert_same_rows(read_report_files(spark, f"{tmp_path}/*.csv"), EXPECTED_ROWS * 2)
 
 
+def test_just_the_first_line_of_each_file_is_skipped_however_files_are_split_and_packed(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 400)
+    configure("spark.sql.files.openCostInBytes", 0)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    sizes = {"": 2, "   ": 3, "\t": 1, "a,report": 4, "alone": 0, "long": 300}
+    for no, (header, size) in enumerate(sizes.items()):
+        write_lines(tmp_path / f"{no}.csv", [header, *(f"{no}-{line}" for line in range(size))])
+    expected = [f"{no}-{line}" for no, size in enumerate(sizes.values()) for line in range(size)]
+    assert column(read_report_files(spark, str(tmp_path)), "report_time") == sorted(expected)
+
+
+def test_every_such_line_reaches_the_quarantine(spark, tmp_path):
+    write_lines(tmp_path / "inbox" / FILE_NAME, ["", *LINES])
+    landing = FileLanding(spark, f"{tmp_path}/landed")
+    landing.load(watch_report_files(spark, f"{tmp_path}/inbox"))
+    assert_same_rows(landing.quarantine(), [row | {"outcome": "bad_time"} for row in EXPECTED_ROWS])
+
+
 def test_files_unpacked_in_parts_read_the_same(spark, tmp_path):
     lines = [(FILE_NAME, line_no, text) for line_no, text in enumerate(["", *LINES], start=1)]
     unpack_report_files(frame(spark, reversed(lines), TABLE_SCHEMAS["ais_file_lines"]), f"{tmp_path}/files", 4)
