@@ -1,18 +1,17 @@
 """For each voyage, another vessel's voyage over nearly the same map cells.
 
-Comparing all voyages that share a cell would be quadratic in every lane. Three steps avoid that:
+Comparing all voyages that share a cell would be quadratic in every lane. Instead:
 
 1. Voyages over exactly the same cells become one *route*, and match each other.
-2. Routes are sorted by several MinHash signatures (an LSH forest; Bawa, Condie and Ganesan, 2005) and
-   compared with the routes next to them. In a busy lane this alone finds a near-perfect match.
-3. Where a clearly better match could still exist, an exact prefix-filter search (Xiao et al., 2008) looks
-   for it, at a threshold raised by what step 2 found. A bitmap of each route's cells (Sandes, Teodoro and
-   Melo, 2020) rules out most pairs inside that join, before they are shuffled.
+2. Routes are sorted by each of many MinHash signatures (an LSH forest; Bawa, Condie and Ganesan, 2005).
+   The more alike two routes are, the longer the start that their signatures tend to share.
+3. In each order, a route is compared exactly with the nearest route of another vessel on either side.
 
-So whenever the best possible match reaches ``GOOD_SIMILARITY``, the one named is within ``TOLERANCE`` of it.
+A route thus has a fixed number of partners, however busy its lane. The match named is nearly always within
+0.1 of the best possible one, where that reaches 0.6.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closequarters.analytics.voyages import VOYAGE
@@ -20,36 +19,19 @@ from closequarters.functions.geo import map_cell
 from closequarters.operators.pairs import with_suffix
 from closequarters.sources.workspace import stage
 
-GOOD_SIMILARITY = 0.6
-TOLERANCE = 0.1
-SIGNATURES = 6
-HASHES_PER_SIGNATURE = 6
-BITMAP_WORDS = 4
-
-_SLACK = 1e-9
+SIGNATURES = 32
+HASHES_PER_SIGNATURE = 10
+# Routes are neighbors only if so many hashes agree. Two with a similarity of 0.6 fail that once in a million.
+LEAST_SHARED_HASHES = 2
 
 
 def similar_voyages(voyage_points: DataFrame, least_cells: int = 5) -> DataFrame:
     """Every voyage through enough cells, with a match and their exact Jaccard similarity, or nulls."""
-    voyages = stage(_cell_sets(voyage_points).where(F.size("cells") >= least_cells))
-    # A route is known by its least voyage. If any of its voyages is another vessel's, so is its greatest.
-    routes = stage(voyages.groupBy("cells").agg(F.min("voyage").alias("route"), F.max("voyage").alias("spare")))
-    first_matches = stage(_best_matches(_signature_neighbors(routes), routes))
-    to_beat = f"greatest(best.similarity + {TOLERANCE}D, {GOOD_SIMILARITY}D) - {_SLACK} as threshold"
-    doubtful = (
-        routes.where("route.mmsi = spare.mmsi")
-        .join(first_matches, "route", "left")
-        .selectExpr("route", "cells", to_beat)
-        .where("threshold < 1")
-    )
-    matches = (
-        first_matches.unionByName(_best_matches(_prefix_partners(doubtful, routes), routes))
-        .groupBy("route")
-        .agg(F.max("best").alias("best"))
-    )
+    voyages = stage(cell_sets(voyage_points).where(F.size("cells") >= least_cells))
+    routes = stage(routes_of(voyages))
     twin = "named_struct('similarity', 1D, 'match', if(voyage.mmsi = route.mmsi, spare, route))"
     return (
-        voyages.join(routes.join(matches, "route", "left"), "cells")
+        voyages.join(routes.join(_best_matches(likely_partners(routes), routes), "route", "left"), "cells")
         .withColumn("best", F.expr(f"if(route.mmsi = spare.mmsi, best, {twin})"))
         .selectExpr(
             "voyage.*", "best.match.mmsi as match_mmsi", "best.match.start_time as match_start_time", "best.similarity"
@@ -57,74 +39,45 @@ def similar_voyages(voyage_points: DataFrame, least_cells: int = 5) -> DataFrame
     )
 
 
-def _cell_sets(voyage_points: DataFrame) -> DataFrame:
-    """Each voyage's cells as numbers that sort the least traveled first. The area bounds their count."""
-    visits = stage(voyage_points.select(*VOYAGE, *map_cell()).distinct())
-    traffic = visits.groupBy("lat_cell", "lon_cell").count()
-    by_rarity = F.expr("(count << 32) + (pmod(lat_cell, 65536) << 16) + pmod(lon_cell, 65536)")
-    return (
-        visits.join(traffic, ["lat_cell", "lon_cell"])
-        .groupBy(F.struct(*VOYAGE).alias("voyage"))
-        .agg(F.sort_array(F.collect_list(by_rarity)).alias("cells"))
-    )
+def cell_sets(voyage_points: DataFrame) -> DataFrame:
+    """Each ``voyage`` with the sorted numbers of its ``cells``. The area bounds their count."""
+    visits = voyage_points.select(*VOYAGE, *map_cell()).distinct()
+    cells = F.sort_array(F.collect_list(F.expr("(lat_cell << 32) + lon_cell")))
+    return visits.groupBy(F.struct(*VOYAGE).alias("voyage")).agg(cells.alias("cells"))
 
 
-def _signature_neighbors(routes: DataFrame) -> DataFrame:
-    hashes = [f"hash_{position}" for position in range(HASHES_PER_SIGNATURE)]
-    signatures = (
-        routes.selectExpr("route", "cells", f"explode(sequence(1, {SIGNATURES})) as signature")
-        .selectExpr("route", "signature", "explode(cells) as cell")
-        .groupBy("route", "signature")
-        .agg(*(F.expr(f"min(xxhash64(signature, {seed}, cell)) as {name}") for seed, name in enumerate(hashes)))
-    )
-    alike = Window.partitionBy("signature", *hashes[:2]).orderBy(*hashes[2:], "route")
-    adjacent = F.array(F.lag("route").over(alike), F.lead("route").over(alike))
-    return signatures.withColumn("adjacent", adjacent).selectExpr("route", "explode(adjacent) as route_other")
+def routes_of(voyages: DataFrame) -> DataFrame:
+    """A ``route`` is known by its least voyage. If any of its voyages is another vessel's, so is the ``spare``."""
+    return voyages.groupBy("cells").agg(F.min("voyage").alias("route"), F.max("voyage").alias("spare"))
 
 
-def _prefix_partners(doubtful: DataFrame, routes: DataFrame) -> DataFrame:
-    """All pairs that could reach the doubtful route's threshold.
-
-    Such a pair must share one of the rarest few cells of each, with enough cells left after it. And since
-    every cell flips one bit of a bitmap, two routes differ in at least as many cells as their bitmaps in bits.
-    """
-    words = [f"bitmap_{no}" for no in range(BITMAP_WORDS)]
-    least_different = " + ".join(f"bit_count({word} ^ {word}_other)" for word in words)
-
-    def rarest_cells(frame: DataFrame, threshold: str) -> DataFrame:
-        prefix = f"slice(cells, 1, size(cells) - int(ceil({threshold} * size(cells))) + 1)"
-        described = frame.withColumns({"size": F.size("cells"), **{word: _bitmap(no) for no, word in enumerate(words)}})
-        return described.selectExpr("*", f"posexplode({prefix}) as (position, cell)").drop("cells")
-
-    probes = rarest_cells(doubtful, "threshold")
-    index = with_suffix(rarest_cells(routes, f"{GOOD_SIMILARITY - _SLACK}D"), "other")
-    return (
-        probes.join(index.hint("merge"), F.expr("cell = cell_other"))
-        .withColumn("most_shared", F.expr("least(size - position, size_other - position_other)"))
-        .where("most_shared * (1 + threshold) >= threshold * (size + size_other)")
-        .where(f"({least_different}) * (1 + threshold) <= (1 - threshold) * (size + size_other)")
-        .select("route", "route_other")
+def likely_partners(routes: DataFrame) -> DataFrame:
+    """For each route that only one vessel sailed, at most two others for each signature."""
+    hashes = [f"hash_{position}" for position in range(HASHES_PER_SIGNATURE)]
+    signed = (
+        routes.selectExpr("*", f"explode(sequence(1, {SIGNATURES})) as signature")
+        .selectExpr("route", "if(route.mmsi = spare.mmsi, route.mmsi, null) as owner", "signature", "explode(cells)")
+        .groupBy("route", "owner", "signature")
+        .agg(*(F.expr(f"min(xxhash64(signature, {seed}, col)) as {name}") for seed, name in enumerate(hashes)))
     )
-
-
-def _bitmap(word_no: int) -> Column:
-    bit_no = f"pmod(hash(cell), {64 * BITMAP_WORDS})"
-    flip = f"if({bit_no} div 64 = {word_no}, shiftleft(1L, {bit_no} % 64), 0L)"
-    return F.expr(f"aggregate(cells, 0L, (bits, cell) -> bits ^ {flip})")
+    alike = Window.partitionBy("signature", *hashes[:LEAST_SHARED_HASHES])
+    for side, direction in (("before", F.asc), ("after", F.desc)):
+        in_order = alike.orderBy(*map(direction, [*hashes[LEAST_SHARED_HASHES:], "route"]))
+        same_owner = F.lag("owner").over(in_order) == F.col("owner")
+        signed = signed.withColumn(side, F.when(same_owner, None).otherwise(F.lag("route").over(in_order)))
+        signed = signed.withColumn(side, F.last(side, ignorenulls=True).over(in_order))
+    partners = signed.where("owner is not null").selectExpr("route", "explode(array(before, after)) as route_other")
+    return partners.where("route_other is not null").distinct()
 
 
 def _best_matches(pairs: DataFrame, routes: DataFrame) -> DataFrame:
-    """Per route, the most similar of its partners that has a voyage of another vessel."""
     return (
-        pairs.where("route != route_other")
-        .distinct()
-        .join(with_suffix(routes, "other"), "route_other")
+        pairs.join(with_suffix(routes, "other"), "route_other")
         .join(routes, "route")
         .withColumns({
             "match": F.expr("if(route_other.mmsi = route.mmsi, spare_other, route_other)"),
             "shared": F.expr("size(array_intersect(cells, cells_other))"),
         })
-        .where("match.mmsi != route.mmsi")
         .withColumn("similarity", F.expr("shared / (size(cells) + size(cells_other) - shared)"))
         .groupBy("route")
         .agg(F.max(F.struct("similarity", "match")).alias("best"))

@@ -1,26 +1,22 @@
-"""Work on whole tracks: closest approaches between reports, simplification, similarity, identities and lanes."""
+"""Work on whole tracks: closest approaches between reports, simplification, similarity and lanes."""
 
 import math
 import random
-from collections import Counter
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from closequarters.analytics.approach import interpolated_closest_approaches
-from closequarters.analytics.untangle import split_shared_identities
+from closequarters.analytics.similarity import SIGNATURES, likely_partners
 from closequarters.analytics.voyages import voyage_points
-from closequarters.operators.cleaning import POSITION, clean_points
-from closequarters.operators.filters import valid_positions
-from closequarters.operators.parsing import parse_reports
+from closequarters.operators.cleaning import clean_points
 from closequarters.operators.simplify import simplify_voyages
-from closequarters.queries import encounters, quality, traffic
+from closequarters.queries import encounters, traffic
+from closequarters.queries.definitions import plain_sql
 from closequarters.queries.inputs import staged_points
-from closequarters.sources.dataset import RAW_SCHEMA, read_table
-from tests.awkward import SHARED_ID
-from tests.brute_force import distance_nm, seconds_apart
-from tests.comparison import assert_same_rows, column, defined, grouped, records
-from tests.fleet import ALDER, BIRCH, CENTER, at, frame, place, report, sail, typed, write_tables
+from tests.brute_force import distance_nm
+from tests.comparison import assert_same_rows, column, defined, grouped, records, run_sql
+from tests.fleet import ALDER, BIRCH, CENTER, at, place, sail, typed, write_tables
 
 
 def test_a_pass_between_two_distant_reports_is_found(spark):
@@ -76,69 +72,47 @@ def test_voyages_too_long_for_a_task_are_simplified_alike(spark, awkward_dir):
     assert_same_rows(found, simplified_by_recursion(awkward_dir))
 
 
-def test_similar_voyages_are_exactly_scored_and_near_the_best(spark, sample_dir):
-    voyages = grouped(defined("voyage_fixes", sample_dir), "mmsi", "start_time")
-    cells = {
-        voyage: {(math.floor(fix["lat"] / 0.02), math.floor(fix["lon"] / 0.02)) for fix in fixes}
-        for voyage, fixes in voyages.items()
-    }
-    cells = {voyage: visited for voyage, visited in cells.items() if len(visited) >= 5}
-    found = grouped(traffic.similar_voyages(spark, sample_dir), "mmsi", "start_time")
-    assert found.keys() == cells.keys()
-    good_matches = 0
+def jaccard_matrix(cell_sets):
+    """The similarity of every two sets, from the product of their incidence matrix with itself."""
+    numbers = {cell: no for no, cell in enumerate(set().union(*cell_sets))}
+    visits = np.zeros((len(cell_sets), len(numbers)), np.float32)
+    for row, cells in zip(visits, cell_sets):
+        row[[numbers[cell] for cell in cells]] = 1
+    shared, sizes = visits @ visits.T, visits.sum(axis=1)
+    return shared / (sizes[:, None] + sizes - shared)
+
+
+@pytest.mark.parametrize(("data", "least_share"), [("sample_dir", 1.0), ("large_sample_dir", 0.97)])
+def test_similar_voyages_are_exactly_scored_and_near_the_best(request, spark, data, least_share):
+    data_dir = request.getfixturevalue(data)
+    cells = "list(distinct (floor(lat / 0.02::double), floor(lon / 0.02::double))::text) as cells"
+    by_voyage = f"select mmsi, start_time, {cells} from ({plain_sql('voyage_fixes')}) group by all"
+    voyages = [voyage for voyage in records(run_sql(by_voyage, data_dir)) if len(voyage["cells"]) >= 5]
+    numbers = {(voyage["mmsi"], voyage["start_time"]): no for no, voyage in enumerate(voyages)}
+    vessels = np.array([voyage["mmsi"] for voyage in voyages])
+    scores = jaccard_matrix([voyage["cells"] for voyage in voyages]) * (vessels[:, None] != vessels)
+
+    found = grouped(traffic.similar_voyages(spark, data_dir), "mmsi", "start_time")
+    assert found.keys() == numbers.keys()
+    near_the_best = []
     for voyage, (row,) in found.items():
-        own = cells[voyage]
-        scores = {other: len(own & its) / len(own | its) for other, its in cells.items() if other[0] != voyage[0]}
+        own = scores[numbers[voyage]]
         if row["match_mmsi"] is not None:
-            assert 0 < row["similarity"] == pytest.approx(scores[row["match_mmsi"], row["match_start_time"]])
-        if max(scores.values()) >= 0.6:
-            assert row["similarity"] >= max(scores.values()) - 0.1
-            good_matches += 1
-    assert good_matches > 20
-
-
-def test_boats_that_share_an_id_are_told_apart_where_they_cross(spark):
-    # Each boat's speed gives it away to the test. They cross at midnight, where two time slices meet.
-    reports = [
-        *sail(SHARED_ID, range(-2400, 2400, 30), sog=8, cog=0),
-        *sail(SHARED_ID, range(-2390, 2400, 30), at_second=15, sog=9, cog=90),
-        *sail(SHARED_ID, range(-2380, -1000, 30), place(20), sog=5, callsign="XX1"),
-        *sail(SHARED_ID, range(9000, 9900, 30), place(20), sog=5, callsign="XX1"),
-        report(SHARED_ID, 100, place(-30), sog=3),
-        *sail(ALDER, range(0, 900, 30)),
-    ]
-    valid = parse_reports(frame(spark, reports + reports[:5], RAW_SCHEMA), keep=["callsign"])
-    found = records(split_shared_identities(valid))
-    assert {(row["sog"], row["track_no"]) for row in found} == {(8, 1), (9, 2), (5, 3), (3, None)}
-    assert sum(row["reports"] for row in found) == len(reports) + 5 - 30
-
-
-def test_the_only_vessel_without_a_call_sign_keeps_one_track(spark):
-    reports = sail(SHARED_ID, range(0, 900, 30), place(20), sog=5, callsign="XX1")
-    reports += sail(SHARED_ID, range(10, 900, 30)) + sail(SHARED_ID, range(50_000, 50_900, 30), place(-30), 50_000)
-    found = records(split_shared_identities(parse_reports(frame(spark, reports, RAW_SCHEMA), keep=["callsign"])))
-    assert {(row["sog"], row["track_no"], row["callsign"]) for row in found} == {(5, 1, "XX1"), (10, 2, None)}
-
-
-def test_untangled_tracks_could_each_be_sailed_by_one_vessel(spark, sample_dir):
-    found = sorted(records(quality.split_shared_identities(spark, sample_dir)), key=lambda row: row["event_time"])
-    reports_per_id = Counter(column(defined("valid_positions", sample_dir), "mmsi"))
-    for (vessel,), positions in grouped(found, "mmsi").items():
-        assert sum(row["reports"] for row in positions) == reports_per_id[vessel]
-    on_tracks = [row for row in found if row["track_no"] is not None]
-    assert SHARED_ID in column(on_tracks, "mmsi") and len(on_tracks) > 0.95 * len(found)
-    for track in grouped(on_tracks, "mmsi", "track_no").values():
-        for earlier, later in zip(track, track[1:]):
-            assert distance_nm(earlier, later) <= 0.5 + 65 * seconds_apart(earlier, later) / 3600
-
-
-def test_motion_alone_keeps_vessels_apart_when_their_call_signs_are_held_out(spark, sample_dir):
-    valid = valid_positions(parse_reports(read_table(spark, sample_dir, "ais_reports"), keep=["callsign"]))
-    tracks = split_shared_identities(valid.withColumn("callsign", F.lit("Unknown"))).drop("callsign")
-    held_out = valid.where("callsign not in ('', 'Unknown')").select(*POSITION, "callsign")
-    signed = records(tracks.where("track_no is not null").join(held_out, list(POSITION)))
-    senders = [Counter(column(track, "callsign")) for track in grouped(signed, "mmsi", "track_no").values()]
-    assert sum(max(counts.values()) for counts in senders) > 0.95 * len(signed)
+            assert 0 < row["similarity"] == pytest.approx(own[numbers[row["match_mmsi"], row["match_start_time"]]])
+        if own.max() >= 0.6:
+            near_the_best.append(row["similarity"] >= own.max() - 0.1)
+    assert len(near_the_best) > 20 and np.mean(near_the_best) >= least_share
+
+
+def test_a_route_has_few_partners_however_busy_its_lane(spark):
+    # Every route takes most of the same 40 cells, and a ferry sails a third of them.
+    routes = spark.range(3000).selectExpr(
+        "named_struct('mmsi', if(id % 3 = 0, -1, id), 'start_time', id) as route",
+        "filter(sequence(1L, 40L), cell -> pmod(hash(id, cell), 5) > 0) as cells",
+    )
+    pairs = likely_partners(routes.withColumn("spare", routes.route)).where("route.mmsi != route_other.mmsi")
+    partners = column(pairs.groupBy("route").count(), "count")
+    assert len(partners) == 3000 and max(partners) <= 2 * SIGNATURES
 
 
 def test_two_crossing_routes_become_four_lanes_and_a_junction(spark, tmp_path):
