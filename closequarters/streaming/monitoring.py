@@ -79,6 +79,9 @@ class SilenceAlerts(FeedJob):
 
     Each spell of reporting is a session window. It closes as soon as the rest of the feed shows that
     the silence has lasted long enough, without waiting for the vessel itself.
+
+    The job turns on Spark's merging of sessions before the shuffle. The messages of a busy id then stay in
+    the tasks that read them, and each of those sends on one row per spell.
     """
 
     SCHEMA = "msg_id bigint, mmsi bigint, last_heard timestamp, lat double, lon double, sog double"
@@ -87,6 +90,7 @@ class SilenceAlerts(FeedJob):
         return self._read("silences", self.SCHEMA)
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
+        self.spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", True)
         # Times are whole seconds, so the half second parts a gap of just the limit from any longer one.
         spell = F.session_window("event_time", f"{SILENCE_SECONDS}.5 seconds")
         message = F.struct(

@@ -1,18 +1,22 @@
 """The live jobs write while the feed runs, and carry their state across batches, restarts and failures."""
 
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 
 from closequarters.cli import main
+from closequarters.operators import grid
 from closequarters.sources.dataset import FEED_SCHEMA
 from closequarters.streaming.detection import LiveAlerts, LiveCleaning, LiveEpisodes, LiveTopEncounters
+from closequarters.streaming.feed import read_feed
 from closequarters.streaming.landing import FeedLanding
 from closequarters.streaming.monitoring import AreaTraffic, LatestPositions, SilenceAlerts
 from tests.comparison import column, records
 from tests.fleet import ALDER, BIRCH, CEDAR, DAY, message, place, report, second_of, table
 from tests.interruption import stopped_before_publishing
+from tests.metrics import shuffled_rows
 
 
 @pytest.fixture(autouse=True)
@@ -130,3 +134,22 @@ def test_a_silence_is_reported_without_waiting_for_the_vessel(deliver, restarted
     one_second_late = heard(20, BIRCH, 3600 + 1801)
     restarted(SilenceAlerts).catch_up(deliver(heard(1, ALDER, 0), one_second_late, heard(3, ALDER, 6100)))
     assert column(restarted(SilenceAlerts).result(), "msg_id") == [1, 12]
+
+
+def test_the_messages_of_a_busy_id_stay_in_the_tasks_that_read_them(deliver, restarted):
+    for file_no in range(4):
+        numbers = range(file_no, 3000, 4)
+        inbox = deliver(*(heard(no, ALDER if no % 3 == 0 else BIRCH + no % 20, no // 3) for no in numbers))
+    job = restarted(SilenceAlerts)
+    running = job.writer(read_feed(job.spark, inbox)).trigger(once=True).start()
+    running.awaitTermination()
+    assert shuffled_rows(running._jsq.streamingQuery().lastExecution())["mmsi"] in range(21, 4 + 20 + 1)
+
+
+def test_a_crowded_batch_leaves_nothing_staged(spark, deliver, restarted, monkeypatch):
+    monkeypatch.setattr(grid, "ROWS_PER_SHARD", 20)
+    monkeypatch.setattr(grid, "CENSUS_SHARE", 0.5)
+    staged = set((shared := Path(spark.conf.get("spark.checkpoint.dir"))).glob("*/stage-*"))
+    restarted(LiveAlerts).catch_up(deliver(*(heard(no, ALDER + no, 0) for no in range(60)), heartbeat(9000)))
+    assert restarted(LiveAlerts).result().count() == 60 * 59 // 2
+    assert set(shared.glob("*/stage-*")) == staged
