@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closequarters.functions.clock import seconds_between
 from closequarters.functions.columns import reusable
 from closequarters.functions.geo import haversine_nm, speed_knots
-from closequarters.operators.copies import collapse_copies, expand_copies
+from closequarters.operators.copies import collapse_copies, expand_copies, first_blocks, further_blocks
 from closequarters.operators.filters import moving_positions, with_center_distance
 from closequarters.operators.parsing import REPORT_COLUMNS, REPORT_SCHEMA
 from closequarters.operators.sequences import with_neighbors
@@ -120,6 +120,17 @@ def moving_steps(
     return track_steps(counted_reports(moving_positions(reports, study), through))
 
 
+def moving_steps_in_blocks(reports: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The ``moving_steps`` of whole reports, ready to be spelled out: no row has over ``COPIES_PER_BLOCK`` copies.
+
+    A repeat's step is known without a sort, so the copies of a flood bypass it.
+    """
+    counted = counted_reports(moving_positions(reports, study))
+    no_step = {"gap_seconds": F.lit(0), "dt_hours": F.lit(0.0), "segment_nm": F.lit(0.0)}
+    floods = further_blocks(counted).withColumns(no_step)
+    return track_steps(first_blocks(counted)).unionByName(floods, allowMissingColumns=True)
+
+
 def clean_points(
     reports: DataFrame, study: Study = DEFAULT_STUDY, through: str = EVERY_COLUMN
 ) -> DataFrame:

@@ -21,20 +21,36 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
 def expand_copies(counted: DataFrame, most_copies: int | None = None) -> DataFrame:
     """Each counted row as often as its ``copies`` say.
 
-    Large counts are cut into blocks and spread over the cluster first. That shuffle is skipped when
-    the caller knows a bound, ``most_copies``, that fits one block. Its number of tasks is fixed, since
-    adaptive execution would judge the blocks by their few bytes and hand them all to one.
+    Only the copies beyond a row's first block are shuffled, which reads ``counted`` a second time. That is
+    spared when the caller knows a bound, ``most_copies``, that fits one block.
     """
     columns = [name for name in counted.columns if name != "copies"]
     if most_copies is None or most_copies > COPIES_PER_BLOCK:
-        counted = (
-            counted.selectExpr("*", f"explode(sequence(0, copies - 1, {COPIES_PER_BLOCK})) as done")
-            .repartition(shuffle_tasks(counted.sparkSession), *columns, "done")
-            .withColumn("copies", F.expr(f"least(copies - done, {COPIES_PER_BLOCK})"))
-        )
+        counted = first_blocks(counted).union(further_blocks(counted))
     return counted.selectExpr("*", "explode(sequence(1, copies)) as copy_no").select(columns)
 
 
+def first_blocks(counted: DataFrame) -> DataFrame:
+    """Every row with no more copies than one task should spell out."""
+    return counted.withColumn("copies", F.least("copies", F.lit(COPIES_PER_BLOCK)))
+
+
+def further_blocks(counted: DataFrame) -> DataFrame:
+    """The copies that ``first_blocks`` leaves out, in blocks that are spread over the cluster.
+
+    The number of tasks is fixed, since adaptive execution would judge the blocks by their few bytes and
+    hand them all to one.
+    """
+    starts = f"explode(sequence({COPIES_PER_BLOCK}, copies - 1, {COPIES_PER_BLOCK})) as done"
+    return (
+        counted.where(F.col("copies") > COPIES_PER_BLOCK)
+        .selectExpr("*", starts)
+        .repartition(shuffle_tasks(counted.sparkSession), *counted.columns, "done")
+        .withColumn("copies", F.expr(f"least(copies - done, {COPIES_PER_BLOCK})"))
+        .drop("done")
+    )
+
+
 def most_copies(counted: DataFrame) -> int:
     """The greatest ``copies`` of any row. Runs a job, which is cheap on a staged table."""
     return counted.agg(F.max("copies")).first()[0] or 0

@@ -17,17 +17,19 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.functions.geo import MARGIN_NM, NM_PER_DEGREE, array_distance_nm, point_distance_nm
-from closequarters.operators.scans import scan_groups
+from closequarters.functions.geo import HALF_CIRCUMFERENCE_NM, MARGIN_NM, NM_PER_DEGREE, array_distance_nm
+from closequarters.operators.scans import groups_in_order, scan_groups
 from closequarters.sources.workspace import stage
 from closequarters.study import DEFAULT_STUDY, Study
 
 REPORTS_PER_WALK = 100_000
 HORIZONS_PER_BLOCK = 4
 FIXES_PER_CHUNK = 20_000
+FIRST_SEARCH_FIXES = 64
 
 _FIX = ("second", "lat", "lon")
 _LONG_AGO = (-(2**62), 0.0, 0.0)
@@ -50,19 +52,17 @@ def recursive_jump_gate(
         busy = stage(busy)
         blocks = _anchored_blocks(fixes.join(busy, "mmsi", "left_semi"), study)
         walks = walks.join(busy, "mmsi", "left_anti").unionByName(blocks)
-    kept = scan_groups(
-        walks,
-        ["mmsi", "block"],
-        [*_FIX, "sog", "is_anchor"],
+    kept = groups_in_order(walks, ["mmsi", "block"], [*_FIX, "sog", "is_anchor"]).mapInArrow(
         partial(_kept_reports, study),
-        "second bigint, lat double, lon double, sog double, gap_seconds bigint, implied_speed_knots double",
+        "mmsi bigint, second bigint, lat double, lon double, sog double, "
+        "gap_seconds bigint, implied_speed_knots double",
     )
-    return kept.selectExpr("mmsi", "timestamp_seconds(second) as event_time", *kept.columns[3:])
+    return kept.selectExpr("mmsi", "timestamp_seconds(second) as event_time", *kept.columns[2:])
 
 
 def _anchored_blocks(fixes: DataFrame, study: Study) -> DataFrame:
     """Fixes cut into blocks of time, each block led by the anchor that it is entered with."""
-    crossing_hours = 2 * study.radius_nm / study.max_jump_speed_knots
+    crossing_hours = min(2 * study.radius_nm, HALF_CIRCUMFERENCE_NM) / study.max_jump_speed_knots
     horizon = math.ceil(max(crossing_hours * 3600, study.min_jump_dt_seconds)) + 1
     length = HORIZONS_PER_BLOCK * horizon
     own_block = f"floor(second / {length})"
@@ -88,24 +88,54 @@ def _anchored_blocks(fixes: DataFrame, study: Study) -> DataFrame:
     )
 
 
-def _accepted_speed(study: Study, anchor: tuple, fix: tuple) -> float | None:
-    """The speed from the anchor to a fix if the gate lets it through, else None."""
-    gap = fix[0] - anchor[0]
-    if gap <= 0 or gap < study.min_jump_dt_seconds:
-        return None
-    speed = point_distance_nm(anchor[1], anchor[2], fix[1], fix[2]) / (gap / 3600)
-    return speed if speed <= study.max_jump_speed_knots else None
-
-
-def _kept_reports(study: Study, reports: Iterator[tuple]) -> Iterator[tuple]:
-    *anchor, from_earlier_block = next(reports)
-    if not from_earlier_block:
-        yield *anchor, None, None
-    for report in reports:
-        speed = _accepted_speed(study, anchor, report)
-        if speed is not None:
-            yield *report[:4], report[0] - anchor[0], speed
-            anchor = report
+def _kept_reports(study: Study, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gate all walks of each batch at once. A batch is led by the last anchor of the one before it."""
+    carried = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*carried, batch])
+        walk = np.column_stack([rows["mmsi"], rows["block"]])
+        opens_walk = np.append(True, (walk[1:] != walk[:-1]).any(axis=1))
+        fixes = np.column_stack([rows[name] for name in _FIX])
+        kept = _walked(study, fixes, opens_walk)
+
+        own, anchors, first = fixes[kept], fixes[np.roll(kept, 1)], opens_walk[kept]
+        gaps = np.where(first, 1, own[:, 0] - anchors[:, 0]).astype(np.int64)
+        speeds = array_distance_nm(*anchors[:, 1:].T, *own[:, 1:].T) / (gaps / 3600)
+        steps = rows.select(["mmsi", *_FIX, "sog"]).take(kept).append_column("gap_seconds", pa.array(gaps, mask=first))
+        is_new = ~np.asarray(rows["is_anchor"])[kept] & (kept >= len(carried))
+        yield steps.append_column("implied_speed_knots", pa.array(speeds, mask=first)).filter(is_new)
+        carried = [rows.take(kept[-1:])]
+
+
+def _walked(study: Study, fixes: np.ndarray, opens_walk: np.ndarray) -> np.ndarray:
+    """The indexes of the fixes that the gate keeps, in walks that lie end to end.
+
+    Nearly every anchor accepts the first fix that is late enough, so that is tested for all fixes at once.
+    Only where the walk comes to an anchor that refuses it does a search look farther ahead.
+    """
+    least_gap = math.ceil(min(max(study.min_jump_dt_seconds, 1), np.ptp(fixes[:, 0]) + 1))
+    # On this clock a walk starts just late enough after the one before it.
+    clock = np.cumsum(np.where(opens_walk, least_gap, np.minimum(np.diff(fixes[:, 0], prepend=0), least_gap)))
+    first_tries = np.searchsorted(clock, clock + least_gap)
+    walk_ends = np.append(np.flatnonzero(opens_walk), len(fixes))[np.cumsum(opens_walk)]
+    tested = np.flatnonzero(first_tries < walk_ends)
+    successors = first_tries.copy()
+    successors[tested[~_reachable(study, fixes[tested], fixes, first_tries[tested, None])[:, 0]]] = 0
+
+    def searched(anchor: int) -> int:
+        start, count = first_tries[anchor] + 1, FIRST_SEARCH_FIXES
+        while len(tried := np.arange(start, min(start + count, walk_ends[anchor]))):
+            (hits,) = _reachable(study, fixes[anchor, None], fixes, tried[None])
+            if hits.any():
+                return tried[hits.argmax()]
+            start, count = start + count, 2 * count
+        return walk_ends[anchor]
+
+    kept, anchor, known = [], 0, successors.tolist()
+    while anchor < len(known):
+        kept.append(anchor)
+        anchor = known[anchor] or searched(anchor)
+    return np.array(kept)
 
 
 def _passages(study: Study, rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from closequarters.functions.clock import seconds_between, time_bucket
 from closequarters.functions.columns import as_column
-from closequarters.settings import slice_seconds
+from closequarters.settings import LONGEST_SLICE_SECONDS, busy_key_rows, slice_seconds
+
+# A key that is not among so many of the busiest is too small a share of the rows to hold up a stage.
+MOST_BUSY_KEYS = 100_000
 
 # Output name -> (aggregate, input). The aggregate is also applied to its own partial results, so it
 # must be one like sum, min or max.
@@ -33,7 +36,7 @@ def with_neighbors(
     """
     time, carried = order[0], F.struct(*carry)
     in_slice = Window.partitionBy(*keys, "time_slice").orderBy(*order)
-    rows = _sliced(rows, time)
+    rows = _sliced(rows, keys, time)
     if one_per_instant:
         rows = rows.withColumn("same_time", F.lag(time).over(in_slice).eqNullSafe(F.col(time)))
         rows = rows.where("not same_time").drop("same_time")
@@ -52,7 +55,7 @@ def with_neighbors(
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``, which counts each key's rows from 1. ``order`` starts with a time."""
-    rows = _sliced(rows, order[0])
+    rows = _sliced(rows, keys, order[0])
     slice_keys = [*keys, "time_slice"]
     so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("time_slice"))
     offsets = rows.groupBy(slice_keys).count().withColumn("count", so_far - F.col("count"))
@@ -120,7 +123,7 @@ def state_runs(
     measures = {**measures, state: (F.min, state)}
     slice_keys = [*keys, "time_slice"]
     in_slice = Window.partitionBy(slice_keys).orderBy("start_time")
-    spans = _sliced(_as_spans(rows, keys, measures, "event_time", "event_time"), "start_time")
+    spans = _sliced(_as_spans(rows, keys, measures, "event_time", "event_time"), keys, "start_time")
     spans = spans.withColumns({
         "opens_slice": F.lag("start_time").over(in_slice).isNull(),
         "closes_slice": F.lead("start_time").over(in_slice).isNull(),
@@ -134,8 +137,20 @@ def state_runs(
     return joined_up.drop("time_slice")
 
 
-def _sliced(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("time_slice", time_bucket(time, slice_seconds(rows.sparkSession)))
+def _sliced(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Only busy keys get slices of under an hour. For any other, most rows would be the ends of slices."""
+    spark, hour = rows.sparkSession, time_bucket(time, LONGEST_SLICE_SECONDS)
+    short = time_bucket(time, slice_seconds(spark))
+    if slice_seconds(spark) >= LONGEST_SLICE_SECONDS:
+        return rows.withColumn("time_slice", short)
+    key = F.xxhash64(*keys)
+    sizes = rows.groupBy(key.alias("busy_key")).count().where(F.col("count") > busy_key_rows(spark))
+    busy = sizes.orderBy(F.desc("count"), "busy_key").limit(MOST_BUSY_KEYS).drop("count")
+    return (
+        rows.join(F.broadcast(busy), key == F.col("busy_key"), "left")
+        .withColumn("time_slice", F.when(F.isnull("busy_key"), hour).otherwise(short))
+        .drop("busy_key")
+    )
 
 
 def _as_spans(

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 from closequarters.functions.clock import SECONDS_PER_DAY
 
 SLICE_SETTING = "spark.closequarters.sliceSeconds"
+BUSY_SETTING = "spark.closequarters.busyKeyRows"
 LONGEST_SLICE_SECONDS = 3600
 SECONDS_PER_MONTH = 31 * SECONDS_PER_DAY
 
@@ -16,10 +17,15 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 def slice_seconds(spark: SparkSession) -> int:
-    """How much of one vessel's time a task sorts at once.
+    """How much of a busy vessel's time a task sorts at once.
 
     Unless ``SLICE_SETTING`` says otherwise, a month has at least as many slices as a shuffle has tasks.
     A busy id then spreads over all of them, on a cluster of any size.
     """
     fitting = min(max(SECONDS_PER_MONTH // shuffle_tasks(spark), 1), LONGEST_SLICE_SECONDS)
     return int(spark.conf.get(SLICE_SETTING, None) or fitting)
+
+
+def busy_key_rows(spark: SparkSession) -> int:
+    """A key with more rows than this is busy."""
+    return int(spark.conf.get(BUSY_SETTING, "1000000"))

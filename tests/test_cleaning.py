@@ -6,16 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from closequarters.operators import recursive_gate
-from closequarters.operators.cleaning import clean_points, moving_steps, step_rows
+from closequarters.operators.cleaning import clean_points, moving_steps, moving_steps_in_blocks, step_rows
 from closequarters.operators.copies import COPIES_PER_BLOCK, collapse_copies, expand_copies
 from closequarters.operators.filters import moving_positions
 from closequarters.queries import cleaning
 from closequarters.queries.inputs import archive
-from closequarters.settings import SLICE_SETTING
+from closequarters.settings import BUSY_SETTING, SLICE_SETTING
 from closequarters.study import Study
 from tests import brute_force
 from tests.comparison import assert_same_rows, column, defined, records
-from tests.fleet import ALDER, BIRCH, DAY, frame, place, report, sail, second_of, typed
+from tests.fleet import ALDER, BIRCH, CENTER, DAY, frame, place, report, sail, second_of, typed
+from tests.metrics import shuffled_rows
 
 # Scenario -> the second and the miles north of each report, and the seconds of those that are kept.
 GATE_SCENARIOS = {
@@ -75,6 +76,7 @@ def test_filters_include_their_bounds_except_the_end_of_the_period(spark):
 @pytest.mark.parametrize("seconds", [1, 97])
 def test_slice_length_never_changes_the_steps(spark, configure, awkward_dir, seconds):
     configure(SLICE_SETTING, seconds)
+    configure(BUSY_SETTING, 0)
     assert_same_rows(step_rows(moving_steps(archive(spark, awkward_dir))), defined("track_steps", awkward_dir))
 
 
@@ -86,6 +88,17 @@ def test_a_flood_of_copies_is_spelled_out_by_many_tasks_and_survives_the_way_bac
     assert max(rows_per_task) < sum(rows_per_task) / 3
 
 
+def test_only_the_copies_of_a_flood_are_shuffled_before_they_are_spelled_out(spark):
+    flood = 2 * COPIES_PER_BLOCK + 5
+    copies = F.expr(f"if(lat = {CENTER[0]}, {flood}, 2)")
+    counted = typed(spark, sail(ALDER, range(0, 600, 60))).withColumn("copies", copies)
+    rows = step_rows(moving_steps_in_blocks(expand_copies(counted, 0)), most_copies=COPIES_PER_BLOCK)
+    by_step = rows.groupBy((F.col("dt_hours") * 3600).cast("int").alias("seconds")).count()
+    assert dict(by_step.collect()) == {None: 1, 0: flood - 1 + 9, 60: 9}
+    shuffles = shuffled_rows(by_step._jdf.queryExecution())
+    assert [count for keys, count in shuffles.items() if keys.endswith("done")] == [2]
+
+
 def walked_in_order(moving, study=Study()):
     for track in brute_force.tracks(moving):
         anchor = None
@@ -104,7 +117,9 @@ def test_recursive_gate_keeps_every_third_report_and_loses_only_the_jump(spark):
     assert sorted(second_of(row["event_time"]) for row in kept) == [0, 30, 60, 90, 1000, 1120]
 
 
-def test_recursive_gate_equals_a_plain_walk(spark, sample_dir):
+@pytest.mark.parametrize("rows_per_batch", [97, 10_000])
+def test_recursive_gate_equals_a_plain_walk(spark, configure, sample_dir, rows_per_batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
     expected = walked_in_order(defined("moving_positions", sample_dir))
     assert_same_rows(cleaning.recursive_jump_gate(spark, sample_dir), expected)
 

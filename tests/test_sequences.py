@@ -10,9 +10,10 @@ from closequarters.operators.components import with_component
 from closequarters.operators.ranks import values_at_ranks
 from closequarters.operators.scans import scan_groups
 from closequarters.operators.sequences import numbered, sessions, state_runs, with_neighbors, with_session_start
-from closequarters.settings import SLICE_SETTING, slice_seconds
+from closequarters.settings import BUSY_SETTING, SLICE_SETTING, slice_seconds
 from tests.comparison import assert_same_rows, column, grouped, records
 from tests.fleet import at, frame
+from tests.metrics import shuffled_rows
 
 MAX_GAP = 60
 
@@ -36,6 +37,7 @@ def shuffled(spark, rows):
 @pytest.fixture(params=[1, 50, 3600])
 def any_slice_length(request, configure):
     configure(SLICE_SETTING, request.param)
+    configure(BUSY_SETTING, 1)
 
 
 def runs_of(rows, *same):
@@ -89,6 +91,18 @@ def test_slices_shorten_as_shuffles_get_more_tasks(spark, configure):
     assert slice_seconds(spark) == 120
 
 
+def test_only_a_busy_key_pays_for_short_slices(spark, configure):
+    configure(SLICE_SETTING, 60)
+    configure(BUSY_SETTING, 1000)
+    # For an hour, key 0 has a row every second and 100 other keys one every minute.
+    rows = spark.range(3600 + 6000).selectExpr(
+        "if(id < 3600, 0, id div 60) as key", "timestamp_seconds(if(id < 3600, id, id % 60 * 60)) as event_time"
+    )
+    linked = with_neighbors(rows, ["key"], ["event_time"], ["event_time"])
+    assert len(linked.collect()) == 9600
+    assert shuffled_rows(linked._jdf.queryExecution())["key"] == 2 * 60 + 2 * 100
+
+
 def test_ranks_are_exact_with_ties_and_at_any_magnitude(spark):
     chance = random.Random(9)
     groups = {
