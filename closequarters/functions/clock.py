@@ -7,6 +7,8 @@ from closequarters.functions.columns import reusable
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
+# Years have four digits, so no two reports are farther apart than this.
+LONGEST_SECONDS = 10_000 * 366 * SECONDS_PER_DAY
 
 
 @reusable

@@ -8,9 +8,9 @@ boxes follow from the limits asked for, so no pair is lost however wide those ar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.functions.clock import seconds_between, time_bucket
+from closequarters.functions.clock import LONGEST_SECONDS, seconds_between, time_bucket
 from closequarters.functions.columns import evaluated_once
-from closequarters.functions.geo import MARGIN_DEGREES, NM_PER_DEGREE, haversine_nm, map_cell
+from closequarters.functions.geo import HALF_CIRCUMFERENCE_NM, MARGIN_DEGREES, NM_PER_DEGREE, haversine_nm, map_cell
 from closequarters.operators.grid import cell_mates, place_extents, time_extent
 
 # With cells of this many times the limits, a point lands in two on average. Smaller cells mean more
@@ -41,6 +41,7 @@ def close_pairs(
 
     If ``seekers`` are given, the pairs are those of a seeker, ``_a``, with a point of any other vessel.
     """
+    max_distance_nm, max_seconds = _finite(max_distance_nm, max_seconds)
     cell_nm = cell_degrees * NM_PER_DEGREE if cell_degrees else LIMITS_PER_CELL * max_distance_nm
     bucket_seconds = bucket_seconds or LIMITS_PER_BUCKET * max_seconds
     second = F.unix_seconds(time)
@@ -65,8 +66,14 @@ def is_crowded(points: DataFrame, max_distance_nm: float, max_seconds: int) -> b
     Its work then grows with the square of the radius, so a search that wants only the closest pairs should
     first find out how small a radius will do. This is judged from a sample, and decides nothing but that.
     """
+    max_distance_nm, max_seconds = _finite(max_distance_nm, max_seconds)
     cell = map_cell(degrees=max(LIMITS_PER_CELL * max_distance_nm, LEAST_CELL_NM) / NM_PER_DEGREE)
     bucket = time_bucket("event_time", max(LIMITS_PER_BUCKET * max_seconds, 1))
     cells = points.sample(SAMPLE_SHARE, seed=0).groupBy(*cell, bucket).count()
     (sampled_mates,) = cells.selectExpr("sum(pow(count, 2)) / sum(count) - 1").first()
     return (sampled_mates or 0) > CROWDED_CELL_POINTS * SAMPLE_SHARE
+
+
+def _finite(max_distance_nm: float, max_seconds: int) -> tuple[float, int]:
+    """Limits that admit the same pairs, and with which arithmetic cannot overflow."""
+    return min(max_distance_nm, 2 * HALF_CIRCUMFERENCE_NM), min(max_seconds, LONGEST_SECONDS)

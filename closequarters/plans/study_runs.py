@@ -1,14 +1,16 @@
 """The detection repeated for every stored parameter set, each with outputs of its own."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closequarters.functions.geo import wrapped_degrees
 from closequarters.operators.candidates import CANDIDATE_DETAIL, find_candidates
 from closequarters.operators.cleaning import track_columns
 from closequarters.operators.filters import in_area_box, is_under_way, is_valid
@@ -24,13 +26,20 @@ RESULT_SCHEMA = (
     "time_delta_seconds bigint, likely_physical_collision boolean, clean_points_processed bigint, "
     "candidate_pairs_reported bigint, candidates_found bigint, track_points bigint"
 )
+# The years 1 and 9999, between which every report lies.
+FIRST_MICROS, LAST_MICROS = -62_135_596_800_000_000, 253_402_300_799_999_999
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class StudyRun:
+    """A run with a ``problem`` has parameters that describe no study, and stands for one that finds nothing."""
+
     run_id: int
     run_name: str
     study: Study
+    problem: str | None = None
 
 
 def load_study_runs(table: DataFrame) -> list[StudyRun]:
@@ -40,10 +49,21 @@ def load_study_runs(table: DataFrame) -> list[StudyRun]:
 
     def as_run(row: Mapping) -> StudyRun:
         start, end = (epoch + timedelta(microseconds=row[name]) for name in ("start_time", "end_time"))
-        return StudyRun(row["run_id"], row["run_name"], Study(start, end, **{name: row[name] for name in stored}))
+        try:
+            return StudyRun(row["run_id"], row["run_name"], Study(start, end, **{name: row[name] for name in stored}))
+        except ValueError as error:
+            _log.warning("Run %s finds nothing: %s", row["run_id"], error)
+            return StudyRun(row["run_id"], row["run_name"], Study(start, start), str(error))
+
+    def in_micros(name: str) -> Column:
+        return F.greatest(F.least(F.unix_micros(name), F.lit(LAST_MICROS)), F.lit(FIRST_MICROS))
 
-    in_micros = table.withColumns({name: F.unix_micros(name) for name in ("start_time", "end_time")})
-    return [as_run(row) for row in in_micros.collect()]
+    readable = table.withColumns({
+        "start_time": in_micros("start_time"),
+        "end_time": in_micros("end_time"),
+        "center_lon": wrapped_degrees(F.col("center_lon")),
+    })
+    return [as_run(row) for row in readable.collect()]
 
 
 def run_studies(reports: DataFrame, runs: list[StudyRun], output_dir: str) -> DataFrame:
@@ -68,7 +88,7 @@ def _run(reports: DataFrame, run: StudyRun, output_dir: str) -> DataFrame:
     tracks = detection.write_tracks(folder)
     summary = detection.write_summary(
         folder,
-        {"run_id": run.run_id, "run_name": run.run_name},
+        {"run_id": run.run_id, "run_name": run.run_name, **({"problem": run.problem} if run.problem else {})},
         find_candidates(detection.points, run.study).selectExpr("coalesce(sum(copies), 0) as candidates_found"),
         tracks.selectExpr("count(*) as track_points"),
     )

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
 
+from closequarters.functions.clock import LONGEST_SECONDS
 from closequarters.functions.geo import HALF_CIRCUMFERENCE_NM
 
 # Words in a navigational status that mark a vessel as not under way.
@@ -28,7 +29,7 @@ def _parameter(default: Any, meaning: str) -> Any:
 class Study:
     """One set of detection parameters. The defaults are the waters off Bornholm in December 2021.
 
-    Bounds are inclusive, except for ``end``. A time without a zone is taken as UTC.
+    Bounds are inclusive, except for ``end``, and an infinite one is no limit. A time without a zone is taken as UTC.
     """
 
     start: datetime = _parameter(datetime(2021, 12, 1, tzinfo=UTC), "start of the period")
@@ -58,14 +59,14 @@ class Study:
             in_utc = moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
             object.__setattr__(self, name, in_utc)
         for name, value in vars(self).items():
-            if isinstance(value, float) and not math.isfinite(value):
-                raise ValueError(f"{name} must be a finite number, not {value}")
+            if isinstance(value, float) and math.isnan(value):
+                raise ValueError(f"{name} must be a number, not {value}")
         if abs(self.center_lat) > 90 or abs(self.center_lon) > 180:
             raise ValueError(f"no such center: {self.center_lat}, {self.center_lon}")
 
     @property
     def trajectory_seconds(self) -> int:
-        return max(self.trajectory_minutes, 0) * 60
+        return min(max(self.trajectory_minutes, 0) * 60, LONGEST_SECONDS)
 
     @property
     def list_length(self) -> int:
