@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EXAMPLES_PER_PARTITION = 200_000
+EXAMPLES_PER_PARTITION = 10_000
 TREES = 100
 TREE_DEPTH = 8
 

@@ -4,8 +4,10 @@ Vessels that meet on purpose stay close at matching speeds and are often tugs, p
 near miss shows as a close pass with a sharp turn, and a contact as a close pass with a loss of speed.
 """
 
+from uuid import uuid4
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closequarters.analytics.evidence import review_cases
@@ -15,6 +17,7 @@ from closequarters.models.classifier import as_features, classify, data_split, t
 from closequarters.operators.cleaning import track_columns
 from closequarters.operators.intervals import near_moments, points_around
 from closequarters.operators.tracks import first_per_second
+from closequarters.sources.files import SharedPath
 from closequarters.sources.workspace import stage
 from closequarters.study import DEFAULT_STUDY, Study
 
@@ -86,16 +89,23 @@ def _with_relative_motion(nearby: DataFrame) -> DataFrame:
 
 
 def learn_verdicts(reviews: DataFrame, valid: DataFrame, model_path: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Train on the 'train' reviews, save the model at a new path and suggest a verdict for every review."""
+    """Train on the 'train' reviews, save the model as the folder's next version and suggest all verdicts."""
     cases = stage(case_features(reviews, valid, study).withColumn("split", data_split("review_id", F.col("verdict"))))
     examples = cases.where("split = 'train'").withColumnRenamed("verdict", "label")
     model = train_classifier(examples, "review_id", FEATURES)
     if model is not None:
-        model.save(model_path)
+        spark, draft = reviews.sparkSession, f"{model_path}/_draft-{uuid4().hex}"
+        model.save(draft)
+        SharedPath(spark, draft).move_to(f"{model_path}/{_latest_version(spark, model_path) + 1}")
     return classify(model, cases).selectExpr("review_id", "split", "predicted as predicted_verdict", "confidence")
 
 
 def suggest_verdicts(reviews: DataFrame, valid: DataFrame, model_path: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Score new cases with a model that ``learn_verdicts`` saved."""
-    scored = classify(PipelineModel.load(model_path), case_features(reviews, valid, study))
+    """Score new cases with the latest model that ``learn_verdicts`` saved in a folder."""
+    model = PipelineModel.load(f"{model_path}/{_latest_version(reviews.sparkSession, model_path)}")
+    scored = classify(model, case_features(reviews, valid, study))
     return scored.selectExpr("review_id", "predicted as predicted_verdict", "confidence")
+
+
+def _latest_version(spark: SparkSession, model_path: str) -> int:
+    return max((int(name) for name in SharedPath(spark, model_path).names() if name.isdecimal()), default=0)
