@@ -46,6 +46,7 @@ def write_awkward_tables(folder: Path, seed: int = 5) -> str:
     chance.shuffle(sent)
     archive = [raw for _, raw in sent if chance.random() < 0.85]
     archive += _tow(ALDER + 50, minutes=20, north_nm=-9) + _tow(ALDER + 60, minutes=19, north_nm=-20)
+    archive += _ferry(ALDER + 70)
     return write_tables(
         folder,
         ais_reports=[*archive, {}],
@@ -90,6 +91,13 @@ def _tow(tug: int, minutes: int, north_nm: float) -> list[dict]:
     return sail(tug, seconds, place(north_nm), sog=4) + sail(tug + 1, seconds, place(north_nm - 0.04), sog=4)
 
 
+def _ferry(vessel: int) -> list[dict]:
+    """Back and forth between two harbors, with a silence on the last passage."""
+    rounds = [(55.223, 0), (55.223, 0), (55.225, 12), (55.42, 0), (55.42, 0), (55.226, 12)] * 2
+    seconds = [*range(-7000, 900, 900), 2001, 2601, 3600]
+    return [report(vessel, second, (lat, 14.243), sog=sog) for second, (lat, sog) in zip(seconds, rounds, strict=True)]
+
+
 def _feed(chance: random.Random, sent: list[tuple[int, dict]]) -> list[dict]:
     ids = chance.sample(range(-100, 10 * len(sent)), len(sent) * 3 // 4)
     receivers = ("rx-01", "rx-01", "RX-01", "", None)
