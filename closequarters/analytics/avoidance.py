@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closequarters.analytics.encounters import EPISODE
+from closequarters.analytics.encounters import EPISODE, MIDPOINT
 from closequarters.functions.clock import seconds_between, time_bucket
-from closequarters.functions.geo import course_difference, has_course
-from closequarters.operators.intervals import points_around
+from closequarters.functions.geo import course_difference, has_course, haversine_nm
+from closequarters.operators.cleaning import POSITION
+from closequarters.operators.intervals import near_moments, points_around
 from closequarters.operators.pairs import PAIR, each_vessel
 from closequarters.operators.tracks import first_per_second
+from closequarters.sources.workspace import stage
 from closequarters.study import DEFAULT_STUDY, Study
 
 # A turn this large, or slowing to this share of the speed, is plain to see from the other vessel.
@@ -36,23 +38,34 @@ def warning_lead_times(episodes: DataFrame, warnings: DataFrame, minutes: int =
     )
 
 
-def evasive_maneuvers(episodes: DataFrame, points: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+def evasive_maneuvers(episodes: DataFrame, valid: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Per episode and vessel, how far it left the course and speed that it came in with.
 
-    The approach is the vessel's clean points with a course in the ``trajectory_minutes`` up to the closest
-    moment. Without any, both measures are null and ``took_action`` is false.
+    The approach is the vessel's valid reports in the ``trajectory_minutes`` up to the closest moment, because
+    cleaning would hide a stop. Reports from too far away to be this vessel's are left out, and a vessel lying
+    still has no course. A measure is null unless a report under way is followed by another to compare it with.
+    ``took_action`` is false only if both measures show that the vessel stood on.
     """
-    moments = each_vessel(episodes).select(*EPISODE, "distance_nm", "mmsi", "collision_time")
-    steered = first_per_second(points.where(has_course("cog")))
-    approach = Window.partitionBy(*EPISODE, "mmsi").orderBy("event_time")
+    seconds, party = study.trajectory_seconds, [*EPISODE, "mmsi"]
+    moments = stage(each_vessel(episodes).select(*EPISODE, "distance_nm", "mmsi", *MIDPOINT))
+    under_way = F.col("sog") >= study.min_sog_knots
+    believable = (
+        near_moments(valid, moments, "collision_time", seconds)
+        .where(F.col("sog").between(0, study.max_sog_knots))
+        .select(*POSITION, "sog", F.when(under_way & has_course("cog"), F.col("cog")).alias("cog"))
+    )
+    hours = (seconds_between("event_time", "collision_time") + float(study.max_time_delta_seconds)) / 3600
+    reach_nm = study.max_candidate_distance_nm + hours * study.max_jump_speed_knots
+    earlier = Window.partitionBy(party).orderBy("event_time").rowsBetween(Window.unboundedPreceding, -1)
+    first_cog, first_sog = (F.first(F.when(under_way, F.col(name)), True).over(earlier) for name in ("cog", "sog"))
+    changes = (
+        points_around(moments, first_per_second(believable), "collision_time", seconds, after=False)
+        .where(haversine_nm("lat", "lon", "collision_lat", "collision_lon") <= reach_nm)
+        .withColumns({"turn": course_difference("cog", first_cog), "speed_kept": F.try_divide("sog", first_sog)})
+        .groupBy(party)
+        .agg(F.round(F.max("turn"), 6).alias("greatest_turn"), F.min("speed_kept").alias("least_speed_kept"))
+    )
     acted = (F.col("greatest_turn") >= EVASIVE_TURN_DEGREES) | (F.col("least_speed_kept") <= EVASIVE_SPEED_SHARE)
-    return (
-        points_around(moments, steered, "collision_time", study.trajectory_seconds, "left", after=False)
-        .withColumns({f"first_{name}": F.first(name, ignorenulls=True).over(approach) for name in ("cog", "sog")})
-        .groupBy(*EPISODE, "distance_nm", "mmsi")
-        .agg(
-            F.round(F.max(course_difference("cog", "first_cog")), 6).alias("greatest_turn"),
-            F.min(F.try_divide("sog", "first_sog")).alias("least_speed_kept"),
-        )
-        .withColumn("took_action", F.coalesce(acted, F.lit(False)))
+    return moments.join(changes, party, "left").select(
+        *EPISODE, "distance_nm", "mmsi", "greatest_turn", "least_speed_kept", acted.alias("took_action")
     )

@@ -1,15 +1,16 @@
-"""Estimates from sketches of fixed size, which tasks build alone and merge."""
+"""Estimates from sketches and histograms of bounded size, which tasks build alone and merge."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import utc_day
 from closequarters.functions.columns import evaluated_once
 from closequarters.functions.geo import map_cell
 from closequarters.functions.text import whole_number
+from closequarters.operators.ranks import values_at_ranks
 from closequarters.sources.sinks import read_or_empty, replace_partitions
 
 # HyperLogLog with 2^13 registers has a standard error of about 1.2 percent.
@@ -70,19 +71,23 @@ def step_quantiles(steps: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75
 
 
 def separation_quantiles(candidates: DataFrame, percentiles: Sequence[int] = (1, 5, 25, 50, 90)) -> DataFrame:
-    """Percentiles of each day's passing distances, from candidates with one row per copy."""
-    day = utc_day("collision_time").alias("event_day")
-    quantiles = _quantiles(candidates, [day], "distance_nm", percentiles)
-    return quantiles.withColumnsRenamed({"count": "candidates", "estimate": "distance_nm"})
+    """Percentiles of each day's passing distances. Counted candidates are weighed, and never spelled out."""
+    separations = candidates.select(utc_day("collision_time").alias("event_day"), "distance_nm", "copies")
+    ranks = {f"at_{one}": f"greatest(ceil(n * {one / 100}BD), 1)" for one in percentiles}
+    days = values_at_ranks(separations, ["event_day"], "distance_nm", ranks, weight="copies", size="candidates")
+    listed = F.explode(F.map_from_arrays(F.lit(list(percentiles)), F.array(*ranks)))
+    return days.select("*", listed.alias("percentile_no", "distance_nm")).select(
+        "event_day", "percentile_no", "candidates", "distance_nm"
+    )
 
 
-def _quantiles(rows: DataFrame, keys: Sequence[Column | str], value: str, percentiles: Sequence[int]) -> DataFrame:
+def _quantiles(rows: DataFrame, keys: Sequence[str], value: str, percentiles: Sequence[int]) -> DataFrame:
     estimates = F.percentile_approx(value, [one / 100 for one in percentiles], QUANTILE_ACCURACY)
     groups = rows.groupBy(*keys).agg(
         F.count("*").alias("count"), F.map_from_arrays(F.lit(list(percentiles)), estimates).alias("estimates")
     )
     listed = groups.select("*", F.explode("estimates").alias("percentile_no", "estimate"))
-    return listed.select(*groups.columns[: len(keys)], "percentile_no", "count", "estimate")
+    return listed.select(*keys, "percentile_no", "count", "estimate")
 
 
 def heavy_transmitters(raw: DataFrame, least_share: float = 0.001) -> DataFrame:

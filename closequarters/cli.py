@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
+from inspect import signature
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +93,9 @@ def _stream(options: Namespace) -> None:
 
 def _query(options: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    result = QUERIES[options.name](_session(options), options.data_dir)
+    query = QUERIES[options.name]
+    study = {"study": options.study} if "study" in signature(query).parameters else {}
+    result = query(_session(options), options.data_dir, **study)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -151,7 +154,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--folder", required=True, help="folder of the job's tables and checkpoint")
     stream.add_argument("--every", help="keep running with this trigger, such as '1 minute'; else catch up and stop")
 
-    query = command("query", _query, session)
+    query = command("query", _query, study)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the command 'list'")
     query.add_argument("--data-dir", required=True, help="folder of the input tables")
     query.add_argument("--output", help="new folder for the result as Parquet; else its first rows are shown")

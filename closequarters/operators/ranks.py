@@ -7,37 +7,40 @@ from pyspark.sql import functions as F
 
 
 def values_at_ranks(
-    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str]
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str], weight: str = "1L", size: str = ""
 ) -> DataFrame:
     """Per key, the values at given positions among its ascending ones. Nothing here may be null.
 
     ``ranks`` maps an output column to a position from 1, as SQL in terms of the group's size ``n``.
     A first pass counts values in narrow bins to find the bin of each position, and a second sorts
-    only the distinct values of those bins. The rows are read twice.
+    only the distinct values of those bins. The rows are read twice. A row counts ``weight`` times, and
+    ``size`` names an output column for ``n``.
     """
     # Bins are 0.1 percent wide at every magnitude, so no range has to be known beforehand.
     bin_no = f"floor(asinh({value} * 1e9) * 1000) as bin"
-    binned = rows.selectExpr(*keys, f"{value} as value", bin_no)
+    binned = rows.selectExpr(*keys, f"{value} as value", f"{weight} as weight", bin_no)
+    count = F.sum("weight").alias("count")
     wanted = ", ".join(f"'{name}', {position}" for name, position in ranks.items())
     group = Window.partitionBy(*keys)
     targets = (
         binned.groupBy(*keys, "bin")
-        .count()
+        .agg(count)
         .withColumns({
             "n": F.sum("count").over(group),
             "below": F.sum("count").over(group.orderBy("bin")) - F.col("count"),
         })
         .selectExpr("*", f"explode(map({wanted})) as (target, position)")
         .where("position - below between 1 and count")
-        .selectExpr(*keys, "bin", "target", "position - below as position")
+        .selectExpr(*keys, "bin", "n", "target", "position - below as position")
     )
     reached = F.sum("count").over(Window.partitionBy(*keys, "target").orderBy("value"))
+    found = (F.expr(f"min(if(target = '{name}', value, null)) as {name}") for name in ranks)
     return (
         binned.join(targets, [*keys, "bin"])
-        .groupBy(*keys, "target", "position", "value")
-        .count()
+        .groupBy(*keys, "n", "target", "position", "value")
+        .agg(count)
         .withColumn("reached", reached)
         .where("reached >= position")
         .groupBy(*keys)
-        .agg(*(F.expr(f"min(if(target = '{name}', value, null)) as {name}") for name in ranks))
+        .agg(*found, *([F.max("n").alias(size)] if size else []))
     )

@@ -1,9 +1,12 @@
 """The archive at each step from raw text to clean points."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from closequarters.operators import filters, recursive_gate
-from closequarters.operators.cleaning import follows_short_gap, moving_steps, passes_gate, step_rows
+from closequarters.operators.cleaning import follows_short_gap, moving_steps_in_blocks, passes_gate, step_rows
+from closequarters.operators.copies import COPIES_PER_BLOCK
 from closequarters.queries.inputs import archive, archive_points, valid_archive
 from closequarters.study import DEFAULT_STUDY, Study
 
@@ -13,53 +16,55 @@ def parse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive(spark, data_dir)
 
 
-def valid_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_positions(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The reports with a time in the period, a nine-digit vessel id and possible coordinates."""
-    return valid_archive(spark, data_dir)
+    return valid_archive(spark, data_dir, study)
 
 
-def area_box(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_box(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The valid reports in the box around the study circle, the cheap first cut of the area test."""
-    return valid_archive(spark, data_dir).where(filters.in_area_box(DEFAULT_STUDY))
+    return valid_archive(spark, data_dir, study).where(filters.in_area_box(study))
 
 
-def distance_to_center(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_to_center(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every valid report with its distance from the study's center, for choosing a radius."""
-    return filters.with_center_distance(valid_archive(spark, data_dir))
+    return filters.with_center_distance(valid_archive(spark, data_dir, study), study)
 
 
-def area_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_positions(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The valid reports inside the study circle, with their distance from its center."""
-    return filters.with_center_distance(filters.area_positions(archive(spark, data_dir)))
+    return filters.with_center_distance(filters.area_positions(archive(spark, data_dir), study), study)
 
 
-def moving_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_positions(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The reports in the area whose speed and status both say that the vessel was under way."""
-    return filters.with_center_distance(filters.moving_positions(archive(spark, data_dir)))
+    return filters.with_center_distance(filters.moving_positions(archive(spark, data_dir), study), study)
 
 
-def track_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_steps(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each moving report with the time, distance and implied speed since its vessel's previous one."""
-    return step_rows(moving_steps(archive(spark, data_dir)))
+    return step_rows(moving_steps_in_blocks(archive(spark, data_dir), study), study, most_copies=COPIES_PER_BLOCK)
 
 
-def clean_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_positions(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The moving reports that pass the jump gate: the points that all encounter work starts from."""
-    return step_rows(moving_steps(archive(spark, data_dir)).where(passes_gate(DEFAULT_STUDY)))
+    kept = moving_steps_in_blocks(archive(spark, data_dir), study).where(passes_gate(study))
+    return step_rows(kept, study, most_copies=COPIES_PER_BLOCK)
 
 
-def clean_positions_keep_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_positions_keep_short_gaps(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The clean points plus the reports after short gaps, flagged, so frequent senders keep a track."""
-    study = Study(keep_short_gaps=True)
-    kept = moving_steps(archive(spark, data_dir)).where(passes_gate(study))
-    return step_rows(kept.withColumn("short_gap", follows_short_gap(study)), keep=["short_gap"])
+    study = replace(study, keep_short_gaps=True)
+    kept = moving_steps_in_blocks(archive(spark, data_dir), study).where(passes_gate(study))
+    flagged = kept.withColumn("short_gap", follows_short_gap(study))
+    return step_rows(flagged, study, most_copies=COPIES_PER_BLOCK, keep=["short_gap"])
 
 
-def clean_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_count(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The number of clean points, as one row."""
-    return archive_points(spark, data_dir).selectExpr("coalesce(sum(copies), 0) as clean_points")
+    return archive_points(spark, data_dir, study).selectExpr("coalesce(sum(copies), 0) as clean_points")
 
 
-def recursive_jump_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def recursive_jump_gate(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The moving reports kept when each is judged from the last kept one, so a jump costs only itself."""
-    return recursive_gate.recursive_jump_gate(filters.moving_positions(archive(spark, data_dir)))
+    return recursive_gate.recursive_jump_gate(filters.moving_positions(archive(spark, data_dir), study), study)

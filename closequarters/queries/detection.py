@@ -13,54 +13,63 @@ from closequarters.plans.study_runs import load_study_runs, run_studies
 from closequarters.queries.inputs import archive, staged_points, unpacked_files
 from closequarters.sources.dataset import read_table
 from closequarters.sources.workspace import new_folder
+from closequarters.study import DEFAULT_STUDY, Study
 
 
-def collision_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def collision_report_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The whole job on the daily CSV files: writes candidates, tracks, map and summary; returns the summary."""
     output_dir = output_dir or new_folder(spark, "collision-report")
-    return write_collision_report(spark, unpacked_files(spark, data_dir), output_dir, in_parts=True)
+    return write_collision_report(spark, unpacked_files(spark, data_dir), output_dir, study, in_parts=True)
 
 
-def closest_encounter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def closest_encounter(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The two moving vessels that came closest in the archive, also written as JSON; no row if none did."""
-    detection = Detection.run(archive(spark, data_dir))
+    detection = Detection.run(archive(spark, data_dir), study)
     return detection.write_summary(output_dir or new_folder(spark, "closest")).where("mmsi_a is not null")
 
 
-def encounter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_summary(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The closest encounter together with the ``parameters`` that produced it, without writing a report."""
-    detection = Detection.run(archive(spark, data_dir))
+    detection = Detection.run(archive(spark, data_dir), study)
     return detection.summary().withColumn("parameters", detection.parameters())
 
 
-def top_encounters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def top_encounters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The 100 closest pairs of reports from different vessels, ranked, and written as CSV."""
-    detection = Detection.run(archive(spark, data_dir))
+    detection = Detection.run(archive(spark, data_dir), study)
     detection.write_candidates(output_dir or new_folder(spark, "top"))
     return detection.top
 
 
-def closest_encounter_tracks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def closest_encounter_tracks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Both vessels' clean points within ten minutes of the closest encounter, also written as CSV."""
-    return Detection.run(archive(spark, data_dir)).write_tracks(output_dir or new_folder(spark, "tracks"))
+    return Detection.run(archive(spark, data_dir), study).write_tracks(output_dir or new_folder(spark, "tracks"))
 
 
-def trajectory_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def trajectory_window(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Both vessels' clean points within ten minutes of each of the 100 closest encounters."""
-    detection = Detection.run(archive(spark, data_dir))
+    detection = Detection.run(archive(spark, data_dir), study)
     return detection.tracks(detection.top)
 
 
-def top_encounter_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_encounter_paths(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The tracks around the 100 closest encounters as one ordered, labeled path per encounter and vessel."""
-    detection = Detection.run(archive(spark, data_dir))
-    return encounter_paths(encounter_tracks(detection.top, detection.points))
+    detection = Detection.run(archive(spark, data_dir), study)
+    return encounter_paths(encounter_tracks(detection.top, detection.points, study))
 
 
-def top_encounter_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_encounter_maps(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """A GeoJSON map of each of the 100 closest encounters: both tracks, their ends and the closest approach."""
-    detection = Detection.run(archive(spark, data_dir))
-    return encounter_maps(detection.top, detection.points).withColumn("geojson", F.to_json("geojson"))
+    detection = Detection.run(archive(spark, data_dir), study)
+    return encounter_maps(detection.top, detection.points, study).withColumn("geojson", F.to_json("geojson"))
 
 
 def study_run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,12 +78,13 @@ def study_run_reports(spark: SparkSession, data_dir: str, output_dir: str | None
     return run_studies(archive(spark, data_dir), runs, output_dir or new_folder(spark, "study-runs"))
 
 
-def encounter_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_candidates(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every pair of clean points from two vessels within 60 seconds and a quarter of a mile."""
-    points = staged_points(spark, data_dir, CANDIDATE_DETAIL)
-    return expand_candidates(find_candidates(points).select(*CANDIDATE_COLUMNS, "copies"), points)
+    points = staged_points(spark, data_dir, study, CANDIDATE_DETAIL)
+    return expand_candidates(find_candidates(points, study).select(*CANDIDATE_COLUMNS, "copies"), points)
 
 
-def proximity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def proximity_pairs(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Which vessels came close to each other at all, and on how many pairs of reports."""
-    return find_candidates(staged_points(spark, data_dir)).groupBy(*PAIR).agg(F.sum("copies").alias("candidates"))
+    candidates = find_candidates(staged_points(spark, data_dir, study), study)
+    return candidates.groupBy(*PAIR).agg(F.sum("copies").alias("candidates"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closequarters.analytics import approach, avoidance, encounters, evidence, networks, risk, triage
+from closequarters.analytics import approach, avoidance, encounters, evidence, investigation, networks, risk, triage
 from closequarters.analytics.encounters import EPISODE, MIDPOINT
 from closequarters.operators.candidates import expand_candidates, find_candidates
 from closequarters.operators.cleaning import clean_points, fixes_only, jump_gate
@@ -19,156 +19,173 @@ from closequarters.queries.inputs import (
 )
 from closequarters.sources.dataset import read_table
 from closequarters.sources.workspace import stage
-from closequarters.study import DEFAULT_STUDY
+from closequarters.study import DEFAULT_STUDY, Study
 
 
-def likely_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def likely_contacts(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every candidate close enough for the hulls to have touched, with both names and meters."""
-    points = staged_points(spark, data_dir, through="name")
-    return expand_candidates(encounters.likely_contacts(points), points)
+    points = staged_points(spark, data_dir, study, through="name")
+    return expand_candidates(encounters.likely_contacts(points, study), points)
 
 
-def closest_approach_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+def closest_approach_per_pair(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """One closest approach per pair of vessels, so that no pair floods the list."""
-    return encounters.closest_approaches(find_candidates(staged_points(spark, data_dir))).select(
+    return encounters.closest_approaches(find_candidates(staged_points(spark, data_dir, study), study), study).select(
         *PAIR, *MIDPOINT, "time_delta_seconds", "distance_nm", "likely_physical_collision", "candidates", "days_met"
     )
 
 
-def worldwide_close_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def worldwide_close_pairs(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each pair's closest approach in all waters, also across the 180th meridian and near the poles."""
-    study = DEFAULT_STUDY.worldwide()
+    study = study.worldwide()
     points = stage(clean_points(archive(spark, data_dir), study, through="lon"))
     return encounters.closest_approaches(find_candidates(points, study), study).select(
         *PAIR, "candidates", "time_a", "time_b", "lat_a", "lon_a", "lat_b", "lon_b", "distance_nm"
     )
 
 
-def daily_closest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_closest_pairs(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each day's ten closest vessel pairs, as a daily list to go through."""
-    return encounters.daily_closest_pairs(find_candidates(staged_points(spark, data_dir)))
+    return encounters.daily_closest_pairs(find_candidates(staged_points(spark, data_dir, study), study))
 
 
-def encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_episodes(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The many candidates of each meeting merged into one row with its span and closest moment."""
-    return episodes_among(staged_points(spark, data_dir)).select(
+    return episodes_among(staged_points(spark, data_dir, study), study).select(
         *EPISODE, "end_time", "duration_seconds", "candidates", *MIDPOINT, "distance_nm"
     )
 
 
-def travel_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_companions(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Pairs that keep company for twenty minutes or more, such as tows and pair trawlers."""
-    points = staged_points(spark, data_dir)
-    return encounters.travel_companions(find_candidates(points), points)
+    points = staged_points(spark, data_dir, study)
+    return encounters.travel_companions(find_candidates(points, study), points)
 
 
-def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sensitivity(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """How many candidates, pairs and vessels each of fifteen distance and time limits would give."""
-    return encounters.threshold_sensitivity(staged_points(spark, data_dir))
+    return encounters.threshold_sensitivity(staged_points(spark, data_dir, study))
 
 
-def nearest_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_vessel(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every clean position with the nearest other vessel within a mile and a minute."""
-    return nearest_vessels(staged_points(spark, data_dir))
+    return nearest_vessels(staged_points(spark, data_dir, study))
 
 
-def interpolated_closest_approach(spark: SparkSession, data_dir: str) -> DataFrame:
+def interpolated_closest_approach(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """How close each pair came per day at the very same second, also between their reports."""
-    return approach.interpolated_closest_approaches(archive_points(spark, data_dir))
+    return approach.interpolated_closest_approaches(archive_points(spark, data_dir, study), study)
 
 
-def collision_course_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+def collision_course_warnings(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The minutes in which two vessels were set to pass dangerously close within ten more."""
-    return approach.collision_course_warnings(archive_points(spark, data_dir, through="cog"))
+    return approach.collision_course_warnings(archive_points(spark, data_dir, study, through="cog"), study)
 
 
-def warning_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def warning_lead_times(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """How early collision course warnings saw each episode coming, which tells whether they are worth raising."""
-    points = staged_points(spark, data_dir, through="cog")
-    return avoidance.warning_lead_times(episodes_among(fixes_only(points)), approach.collision_course_warnings(points))
+    points = staged_points(spark, data_dir, study, through="cog")
+    warnings = approach.collision_course_warnings(points, study)
+    return avoidance.warning_lead_times(episodes_among(fixes_only(points), study), warnings)
 
 
-def evasive_maneuvers(spark: SparkSession, data_dir: str) -> DataFrame:
+def evasive_maneuvers(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Whether each vessel of an episode turned or slowed before the closest moment, or just stood on."""
-    points = staged_points(spark, data_dir, through="cog")
-    return avoidance.evasive_maneuvers(episodes_among(fixes_only(points)), points)
+    episodes = episodes_among(staged_points(spark, data_dir, study), study)
+    return avoidance.evasive_maneuvers(episodes, valid_archive(spark, data_dir, study), study)
 
 
-def verify_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_encounters(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each episode checked for motion before and after, convergence and freedom from position jumps."""
-    steps = staged_steps(spark, data_dir)
-    return evidence.verify_episodes(episodes_among(jump_gate(steps)), steps)
+    steps = staged_steps(spark, data_dir, study)
+    return evidence.verify_episodes(episodes_among(jump_gate(steps, study), study), steps, study)
 
 
-def encounter_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_geometry(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each episode as head-on, crossing or same-way, with the vessels' relative speed."""
-    return evidence.encounter_geometry(episodes_among(staged_points(spark, data_dir, through="name")))
+    return evidence.encounter_geometry(episodes_among(staged_points(spark, data_dir, study, through="name"), study))
 
 
-def hull_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
+def hull_clearance(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each pair's closest approach judged against the two vessels' own lengths."""
-    points = staged_points(spark, data_dir, through="length_m")
-    return evidence.hull_clearance(encounters.closest_approaches(find_candidates(fixes_only(points))), points)
+    points = staged_points(spark, data_dir, study, through="length_m")
+    approaches = encounters.closest_approaches(find_candidates(fixes_only(points), study), study)
+    return evidence.hull_clearance(approaches, points)
 
 
-def speed_change_at_contact(spark: SparkSession, data_dir: str) -> DataFrame:
+def speed_change_at_contact(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Whether each vessel slowed, stopped or fell silent after a likely contact."""
-    episodes = episodes_among(staged_points(spark, data_dir))
-    return evidence.speed_change_at_contact(episodes, valid_archive(spark, data_dir))
+    episodes = episodes_among(staged_points(spark, data_dir, study), study)
+    return evidence.speed_change_at_contact(episodes, valid_archive(spark, data_dir, study), study)
 
 
-def open_water_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_water_encounters(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The episodes outside all harbors, where coming close is not ordinary berthing work."""
-    episodes = episodes_among(staged_points(spark, data_dir))
+    episodes = episodes_among(staged_points(spark, data_dir, study), study)
     return evidence.open_water_episodes(episodes, read_table(spark, data_dir, "harbors"))
 
 
-def contact_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_triage(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every episode within contact distance, either explained as harmless or marked as a suspected collision."""
-    episodes = episodes_among(staged_points(spark, data_dir))
-    return triage.triage_contacts(episodes, valid_archive(spark, data_dir), read_table(spark, data_dir, "harbors"))
+    episodes = episodes_among(staged_points(spark, data_dir, study), study)
+    harbors = read_table(spark, data_dir, "harbors")
+    return triage.triage_contacts(episodes, valid_archive(spark, data_dir, study), harbors, study)
 
 
-def passes_of_still_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_witnesses(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The other vessels that were near each likely contact, and so could have seen it or helped."""
+    episodes = episodes_among(staged_points(spark, data_dir, study), study)
+    return investigation.contact_witnesses(episodes, valid_archive(spark, data_dir, study), study)
+
+
+def collision_rule_scorecard(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """How well each of three fixed rules for telling collisions from harmless contacts agrees with the verdicts."""
+    steps, reviews = staged_steps(spark, data_dir, study), read_table(spark, data_dir, "encounter_reviews")
+    episodes = episodes_among(jump_gate(steps, study), study)
+    return investigation.rule_scorecard(episodes, steps, valid_archive(spark, data_dir, study), reviews, study)
+
+
+def passes_of_still_vessels(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Close passes of vessels lying still at sea, which a detection among moving vessels cannot see."""
-    points, harbors = staged_points(spark, data_dir, through="sog"), read_table(spark, data_dir, "harbors")
-    return triage.passes_of_still_vessels(points, valid_archive(spark, data_dir), harbors)
+    points, harbors = staged_points(spark, data_dir, study, through="sog"), read_table(spark, data_dir, "harbors")
+    return triage.passes_of_still_vessels(points, valid_archive(spark, data_dir, study), harbors, study)
 
 
-def review_case_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_case_tracks(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Both vessels' clean points within ten minutes of every case that is up for review."""
     reviews = read_table(spark, data_dir, "encounter_reviews")
-    return expand_copies(evidence.review_case_tracks(reviews, archive_points(spark, data_dir, through="name")))
+    tracks = stage(evidence.review_case_tracks(reviews, archive_points(spark, data_dir, study, through="name"), study))
+    return expand_copies(tracks)
 
 
-def encounter_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_hotspots(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Episodes per map cell, in number and relative to the traffic there."""
-    points = staged_points(spark, data_dir)
-    return risk.encounter_hotspots(episodes_among(points), points)
+    points = staged_points(spark, data_dir, study)
+    return risk.encounter_hotspots(episodes_among(points, study), points, study)
 
 
-def encounters_by_ship_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounters_by_ship_type(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Which kinds of vessels meet each other, how often and how closely."""
-    points = staged_points(spark, data_dir, through="ship_type")
-    return risk.encounters_by_ship_type(episodes_among(fixes_only(points)), points)
+    points = staged_points(spark, data_dir, study, through="ship_type")
+    return risk.encounters_by_ship_type(episodes_among(fixes_only(points), study), points, study)
 
 
-def vessel_encounter_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def vessel_encounter_exposure(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each vessel's episodes, contacts and partners against the distance it sailed."""
-    steps = staged_steps(spark, data_dir)
-    return risk.vessel_exposure(episodes_among(jump_gate(steps)), steps)
+    steps = staged_steps(spark, data_dir, study)
+    return risk.vessel_exposure(episodes_among(jump_gate(steps, study), study), steps, study)
 
 
-def contact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_groups(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Vessels grouped by chains of likely contacts, which exposes fleets that work together."""
-    return networks.contact_groups(encounters.find_contacts(staged_points(spark, data_dir)))
+    return networks.contact_groups(encounters.find_contacts(staged_points(spark, data_dir, study), study))
 
 
-def multi_vessel_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_vessel_incidents(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Simultaneous episodes joined into incidents of three or more vessels, such as rescues."""
-    return networks.multi_vessel_incidents(episodes_among(staged_points(spark, data_dir)))
+    return networks.multi_vessel_incidents(episodes_among(staged_points(spark, data_dir, study), study))
 
 
-def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_regions(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Adjoining cells with many episodes merged into danger regions of any shape."""
-    return networks.hotspot_regions(episodes_among(staged_points(spark, data_dir)))
+    return networks.hotspot_regions(episodes_among(staged_points(spark, data_dir, study), study))

@@ -3,30 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closequarters.analytics import estimates
-from closequarters.operators.candidates import expand_candidates, find_candidates
+from closequarters.operators.candidates import find_candidates
 from closequarters.operators.cleaning import moving_steps
 from closequarters.queries.inputs import archive, staged_points, valid_archive
 from closequarters.sources.dataset import read_table
 from closequarters.sources.workspace import new_folder
+from closequarters.study import DEFAULT_STUDY, Study
 
 
-def approx_vessels_per_cell(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_vessels_per_cell(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Distinct vessels per map cell for each day and the month, from stored daily sketches."""
     summaries = estimates.VesselCountSummaries(spark, output_dir or new_folder(spark, "vessel-counts"))
-    summaries.add_days(valid_archive(spark, data_dir))
+    summaries.add_days(valid_archive(spark, data_dir, study))
     return summaries.by_day_and_month()
 
 
-def approx_step_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_step_quantiles(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The spread of reporting intervals and implied speeds per kind of transmitter, to tune the gate."""
-    return estimates.step_quantiles(moving_steps(archive(spark, data_dir)))
+    return estimates.step_quantiles(moving_steps(archive(spark, data_dir), study))
 
 
-def approx_separation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_separation_quantiles(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each day's spread of passing distances, which shows how unusual a given separation is."""
-    points = staged_points(spark, data_dir)
-    separations = find_candidates(points).select("collision_time", "distance_nm", "copies")
-    return estimates.separation_quantiles(expand_candidates(separations, points))
+    return estimates.separation_quantiles(find_candidates(staged_points(spark, data_dir, study), study))
 
 
 def approx_heavy_transmitters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from closequarters.sources.dataset import read_table
 from closequarters.sources.files import SharedPath
 from closequarters.sources.report_files import unpack_report_files
 from closequarters.sources.workspace import new_folder, stage
+from closequarters.study import DEFAULT_STUDY, Study
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,8 +19,8 @@ def archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_reports(read_table(spark, data_dir, "ais_reports"))
 
 
-def valid_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_positions(archive(spark, data_dir))
+def valid_archive(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    return valid_positions(archive(spark, data_dir), study)
 
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,20 +36,20 @@ def unpacked_files(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def archive_points(spark: SparkSession, data_dir: str, through: str = "lon") -> DataFrame:
+def archive_points(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, through: str = "lon") -> DataFrame:
     """The archive's counted clean points, with the columns of the track order up to ``through``."""
-    return clean_points(archive(spark, data_dir), through=through)
+    return clean_points(archive(spark, data_dir), study, through)
 
 
-def staged_points(spark: SparkSession, data_dir: str, through: str = "lon") -> DataFrame:
+def staged_points(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, through: str = "lon") -> DataFrame:
     """The same, computed once for a query that reads them several times."""
-    return stage(archive_points(spark, data_dir, through))
+    return stage(archive_points(spark, data_dir, study, through))
 
 
-def staged_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_steps(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The archive's track steps before the jump gate, for a query that also looks at what the gate drops."""
-    return stage(moving_steps(archive(spark, data_dir), through="lon"))
+    return stage(moving_steps(archive(spark, data_dir), study, through="lon"))
 
 
-def episodes_among(points: DataFrame) -> DataFrame:
-    return episodes(find_candidates(points))
+def episodes_among(points: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    return episodes(find_candidates(points, study))

@@ -1,6 +1,6 @@
 """Models trained on one part of the data and applied to the rest."""
 
-from datetime import UTC, datetime
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,32 +13,36 @@ from closequarters.models.verdicts import learn_verdicts
 from closequarters.queries.inputs import archive_points, staged_points, valid_archive
 from closequarters.sources.dataset import read_table
 from closequarters.sources.workspace import new_folder
+from closequarters.study import DEFAULT_STUDY, Study
 
-# The last week of the default period is held out from the models that learn from the past.
-HOLDOUT_START = datetime(2021, 12, 25, tzinfo=UTC)
+# The end of the period is held out from the models that learn from the past.
+HELD_OUT = timedelta(days=7)
 
 
-def review_verdict_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def review_verdict_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """A suggested verdict for every reviewed or open case. The model is saved for later cases."""
-    reviews = read_table(spark, data_dir, "encounter_reviews")
-    return learn_verdicts(reviews, valid_archive(spark, data_dir), output_dir or new_folder(spark, "verdict-model"))
+    reviews, valid = read_table(spark, data_dir, "encounter_reviews"), valid_archive(spark, data_dir, study)
+    return learn_verdicts(reviews, valid, output_dir or new_folder(spark, "verdict-model"), study)
 
 
-def ship_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def ship_type_model(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each vessel's type as inferred from its motion, beside the type it declares, if any."""
-    return infer_ship_types(staged_points(spark, data_dir, through="ship_type"), valid_archive(spark, data_dir))
+    points = staged_points(spark, data_dir, study, through="ship_type")
+    return infer_ship_types(points, valid_archive(spark, data_dir, study), study)
 
 
-def position_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_forecast_model(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Ten-minute position forecasts for every vessel and minute of the last week, with their errors."""
-    return backtest(archive_points(spark, data_dir, through="cog"), HOLDOUT_START)
+    return backtest(archive_points(spark, data_dir, study, through="cog"), study.end - HELD_OUT, study)
 
 
-def traffic_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_pattern_clusters(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every voyage assigned to one of eight traffic patterns."""
-    return traffic_patterns(voyages(archive_points(spark, data_dir, through="sog")))
+    return traffic_patterns(voyages(archive_points(spark, data_dir, study, through="sog")))
 
 
-def unusual_motion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_motion_scores(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """How surprising each vessel's speeds and courses were on each day of the last week."""
-    return unusual_motion(archive_points(spark, data_dir, through="cog"), HOLDOUT_START.date())
+    return unusual_motion(archive_points(spark, data_dir, study, through="cog"), (study.end - HELD_OUT).date())

@@ -9,6 +9,7 @@ from closequarters.operators.filters import valid_positions
 from closequarters.operators.parsing import parse_reports
 from closequarters.queries.inputs import archive, archive_points, valid_archive
 from closequarters.sources.dataset import read_table
+from closequarters.study import DEFAULT_STUDY, Study
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,24 +17,24 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.raw_column_profile(read_table(spark, data_dir, "ais_reports"))
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_funnel(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The rows and vessels left after each cleaning rule, so that every report is accounted for."""
-    return quality.cleaning_funnel(archive(spark, data_dir))
+    return quality.cleaning_funnel(archive(spark, data_dir), study)
 
 
-def jump_gate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def jump_gate_audit(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """What the jump gate kept and dropped per vessel, which exposes faulty and hidden transmitters."""
-    return quality.jump_gate_audit(moving_steps(archive(spark, data_dir), through="lon"))
+    return quality.jump_gate_audit(moving_steps(archive(spark, data_dir), study, through="lon"), study)
 
 
-def deduplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_reports(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """One valid report per vessel and second, with how many copies it had and whether they agreed."""
-    return quality.deduplicate_reports(valid_archive(spark, data_dir))
+    return quality.deduplicate_reports(valid_archive(spark, data_dir, study))
 
 
-def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_gaps(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Silences of over half an hour by vessels under way, in which an encounter could go unseen."""
-    return quality.reporting_gaps(valid_archive(spark, data_dir))
+    return quality.reporting_gaps(valid_archive(spark, data_dir, study), study)
 
 
 def feed_delay_by_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,22 +42,22 @@ def feed_delay_by_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_delay_by_receiver(read_table(spark, data_dir, "ais_feed"))
 
 
-def vessel_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def vessel_names(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each vessel's most frequent name on its clean points, for reports that carry none."""
-    return vessels.vessel_names(archive_points(spark, data_dir, through="name"))
+    return vessels.vessel_names(archive_points(spark, data_dir, study, through="name"))
 
 
-def vessel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def vessel_name_history(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Which name each id carried from when to when, to label past encounters correctly."""
-    return identities.name_history(valid_archive(spark, data_dir))
+    return identities.name_history(valid_archive(spark, data_dir, study))
 
 
-def identity_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_clashes(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The ids and days with so many impossible leaps that several transmitters must share the id."""
-    return identities.identity_clashes(valid_archive(spark, data_dir))
+    return identities.identity_clashes(valid_archive(spark, data_dir, study), study)
 
 
-def split_shared_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_shared_identities(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The positions of every shared id, each assigned to the track of one real vessel."""
     reports = parse_reports(read_table(spark, data_dir, "ais_reports"), keep=["callsign"])
-    return untangle.split_shared_identities(valid_positions(reports))
+    return untangle.split_shared_identities(valid_positions(reports, study), study)

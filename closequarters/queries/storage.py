@@ -11,6 +11,7 @@ from closequarters.plans.position_store import PositionStore
 from closequarters.queries.inputs import archive, feed_messages, unpacked_files, valid_archive
 from closequarters.sources import report_files
 from closequarters.sources.workspace import new_folder
+from closequarters.study import DEFAULT_STUDY, Study
 
 
 def read_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,38 +19,46 @@ def read_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_files.read_report_files(spark, unpacked_files(spark, data_dir), in_parts=True)
 
 
-def land_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_daily_files(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Load the daily files into a typed table and a quarantine, and count each file's outcomes."""
-    landing = FileLanding(spark, new_folder(spark, "landing"))
+    landing = FileLanding(spark, new_folder(spark, "landing"), study)
     landing.load(report_files.watch_report_files(spark, unpacked_files(spark, data_dir), in_parts=True))
     return landing.ledger()
 
 
-def merge_feed_into_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_feed_into_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Store the archive's positions, merge the feed into them and return the merged table."""
     store = PositionStore(spark, output_dir or new_folder(spark, "positions"))
-    store.load_archive(valid_archive(spark, data_dir))
-    store.merge_feed(valid_positions(feed_messages(spark, data_dir)))
+    store.load_archive(valid_archive(spark, data_dir, study))
+    store.merge_feed(valid_positions(feed_messages(spark, data_dir), study))
     return store.read().drop("event_day")
 
 
-def vessel_directory_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def vessel_directory_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Build the directory of vessel names, types and sizes from the archive and update it from the feed."""
     directory = VesselDirectory(spark, output_dir or new_folder(spark, "directory"))
-    directory.upsert(valid_archive(spark, data_dir))
-    directory.upsert(valid_positions(feed_messages(spark, data_dir)))
+    directory.upsert(valid_archive(spark, data_dir, study))
+    directory.upsert(valid_positions(feed_messages(spark, data_dir), study))
     return directory.read()
 
 
-def daily_encounter_increment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_encounter_increment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Store clean points and candidates for the archive's days in increments, and total each day."""
-    tables = DailyEncounters(spark, output_dir or new_folder(spark, "daily"))
+    tables = DailyEncounters(spark, output_dir or new_folder(spark, "daily"), study)
     tables.catch_up(archive(spark, data_dir), days_per_increment=11)
     return tables.daily_totals()
 
 
-def late_report_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def late_report_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Store the archive's results, add the reports that only the feed has, and list what changed."""
-    results = PairResults(spark, output_dir or new_folder(spark, "backfill"))
+    results = PairResults(spark, output_dir or new_folder(spark, "backfill"), study)
     results.build(archive(spark, data_dir))
     return results.backfill(feed_messages(spark, data_dir))

@@ -8,47 +8,48 @@ from closequarters.streaming.detection import LiveAlerts, LiveCleaning, LiveEpis
 from closequarters.streaming.feed import FeedJob
 from closequarters.streaming.landing import FeedLanding
 from closequarters.streaming.monitoring import AreaTraffic, LatestPositions, SilenceAlerts
+from closequarters.study import DEFAULT_STUDY, Study
 
 
-def stream_land_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_land_feed(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every message once, landed if it was timely and set aside if invalid, early or late."""
-    return _replayed(FeedLanding, spark, data_dir)
+    return _replayed(FeedLanding, spark, data_dir, study)
 
 
-def stream_clean_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_positions(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The live clean points, gated in event-time order whatever order the messages came in."""
-    return _replayed(LiveCleaning, spark, data_dir)
+    return _replayed(LiveCleaning, spark, data_dir, study)
 
 
-def stream_encounter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_encounter_alerts(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """An alert for every close pair of live clean points from two vessels."""
-    return _replayed(LiveAlerts, spark, data_dir)
+    return _replayed(LiveAlerts, spark, data_dir, study)
 
 
-def stream_top_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_encounters(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The running list of the 100 closest alerts."""
-    return _replayed(LiveTopEncounters, spark, data_dir)
+    return _replayed(LiveTopEncounters, spark, data_dir, study)
 
 
-def stream_encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_encounter_episodes(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each live meeting of two vessels as one row, instead of one alert per pair of reports."""
-    return _replayed(LiveEpisodes, spark, data_dir)
+    return _replayed(LiveEpisodes, spark, data_dir, study)
 
 
-def stream_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_position(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each vessel's last known position."""
-    return _replayed(LatestPositions, spark, data_dir)
+    return _replayed(LatestPositions, spark, data_dir, study)
 
 
-def stream_area_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_area_traffic(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Messages and vessels in the study area over sliding ten-minute windows."""
-    return _replayed(AreaTraffic, spark, data_dir)
+    return _replayed(AreaTraffic, spark, data_dir, study)
 
 
-def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silence_alerts(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The last message of each vessel under way that then went unheard for over half an hour."""
-    return _replayed(SilenceAlerts, spark, data_dir)
+    return _replayed(SilenceAlerts, spark, data_dir, study)
 
 
-def _replayed(job: type[FeedJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    return job(spark, new_folder(spark, "stream")).replay(read_table(spark, data_dir, "ais_feed"))
+def _replayed(job: type[FeedJob], spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    return job(spark, new_folder(spark, "stream"), study).replay(read_table(spark, data_dir, "ais_feed"))

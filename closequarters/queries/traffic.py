@@ -2,66 +2,75 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closequarters.analytics import lanes, similarity, traffic, voyages
+from closequarters.analytics import lanes, passages, similarity, traffic, voyages
 from closequarters.operators import tracks
 from closequarters.operators.cleaning import fixes_only
 from closequarters.operators.copies import expand_copies
 from closequarters.operators.simplify import simplify_voyages
 from closequarters.queries.inputs import archive_points, episodes_among, staged_points, valid_archive
 from closequarters.sources.dataset import read_table
+from closequarters.sources.workspace import stage
+from closequarters.study import DEFAULT_STUDY, Study
 
 
-def vessel_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
+def vessel_voyages(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each vessel's clean track cut into voyages at silences of over half an hour."""
-    return voyages.voyages(archive_points(spark, data_dir, through="sog"))
+    return voyages.voyages(archive_points(spark, data_dir, study, through="sog"))
 
 
-def resampled_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def resampled_tracks(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """All tracks on a common one-minute clock, so that vessels can be compared at the same instant."""
-    return tracks.resampled_tracks(archive_points(spark, data_dir))
+    return tracks.resampled_tracks(archive_points(spark, data_dir, study), study)
 
 
-def simplified_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def simplified_tracks(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every voyage thinned to the points that keep its shape, for maps and long-term storage."""
-    return simplify_voyages(voyages.voyage_points(staged_points(spark, data_dir)))
+    return simplify_voyages(voyages.voyage_points(staged_points(spark, data_dir, study)), study)
 
 
-def similar_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_voyages(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """For each voyage, another vessel's voyage over nearly the same route, as a baseline."""
-    return similarity.similar_voyages(voyages.voyage_points(staged_points(spark, data_dir)))
+    return similarity.similar_voyages(voyages.voyage_points(staged_points(spark, data_dir, study)))
 
 
-def vessel_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+def vessel_stops(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Where vessels lay still for ten minutes or more, in a harbor or at sea."""
-    return voyages.stops(valid_archive(spark, data_dir), read_table(spark, data_dir, "harbors"))
+    return voyages.stops(valid_archive(spark, data_dir, study), read_table(spark, data_dir, "harbors"), study)
 
 
-def area_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def harbor_route_traffic(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The passages from each harbor to each other one, with their usual length and the encounters on the way."""
+    valid, harbors = valid_archive(spark, data_dir, study), read_table(spark, data_dir, "harbors")
+    sailed = stage(passages.harbor_passages(valid, harbors, study))
+    return passages.route_traffic(sailed, episodes_among(staged_points(spark, data_dir, study), study), study)
+
+
+def area_visits(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """When each vessel was inside the study area, and whether it was seen entering and leaving."""
-    return voyages.area_visits(valid_archive(spark, data_dir))
+    return voyages.area_visits(valid_archive(spark, data_dir, study), study)
 
 
-def space_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def space_time_keys(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every clean position with its minute and map cell, for joining with other gridded data."""
-    return traffic.with_map_keys(expand_copies(archive_points(spark, data_dir)))
+    return traffic.with_map_keys(expand_copies(staged_points(spark, data_dir, study)))
 
 
-def neighbor_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbor_keys(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """For every minute and map cell at or beside traffic, how many clean points surround it."""
-    return traffic.surrounding_traffic(archive_points(spark, data_dir))
+    return traffic.surrounding_traffic(archive_points(spark, data_dir, study))
 
 
-def neighborhood_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighborhood_congestion(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """How crowded each occupied map cell and its surroundings were, minute by minute."""
-    return traffic.neighborhood_congestion(staged_points(spark, data_dir))
+    return traffic.neighborhood_congestion(staged_points(spark, data_dir, study))
 
 
-def traffic_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_density(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Moving traffic per map cell and direction."""
-    return traffic.traffic_density(archive_points(spark, data_dir, through="cog"))
+    return traffic.traffic_density(archive_points(spark, data_dir, study, through="cog"))
 
 
-def shipping_lane_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_lane_network(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The links of the lane network learned from all voyages, with the encounters at their ends."""
-    points = staged_points(spark, data_dir, through="sog")
-    return lanes.lane_network(points, episodes_among(fixes_only(points)))
+    points = staged_points(spark, data_dir, study, through="sog")
+    return lanes.lane_network(points, episodes_among(fixes_only(points), study), study)

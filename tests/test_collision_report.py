@@ -2,6 +2,7 @@
 
 import csv
 import json
+import math
 from dataclasses import fields, replace
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from closequarters.sources.sinks import write_csv
 from closequarters.study import Study
 from tests import brute_force
 from tests.comparison import assert_same_rows, column, defined, grouped, records
-from tests.fleet import ALDER, BIRCH, CEDAR, csv_lines, place, report, sail, write_lines
+from tests.fleet import ALDER, BIRCH, CEDAR, csv_lines, place, report, sail, write_lines, write_tables
 
 
 def written(folder: Path, pattern: str) -> list[str]:
@@ -129,6 +130,14 @@ def test_queries_can_be_listed_and_run_by_name(spark, awkward_dir, tmp_path, cap
     assert_same_rows(spark.read.parquet(f"{tmp_path}/valid"), defined("valid_positions", awkward_dir))
 
 
+def test_a_query_takes_the_options_of_a_study(spark, tmp_path):
+    reports = [report(vessel, 0, place(north, origin=(-16, 170))) for vessel, north in ((ALDER, 0), (BIRCH, 0.4))]
+    command = ["query", "encounter_episodes", "--data-dir", write_tables(tmp_path / "data", ais_reports=reports)]
+    study = ["--center-lat", "-16", "--center-lon", "170", "--max-candidate-distance-nm", "0.5"]
+    assert main([*command, *study, "--output", f"{tmp_path}/episodes"]) == 0
+    assert column(spark.read.parquet(f"{tmp_path}/episodes"), "mmsi_b") == [BIRCH]
+
+
 def test_the_job_on_files_finds_what_the_same_reports_give_as_a_table(spark, awkward_dir):
     assert_same_rows(detection.collision_report_job(spark, awkward_dir), defined("closest_encounter", awkward_dir))
 
@@ -167,3 +176,16 @@ def test_study_runs_each_clean_anew_and_replace_only_their_own_outputs(spark, aw
     assert column(run_studies(archive(spark, awkward_dir), [shorter], str(tmp_path)), "run_id") == [1]
     assert len(csv_rows(tmp_path / "run-1/candidates")) == 2
     assert sorted(tmp_path.glob("run-[234]/*/*")) == others
+
+
+def test_runs_without_limits_or_without_sense_keep_their_rows_and_disturb_no_other(spark, awkward_dir, tmp_path):
+    usual = records(read_table(spark, awkward_dir, "study_runs").where("run_id = 1"))[0]
+    doubles = ("radius_nm", "max_sog_knots", "max_jump_speed_knots", "max_candidate_distance_nm")
+    wholes = ("max_time_delta_seconds", "trajectory_minutes", "top_candidates")
+    unlimited = usual | {"run_id": 2} | dict.fromkeys(doubles, math.inf) | dict.fromkeys(wholes, 2**63 - 1)
+    runs = [usual, unlimited, usual | {"run_id": 3, "radius_nm": math.nan}]
+    # Alder's second report is a jump, and far outside the area.
+    reports = [report(ALDER, 0), report(ALDER, 60, (-30, 100)), report(BIRCH, 0), report(BIRCH, 90_000)]
+    found = detection.study_run_reports(spark, write_tables(tmp_path, ais_reports=reports, study_runs=runs))
+    counts = found.select("run_id", "mmsi_a", "clean_points_processed", "candidates_found", "track_points")
+    assert sorted(counts.collect()) == [(1, ALDER, 3, 1, 2), (2, ALDER, 4, 4, 4), (3, None, 0, 0, 0)]

@@ -4,9 +4,14 @@ import math
 from collections import Counter, defaultdict
 from datetime import date
 
-from closequarters.analytics.estimates import VesselCountSummaries, heavy_transmitters
+import pytest
+
+from closequarters.analytics.estimates import VesselCountSummaries, heavy_transmitters, separation_quantiles
+from closequarters.operators.candidates import find_candidates
+from closequarters.operators.cleaning import FIX_SCHEMA
 from closequarters.queries import estimates
 from tests.comparison import column, defined, grouped, records
+from tests.fleet import ALDER, BIRCH, CEDAR, at, frame, place
 
 
 def assert_percentiles(rows, estimate, count, values):
@@ -39,6 +44,14 @@ def test_separation_quantiles_count_repeats(spark, awkward_dir):
         assert_percentiles(rows, "distance_nm", "candidates", column(days[day], "distance_nm"))
 
 
+def test_two_stuck_transmitters_are_weighed_without_being_spelled_out(spark):
+    copies = {ALDER: (0, 10**6), BIRCH: (0.1, 10**6), CEDAR: (-0.2, 250_000)}
+    points = [(vessel, at(0), *place(north), count) for vessel, (north, count) in copies.items()]
+    found = records(separation_quantiles(find_candidates(frame(spark, points, f"{FIX_SCHEMA}, copies bigint"))))
+    assert column(found, "candidates") == [10**12 + 250_000 * 10**6] * 5
+    assert column(found, "distance_nm") == pytest.approx([0.1, 0.1, 0.1, 0.1, 0.2])
+
+
 def test_vessels_per_cell(spark, sample_dir):
     heard = defaultdict(list)
     for row in defined("valid_positions", sample_dir):

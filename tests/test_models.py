@@ -1,6 +1,7 @@
 """Models beat their baselines on held-out data, and nothing held out leaks into them."""
 
 from collections import Counter
+from datetime import UTC
 from statistics import mean, median
 
 import numpy as np
@@ -35,8 +36,9 @@ def test_verdicts_beat_the_most_frequent_one(spark, large_sample_dir):
     assert gain_over_majority(rows, "verdict", "predicted_verdict") >= 0.15
 
 
-def test_held_out_verdicts_change_nothing_and_the_saved_model_scores_alike(spark, awkward_dir, tmp_path):
+def test_held_out_verdicts_change_nothing_and_the_latest_saved_model_scores_alike(spark, awkward_dir, tmp_path):
     reviews, valid = read_table(spark, awkward_dir, "encounter_reviews"), valid_archive(spark, awkward_dir)
+    learn_verdicts(reviews.withColumn("verdict", F.lit("outdated")), valid, f"{tmp_path}/model")
     learned = learn_verdicts(reviews, valid, f"{tmp_path}/model")
     tampered = reviews.withColumn("verdict", F.expr("if(review_id % 5 = 0, concat(verdict, '?'), verdict)"))
     assert_same_rows(learn_verdicts(tampered.repartition(3), valid, f"{tmp_path}/other"), learned)
@@ -57,6 +59,15 @@ def test_ship_types_beat_the_most_frequent_one(spark, large_sample_dir):
     assert gain_over_majority(rows, "declared_type", "predicted_type") >= 0.10
 
 
+def test_the_declared_types_of_held_out_vessels_change_no_prediction(spark, sample_dir, tmp_path):
+    changed = F.expr("if(try_cast(mmsi as double) % 5 = 0, 'Made-up type', ship_type)")
+    reports = read_table(spark, sample_dir, "ais_reports").withColumn("ship_type", changed)
+    reports.write.parquet(f"{tmp_path}/ais_reports.parquet")
+    tampered, true = (models.ship_type_model(spark, folder) for folder in (str(tmp_path), sample_dir))
+    assert set(column(tampered.where("split = 'test'"), "declared_type")) == {"made-up type"}
+    assert_same_rows(*(result.drop("declared_type", "split") for result in (tampered, true)))
+
+
 def test_forecasts_miss_by_far_less_than_vessels_move(spark, sample_dir):
     minutes = {(row["mmsi"], second_of(row["minute_time"])): row for row in defined("resampled_tracks", sample_dir)}
     moved = {
@@ -77,7 +88,7 @@ def test_a_forecast_follows_the_learned_bend_and_does_not_see_the_future(spark):
 
     earlier = [one for no in range(2, 14) for one in passage(ALDER + no, -6000 * no, 90)]
     reports = typed(spark, [*earlier, *passage(ALDER, 6000, 90), *passage(ALDER + 1, 6000, 270)])
-    cases = records(backtest(clean_points(reports, through="cog"), models.HOLDOUT_START))
+    cases = records(backtest(clean_points(reports, through="cog"), MIDNIGHT.replace(tzinfo=UTC)))
     usual, stray = sorted((row for row in cases if row["minute_time"] == at(6000)), key=lambda row: row["mmsi"])
     assert usual["error_nm"] < stray["error_nm"] - 0.5
     assert (usual["predicted_lat"], usual["predicted_lon"]) == (stray["predicted_lat"], stray["predicted_lon"])

@@ -9,6 +9,7 @@ from closequarters.operators.filters import area_positions
 from closequarters.queries import cleaning, detection, encounters, quality, traffic
 from closequarters.queries.inputs import valid_archive
 from closequarters.sources.workspace import stage
+from tests.metrics import shuffled_rows
 
 
 @pytest.fixture
@@ -34,6 +35,13 @@ def test_the_archive_is_scanned_once_and_no_python_touches_its_rows(spark, awkwa
     assert not re.search("Python|Arrow|SinglePartition", plan)
 
 
+def test_clean_positions_take_two_shuffles_and_a_small_one_for_slice_ends(spark, sample_dir):
+    result = cleaning.clean_positions(spark, sample_dir)
+    result.collect()
+    slice_ends, sliced, collapsed = sorted(shuffled_rows(result._jdf.queryExecution()).values())
+    assert slice_ends < sliced / 10 and sliced <= collapsed
+
+
 def test_a_query_reads_only_the_columns_that_it_needs(spark, awkward_dir, executed_plan):
     plan = executed_plan(cleaning.clean_count(spark, awkward_dir))
     read = re.findall(r"(\w+):string", plan.split("ReadSchema")[1])
