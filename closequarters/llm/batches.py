@@ -6,23 +6,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import closequarters
-
 # The arrays made from so much text fit a processor's cache. A longer text is a slice of its own.
 SLICE_BYTES = 1 << 19
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
 
-# The code travels with its tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(closequarters)
-
 
 def map_batches(frame: DataFrame, transform: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Run ``transform`` over the batches of each partition. It yields lists of columns, typed by ``schema``."""
