@@ -32,8 +32,7 @@ END = 0
 LEARNING_RATES = np.array([0.1, 0.02, 0.06, 0.15], np.float32)
 TOKENS_PER_STEP = 512
 TOKENS_PER_SCORING = 4096
-# A training task takes at most about the first number of tokens, and is not worth starting for under the second.
-MOST_TASK_TOKENS, FEWEST_TASK_TOKENS = 8_000_000, 500_000
+TOKENS_PER_TASK = 2_500_000
 UPDATES_PER_SUM = 8
 COUNTED_BYTES = 16 << 20
 
@@ -66,8 +65,7 @@ class LanguageModel:
 
         weights = np.zeros((len(LEARNING_RATES) << hash_bits, BRANCHES), np.float32)
         softmax = FactoredSoftmax(class_starts, tokens + words + 1, weights)
-        step_tokens, cores = int(tokens.sum()) // steps, docs.sparkSession.sparkContext.defaultParallelism
-        tasks = max(ceil(step_tokens / MOST_TASK_TOKENS), min(cores, step_tokens // FEWEST_TASK_TOKENS), 1)
+        tasks = max(ceil(tokens.sum() / steps / TOKENS_PER_TASK), 1)
         for step in range(steps):
             share = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(tasks)
             softmax = replace(softmax, weights=softmax.weights + _mean_update(share, tasks, softmax, 1 / (step + 1)))
