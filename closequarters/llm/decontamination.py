@@ -5,8 +5,8 @@ weighted shingles. Fingerprints are split into blocks, and the index lists each
 is a few bits from one of its blocks. By the pigeonhole principle a window then meets every item of its size
 within the Hamming radius (Norouzi et al., 2012). Those pairs are verified on their shingles.
 
-A window too few of whose shingles occur anywhere in the benchmark could not pass that verification, so it
-is not fingerprinted. That leaves one hash and one lookup for each word of a clean document.
+A window too few of whose shingles occur in the benchmark, in items of its size, could not pass that
+verification, so it is not fingerprinted. That leaves one hash and one lookup for each word of a clean document.
 """
 
 from collections.abc import Sequence
@@ -24,6 +24,7 @@ from closequarters.sources.workspace import stage, stage_with_ids
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # The weight of a shingle that one item has, or none. It falls by one as the items that have it double.
 FULL_WEIGHT = 4
+WEIGHTS = range(1, FULL_WEIGHT + 1)
 MOST_BROADCAST_ROWS = 1_000_000
 
 
@@ -74,21 +75,19 @@ def benchmark_matches(
     Documents and items that are null or shorter than a shingle match nothing. Ids may be null or shared, as
     each text is judged by itself. Rows repeated in either table give one match.
     """
-    items, weights, sizes = _prepared_benchmark(benchmark, shingle_words)
-    passages = stage(_suspect_passages(docs, weights, sizes, similarity, shingle_words))
-    distinct = stage(passages.select("passage", "words", "weights").distinct())
+    items, weights, sizes, shingles = _prepared_benchmark(benchmark, shingle_words)
+    passages = stage(_suspect_passages(docs, _broadcast_if_small(weights, shingles), sizes, similarity, shingle_words))
+    distinct = stage(passages.drop("row_key", "offset").distinct())
     windows = _fingerprinted_windows(distinct, sizes, similarity, shingle_words)
     candidates = hamming_join(windows, items.select("item", "size", "fingerprint"), blocks)
 
     window = _shingles(F.slice("words", F.col("start") + 1, F.col("length") + shingle_words - 1), shingle_words)
-    shared = F.expr(
-        "aggregate(shingles, 0L, (shared, one) -> "
-        "shared + one.weight * least(one.count, size(window) - size(array_remove(window, one.shingle))))"
-    )
+    shared = sum(weight * F.size(F.array_intersect("window", F.col("by_weight")[weight - 1])) for weight in WEIGHTS)
     verified = (
         candidates.join(distinct, "passage")
-        .select("passage", "item", "start", "length", "weight", evaluated_once(window=window))
-        .join(items.select("item", "item_id", "item_weight", "shingles"), "item")
+        .select("passage", "item", "start", "length", "weight", evaluated_once(ordered=F.sort_array(window)))
+        .select("*", evaluated_once(window=F.transform("ordered", _numbered_among_ordered)))
+        .join(_broadcast_if_small(items.select("item", "item_id", "item_weight", "by_weight"), shingles), "item")
         .select("*", evaluated_once(similarity=2 * shared / (F.col("weight") + F.col("item_weight"))))
         .where(F.col("similarity") >= similarity)
     )
@@ -147,7 +146,7 @@ def _bit_mask(bits: Sequence[int]) -> int:
     return sum(-(1 << bit) if bit == 63 else 1 << bit for bit in bits)
 
 
-class _Lanes:
+class Lanes:
     """SimHash adds up a weight for each of 64 bits. Several such sums share a number, each in a lane of its own.
 
     The methods take and give SQL.
@@ -172,26 +171,35 @@ class _Lanes:
         return " | ".join(f"shiftleft({bits}, {shift})" for shift, bits in enumerate(flags))
 
 
-def _prepared_benchmark(benchmark: DataFrame, width: int) -> tuple[DataFrame, DataFrame, dict[int, int]]:
-    """The fingerprinted items, the weights of their shingles, and the least weight of an item of each size."""
+def _prepared_benchmark(benchmark: DataFrame, width: int) -> tuple[DataFrame, DataFrame, dict[int, int], int]:
+    """The fingerprinted items, their shingles' weights, the least weight of an item of each size, and the total size.
+
+    An item's size is its number of shingles.
+    """
     texts = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") >= width).distinct()
-    at_places = texts.withColumn("place", F.explode(_places(width)))
+    described = evaluated_once(item=F.xxhash64("item_id", "words"), size=F.size("words") - width + 1)
+    at_places = texts.select("*", described).withColumn("place", F.explode(_places(width)))
     shingle = F.array_join(F.slice("words", F.col("place") + 1, width), " ").alias("shingle")
-    item = F.xxhash64("item_id", "words").alias("item")
-    counted = stage(at_places.groupBy(item, "item_id", shingle, _hash_at("place", width).alias("hash")).count())
-    commonness = F.floor(F.log2(F.count("*"))).cast("int")
-    weights = counted.groupBy("hash").agg(F.greatest(FULL_WEIGHT - commonness, F.lit(1)).alias("weight"))
+    hashed = _hash_at(F.col("place"), width).alias("hash")
+    counted = stage(at_places.groupBy("item", "item_id", "size", shingle, hashed).count())
+    weights = counted.groupBy("hash").agg(
+        F.greatest(FULL_WEIGHT + 1 - F.length(F.bin(F.count("*"))), F.lit(1)).alias("weight"),
+        F.min("size").alias("least_size"),
+        F.max("size").alias("most_size"),
+    )
 
-    weighted = counted.join(weights, "hash").groupBy("item", "item_id")
-    totals = [F.sum("count").cast("int").alias("size"), F.expr("sum(count * weight) as item_weight")]
+    weighted = counted.join(weights, "hash").groupBy("item", "item_id", "size")
+    item_weight = F.expr("sum(count * weight) as item_weight")
     # There are fewer sizes than the root of twice the benchmark's words.
-    by_size = weighted.agg(*totals).groupBy("size").agg(F.min("item_weight"), F.sum("size")).collect()
+    by_size = weighted.agg(item_weight).groupBy("size").agg(F.min("item_weight"), F.sum("size")).collect()
     sizes = {size: lightest for size, lightest, _ in by_size} or {1: 1}
-    lanes = _Lanes(max(sizes))
+    lanes = Lanes(max(sizes))
     sums = [F.expr(f"sum({term}) as {name}") for name, term in lanes.terms("hash", "count * weight").items()]
-    items = weighted.agg(*totals, *sums, F.collect_list(F.struct("shingle", "weight", "count")).alias("shingles"))
+    repeats = F.transform(F.sequence(F.lit(0), F.col("count") - 1), lambda repeat: _numbered(F.col("shingle"), repeat))
+    by_weight = F.array(*(F.flatten(F.collect_list(F.when(F.col("weight") == one, repeats))) for one in WEIGHTS))
+    items = weighted.agg(item_weight, *sums, by_weight.alias("by_weight"))
     items = items.withColumn("fingerprint", F.expr(lanes.fingerprint(lanes.names, "item_weight"))).drop(*lanes.names)
-    return stage(items), _broadcast_if_small(weights, sum(shingles for *_, shingles in by_size)), sizes
+    return stage(items), weights, sizes, sum(total for *_, total in by_size)
 
 
 def _suspect_passages(
@@ -200,13 +208,14 @@ def _suspect_passages(
     """The stretches of documents that have enough of the benchmark's shingles for some item.
 
     Stretches are twice as long as the longest item and overlap by half, so every window starts in the first
-    half of one. ``weights`` has a 0 for each shingle that the benchmark lacks.
+    half of one. ``weights`` has a 0 for each shingle that the benchmark lacks, and ``sizes`` spans the items that
+    have any of the others.
     """
     stride, texts = max(sizes), keys_and_texts(docs)
     hits = (
         texts.select(evaluated_once(row_key=F.col("row_key"), words=_words("text")))
         .withColumn("place", F.explode(_places(width)))
-        .select("row_key", "place", _hash_at("place", width).alias("hash"))
+        .select("row_key", "place", _hash_at(F.col("place"), width).alias("hash"))
         .join(weights, "hash")
     )
     own_offset = F.col("place") - F.col("place") % stride
@@ -215,10 +224,13 @@ def _suspect_passages(
         hits.withColumn("offset", F.explode(F.array(own_offset - stride, own_offset)))
         .where("offset >= 0")
         .groupBy("row_key", "offset")
-        .agg(F.collect_set(F.struct((F.col("place") - F.col("offset")).alias("place"), "weight")).alias("hits"))
+        .agg(
+            F.collect_set(F.struct((F.col("place") - F.col("offset")).alias("place"), "weight")).alias("hits"),
+            F.struct(F.min("least_size").alias("least"), F.max("most_size").alias("most")).alias("sizes"),
+        )
         .where(F.aggregate("hits.weight", F.lit(0), lambda total, weight: total + weight) >= enough)
         .groupBy("row_key")
-        .agg(F.collect_list(F.struct("offset", F.map_from_entries("hits").alias("hits"))).alias("stretches"))
+        .agg(F.collect_list(F.struct("offset", "sizes", F.map_from_entries("hits").alias("hits"))).alias("stretches"))
     )
     weight_at = F.transform(_places(width), lambda place: F.coalesce(F.col("hits")[place], F.lit(0)))
     return (
@@ -227,13 +239,13 @@ def _suspect_passages(
         .select("row_key", "all_words", F.inline("stretches"))
         .withColumn("words", F.slice("all_words", F.col("offset") + 1, 2 * stride + width - 2))
         .withColumns({"passage": F.unhex(F.sha2(F.array_join("words", " "), 256)), "weights": weight_at})
-        .select("row_key", "offset", "passage", "words", "weights")
+        .select("row_key", "offset", "passage", "words", "weights", "sizes")
     )
 
 
 def _fingerprinted_windows(passages: DataFrame, sizes: dict[int, int], similarity: float, width: int) -> DataFrame:
     """A window's sums are differences of running sums. At the end of a text it may be shorter than its size."""
-    lanes = _Lanes(max(sizes))
+    lanes = Lanes(max(sizes))
     shingles = F.transform(
         "weights",
         lambda known, place: F.struct(
@@ -252,10 +264,11 @@ def _fingerprinted_windows(passages: DataFrame, sizes: dict[int, int], similarit
     known, weight, *sums = (f"(at_stop.{name} - at_start.{name})" for name in terms)
     size_table = ", ".join(f"struct({size} as size, {lightest}L as lightest)" for size, lightest in sizes.items())
     return (
-        passages.select("passage", shingles.alias("shingles"))
-        .select("passage", evaluated_once(sums=F.expr(running)))
-        .selectExpr("*", f"explode(sequence(0, least({max(sizes)}, size(sums) - 1) - 1)) as start")
+        passages.select("passage", "sizes", shingles.alias("shingles"))
+        .select("passage", "sizes", evaluated_once(sums=F.expr(running)))
         .selectExpr("*", f"inline(array({size_table}))")
+        .where("size between sizes.least and sizes.most")
+        .selectExpr("*", f"explode(sequence(0, least({max(sizes)}, size(sums) - 1) - 1)) as start")
         .selectExpr("*", "least(size, size(sums) - 1 - start) as length")
         .selectExpr("*", "sums[start] as at_start", "sums[start + length] as at_stop")
         .where(F.expr(f"2 * {known} / ({weight} + lightest)") >= similarity)
@@ -280,8 +293,7 @@ def _places(width: int) -> Column:
     return F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width))
 
 
-def _hash_at(place: Column | str, width: int) -> Column:
-    place = F.col(place) if isinstance(place, str) else place
+def _hash_at(place: Column, width: int) -> Column:
     return F.xxhash64(*(F.col("words")[place + step] for step in range(width)))
 
 
@@ -291,5 +303,15 @@ def _shingles(words: Column, width: int) -> Column:
     return reduce(lambda starts, more: F.zip_with(starts, more, lambda one, word: F.concat_ws(" ", one, word)), shifted)
 
 
+def _numbered(shingle: Column, repeat: Column) -> Column:
+    """Numbering the repeats of each shingle lets an intersection of sets count them."""
+    return F.concat_ws("#", shingle, repeat.cast("string"))
+
+
+def _numbered_among_ordered(shingle: Column, place: Column) -> Column:
+    is_repeat = F.get("ordered", place - 1) == shingle
+    return _numbered(shingle, F.when(is_repeat, place + 1 - F.array_position("ordered", shingle)).otherwise(0))
+
+
 def _broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if rows <= MOST_BROADCAST_ROWS else frame.hint("merge")
