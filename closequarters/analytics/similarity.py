@@ -5,7 +5,8 @@ Comparing all voyages that share a cell would be quadratic in every lane. Instea
 1. Voyages over exactly the same cells become one *route*, and match each other.
 2. Routes are sorted by each of many MinHash signatures (an LSH forest; Bawa, Condie and Ganesan, 2005).
    The more alike two routes are, the longer the start that their signatures tend to share.
-3. In each order, a route is compared exactly with the nearest route of another vessel on either side.
+3. In each order, a route's neighbors are the nearest routes of other vessels on either side. It is compared
+   exactly with the few neighbors whose signatures agree most with its own.
 
 A route thus has a fixed number of partners, however busy its lane. The match named is nearly always within
 0.1 of the best possible one, where that reaches 0.6.
@@ -19,10 +20,9 @@ from closequarters.functions.geo import map_cell
 from closequarters.operators.pairs import with_suffix
 from closequarters.sources.workspace import stage
 
-SIGNATURES = 32
-HASHES_PER_SIGNATURE = 10
-# Routes are neighbors only if so many hashes agree. Two with a similarity of 0.6 fail that once in a million.
-LEAST_SHARED_HASHES = 2
+SIGNATURES = 12
+HASHES_PER_SIGNATURE = 16
+PARTNERS = 4
 
 
 def similar_voyages(voyage_points: DataFrame, least_cells: int = 5) -> DataFrame:
@@ -52,22 +52,31 @@ def routes_of(voyages: DataFrame) -> DataFrame:
 
 
 def likely_partners(routes: DataFrame) -> DataFrame:
-    """For each route that only one vessel sailed, at most two others for each signature."""
-    hashes = [f"hash_{position}" for position in range(HASHES_PER_SIGNATURE)]
+    """Up to ``PARTNERS`` others for each route that only one vessel sailed. Each shares a cell with it."""
+    minima = (f"min(xxhash64(signature, {seed}, col))" for seed in range(HASHES_PER_SIGNATURE))
     signed = (
         routes.selectExpr("*", f"explode(sequence(1, {SIGNATURES})) as signature")
         .selectExpr("route", "if(route.mmsi = spare.mmsi, route.mmsi, null) as owner", "signature", "explode(cells)")
         .groupBy("route", "owner", "signature")
-        .agg(*(F.expr(f"min(xxhash64(signature, {seed}, col)) as {name}") for seed, name in enumerate(hashes)))
+        .agg(F.array(*map(F.expr, minima)).alias("hashes"))
+        .withColumn("first_hash", F.col("hashes")[0])
     )
-    alike = Window.partitionBy("signature", *hashes[:LEAST_SHARED_HASHES])
     for side, direction in (("before", F.asc), ("after", F.desc)):
-        in_order = alike.orderBy(*map(direction, [*hashes[LEAST_SHARED_HASHES:], "route"]))
+        in_order = Window.partitionBy("signature", "first_hash").orderBy(direction("hashes"), direction("route"))
         same_owner = F.lag("owner").over(in_order) == F.col("owner")
-        signed = signed.withColumn(side, F.when(same_owner, None).otherwise(F.lag("route").over(in_order)))
+        adjacent = F.lag(F.struct("route", "hashes")).over(in_order)
+        signed = signed.withColumn(side, F.when(same_owner, None).otherwise(adjacent))
         signed = signed.withColumn(side, F.last(side, ignorenulls=True).over(in_order))
-    partners = signed.where("owner is not null").selectExpr("route", "explode(array(before, after)) as route_other")
-    return partners.where("route_other is not null").distinct()
+    most_agreeing = Window.partitionBy("route").orderBy(F.desc("agreement"), "route_other")
+    return (
+        signed.where("owner is not null")
+        .selectExpr("route", "hashes", "explode(array_compact(array(before, after))) as other")
+        .groupBy("route", F.col("other.route").alias("route_other"))
+        .agg(F.expr("sum(size(array_intersect(hashes, other.hashes))) as agreement"))
+        .withColumn("rank", F.row_number().over(most_agreeing))
+        .where(F.col("rank") <= PARTNERS)
+        .select("route", "route_other")
+    )
 
 
 def _best_matches(pairs: DataFrame, routes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from closequarters.analytics.approach import interpolated_closest_approaches
-from closequarters.analytics.similarity import SIGNATURES, likely_partners
+from closequarters.analytics.similarity import PARTNERS, likely_partners
 from closequarters.analytics.voyages import voyage_points
 from closequarters.operators.cleaning import clean_points
 from closequarters.operators.simplify import simplify_voyages
@@ -112,7 +112,7 @@ def test_a_route_has_few_partners_however_busy_its_lane(spark):
     )
     pairs = likely_partners(routes.withColumn("spare", routes.route)).where("route.mmsi != route_other.mmsi")
     partners = column(pairs.groupBy("route").count(), "count")
-    assert len(partners) == 3000 and max(partners) <= 2 * SIGNATURES
+    assert len(partners) == 3000 and max(partners) <= PARTNERS
 
 
 def test_two_crossing_routes_become_four_lanes_and_a_junction(spark, tmp_path):
