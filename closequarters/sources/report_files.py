@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from closequarters.functions.columns import evaluated_once
 from closequarters.sources.dataset import RAW_COLUMNS
+from closequarters.sources.files import SharedPath
 
 LINES_PER_PART = 1_000_000
 
@@ -29,7 +30,9 @@ def read_report_files(spark: SparkSession, path: str, in_parts: bool = False) ->
     fails the read: a short one is padded with nulls and a long one cut. Set ``in_parts`` for a folder
     written by ``unpack_report_files``.
     """
-    return _scan(spark.read, path, in_parts)
+    # Without any part, Spark would take the columns that name the parts for contents of the files.
+    has_parts = in_parts and any(name.startswith("file_name=") for name in SharedPath(spark, path).names())
+    return _scan(spark.read, path, has_parts)
 
 
 def watch_report_files(
