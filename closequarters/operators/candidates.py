@@ -1,5 +1,6 @@
 """Candidates: pairs of clean points from two vessels that are close, and their order of closeness."""
 
+import math
 from dataclasses import replace
 from itertools import takewhile
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from closequarters.functions.geo import MARGIN_NM, METERS_PER_NM, distance_key
 from closequarters.operators.copies import expand_copies, most_copies
-from closequarters.operators.proximity import close_pairs, is_crowded
+from closequarters.operators.proximity import close_pairs, density
 from closequarters.sources.workspace import stage
 from closequarters.study import DEFAULT_STUDY, Study
 
@@ -34,7 +35,7 @@ _TIE_BREAKS = (
 PILOT_SHARE = 0.1
 
 
-def find_candidates(points: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+def find_candidates(points: DataFrame, study: Study = DEFAULT_STUDY, fullest_cell: float = math.inf) -> DataFrame:
     """Every pair of counted points with ``mmsi_a < mmsi_b`` within the study's limits, as counted rows.
 
     Positions are compared as reported, up to ``max_time_delta_seconds`` apart and not interpolated.
@@ -46,6 +47,7 @@ def find_candidates(points: DataFrame, study: Study = DEFAULT_STUDY) -> DataFram
         study.max_time_delta_seconds,
         cell_degrees=study.grid_degrees,
         bucket_seconds=study.time_bucket_seconds,
+        fullest_cell=math.inf if study.grid_degrees or study.time_bucket_seconds else fullest_cell,
     )
     return with_midpoint(
         pairs.withColumnsRenamed({"event_time_a": "time_a", "event_time_b": "time_b"})
@@ -122,10 +124,11 @@ def top_candidates(points: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame
     Crowded traffic gets a pilot search on a sample. If that fills the list, nothing farther apart than its
     last entry can be on the true list, so that is the radius at which all the points are searched.
     """
-    if is_crowded(points, study.max_candidate_distance_nm, study.max_time_delta_seconds):
+    is_crowded, fullest_cell = density(points, study.max_candidate_distance_nm, study.max_time_delta_seconds)
+    if is_crowded:
         pilot = top_candidates(stage(points.sample(PILOT_SHARE, seed=1)), study)
         last = pilot.where(F.col("encounter_rank") == study.list_length).first()
         if last is not None:
             radius_nm = min(last.distance_nm + MARGIN_NM, study.max_candidate_distance_nm)
             study = replace(study, max_candidate_distance_nm=radius_nm)
-    return stage(rank_closest(find_candidates(points, study), study.list_length))
+    return stage(rank_closest(find_candidates(points, study, fullest_cell), study.list_length))

@@ -9,6 +9,7 @@ Places are boxed by their three coordinates from the Earth's center. Unlike degr
 same scale everywhere and no seam, so the poles and the 180th meridian need no care.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -67,6 +68,7 @@ def cell_mates(
     owner: str,
     same: Sequence[str] = (),
     seekers: DataFrame | None = None,
+    fullest_cell: float = math.inf,
 ) -> DataFrame:
     """Once each, the pairs of rows that share a cell, among which are all whose boxes overlap.
 
@@ -74,10 +76,11 @@ def cell_mates(
     paired. Both sides of the join read one shuffle. The rows are scanned twice, so stage them.
 
     If ``seekers`` are given, ``_a`` is one of those instead, and ``_b`` a row of any other owner. Then
-    it is the seekers that are scanned twice.
+    it is the seekers that are scanned twice. The first scan is spared if the caller's estimate of the rows
+    in the ``fullest_cell`` shows that none is crowded.
     """
     census = (rows if seekers is None else seekers).sample(CENSUS_SHARE, seed=0)
-    layout = _shard_layout(in_cells(census, extents, same), owner)
+    layout = _shard_layout(in_cells(census, extents, same), owner) if fullest_cell > ROWS_PER_SHARD else None
 
     def placed(side: DataFrame) -> DataFrame:
         in_grid = in_cells(side, extents, same)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closequarters.functions.geo import distance_key
 from closequarters.operators.cleaning import POSITION
-from closequarters.operators.proximity import LEAST_CELL_NM, close_pairs, is_crowded
+from closequarters.operators.proximity import LEAST_CELL_NM, close_pairs, density
 from closequarters.sources.workspace import stage
 
 WIDENING = 4
@@ -21,7 +21,7 @@ def nearest_vessels(points: DataFrame, max_distance_nm: float = 1.0, max_seconds
     """
     positions = points.select(*POSITION)
     radius_nm = max_distance_nm
-    while radius_nm > LEAST_CELL_NM and is_crowded(positions, radius_nm, max_seconds):
+    while radius_nm > LEAST_CELL_NM and density(positions, radius_nm, max_seconds).is_crowded:
         radius_nm /= WIDENING
 
     settled, seekers = [], positions

@@ -5,12 +5,21 @@ large that the boxes of any close pair overlap, and only points that share a gri
 boxes follow from the limits asked for, so no pair is lost however wide those are.
 """
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import LONGEST_SECONDS, seconds_between, time_bucket
 from closequarters.functions.columns import evaluated_once
-from closequarters.functions.geo import HALF_CIRCUMFERENCE_NM, MARGIN_DEGREES, NM_PER_DEGREE, haversine_nm, map_cell
+from closequarters.functions.geo import (
+    HALF_CIRCUMFERENCE_NM,
+    MARGIN_DEGREES,
+    NM_PER_DEGREE,
+    earth_centered_nm,
+    haversine_nm,
+)
 from closequarters.operators.grid import cell_mates, place_extents, time_extent
 
 # With cells of this many times the limits, a point lands in two on average. Smaller cells mean more
@@ -22,6 +31,8 @@ LEAST_CELL_NM = 0.01
 # Up to this many points in the average point's cell, comparing them costs less than shuffling them.
 CROWDED_CELL_POINTS = 100
 SAMPLE_SHARE = 0.05
+# With the points that reach into it from its neighbors, a cell rarely has more than so many times its own.
+GUEST_ALLOWANCE = 4
 
 
 def close_pairs(
@@ -32,6 +43,7 @@ def close_pairs(
     cell_degrees: float | None = None,
     bucket_seconds: int | None = None,
     seekers: DataFrame | None = None,
+    fullest_cell: float = math.inf,
 ) -> DataFrame:
     """Every pair of points with ``mmsi_a < mmsi_b`` that is within both limits, once.
 
@@ -40,6 +52,7 @@ def close_pairs(
     so stage them. The cell and bucket sizes affect speed only, and are raised to at least the limits.
 
     If ``seekers`` are given, the pairs are those of a seeker, ``_a``, with a point of any other vessel.
+    The ``fullest_cell`` of a ``density`` at the same limits can spare the first scan.
     """
     max_distance_nm, max_seconds = _finite(max_distance_nm, max_seconds)
     cell_nm = cell_degrees * NM_PER_DEGREE if cell_degrees else LIMITS_PER_CELL * max_distance_nm
@@ -53,25 +66,31 @@ def close_pairs(
     distance = haversine_nm("lat_a", "lon_a", "lat_b", "lon_b")
     in_band = F.expr("abs(lat_a - lat_b)") <= max_distance_nm / NM_PER_DEGREE + MARGIN_DEGREES
     return (
-        cell_mates(points, box, owner="mmsi", seekers=seekers)
+        cell_mates(points, box, owner="mmsi", seekers=seekers, fullest_cell=fullest_cell)
         .where((delta <= max_seconds) & in_band)
         .select("*", delta.alias("time_delta_seconds"), evaluated_once(distance_nm=distance))
         .where(F.col("distance_nm") <= max_distance_nm)
     )
 
 
-def is_crowded(points: DataFrame, max_distance_nm: float, max_seconds: int) -> bool:
-    """Whether a search of staged points at these limits would spend most of its time comparing.
+class Density(NamedTuple):
+    """Estimates from a sample. They decide how a search is run, never what it finds."""
 
-    Its work then grows with the square of the radius, so a search that wants only the closest pairs should
-    first find out how small a radius will do. This is judged from a sample, and decides nothing but that.
-    """
+    # A search would spend most of its time comparing. Its work then grows with the square of the radius, so
+    # one that wants only the closest pairs should first find out how small a radius will do.
+    is_crowded: bool
+    fullest_cell: float
+
+
+def density(points: DataFrame, max_distance_nm: float, max_seconds: int) -> Density:
+    """How staged points fill the cells of a search at these limits."""
     max_distance_nm, max_seconds = _finite(max_distance_nm, max_seconds)
-    cell = map_cell(degrees=max(LIMITS_PER_CELL * max_distance_nm, LEAST_CELL_NM) / NM_PER_DEGREE)
+    cell_nm = max(LIMITS_PER_CELL * max_distance_nm, LEAST_CELL_NM)
+    cell = (F.floor(axis / cell_nm) for axis in earth_centered_nm("lat", "lon"))
     bucket = time_bucket("event_time", max(LIMITS_PER_BUCKET * max_seconds, 1))
     cells = points.sample(SAMPLE_SHARE, seed=0).groupBy(*cell, bucket).count()
-    (sampled_mates,) = cells.selectExpr("sum(pow(count, 2)) / sum(count) - 1").first()
-    return (sampled_mates or 0) > CROWDED_CELL_POINTS * SAMPLE_SHARE
+    mates, fullest = cells.selectExpr("sum(pow(count, 2)) / sum(count) - 1", "max(count)").first()
+    return Density((mates or 0) / SAMPLE_SHARE > CROWDED_CELL_POINTS, (fullest or 0) / SAMPLE_SHARE * GUEST_ALLOWANCE)
 
 
 def _finite(max_distance_nm: float, max_seconds: int) -> tuple[float, int]:

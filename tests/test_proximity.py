@@ -104,8 +104,8 @@ def test_a_trillion_repeated_candidates_fill_the_list_without_being_spelled_out(
 
 def test_one_dense_spot_makes_traffic_crowded(spark):
     open_sea = cloud(3000, 30.0, 600)
-    assert not proximity.is_crowded(frame(spark, open_sea, POINT_SCHEMA), 0.25, 60)
-    assert proximity.is_crowded(frame(spark, open_sea + cloud(1500, 0.01, 0), POINT_SCHEMA), 0.25, 60)
+    assert not proximity.density(frame(spark, open_sea, POINT_SCHEMA), 0.25, 60).is_crowded
+    assert proximity.density(frame(spark, open_sea + cloud(1500, 0.01, 0), POINT_SCHEMA), 0.25, 60).is_crowded
 
 
 @pytest.mark.parametrize("length", [25, 2000])
@@ -113,7 +113,7 @@ def test_a_pilot_never_changes_the_top_list(spark, monkeypatch, length):
     # Rounded coordinates make many distances tie, also at the end of the list.
     points = [one | {"lat": round(one["lat"], 3), "lon": round(one["lon"], 3)} for one in cloud(900, 0.2, 100)]
     points, study = frame(spark, points, POINT_SCHEMA).drop("id"), Study(top_candidates=length)
-    assert proximity.is_crowded(points, 0.25, 60)
+    assert proximity.density(points, 0.25, 60).is_crowded
     assert_same_rows(top_candidates(points, study), rank_closest(find_candidates(points, study), length))
 
 
