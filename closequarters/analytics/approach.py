@@ -7,6 +7,7 @@ from closequarters.functions.clock import SECONDS_PER_DAY, seconds_between, utc_
 from closequarters.functions.columns import evaluated_once
 from closequarters.functions.geo import (
     CHART_NM_PER_DEGREE,
+    HALF_CIRCUMFERENCE_NM,
     NM_PER_DEGREE,
     has_course,
     haversine_nm,
@@ -35,7 +36,7 @@ def interpolated_closest_approaches(points: DataFrame, study: Study = DEFAULT_ST
     legs are cut into short pieces, and pieces that share a time and a grid cell are joined. Plane
     geometry tells which of those pass close enough, and each of them is measured at just four seconds.
     """
-    limit_nm = study.max_candidate_distance_nm
+    limit_nm = min(study.max_candidate_distance_nm, HALF_CIRCUMFERENCE_NM)
     reach_nm = (F.col("half_length_nm") + limit_nm / 2) * PLANE_SLACK
     box = place_extents("middle_lat", "middle_lon", reach_nm, LIMITS_PER_CELL * (max(limit_nm, 0) + USUAL_PIECE_NM))
     together = cell_mates(stage(_pieces(legs(points, study))), box, owner="mmsi", same=["bucket"]).withColumns({

@@ -121,18 +121,29 @@ def _waypoints(visits: DataFrame) -> DataFrame:
         cells.where(F.col("density") >= cells.select(F.avg("density")).scalar() * LEAST_DENSITY_SHARE)
         .where("off_center <= 0.5")
         .withColumn("sparseness", -F.col("density"))
-        .withColumns({f"tile_{axis}": F.floor(F.col(axis) / CELLS_PER_TILE + 0.5) for axis in _CELL})
     )
-    picked = scan_groups(crests, ["tile_x", "tile_y"], ["sparseness", *_CELL], _spaced_out, "x bigint, y bigint")
-    return picked.selectExpr(*_CELL, "format_string('%+d%+d', x, y) as waypoint")
+    return spaced_out(crests).selectExpr(*_CELL, "format_string('%+d%+d', x, y) as waypoint")
 
 
-def _spaced_out(densest_first: Iterator[tuple]) -> Iterator[tuple]:
+def spaced_out(crests: DataFrame) -> DataFrame:
+    """Cells at least ``SPACING_CELLS`` apart, those with the least ``sparseness`` first.
+
+    Each tile picks its own. Of two picks that crowd each other across a seam, the sparser one goes.
+    """
+    tiled = crests.withColumns({f"tile_{axis}": F.floor(F.col(axis) / CELLS_PER_TILE + 0.5) for axis in _CELL})
+    order, schema = ["sparseness", *_CELL], "sparseness bigint, x bigint, y bigint"
+    picked = scan_groups(tiled, ["tile_x", "tile_y"], order, _picked_in_tile, schema)
+    ranked = stage(picked.select(*_CELL, F.struct(order).alias("rank")))
+    nearby = _spread(ranked, SPACING_CELLS).where(F.col("distance") < SPACING_CELLS**2)
+    return ranked.join(nearby.groupBy(_CELL).agg(F.min("rank").alias("rank")), [*_CELL, "rank"]).drop("rank")
+
+
+def _picked_in_tile(densest_first: Iterator[tuple]) -> Iterator[tuple]:
     picked: list[tuple] = []
     for row in densest_first:
         if all(math.dist(row[1:], other) >= SPACING_CELLS for other in picked):
             picked.append(row[1:])
-            yield row[1:]
+            yield row
 
 
 def _catchments(waypoints: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from closequarters.analytics.approach import interpolated_closest_approaches
+from closequarters.analytics.lanes import CELLS_PER_TILE, SPACING_CELLS, spaced_out
 from closequarters.analytics.similarity import PARTNERS, likely_partners
 from closequarters.analytics.voyages import voyage_points
 from closequarters.operators.cleaning import clean_points
@@ -135,3 +136,11 @@ def test_two_crossing_routes_become_four_lanes_and_a_junction(spark, tmp_path):
     assert junction["episodes"] > sum(column(waypoints.values(), "episodes")) / 2
     assert len(kinds["end",]) == len(set(column(links, "lane"))) == 4
     assert {(link["vessels"], link["forward_share"]) for link in links} == {(20, 0.5)}
+
+
+def test_waypoints_keep_their_spacing_across_the_seams_of_tiles(spark):
+    # The lane is densest just where two tiles meet.
+    seam = CELLS_PER_TILE // 2
+    crests = spark.range(2 * CELLS_PER_TILE).selectExpr("id as x", "0L as y", f"abs(id - {seam}) as sparseness")
+    picked = column(spaced_out(crests), "x")
+    assert seam in picked and SPACING_CELLS <= min(np.diff(picked)) <= max(np.diff(picked)) < 2 * SPACING_CELLS
