@@ -252,5 +252,5 @@ def _mean_update(texts: DataFrame, tasks: int, softmax: FactoredSoftmax, pace: f
     while tasks > UPDATES_PER_SUM:
         tasks = ceil(tasks / UPDATES_PER_SUM)
         updates = map_batches(updates.repartition(tasks), add_up, schema)
-    [seen], [total] = next(add_up(iter(updates.toArrow().to_batches())))
+    [(seen, total)] = map_batches(updates.repartition(1), add_up, schema).collect()
     return np.frombuffer(total, np.float32).reshape(softmax.weights.shape) / np.float32(max(seen, 1))
