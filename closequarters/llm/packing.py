@@ -18,6 +18,8 @@ from closequarters.llm.documents import ids_and_texts
 from closequarters.llm.tokenizing import BulkTokenizer
 
 LOOKAHEAD_BYTES = 4 << 20
+# The more text is tokenized together, the smaller the share of its words that are distinct.
+TOKENIZED_BYTES = 40 << 20
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint"
 
 
@@ -37,15 +39,13 @@ def pack_documents(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def pack(batches: Batches) -> Iterator[Columns]:
-        tokenizer, bins = None, OpenBins(sequence_tokens, open_sequences)
-        for rows in slices(batches, LOOKAHEAD_BYTES):
-            tokenizer = tokenizer or BulkTokenizer(definition)
-            ids, sizes = _ended_ids(tokenizer, rows, end_id)
-            owners, numbers, starts, lengths = _pieces(sizes, sequence_tokens)
+        bins = OpenBins(sequence_tokens, open_sequences)
+        for rows, (ids, bounds) in _tokenized(batches, definition):
+            owners, numbers, starts, lengths = _pieces(np.diff(bounds) + 1, sequence_tokens)
             longest_first = np.argsort(-lengths, kind="stable")
             places = np.empty((len(lengths), 2), np.int64)
             places[longest_first] = list(map(bins.place, lengths[longest_first].tolist()))
-            packed = binaries(ids, bounds_of(lengths))
+            packed = binaries(np.insert(ids, bounds[1:], end_id), bounds_of(lengths))
             yield rows["doc_id"].take(owners), numbers, starts, lengths, packed, places[:, 0], places[:, 1]
 
     texts = ids_and_texts(docs).withColumn("text", F.make_valid_utf8("text"))
@@ -99,11 +99,12 @@ class OpenBins:
         return number, space
 
 
-def _ended_ids(tokenizer: BulkTokenizer, rows: pa.RecordBatch, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all documents end to end, and how many each has."""
-    encoded = (tokenizer.encode(part["text"]) for part in slices(iter([rows])))
-    ids, sizes = zip(*((np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1) for ids, bounds in encoded))
-    return np.concatenate(ids), np.concatenate(sizes)
+def _tokenized(batches: Batches, definition: str) -> Iterator[tuple[pa.RecordBatch, tuple[np.ndarray, np.ndarray]]]:
+    tokenizer = None
+    for together in slices(batches, TOKENIZED_BYTES):
+        tokenizer = tokenizer or BulkTokenizer(definition)
+        parts = list(slices(iter([together]), LOOKAHEAD_BYTES))
+        yield from zip(parts, tokenizer.encode([rows["text"] for rows in parts]))
 
 
 def _pieces(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:

@@ -3,26 +3,28 @@
 import json
 import os
 import re
-from itertools import batched
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from closequarters.llm.batches import binaries, bounds_of, contents
 
 TOKEN_ID = np.dtype("<u4")
-REMEMBERED_FRAGMENTS = 500_000
-LONGEST_REMEMBERED_BYTES = 32
-FRAGMENTS_PER_CALL = 256
+FRAGMENTS_PER_CALL = 1024
+# A byte-level tokenizer hands such a fragment to its model in one piece.
+PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏ]+\z"
 
 
 class BulkTokenizer:
     """Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
     A byte-level tokenizer never merges a visible character with the whitespace after it, nor a letter with
-    a period or comma. Texts are cut at those places, and the ids of the fragments are remembered. With any
+    a period or comma. Texts are cut at those places, and only the distinct fragments are encoded. With any
     other kind of tokenizer a whole text is one fragment.
     """
 
@@ -33,45 +35,57 @@ class BulkTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _splits_like_byte_level(self._tokenizer)
-        # A byte-level token spells each of its bytes with one character.
-        vocabulary = self._tokenizer.get_vocab()
+        vocabulary, alphabet = self._tokenizer.get_vocab(), sorted(ByteLevel.alphabet())
+        self._is_byte_level = vocabulary.keys() >= set(alphabet) and _splits_like_byte_level(self._tokenizer)
+        # A byte-level token spells each byte with one character. Invisible bytes take those from U+0100 on.
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
-        self._remembered: dict[bytes, bytes] = {}
+        visible = np.isin(np.arange(256), list(map(ord, alphabet)))
+        self._spelling = np.where(visible, np.arange(256), 255 + np.cumsum(~visible)).astype("<u2")
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, which are valid UTF-8, end to end; and the offsets between which each text's lie."""
+    def encode(self, parts: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each array of valid UTF-8 texts: their ids end to end, and the offsets between which each text's lie."""
+        fragments, bounds = zip(*map(self._cut, parts))
+        numbered = pa.chunked_array(fragments).dictionary_encode().combine_chunks()
+        del fragments
+        ids_by_number = self._ids_of(numbered.dictionary)
+        for text_bounds, first in zip(bounds, bounds_of([part[-1] for part in bounds])):
+            ids, offsets = contents(ids_by_number.take(numbered.indices.slice(first, text_bounds[-1])))
+            yield ids.view(TOKEN_ID), offsets[text_bounds] // TOKEN_ID.itemsize
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, offsets = contents(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._may_cut:
+        if self._is_byte_level:
             is_cut[2:-1] = _never_merged(data[:-2], data[1:-1], data[2:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        fragments = binaries(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(fragments.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, id_offsets = contents(encoded.take(fragments.indices))
-        return ids.view(TOKEN_ID), id_offsets[np.searchsorted(cuts, offsets)] // TOKEN_ID.itemsize
-
-    def _ids_of(self, fragments: np.ndarray) -> np.ndarray:
-        encoded = np.fromiter(map(self._remembered.get, fragments), object, len(fragments))
-        new = np.flatnonzero(np.equal(encoded, None))
-        for places in map(list, batched(new.tolist(), FRAGMENTS_PER_CALL)):
-            encoded[places] = self._encoded(fragments[places])
-        short = [place for place in new.tolist() if len(fragments[place]) <= LONGEST_REMEMBERED_BYTES]
-        short = short[: REMEMBERED_FRAGMENTS - len(self._remembered)]
-        self._remembered.update(zip(fragments[short], encoded[short]))
-        return encoded
-
-    def _encoded(self, fragments: np.ndarray) -> np.ndarray:
-        strings = [fragment.decode() for fragment in fragments]
-        if self._may_cut:
+        return binaries(data, cuts).cast(pa.binary()).view(pa.string()), np.searchsorted(cuts, offsets)
+
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        is_plain = np.asarray(pc.match_substring_regex(fragments, PLAIN_WORD), bool) & self._is_byte_level
+        encoded = [pa.array([], pa.large_binary())]
+        for alike, encode in ((fragments.filter(~is_plain), self._any), (fragments.filter(is_plain), self._plain)):
+            encoded += (encode(alike[at : at + FRAGMENTS_PER_CALL]) for at in range(0, len(alike), FRAGMENTS_PER_CALL))
+        places = np.where(is_plain, np.cumsum(is_plain) + np.sum(~is_plain), np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays(encoded).take(places)
+
+    def _plain(self, fragments: pa.Array) -> pa.Array:
+        data, offsets = contents(fragments)
+        spelled, tokenize = self._spelling[data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        ids = [token.id for start, stop in pairwise(offsets.tolist()) for token in tokenize(spelled[start:stop])]
+        return self._by_fragment(ids, offsets)
+
+    def _any(self, fragments: pa.Array) -> pa.Array:
+        strings = fragments.to_pylist()
+        if self._is_byte_level:
             (encoding,) = self._tokenizer.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, TOKEN_ID)
-            bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(list(map(len, fragments))))
-        else:
-            each = [one.ids for one in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            ids, bounds = np.concatenate(each).astype(TOKEN_ID), bounds_of(list(map(len, each)))
-        return binaries(ids, bounds).to_numpy(zero_copy_only=False)
+            return self._by_fragment(encoding.ids, contents(fragments)[1])
+        each = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in strings)
+        return pa.array([np.array(ids, TOKEN_ID).tobytes() for ids in each], pa.large_binary())
+
+    def _by_fragment(self, ids: list[int], byte_offsets: np.ndarray) -> pa.Array:
+        packed = np.array(ids, TOKEN_ID)
+        return binaries(packed, np.searchsorted(bounds_of(self._token_bytes[packed]), byte_offsets))
 
 
 def _never_merged(second_last: np.ndarray, last: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -92,5 +106,4 @@ def _splits_like_byte_level(tokenizer: Tokenizer) -> bool:
         token.lstrip or token.rstrip or token.single_word or re.search(r"[.,]|[^!-~]", token.content)
         for token in tokenizer.get_added_tokens_decoder().values()
     )
-    has_every_byte = set(ByteLevel.alphabet()) <= tokenizer.get_vocab().keys()
-    return plain and has_every_byte and not any(marks) and not any(unusual_tokens)
+    return plain and not any(marks) and not any(unusual_tokens)

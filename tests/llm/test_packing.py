@@ -19,7 +19,7 @@ from closequarters.llm.tokenizing import BulkTokenizer
 from tests.comparison import assert_same_rows, column, grouped, records
 from tests.llm.corpus import documents, odd_rows
 
-PIECES = [*"aZ9é ,.\n\t'! \u0085 　\x1f\0中😀", "'s", "'ll", "  ", "the", "...", "<|endoftext|>"]
+PIECES = [*"aZ9éíàŁ× ,.\n\t'! \u0085 　\x1f\0中😀", "'s", "'ll", "  ", "the", "...", "<|endoftext|>"]
 
 
 def tokenizer_file(name=queries.TOKENIZER_FILE):
@@ -54,8 +54,8 @@ def test_bulk_encoding_equals_plain_encoding(name):
     @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=14).map("".join), max_size=4))
     @settings(deadline=None, database=None, max_examples=400)
     def agree(texts):
-        ids, bounds = bulk.encode(pa.array(texts, pa.string()))
-        found = [ids[start:stop].tolist() for start, stop in zip(bounds, bounds[1:])]
+        parts = bulk.encode([pa.array(some, pa.string()) for some in (texts[:1], texts[1:])])
+        found = [ids[start:stop].tolist() for ids, bounds in parts for start, stop in zip(bounds, bounds[1:])]
         assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
 
     agree()
