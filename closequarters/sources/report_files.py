@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -49,38 +49,41 @@ def unpack_report_files(lines: DataFrame, folder: str, lines_per_part: int = LIN
     """Write the files kept in a table of ``file_name``, ``line_no`` and ``line_text`` to a new folder.
 
     So that no task has to write a huge file alone, each becomes a folder ``file_name=<name>`` of
-    parts, which are named by the number of their first line.
+    parts. They hold its lines from the second on, so none has a header.
     """
-    part = Window.partitionBy("file_name", F.floor(F.col("line_no") / lines_per_part))
     (
-        lines.withColumn("first_line", F.min("line_no").over(part))
-        .sortWithinPartitions("file_name", "first_line", "line_no")
-        .select("file_name", "first_line", "line_text")
-        .write.partitionBy("file_name", "first_line")
+        lines.where("line_no > 1")
+        .withColumn("part", F.floor(F.col("line_no") / lines_per_part))
+        .repartition("file_name", "part")
+        .sortWithinPartitions("file_name", "part", "line_no")
+        .drop("line_no")
+        .write.partitionBy("file_name", "part")
         .text(folder)
     )
 
 
 def _scan(reader: DataFrameReader | DataStreamReader, path: str, in_parts: bool) -> DataFrame:
-    opens_file = F.col("_metadata.file_block_start") == 0
     if in_parts:
-        lines = reader.schema("value string, file_name string, first_line bigint").text(path, lineSep="\n")
-        stored_name = file_name = F.col("file_name")
-        opens_file &= F.col("first_line") == 1
+        lines = reader.schema("value string, file_name string, part bigint").text(path, lineSep="\n")
     else:
-        lines = reader.schema("value string").text(path)
-        # The name comes percent-encoded, and decoding would turn a plain plus into a space.
-        stored_name, file_name = F.col("_metadata.file_name"), F.expr("url_decode(replace(file_name, '+', '%2B'))")
-    opening = F.when(opens_file, F.xxhash64("_metadata.file_path")).otherwise(0).alias("opening")
+        lines = _lines_after_headers(reader.schema("value string").text(path))
     return (
-        lines.select(stored_name.alias("file_name"), "value", opening)
-        .mapInArrow(_without_first_lines, "file_name string, value string")
-        .where(F.trim("value") != "")
-        .select(file_name.alias("file_name"), evaluated_once(fields=_fields(F.col("value"))))
+        lines.where(F.trim("value") != "")
+        .select("file_name", evaluated_once(fields=_fields(F.col("value"))))
         .selectExpr("file_name", *(f"nullif(get(fields, {no}), '') as {name}" for no, name in enumerate(RAW_COLUMNS)))
     )
 
 
+def _lines_after_headers(lines: DataFrame) -> DataFrame:
+    """A stream has no expression for a row's position, so the lines pass through Arrow, batch by batch."""
+    opening = "if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path), 0) as opening"
+    with_headers = lines.selectExpr("_metadata.file_name", "value", opening)
+    # The name comes percent-encoded, and decoding would turn a plain plus into a space.
+    return with_headers.mapInArrow(_without_first_lines, "file_name string, value string").selectExpr(
+        "url_decode(replace(file_name, '+', '%2B')) as file_name", "value"
+    )
+
+
 def _without_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``opening`` names the file on the lines of its first split, which a task reads in order, and is 0 on others."""
     previous = 0
