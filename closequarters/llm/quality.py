@@ -52,6 +52,9 @@ LABELLERS = {
     "words_ending_in_two_marks": Labeller("clutter", good=0.04, bad=0.15),
     "short_words": Labeller("clutter", good=0.12, bad=0.03, fewest_words=30),
     "sentence_ends": Labeller("clutter", good=0.02, bad=0.005, fewest_words=60),
+    "lone_marks": Labeller("menu", good=0.08, bad=0.15, fewest_words=20),
+    "lone_symbols": Labeller("menu", good=0.05, bad=0.12, fewest_words=20),
+    "words_between_lone_marks": Labeller("menu", good=0.04, bad=0.1, fewest_words=20),
     "stuttered_words": Labeller("repetition", good=0.1, bad=0.3, fewest_words=5),
     "commonest_word": Labeller("repetition", good=0.08, bad=0.3, fewest_words=12),
     "repeated_pairs": Labeller("repetition", good=0.35, bad=0.55, fewest_words=12),
@@ -160,6 +163,7 @@ def _votes(words: Words) -> np.ndarray:
     is_mark = words.bytes_in(byte_class(string.punctuation.encode()))
     last_is_mark, second_last_is_mark = is_mark[words.ends - 1], is_mark[words.ends - 2]
     plain = (letters > 0) & (letters + last_is_mark == words.lengths)
+    lone_mark, symbols = letters + digits == 0, per_word(SYMBOLS)
     word_owners, word_repeats = _repeats(words, words.hashes)
     commonest = np.zeros(len(words.counts), np.int64)
     np.maximum.at(commonest, word_owners, word_repeats)
@@ -170,13 +174,16 @@ def _votes(words: Words) -> np.ndarray:
 
     characters, count = np.maximum(words.per_text(words.lengths), 1), np.maximum(words.counts, 1)
     measures = {
-        "symbol_characters": words.per_text(per_word(SYMBOLS)) / characters,
+        "symbol_characters": words.per_text(symbols) / characters,
         "letters_and_digits": words.per_text(letters + digits) / characters,
         "capital_characters": words.per_text(per_word(CAPITALS)) / characters,
         "plain_words": words.per_text(plain | (digits > 0)) / count,
         "words_ending_in_two_marks": words.per_text(last_is_mark & second_last_is_mark) / count,
         "short_words": words.per_text(plain & (letters <= 3)) / count,
         "sentence_ends": words.per_text(plain & np.isin(words.data[words.ends - 1], list(b".?!"))) / count,
+        "lone_marks": words.per_text(lone_mark) / count,
+        "lone_symbols": words.per_text(symbols == words.lengths) / count,
+        "words_between_lone_marks": words.per_text(lone_mark & np.roll(lone_mark, -2) & (words.remaining > 2)) / count,
         "stuttered_words": words.per_text(_stutters(words)) / count,
         "commonest_word": commonest / count,
         "repeated_pairs": repeated_runs(2) / count,

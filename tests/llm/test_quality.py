@@ -9,7 +9,7 @@ from closequarters.llm import queries
 from closequarters.llm.documents import read_table
 from closequarters.llm.quality import LabelModel, QualityModel, keep_good_documents
 from tests.comparison import column
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose, words
 
 
 def test_accuracies_are_recovered_from_agreement_alone():
@@ -42,6 +42,14 @@ def test_made_up_junk_goes_and_prose_stays_when_the_scorer_sees_only_a_sample(sp
     assert column(kept, "doc_id") == list(range(600))
 
 
+def test_a_menu_goes_even_with_a_paragraph_of_prose_under_it(spark):
+    chance = random.Random(12)
+    # Navigation bars, made up for the test.
+    menus = [f"{' | '.join(words(chance, 40))}\n{prose(chance, no % 2 * 90)}" for no in range(120)]
+    docs = documents(spark, enumerate([*(prose(chance, chance.randint(20, 300)) for _ in range(600)), *menus]))
+    assert column(keep_good_documents(docs), "doc_id") == list(range(600))
+
+
 def test_in_a_clean_corpus_only_texts_without_words_go(spark):
     chance = random.Random(11)
     rows = [*odd_rows(), *((100 + no, prose(chance, 100)) for no in range(100))]
