@@ -5,7 +5,11 @@ All but the last return whole rows of documents, with any extra columns. Documen
 first stage, and repeated rows become one in the second.
 """
 
+import json
 from argparse import ArgumentParser
+from collections.abc import Callable
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +19,8 @@ from closequarters.llm.exact_duplicates import drop_copies
 from closequarters.llm.near_duplicates import drop_near_duplicates
 from closequarters.llm.quality import keep_good_documents
 from closequarters.llm.queries import pack_for_training
-from closequarters.sources.workspace import stage
+from closequarters.sources.files import SharedPath
+from closequarters.sources.workspace import new_folder, staging_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,20 +58,48 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written as Parquet to shared storage and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+    """Apply the stages to a folder's documents. Their results lie in shared storage until the application ends."""
+    work_dir = new_folder(spark, "corpus")
+    try:
+        return run_or_resume(spark, sf_dir, work_dir)
+    finally:
+        SharedPath(spark, work_dir).remove_at_exit()
+
+
+def run_or_resume(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """Apply the stages that no earlier run has finished in ``work_dir``, where each result stays as Parquet.
+
+    A work folder serves one run at a time, on tables that do not change. It is refused for another ``data_dir``.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    for name, apply_stage in STAGES:
+        docs = _written_once(spark, data_dir, f"{work_dir}/{name}", partial(apply_stage, spark, docs, data_dir))
     return docs
 
 
+def _written_once(spark: SparkSession, data_dir: str, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Each attempt writes a new subfolder, which counts once ``finished.json`` names it. Its scratch tables then go."""
+    record = SharedPath(spark, f"{folder}/finished.json")
+    if not record.exists():
+        attempt = uuid4().hex
+        with staging_scope():
+            compute().write.parquet(f"{folder}/{attempt}")
+        record.publish_text(json.dumps({"data_dir": data_dir, "result": attempt}))
+    finished = json.loads(record.read_text())
+    if finished["data_dir"] != data_dir:
+        raise ValueError(f"{folder} holds results for {finished['data_dir']}. Take a new work folder.")
+    return spark.read.parquet(f"{folder}/{finished['result']}")
+
+
 def main() -> None:
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("--data-dir", required=True, help="folder of the tables documents and benchmark")
     parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    parser.add_argument("--work-dir", help="folder that keeps each stage's result, so that a stopped run can resume")
     options = parser.parse_args()
     spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
-    run(spark, options.data_dir).write.parquet(options.output)
+    job = partial(run_or_resume, work_dir=options.work_dir) if options.work_dir else run
+    job(spark, options.data_dir).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -1,8 +1,11 @@
 """Each stage of the pipeline removes its own kind of document, and nothing else."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from closequarters.llm.documents import TABLE_SCHEMAS
@@ -38,6 +41,32 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert column(pack(spark, docs, data_dir).where("piece = 0"), "doc_id") == left
 
 
+def test_a_stopped_run_resumes_at_the_stage_that_it_did_not_finish(spark, tmp_path, monkeypatch):
+    data_dir, work_dir = data_folder(tmp_path, documents=[(no, "text") for no in range(4)]), str(tmp_path / "work")
+    started, scratch_files = [], []
+
+    def without(doc_id):
+        def apply_stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            scratch = stage(docs.where(docs.doc_id != doc_id))
+            scratch_files.extend(scratch.inputFiles())
+            return scratch.where("assert_true(doc_id < 3, 'stopped') is null") if started == [0, 1] else scratch
+
+        return f"without_{doc_id}", apply_stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(0), without(1), without(2)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_or_resume(spark, data_dir, work_dir)
+    for _ in range(2):
+        assert column(corpus_pipeline.run_or_resume(spark, data_dir, work_dir), "doc_id") == [3]
+    assert started == [0, 1, 1, 2]
+    assert scratch_files and not any(Path(urlparse(file).path).exists() for file in scratch_files)
+
+    (tmp_path / "other").mkdir()
+    with pytest.raises(ValueError, match="new work folder"):
+        corpus_pipeline.run_or_resume(spark, data_folder(tmp_path / "other", documents=[]), work_dir)
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     packed = corpus_pipeline.run(spark, data_folder(tmp_path, documents=[], benchmark=[]))
     assert packed.isEmpty() and "sequence_id" in packed.columns
