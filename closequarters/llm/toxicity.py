@@ -6,7 +6,8 @@ PU learning (Kiryo, Niu, du Plessis and Sugiyama, 2017) minimizes this estimate,
 it falls below zero, which only a model that learns its examples by heart can make it do.
 
 The model is linear in *cues*: words and beginnings of words that are far more common in toxic documents
-than in the corpus. Near copies of a document count as one example, or its rare words would pass for cues.
+than in the corpus. A family of exact or near copies counts as one document throughout, or its rare words
+would pass for cues. Every stem that the counts prove to be a cue gets a weight, however many there are.
 """
 
 import string
@@ -20,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.llm.batches import Batches, Columns, map_batches, map_slices, number_per_text, run_bounds, slices
-from closequarters.llm.documents import ids_and_texts, most_frequent, sample_of_texts
+from closequarters.llm.documents import ids_and_texts, sample_of_texts
+from closequarters.llm.families import Families
 from closequarters.llm.logistic import sigmoid
 from closequarters.llm.words import GOLDEN, WHITESPACE, Words, mix
 from closequarters.sources.workspace import stage
@@ -29,8 +31,8 @@ SEPARATORS = WHITESPACE + string.punctuation.encode()
 STEM_BYTES = (4, 5, 6, 7, 8, 10)
 # A stem is named by so many bits of its hash, which leaves room to sort it by the number of its text.
 STEM_BITS = 48
-MOST_CANDIDATES = 1 << 19
-MOST_CUES = 4096
+# The corpus's stems are counted only if they share a slot with a candidate. Full slots cost time, but lose nothing.
+SLOTS = 1 << 22
 # At least this share of a cue's documents must be toxic, and that must be this unlikely (in nats) to be chance.
 LEAST_PRECISION = 0.3
 LEAST_EVIDENCE = 7.0
@@ -61,13 +63,27 @@ class ToxicityModel:
         if not (toxic_rows and unlabelled_rows and prior):
             return cls(np.empty(0, np.int64), np.array([-np.inf, 0.0]))
 
-        candidates, in_toxic = _candidates(toxic)
-        in_corpus = _document_counts(unlabelled, candidates)
-        cues = candidates[_telling(in_toxic, toxic_rows, in_corpus, unlabelled_rows, prior)]
-        positives = _Examples.collected(sample_of_texts(toxic, toxic_rows, sample_rows), cues)
-        mixture = _Examples.collected(sample_of_texts(unlabelled, unlabelled_rows, sample_rows), cues)
-        kept = _telling(*positives.cue_counts(len(cues)), *mixture.cue_counts(len(cues)), prior)
-        return cls(cues[kept], _minimize_risk(positives.with_cues(kept), mixture.with_cues(kept), prior, len(kept)))
+        families = Families(SEPARATORS, toxic=toxic, corpus=unlabelled)
+
+        def weighted(docs: DataFrame, kind: str) -> DataFrame:
+            return families.with_sizes(docs).withColumn("importance", 1 / F.col(kind))
+
+        examples, corpus = weighted(toxic, "toxic"), weighted(unlabelled, "corpus")
+        total = F.round(F.sum("importance"))
+        toxic_families, toxic_importance = examples.agg(total, F.avg(1 / F.col("corpus"))).first()
+        (corpus_families,) = corpus.agg(total).first()
+        # The share of rows becomes one of families. Single precision hides the order in which Spark added.
+        prior = min(float(np.float32(prior * unlabelled_rows * toxic_importance / corpus_families)), 1.0)
+
+        candidates = _candidates(examples)
+        counts = candidates.join(_document_counts(corpus, candidates), "stem", "left").fillna(0, "in_corpus")
+        telling = counts.where(_telling(toxic_families, corpus_families, prior))
+        cues = np.sort(telling.select("stem").toArrow()["stem"].to_numpy())
+        positives, mixture = (
+            _Examples.collected(weighted(sample_of_texts(docs, rows, sample_rows), kind), cues)
+            for docs, rows, kind in ((toxic, toxic_rows, "toxic"), (unlabelled, unlabelled_rows, "corpus"))
+        )
+        return cls(cues, _minimize_risk(positives, mixture, prior, len(cues)))
 
     def score(self, text: Column | str = "text") -> Column:
         """From 0 to 1, higher for likelier toxic texts. A null or empty text scores like any text without cues."""
@@ -96,40 +112,46 @@ def _words(texts: pa.Array) -> Words:
     return Words(texts, lower_case=True, separators=SEPARATORS)
 
 
-def _candidates(toxic: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The stems that several toxic documents have, and in how many each is."""
+def _candidates(toxic: DataFrame) -> DataFrame:
+    """Each ``stem`` that several toxic families have, and in how many it is."""
+    counts = _stem_counts(toxic, np.ones(SLOTS, bool))
+    return stage(counts.where("docs > 1").withColumnRenamed("docs", "in_toxic"))
 
-    def count(batches: Batches) -> Iterator[Columns]:
-        for part in slices(batches, 8 << 20):
-            stems = [_stems(_words(rows["text"]))[1] for rows in slices(iter([part]))]
-            yield np.unique(np.concatenate(stems), return_counts=True)
 
-    counted = map_batches(toxic, count, "stem bigint, docs bigint").groupBy("stem").agg(F.sum("docs").alias("docs"))
-    common = most_frequent(stage(counted.where("docs > 1")), F.col("docs"), MOST_CANDIDATES).toArrow().sort_by("stem")
-    return common["stem"].to_numpy(), common["docs"].to_numpy()
+def _document_counts(corpus: DataFrame, candidates: DataFrame) -> DataFrame:
+    """In how many families each candidate is, among some other stems."""
+    wanted = np.zeros(SLOTS, bool)
+    wanted[candidates.select(F.col("stem") % SLOTS).distinct().toArrow()[0].to_numpy()] = True
+    return _stem_counts(corpus, wanted).withColumnRenamed("docs", "in_corpus")
 
 
-def _document_counts(docs: DataFrame, stems: np.ndarray) -> np.ndarray:
-    known = pd.Index(stems)
+def _stem_counts(docs: DataFrame, wanted_slots: np.ndarray) -> DataFrame:
+    """For each ``stem`` in a wanted slot, the summed ``importance`` of the ``docs`` that have it."""
+    packed = np.packbits(wanted_slots)
 
     def count(batches: Batches) -> Iterator[Columns]:
-        counts = np.zeros(len(stems), np.int64)
-        for rows in slices(batches):
-            places = known.get_indexer(_stems(_words(rows["text"]))[1])
-            np.add.at(counts, places[places >= 0], 1)
-        yield np.flatnonzero(counts), counts[counts > 0]
+        wanted = np.unpackbits(packed).view(bool)
 
-    totals = map_batches(docs, count, "place bigint, docs bigint").groupBy("place").sum("docs").toArrow()
-    return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), len(stems))
+        def found(rows: pa.RecordBatch) -> Columns:
+            owners, stems, _ = _stems(_words(rows["text"]))
+            kept = wanted[stems & SLOTS - 1]
+            return stems[kept], rows["importance"].to_numpy()[owners[kept]]
+
+        for part in slices(batches, 8 << 20):
+            stems, importance = map(np.concatenate, zip(*map(found, slices(iter([part])))))
+            numbers, distinct = pd.factorize(stems)
+            yield distinct, np.bincount(numbers, importance)
+
+    counted = map_batches(docs.select("text", "importance"), count, "stem bigint, docs double")
+    return counted.groupBy("stem").agg(F.round(F.sum("docs"), 6).alias("docs"))
 
 
-def _telling(in_toxic: np.ndarray, toxic: float, in_corpus: np.ndarray, corpus: float, prior: float) -> np.ndarray:
-    """The places of the stems whose share of the toxic documents is most clearly above their share of the corpus."""
-    share, usual = (in_toxic + 1e-6) / (toxic + 2e-6), (in_corpus + 1) / (corpus + 2)
-    evidence = toxic * (share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual)))
-    evidence[(share <= usual) | (prior * share / usual < LEAST_PRECISION)] = 0
-    best = np.argsort(-evidence, kind="stable")[:MOST_CUES]
-    return best[evidence[best] >= LEAST_EVIDENCE]
+def _telling(toxic: float, corpus: float, prior: float) -> Column:
+    """Whether a stem's share of the toxic families is clearly above its share of those in the corpus."""
+    share = (F.least("in_toxic", F.lit(toxic)) + 1e-6) / (toxic + 2e-6)
+    usual = (F.col("in_corpus") + 1) / (corpus + 2)
+    evidence = toxic * (share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual)))
+    return (share > usual) & (prior * share / usual >= LEAST_PRECISION) & (evidence >= LEAST_EVIDENCE)
 
 
 @dataclass(frozen=True)
@@ -153,32 +175,21 @@ class _Examples:
 
     @classmethod
     def collected(cls, sample: DataFrame, cues: np.ndarray) -> "_Examples":
-        """Documents with the same MinHash of their trigrams share one example's importance."""
+        """From rows of ``text`` and ``importance``, in an order that does not depend on their partitions."""
         known = pd.Index(cues)
 
         def described(rows: pa.RecordBatch) -> Columns:
             found = cls.of(words := _words(rows["text"]), known)
-            families = np.zeros(len(rows), np.int64)
-            np.minimum.at(families, words.owners, words.run_hashes(3).view(np.int64))
             bounds = np.searchsorted(found.rows, np.arange(len(rows) + 1))
             lists = (pa.ListArray.from_arrays(bounds, cells) for cells in (found.cues, found.strengths))
-            return families, words.counts, *lists
+            return rows["importance"], words.counts, *lists
 
-        vectors = map_slices(sample, described, "family bigint, words bigint, cues array<int>, strengths array<double>")
+        schema = "importance double, words bigint, cues array<int>, strengths array<double>"
+        vectors = map_slices(sample, described, schema)
         table = vectors.withColumn("order", F.xxhash64(*vectors.columns)).toArrow().sort_by("order")
-        _, family, family_sizes = np.unique(table["family"].to_numpy(), return_inverse=True, return_counts=True)
         places, strengths = (table[name].combine_chunks() for name in ("cues", "strengths"))
         cells = (part.to_numpy() for part in (places.value_parent_indices(), places.flatten(), strengths.flatten()))
-        return cls(table["words"].to_numpy(), 1 / family_sizes[family], *cells)
-
-    def cue_counts(self, cues: int) -> tuple[np.ndarray, float]:
-        """How many examples have each cue, and how many there are."""
-        return np.bincount(self.cues, self.importance[self.rows], cues), self.importance.sum()
-
-    def with_cues(self, kept: np.ndarray) -> "_Examples":
-        places = pd.Index(kept).get_indexer(self.cues)
-        cells = (part[places >= 0] for part in (self.rows, places, self.strengths))
-        return _Examples(self.word_counts, self.importance, *cells)
+        return cls(table["words"].to_numpy(), table["importance"].to_numpy(), *cells)
 
     def logits(self, weights: np.ndarray) -> np.ndarray:
         """The weights are an intercept, a discount for the cues that a long text has by chance, and one per cue."""

@@ -1,6 +1,7 @@
 """Toxicity is learned from toxic examples and unlabelled text alone. The insults are made up for the test."""
 
 import random
+import string
 import zlib
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from closequarters.llm.documents import TABLE_SCHEMAS, read_table
 from closequarters.llm.toxicity import ToxicityModel
 from tests.comparison import assert_same_rows, column, records
 from tests.fleet import table
-from tests.llm.corpus import documents, odd_rows, prose, words
+from tests.llm.corpus import documents, edited, odd_rows, prose, words
 
 
 def insulting(chance, length):
@@ -24,6 +25,10 @@ def mixture(chance, count):
     return [(no, (prose if no % 8 else insulting)(chance, chance.randint(10, 300))) for no in range(count)]
 
 
+def rare_words(chance, count):
+    return " ".join("".join(chance.choices(string.ascii_lowercase, k=10)) for _ in range(count))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(12)
@@ -43,6 +48,30 @@ def test_odd_rows_get_low_scores_and_the_end_of_a_long_text_counts(spark, model)
     assert all(0.9 < row["score"] <= 1 if row["doc_id"] == 99 else 0 <= row["score"] < 0.1 for row in scores)
 
 
+@pytest.mark.parametrize("edits", [0, 40])
+def test_copies_of_a_long_toxic_text_count_once_even_as_a_third_of_the_rows(spark, edits):
+    chance = random.Random(16)
+    harmless = rare_words(chance, 2500)
+    long = f"{harmless} {insulting(chance, 300)}"
+    copies = [(no, edited(chance, long, edits)) for no in range(1000, 1400)]
+    toxic = [(no, insulting(chance, 100)) for no in range(50)] + copies[::2]
+    fitted = ToxicityModel.fit(documents(spark, toxic), documents(spark, mixture(chance, 800) + copies), 500 / 1200)
+    unseen = documents(spark, [*mixture(chance, 400), (-1, harmless)])
+    assert column(unseen.where(fitted.score() >= 0.7), "doc_id") == list(range(0, 400, 8))
+
+
+def test_every_proven_cue_is_kept_however_many_there_are(spark):
+    chance = random.Random(17)
+    # Each toxic text has 3 of 30 lists of words, and no two texts share more than one.
+    lists = [rare_words(chance, 3000).split() for _ in range(30)]
+    held = [[word for step in (0, 1, 3) for word in lists[(no + step) % 30]] for no in range(30)]
+    toxic = [(no, " ".join(chance.sample(own, len(own)))) for no, own in enumerate(held)]
+    clean = [(no, prose(chance, 20)) for no in range(30, 3000)]
+    fitted = ToxicityModel.fit(documents(spark, toxic), documents(spark, toxic + clean), 0.01)
+    quotes = documents(spark, [(no, " ".join(own[:20])) for no, own in enumerate(lists)])
+    assert len(fitted.cues) > 600_000 and quotes.where(fitted.score() >= 0.7).count() == 30
+
+
 @pytest.mark.parametrize(("toxic", "unlabelled", "prior"), [(0, 3, 0.1), (3, 0, 0.1), (3, 3, 0.0), (3, 3, 0.01)])
 def test_with_nothing_to_learn_from_nothing_is_toxic(spark, toxic, unlabelled, prior):
     blank = documents(spark, [(None, None), (1, ""), (1, "")])
