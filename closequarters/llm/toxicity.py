@@ -53,7 +53,7 @@ class ToxicityModel:
     def fit(cls, toxic: DataFrame, unlabelled: DataFrame, prior: float, sample_rows: int = 40_000) -> "ToxicityModel":
         """Learn from toxic documents, and from unlabelled ones of which the share ``prior`` is toxic.
 
-        Cues are counted in all documents, and their weights are fitted to about ``sample_rows`` of each kind.
+        Cues are chosen from all documents; only their weights are fitted to about ``sample_rows`` of each kind.
         Without documents of both kinds, or with a prior of 0, nothing can be learned and every score is 0.
         """
         if not 0 <= prior <= 1:

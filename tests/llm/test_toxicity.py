@@ -102,3 +102,13 @@ def test_held_out_labels_affect_no_score(spark, tmp_path):
     true = scores(tmp_path / "true", ())
     assert {row["doc_id"] for row in true if row["held_out"]} == held_out and 0 < sum(column(true, "predicted")) < 100
     assert_same_rows(scores(tmp_path / "flipped", held_out), true)
+
+
+def test_a_rare_cue_is_kept_even_if_the_sample_barely_holds_it(spark):
+    chance = random.Random(18)
+    rare = rare_words(chance, 20).split()
+    rows = mixture(chance, 4000)
+    rows = [(no, f"{text} {rare[no // 8 % 20]}" if no % 8 == 0 and no < 1920 else text) for no, text in rows]
+    fitted = ToxicityModel.fit(documents(spark, rows[::8]), documents(spark, rows), 1 / 8, sample_rows=60)
+    unseen = documents(spark, [(no, f"{prose(chance, 20)} {word}") for no, word in enumerate([*rare, "harmless"])])
+    assert column(unseen.where(fitted.score() >= 0.7), "doc_id") == list(range(20))
