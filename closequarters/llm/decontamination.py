@@ -3,7 +3,8 @@
 Windows of a document that are as long as some item get a SimHash fingerprint (Charikar, 2002) of their
 weighted shingles. Fingerprints are split into blocks, and the index lists each item under every value that
 is a few bits from one of its blocks. By the pigeonhole principle a window then meets every item of its size
-within the Hamming radius (Norouzi et al., 2012). Those pairs are verified on their shingles.
+within the Hamming radius (Norouzi et al., 2012). Those pairs are verified on their shingles. The radius
+follows from the similarity asked for and the chance of a miss that is accepted.
 
 A window too few of whose shingles occur in the benchmark, in items of its size, could not pass that
 verification, so it is not fingerprinted. That leaves one hash and one lookup for each word of a clean document.
@@ -13,6 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, pairwise
+from math import acos, comb, pi
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,10 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 # The weight of a shingle that one item has, or none. It falls by one as the items that have it double.
 FULL_WEIGHT = 4
 WEIGHTS = range(1, FULL_WEIGHT + 1)
+# A shingle's vote in a fingerprint, by its weight. Votes grow as the weights' roots, so that the cosine which
+# SimHash estimates follows the similarity even where the shared shingles are the light ones.
+VOTES = (7, 10, 12, 14)
+MISS_CHANCE = 1e-4
 MOST_BROADCAST_ROWS = 1_000_000
 
 
@@ -35,6 +41,13 @@ class HammingBlocks:
     count: int = 6
     errors: int = 2
 
+    @classmethod
+    def for_similarity(cls, similarity: float, miss_chance: float = MISS_CHANCE) -> "HammingBlocks":
+        """Blocks whose radius leaves out a pair of this similarity with at most that chance."""
+        radius = next(radius for radius in range(65) if _chance_beyond(radius, similarity) <= miss_chance)
+        errors = min(radius // cls.count, cls.errors)
+        return cls(radius // (errors + 1) + 1, errors)
+
     @property
     def radius(self) -> int:
         return self.count * (self.errors + 1) - 1
@@ -55,7 +68,12 @@ class HammingBlocks:
         return [range(*ends) for ends in pairwise(64 * block // self.count for block in range(self.count + 1))]
 
 
-DEFAULT_BLOCKS = HammingBlocks()
+def _chance_beyond(radius: int, similarity: float) -> float:
+    """Each bit differs with the chance of the angle over pi. This holds for texts that do not repeat shingles."""
+    scales = [vote**2 / weight for vote, weight in zip(VOTES, WEIGHTS)]
+    cosine = similarity / (similarity + (1 - similarity) * max(scales) / min(scales))
+    flip = acos(min(cosine, 1)) / pi
+    return sum(comb(64, bits) * flip**bits * (1 - flip) ** (64 - bits) for bits in range(radius + 1, 65))
 
 
 def benchmark_matches(
@@ -63,18 +81,20 @@ def benchmark_matches(
     benchmark: DataFrame,
     similarity: float = 0.8,
     shingle_words: int = 5,
-    blocks: HammingBlocks = DEFAULT_BLOCKS,
+    blocks: HammingBlocks | None = None,
 ) -> DataFrame:
     """The best window for each document and each item of ``benchmark`` (``item_id``, ``text``) found in it.
 
     Words are the runs of letters and digits, in lower case, so punctuation hides nothing. A window matches
     if its fingerprint is within the radius, and twice the weight of the shared shingles is at least
     ``similarity`` times the weight of both. The columns are ``doc_id``, ``item_id``, ``similarity``,
-    ``first_word`` (from 0), ``n_words`` and ``row_key``.
+    ``first_word`` (from 0), ``n_words`` and ``row_key``. Unless ``blocks`` are given, a window that just
+    reaches ``similarity`` lies beyond the radius with at most the ``MISS_CHANCE``.
 
     Documents and items that are null or shorter than a shingle match nothing. Ids may be null or shared, as
     each text is judged by itself. Rows repeated in either table give one match.
     """
+    blocks = blocks or HammingBlocks.for_similarity(similarity)
     items, weights, sizes, shingles = _prepared_benchmark(benchmark, shingle_words)
     passages = stage(_suspect_passages(docs, _broadcast_if_small(weights, shingles), sizes, similarity, shingle_words))
     distinct = stage(passages.drop("row_key", "offset").distinct())
@@ -152,9 +172,9 @@ class Lanes:
     The methods take and give SQL.
     """
 
-    def __init__(self, longest: int) -> None:
+    def __init__(self, longest: int, heaviest: int = FULL_WEIGHT) -> None:
         """No sum over twice ``longest`` shingles reaches the top bit of a lane."""
-        self._bits = 16 if longest * FULL_WEIGHT < 1 << 14 else 32
+        self._bits = 16 if longest * heaviest < 1 << 14 else 32
         self._ones = f"{_bit_mask(range(0, 64, self._bits))}L"
         self.names = [f"lanes{shift}" for shift in range(self._bits)]
 
@@ -188,17 +208,19 @@ def _prepared_benchmark(benchmark: DataFrame, width: int) -> tuple[DataFrame, Da
         F.max("size").alias("most_size"),
     )
 
-    weighted = counted.join(weights, "hash").groupBy("item", "item_id", "size")
+    voting = counted.join(weights, "hash").withColumn("vote", _vote(F.col("weight")))
+    weighted = voting.groupBy("item", "item_id", "size")
     item_weight = F.expr("sum(count * weight) as item_weight")
     # There are fewer sizes than the root of twice the benchmark's words.
     by_size = weighted.agg(item_weight).groupBy("size").agg(F.min("item_weight"), F.sum("size")).collect()
     sizes = {size: lightest for size, lightest, _ in by_size} or {1: 1}
-    lanes = Lanes(max(sizes))
-    sums = [F.expr(f"sum({term}) as {name}") for name, term in lanes.terms("hash", "count * weight").items()]
+    lanes = Lanes(max(sizes), max(VOTES))
+    terms = {"votes": "count * vote"} | lanes.terms("hash", "count * vote")
+    sums = [F.expr(f"sum({term}) as {name}") for name, term in terms.items()]
     repeats = F.transform(F.sequence(F.lit(0), F.col("count") - 1), lambda repeat: _numbered(F.col("shingle"), repeat))
     by_weight = F.array(*(F.flatten(F.collect_list(F.when(F.col("weight") == one, repeats))) for one in WEIGHTS))
     items = weighted.agg(item_weight, *sums, by_weight.alias("by_weight"))
-    items = items.withColumn("fingerprint", F.expr(lanes.fingerprint(lanes.names, "item_weight"))).drop(*lanes.names)
+    items = items.withColumn("fingerprint", F.expr(lanes.fingerprint(lanes.names, "votes"))).drop(*terms)
     return stage(items), weights, sizes, sum(total for *_, total in by_size)
 
 
@@ -245,23 +267,24 @@ def _suspect_passages(
 
 def _fingerprinted_windows(passages: DataFrame, sizes: dict[int, int], similarity: float, width: int) -> DataFrame:
     """A window's sums are differences of running sums. At the end of a text it may be shorter than its size."""
-    lanes = Lanes(max(sizes))
+    lanes = Lanes(max(sizes), max(VOTES))
     shingles = F.transform(
         "weights",
         lambda known, place: F.struct(
             known.alias("known"),
             F.when(known > 0, known).otherwise(FULL_WEIGHT).alias("weight"),
+            F.when(known > 0, _vote(known)).otherwise(VOTES[-1]).alias("vote"),
             _hash_at(place, width).alias("hash"),
         ),
     )
-    terms = {"known": "one.known", "weight": "one.weight"} | lanes.terms("one.hash", "one.weight")
+    terms = {"known": "one.known", "weight": "one.weight", "votes": "one.vote"} | lanes.terms("one.hash", "one.vote")
     zero = ", ".join(f"0L as {name}" for name in terms)
     advanced = ", ".join(f"before.{name} + {term} as {name}" for name, term in terms.items())
     running = (
         f"aggregate(shingles, array(struct({zero})), "
         f"(sums, one) -> concat(sums, transform(slice(sums, -1, 1), before -> struct({advanced}))))"
     )
-    known, weight, *sums = (f"(at_stop.{name} - at_start.{name})" for name in terms)
+    known, weight, votes, *sums = (f"(at_stop.{name} - at_start.{name})" for name in terms)
     size_table = ", ".join(f"struct({size} as size, {lightest}L as lightest)" for size, lightest in sizes.items())
     return (
         passages.select("passage", "sizes", shingles.alias("shingles"))
@@ -273,7 +296,7 @@ def _fingerprinted_windows(passages: DataFrame, sizes: dict[int, int], similarit
         .selectExpr("*", "sums[start] as at_start", "sums[start + length] as at_stop")
         .where(F.expr(f"2 * {known} / ({weight} + lightest)") >= similarity)
         .selectExpr("passage", "start", "size", "length", "at_start", "at_stop", f"{weight} as weight")
-        .withColumn("fingerprint", F.expr(lanes.fingerprint(sums, "weight")))
+        .withColumn("fingerprint", F.expr(lanes.fingerprint(sums, votes)))
         .drop("at_start", "at_stop")
     )
 
@@ -284,6 +307,10 @@ def _best_windows(matches: DataFrame, owner: str) -> DataFrame:
     return matches.groupBy(owner, "item_id").agg(best).select(owner, "item_id", "best.*").drop("earliness")
 
 
+def _vote(weight: Column) -> Column:
+    return F.array(*map(F.lit, VOTES))[weight - 1]
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 

@@ -44,7 +44,7 @@ def best_similarities(rows, benchmark):
                 yield (doc_id, item_id), max(2 * weight(one & item) / (weight(one) + weight(item)) for one in windows)
 
 
-@pytest.mark.parametrize("blocks", [HammingBlocks(), HammingBlocks(4, 1), HammingBlocks(7, 0)])
+@pytest.mark.parametrize("blocks", [HammingBlocks(), HammingBlocks(4, 1), HammingBlocks(7, 0), HammingBlocks(9, 2)])
 def test_blocks_find_exactly_the_fingerprints_within_the_radius(spark, blocks):
     chance = random.Random(18)
     indexed = [(item, item % 2, chance.getrandbits(64)) for item in range(20)]
@@ -92,7 +92,7 @@ def test_matches_agree_with_a_comparison_of_all_windows(spark):
     best = dict(best_similarities(rows, benchmark))
     found = grouped(benchmark_matches(documents(spark, rows), items(spark, benchmark)), "doc_id", "item_id")
     assert {pair for pair, similarity in best.items() if similarity >= 0.9} <= found.keys()
-    assert len(found) >= 0.9 * sum(similarity >= 0.8 for similarity in best.values()) > 50
+    assert len(found) == sum(similarity >= 0.8 for similarity in best.values()) > 50
     for (doc_id, item_id), (match,) in found.items():
         assert 0.8 <= match["similarity"] <= best[doc_id, item_id] + 1e-12
         if best[doc_id, item_id] == 1:
@@ -100,6 +100,16 @@ def test_matches_agree_with_a_comparison_of_all_windows(spark):
             assert Counter(window) == Counter(shingles(benchmark[item_id][1]))
 
 
+def test_quotes_that_just_reach_the_similarity_are_all_found(spark):
+    chance = random.Random(22)
+    template = prose(chance, 64)
+    # The template's shingles are the lightest, and the edit falls among the heaviest.
+    benchmark = [(no, f"{template} {prose(chance, 11)}" if no % 3 == 0 else prose(chance, 29)) for no in range(150)]
+    rows = [(no, " ".join([*text.split()[:-6], "changed", *text.split()[-5:]])) for no, text in benchmark]
+    found = records(benchmark_matches(documents(spark, rows), items(spark, benchmark)).where("doc_id = item_id"))
+    assert len(found) == 150 and all(0.8 <= match["similarity"] < 0.82 for match in found)
+
+
 def test_odd_rows_and_odd_items(spark):
     rows = odd_rows()
     long_item = " ".join(dict(rows)[7].split()[-500:])
