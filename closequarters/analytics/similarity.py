@@ -6,9 +6,9 @@ Comparing all voyages that share a cell would be quadratic in every lane. Instea
 2. Routes are sorted by each of many MinHash signatures (an LSH forest; Bawa, Condie and Ganesan, 2005).
    The more alike two routes are, the longer the start that their signatures tend to share.
 3. In each order, a route's neighbors are the nearest routes of other vessels on either side. It is compared
-   exactly with the few neighbors whose signatures agree most with its own.
+   exactly with all of them.
 
-A route thus has a fixed number of partners, however busy its lane. The match named is nearly always within
+A route thus has a bounded number of partners, however busy its lane. The match named is nearly always within
 0.1 of the best possible one, where that reaches 0.6.
 """
 
@@ -22,7 +22,8 @@ from closequarters.sources.workspace import stage
 
 SIGNATURES = 12
 HASHES_PER_SIGNATURE = 16
-PARTNERS = 4
+# One neighbor on either side in each order.
+PARTNERS = 2 * SIGNATURES
 
 
 def similar_voyages(voyage_points: DataFrame, least_cells: int = 5) -> DataFrame:
@@ -52,7 +53,7 @@ def routes_of(voyages: DataFrame) -> DataFrame:
 
 
 def likely_partners(routes: DataFrame) -> DataFrame:
-    """Up to ``PARTNERS`` others for each route that only one vessel sailed. Each shares a cell with it."""
+    """All neighbors, at most ``PARTNERS``, of each route that only one vessel sailed. Each shares a cell with it."""
     minima = (f"min(xxhash64(signature, {seed}, col))" for seed in range(HASHES_PER_SIGNATURE))
     signed = (
         routes.selectExpr("*", f"explode(sequence(1, {SIGNATURES})) as signature")
@@ -64,18 +65,13 @@ def likely_partners(routes: DataFrame) -> DataFrame:
     for side, direction in (("before", F.asc), ("after", F.desc)):
         in_order = Window.partitionBy("signature", "first_hash").orderBy(direction("hashes"), direction("route"))
         same_owner = F.lag("owner").over(in_order) == F.col("owner")
-        adjacent = F.lag(F.struct("route", "hashes")).over(in_order)
+        adjacent = F.lag("route").over(in_order)
         signed = signed.withColumn(side, F.when(same_owner, None).otherwise(adjacent))
         signed = signed.withColumn(side, F.last(side, ignorenulls=True).over(in_order))
-    most_agreeing = Window.partitionBy("route").orderBy(F.desc("agreement"), "route_other")
     return (
         signed.where("owner is not null")
-        .selectExpr("route", "hashes", "explode(array_compact(array(before, after))) as other")
-        .groupBy("route", F.col("other.route").alias("route_other"))
-        .agg(F.expr("sum(size(array_intersect(hashes, other.hashes))) as agreement"))
-        .withColumn("rank", F.row_number().over(most_agreeing))
-        .where(F.col("rank") <= PARTNERS)
-        .select("route", "route_other")
+        .selectExpr("route", "explode(array_compact(array(before, after))) as route_other")
+        .distinct()
     )
 
 

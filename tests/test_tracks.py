@@ -8,7 +8,7 @@ import pytest
 
 from closequarters.analytics.approach import interpolated_closest_approaches
 from closequarters.analytics.lanes import CELLS_PER_TILE, SPACING_CELLS, spaced_out
-from closequarters.analytics.similarity import PARTNERS, likely_partners
+from closequarters.analytics.similarity import HASHES_PER_SIGNATURE, PARTNERS, SIGNATURES, likely_partners
 from closequarters.analytics.voyages import voyage_points
 from closequarters.operators.cleaning import clean_points
 from closequarters.operators.simplify import simplify_voyages
@@ -116,6 +116,24 @@ def test_a_route_has_few_partners_however_busy_its_lane(spark):
     assert len(partners) == 3000 and max(partners) <= PARTNERS
 
 
+def test_a_route_is_compared_with_its_neighbors_in_every_order(spark):
+    routes = spark.range(200).selectExpr(
+        "named_struct('mmsi', id, 'start_time', id) as route",
+        "filter(sequence(1L, 40L), cell -> pmod(hash(id, cell), 5) > 0) as cells",
+    )
+    least = "array_min(transform(cells, cell -> xxhash64(signature, seed, cell)))"
+    hashes = f"transform(sequence(0, {HASHES_PER_SIGNATURE - 1}), seed -> {least})"
+    signed = routes.selectExpr(f"transform(sequence(1, {SIGNATURES}), signature -> {hashes})", "route.mmsi").collect()
+    neighbors = set()
+    for signature in range(SIGNATURES):
+        order = sorted((signatures[signature], mmsi) for signatures, mmsi in signed)
+        for (own, one), (its, other) in zip(order, order[1:]):
+            if own[0] == its[0]:
+                neighbors |= {(one, other), (other, one)}
+    pairs = likely_partners(routes.withColumn("spare", routes.route)).select("route.mmsi", "route_other.mmsi")
+    assert sorted(map(tuple, pairs.collect())) == sorted(neighbors)
+
+
 def test_two_crossing_routes_become_four_lanes_and_a_junction(spark, tmp_path):
     chance, reports = random.Random(11), []
     for no in range(40):
