@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.llm.batches import Columns, contents, map_slices, number_per_text, run_bounds
-from closequarters.llm.documents import most_frequent
+from closequarters.llm.batches import SLICE_BYTES, Columns, contents, map_slices, number_per_text, run_bounds
+from closequarters.llm.documents import text_bytes
 from closequarters.llm.logistic import fit_logistic
 from closequarters.sources.workspace import stage
 
@@ -64,17 +64,17 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], blocking_chance: float =
     ruled = parts.withColumn("fit", _longest_fit(rules))
     examples = ruled.where(F.col("fit").isNotNull()).select("url", (F.col("fit.verdict") == BLOCK).alias("rejected"))
     guess = F.when(F.col("block_probability") > blocking_chance, BLOCK).otherwise(ALLOW)
-    return ruled.withColumn("block_probability", UrlModel.fit(examples).rejection_chance("url")).select(
+    return UrlModel.fit(examples).with_rejection_chance(ruled, "block_probability").select(
         "page_id", "host", "path", "fit.rule", F.coalesce("fit.verdict", guess).alias("verdict"), "block_probability"
     )
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The two character models, and the line that turns their ratio into log-odds."""
+    """The counts of all grams of the two character models, and the line that turns their ratio into log-odds."""
 
-    accepted: "CharacterModel"
-    rejected: "CharacterModel"
+    counts: DataFrame
+    fits_memory: bool
     slope: float = 0.0
     intercept: float = -np.inf
 
@@ -82,28 +82,42 @@ class UrlModel:
     def fit(cls, examples: DataFrame, most_grams: int = 1 << 20) -> "UrlModel":
         """From all rows of ``url`` and ``rejected``: four fifths are counted, and the others calibrate.
 
-        Both models keep the same ``most_grams`` most frequent grams, and fall back on shorter ones for the rest.
+        Every gram counts. If there are more than ``most_grams``, they stay in a table and are joined to the URLs.
         If the fifth lacks either verdict, all rows calibrate.
         """
         urls = examples.select(F.coalesce("url", F.lit("")).alias("text"), "rejected").dropna()
         calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
         counted = map_slices(urls.where(~calibrates), _gram_counts, "gram bigint, seen bigint, rejected bigint")
         totals = stage(counted.groupBy("gram").agg(F.sum("seen").alias("seen"), F.sum("rejected").alias("rejected")))
-        kept = most_frequent(totals, F.col("seen"), most_grams).toArrow().sort_by("gram")
-        grams, seen, rejected = (column.to_numpy() for column in kept.columns)
-        model = cls(CharacterModel(grams, seen - rejected), CharacterModel(grams, rejected))
+        model = cls(totals, totals.count() <= most_grams)
         return model._calibrated(urls.where(calibrates)) or model._calibrated(urls) or model
 
     def ratio(self, url: Column | str) -> Column:
         """How much likelier a URL is among the rejected than among the accepted, in nats per character."""
-        return number_per_text(partial(_ratios, self.accepted, self.rejected), url)
+        return number_per_text(partial(_ratios, *_character_models(self.counts.toArrow())), url)
 
     def rejection_chance(self, url: Column | str) -> Column:
-        return 1 / (1 + F.exp(-self.ratio(url) * self.slope - self.intercept))
+        """Like ``ratio``, this holds all grams in memory. ``with_rejection_chance`` suits models of any size."""
+        return self._chance(self.ratio(url))
+
+    def with_rejection_chance(self, pages: DataFrame, name: str) -> DataFrame:
+        """The rows of ``pages``, with the chance for their ``url`` in a new column."""
+        return self._with_ratio(pages, "url", name).withColumn(name, self._chance(F.col(name)))
+
+    def _chance(self, ratio: Column) -> Column:
+        return 1 / (1 + F.exp(-ratio * self.slope - self.intercept))
+
+    def _with_ratio(self, rows: DataFrame, url: str, name: str) -> DataFrame:
+        if self.fits_memory:
+            return rows.withColumn(name, self.ratio(url))
+        boxed = rows.select(F.coalesce(url, F.lit("")).alias("text"), F.struct("*").alias("row"))
+        ratios = stage(_joined_ratios(boxed.select("text").distinct(), self.counts))
+        return boxed.join(ratios, "text").select("row.*", F.col("ratio").alias(name))
 
     def _calibrated(self, urls: DataFrame) -> "UrlModel | None":
         """Platt's scaling, on a histogram. Ratios are bounded, and so is the number of its bins."""
-        bins = urls.groupBy(F.round(self.ratio("text") / RATIO_STEP).alias("bin"), "rejected").count()
+        rated = self._with_ratio(urls, "text", "ratio")
+        bins = rated.groupBy(F.round(F.col("ratio") / RATIO_STEP).alias("bin"), "rejected").count()
         steps, rejected, counts = np.array(sorted(bins.collect()), float).reshape(-1, 3).T
         blocked, allowed = counts @ rejected, counts @ (1 - rejected)
         if not (blocked and allowed):
@@ -153,6 +167,39 @@ def _ratios(accepted: CharacterModel, rejected: CharacterModel, urls: pa.Array)
     return np.add.reduceat(difference, bounds[:-1]) / np.diff(bounds)
 
 
+def _character_models(counts: pa.Table) -> tuple[CharacterModel, CharacterModel]:
+    """The models of the accepted and of the rejected URLs."""
+    ordered = counts.sort_by("gram")
+    grams, seen, rejected = (ordered[name].to_numpy() for name in ("gram", "seen", "rejected"))
+    return CharacterModel(grams, seen - rejected), CharacterModel(grams, rejected)
+
+
+def _joined_ratios(urls: DataFrame, counts: DataFrame) -> DataFrame:
+    """The ``ratio`` of each distinct ``text``. A bucket of URLs gets every gram of the contexts that it has."""
+    urls = stage(urls)
+    buckets = text_bytes(urls) // SLICE_BYTES + 1
+
+    def bucketed() -> DataFrame:
+        return urls.select(F.pmod(F.xxhash64("text"), F.lit(buckets)).alias("bucket"), "text")
+
+    def rate(own: pa.Table, grams: pa.Table) -> pa.Table:
+        texts = own["text"].combine_chunks()
+        return pa.table({"text": texts, "ratio": _ratios(*_character_models(grams), texts)})
+
+    together = bucketed().repartition("bucket").sortWithinPartitions("bucket")
+    needed = map_slices(together, _bucket_contexts, "bucket bigint, context bigint").distinct()
+    grams = needed.join(counts.withColumn("context", F.shiftright("gram", 8)), "context").drop("context")
+    return bucketed().groupBy("bucket").cogroup(grams.groupBy("bucket")).applyInArrow(rate, "text string, ratio double")
+
+
+def _bucket_contexts(rows: pa.RecordBatch) -> Columns:
+    grams, bounds = character_grams(rows["text"])
+    buckets = rows["bucket"].to_numpy()
+    runs = run_bounds(buckets)
+    contexts = [pd.unique(part.reshape(-1)) for part in np.split(grams >> 8, bounds[runs[1:-1]], axis=1)]
+    return np.repeat(buckets[runs[:-1]], list(map(len, contexts))), np.concatenate(contexts)
+
+
 def _gram_counts(rows: pa.RecordBatch) -> Columns:
     grams, bounds = character_grams(rows["text"])
     rejected = np.repeat(rows["rejected"].to_numpy(zero_copy_only=False), np.diff(bounds))

@@ -67,6 +67,20 @@ def test_probabilities_are_calibrated_also_when_grams_are_pruned(spark):
     assert predicted == pytest.approx(observed, abs=0.05) and observed[1] > observed[0] + 0.35
 
 
+def test_grams_beyond_the_memory_limit_change_no_probability(spark, monkeypatch):
+    chance = random.Random(23)
+    rows = [(made_up_url(chance, "x.test", no % 2), chance.random() < (0.1, 0.7)[no % 2]) for no in range(600)]
+    seen = frame(spark, rows[:500], "url string, rejected boolean")
+    unseen = pages(spark, enumerate([*(url for url, _ in rows[400:]), rows[400][0], "", None]))
+    whole, joined = UrlModel.fit(seen), UrlModel.fit(seen, most_grams=50)
+    assert (joined.slope, joined.intercept) == pytest.approx((whole.slope, whole.intercept))
+
+    monkeypatch.setattr("closequarters.llm.urls.SLICE_BYTES", 1000)
+    expected = dict(unseen.select("page_id", whole.rejection_chance("url")).collect())
+    found = joined.with_rejection_chance(unseen, "chance").select("page_id", "chance").collect()
+    assert len(found) == len(expected) and dict(found) == pytest.approx(expected, abs=1e-12)
+
+
 def test_the_next_character_has_probabilities_that_add_up_to_one():
     grams, _ = character_grams(pa.array(["http://abc.test/abd", "http://abc.test/x", None]))
     model = CharacterModel(*np.unique(grams, return_counts=True))
