@@ -52,12 +52,17 @@ def test_odd_rows_get_low_scores_and_the_end_of_a_long_text_counts(spark, model)
 def test_copies_of_a_long_toxic_text_count_once_even_as_a_third_of_the_rows(spark, edits):
     chance = random.Random(16)
     harmless = rare_words(chance, 2500)
-    long = f"{harmless} {insulting(chance, 300)}"
+    long = f"{harmless} blorx!"
     copies = [(no, edited(chance, long, edits)) for no in range(1000, 1400)]
     toxic = [(no, insulting(chance, 100)) for no in range(50)] + copies[::2]
-    fitted = ToxicityModel.fit(documents(spark, toxic), documents(spark, mixture(chance, 800) + copies), 500 / 1200)
+    corpus = mixture(chance, 800) + copies
+    fitted = ToxicityModel.fit(documents(spark, toxic), documents(spark, corpus), 500 / 1200)
+    once = ToxicityModel.fit(documents(spark, toxic[:51]), documents(spark, corpus[:801]), 101 / 801)
     unseen = documents(spark, [*mixture(chance, 400), (-1, harmless)])
-    assert column(unseen.where(fitted.score() >= 0.7), "doc_id") == list(range(0, 400, 8))
+    scores = unseen.select("doc_id", fitted.score(), once.score()).collect()
+    assert all(score == pytest.approx(expected, abs=0.02 if edits else 1e-4) for _, score, expected in scores)
+    ranked = [doc_id for doc_id, *_ in sorted(scores, key=lambda row: -row[1])]
+    assert sorted(ranked[:50]) == list(range(0, 400, 8))
 
 
 def test_every_proven_cue_is_kept_however_many_there_are(spark):
