@@ -1,16 +1,21 @@
 """Counted clean points on the map grid: how dense the traffic is, and how crowded minute by minute."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import time_bucket
 from closequarters.functions.geo import MAP_CELL_DEGREES, has_course, map_cell
 from closequarters.operators.pairs import with_suffix
+from closequarters.sources.workspace import stage
 
 MAP_KEYS = ("time_bucket", "lat_cell", "lon_cell")
 BLOCK_KEYS = ("time_block", "lat_block", "lon_block")
 QUADRANTS = ("ne", "se", "sw", "nw")
 KEYS_PER_BLOCK = 6
+# An occupied key adds to at most 27 sums, which its task holds in memory.
+OCCUPIED_KEYS_PER_TASK = 40_000
 
 
 def with_map_keys(
@@ -37,8 +42,8 @@ def surrounding_traffic(points: DataFrame) -> DataFrame:
 
     Occupied keys are shuffled to the few blocks that they touch, and spread over their surroundings there.
     """
-    occupied = with_map_keys(points).groupBy(*MAP_KEYS).agg(F.sum("copies").alias("points"))
-    spread = with_near_blocks(occupied).repartition(*BLOCK_KEYS)
+    occupied = stage(with_map_keys(points).groupBy(*MAP_KEYS).agg(F.sum("copies").alias("points")))
+    spread = with_near_blocks(occupied).repartition(_block_tasks(occupied), *BLOCK_KEYS)
     for key, block in zip(MAP_KEYS, BLOCK_KEYS):
         first = F.greatest(F.col(key) - 1, F.col(block) * KEYS_PER_BLOCK)
         last = F.least(F.col(key) + 1, (F.col(block) + 1) * KEYS_PER_BLOCK - 1)
@@ -86,3 +91,12 @@ def traffic_density(points: DataFrame) -> DataFrame:
         )
         .fillna("all", "direction")
     )
+
+
+def _block_tasks(occupied: DataFrame) -> int:
+    """How many tasks share the blocks of staged keys, so that more traffic means more tasks and not larger ones.
+
+    Adaptive execution would judge the blocks by their bytes, before the keys are spread over their surroundings.
+    """
+    cores = occupied.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(occupied.count() / OCCUPIED_KEYS_PER_TASK), cores)
