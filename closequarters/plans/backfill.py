@@ -21,6 +21,8 @@ from closequarters.study import DEFAULT_STUDY, Study
 _log = logging.getLogger(__name__)
 
 _DAY_AND_PAIR = ["event_day", *PAIR]
+# Vessel ids are hashed into so many groups, which bounds a list of them that every task gets.
+VESSEL_GROUPS = 2**20
 
 
 class PairResults:
@@ -28,7 +30,8 @@ class PairResults:
 
     Beside the results, the folder keeps the archive's positions in the area and the clean points that
     the results rest on. A backfill therefore never reads the raw archive. It cleans again only the
-    vessels with a new report, and searches again only the days on which a clean point changed.
+    vessels with a new report and the few that share their ``VESSEL_GROUPS``, whose points come out as
+    they were. It searches again only the days on which a clean point changed.
     """
 
     SCHEMA = "event_day date, mmsi_a bigint, mmsi_b bigint, candidates bigint, distance_nm double"
@@ -60,8 +63,12 @@ class PairResults:
         missed = stage(offered.distinct().join(archived, list(POSITION), "left_anti"))
         self._added.replace(self._added.read().unionByName(missed).distinct())
 
+        group = F.pmod(F.xxhash64("mmsi"), F.lit(VESSEL_GROUPS))
+        affected = stage(missed.select(group.alias("vessel_group")).distinct())
+
         def of_affected_vessels(rows: DataFrame) -> DataFrame:
-            return rows.join(missed.select("mmsi").distinct(), "mmsi", "left_semi")
+            # A join that shuffles would have one task sort and add up all the positions of a busy id.
+            return rows.join(F.broadcast(affected), group == F.col("vessel_group"), "left_semi")
 
         added = self._added.read().groupBy(*POSITION).agg(F.count("*").alias("copies"))
         new_points = self._cleaned(of_affected_vessels(archived.unionByName(added)))

@@ -2,8 +2,13 @@
 
 import re
 from collections import Counter
+from threading import Lock
 
+import pytest
 from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+from closequarters.sources import workspace
 
 
 def shuffled_rows(execution: JavaObject) -> Counter[str]:
@@ -21,3 +26,17 @@ def shuffled_rows(execution: JavaObject) -> Counter[str]:
         else:
             waiting += map(node.children().apply, range(node.children().size()))
     return rows
+
+
+def watch_staging(monkeypatch: pytest.MonkeyPatch) -> Counter[str]:
+    """A running total of the ``shuffled_rows`` of every result that is staged from now on."""
+    rows, store, lock = Counter(), workspace._store, Lock()
+
+    def measured(frame: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
+        frame.collect()
+        with lock:
+            rows.update(shuffled_rows(frame._jdf.queryExecution()))
+        return store(frame, folder, reader)
+
+    monkeypatch.setattr(workspace, "_store", measured)
+    return rows

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from closequarters.functions.clock import utc_day
 from closequarters.operators.filters import valid_positions
+from closequarters.plans import backfill
 from closequarters.plans.backfill import PairResults
 from closequarters.plans.directory import VesselDirectory
 from closequarters.plans.increments import DailyEncounters
@@ -18,6 +19,7 @@ from closequarters.sources.workspace import new_folder, stage
 from tests.comparison import assert_same_rows, column, defined
 from tests.fleet import ALDER, BIRCH, CEDAR, DAMSON, DAY, frame, message, place, report, typed, typed_messages
 from tests.interruption import stopped_before_publishing
+from tests.metrics import watch_staging
 
 EVE, CHRISTMAS = date(2021, 12, 24), date(2021, 12, 25)
 
@@ -120,3 +122,19 @@ def test_a_backfill_adds_withdraws_and_revises_also_after_a_stop(spark, tmp_path
     assert {(row.event_day.day, row.mmsi_b, row.candidates) for row in results.read().collect()} == {
         (22, BIRCH, 1), (27, DAMSON, 2), (28, BIRCH, 1),
     }
+
+
+@pytest.mark.parametrize("groups", [1, 1000])
+def test_a_backfill_never_gathers_a_busy_vessel_in_one_task(spark, tmp_path, configure, monkeypatch, groups):
+    # As on a large archive, the planner finds no table small enough to broadcast.
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(backfill, "VESSEL_GROUPS", groups, raising=False)
+    busy = [report(ALDER, 40 * no) for no in range(900)]
+    results = PairResults(spark, str(tmp_path))
+    results.build(typed(spark, [*busy, report(BIRCH, -50, place(0.1)), report(CEDAR, 4000, place(0.1))]))
+
+    shuffled = watch_staging(monkeypatch)
+    changes = results.backfill(typed_messages(spark, [message(1, report(ALDER, -40), 0)]))
+    assert changes.select("mmsi_b", "old_candidates", "new_candidates").collect() == [(BIRCH, 1, 2)]
+    assert sorted(results.read().select("mmsi_b", "candidates").collect()) == [(BIRCH, 2), (CEDAR, 3)]
+    assert sum(rows for keys, rows in shuffled.items() if "time" not in keys and "cell" not in keys) < len(busy) / 10
