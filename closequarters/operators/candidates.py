@@ -7,7 +7,9 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closequarters.functions.clock import LONGEST_SECONDS, time_bucket
 from closequarters.functions.geo import MARGIN_NM, METERS_PER_NM, distance_key
+from closequarters.operators.cleaning import fixes_only
 from closequarters.operators.copies import expand_copies, most_copies
 from closequarters.operators.proximity import close_pairs, density
 from closequarters.sources.workspace import stage
@@ -33,6 +35,7 @@ _TIE_BREAKS = (
     "name_a", "name_b", "sog_a", "sog_b", "cog_a", "cog_b", "length_m_a", "length_m_b",
 )
 PILOT_SHARE = 0.1
+SHORTEST_PERIOD_SECONDS = 60
 
 
 def find_candidates(points: DataFrame, study: Study = DEFAULT_STUDY, fullest_cell: float = math.inf) -> DataFrame:
@@ -132,3 +135,29 @@ def top_candidates(points: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame
             radius_nm = min(last.distance_nm + MARGIN_NM, study.max_candidate_distance_nm)
             study = replace(study, max_candidate_distance_nm=radius_nm)
     return stage(rank_closest(find_candidates(points, study, fullest_cell), study.list_length))
+
+
+def tally_candidates(points: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Per short ``period``, the number of ``candidates`` whose earlier report is in it, and their least distance."""
+    return (
+        find_candidates(fixes_only(points), study)
+        .groupBy(_period(F.least("time_a", "time_b"), study).alias("period"))
+        .agg(F.sum("copies").alias("candidates"), F.min("distance_nm").alias("distance_nm"))
+    )
+
+
+def contending_points(points: DataFrame, tally: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """A part of the points that has the same ``top_candidates`` as all of them, going by their staged tally.
+
+    Each period has a candidate at its least distance. So as many periods as the list is long can fill it,
+    and a period whose least distance is greater than all of theirs has no candidate on the list.
+    """
+    closest = tally.orderBy("distance_nm").limit(study.list_length)
+    radius_nm = (closest.agg(F.max("distance_nm")).first()[0] or 0.0) + MARGIN_NM
+    periods = tally.where(F.col("distance_nm") <= radius_nm).selectExpr("explode(array(period, period + 1)) as period")
+    return points.join(stage(periods), _period("event_time", study) == F.col("period"), "left_semi")
+
+
+def _period(time: Column | str, study: Study) -> Column:
+    """Periods are so long that a candidate's later report is in that of the earlier one, or in the next."""
+    return time_bucket(time, min(max(study.max_time_delta_seconds, SHORTEST_PERIOD_SECONDS), LONGEST_SECONDS))

@@ -114,10 +114,17 @@ def jump_gate(steps: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
 
 
 def moving_steps(
-    reports: DataFrame, study: Study = DEFAULT_STUDY, through: str = EVERY_COLUMN
+    reports: DataFrame, study: Study = DEFAULT_STUDY, through: str = EVERY_COLUMN, counted: bool = False
 ) -> DataFrame:
-    """The ``track_steps`` of those typed reports that show a vessel under way in the area."""
-    return track_steps(counted_reports(moving_positions(reports, study), through))
+    """The ``track_steps`` of those typed reports that show a vessel under way in the area.
+
+    Reports that are ``counted`` already, by ``collapse_copies``, are spared the shuffle that counts them.
+    """
+    moving = moving_positions(reports, study)
+    if not counted:
+        return track_steps(counted_reports(moving, through))
+    # The later columns may be all that tells two counted rows apart, so they stay until the rows are in order.
+    return track_steps(moving).drop(*TRACK_ORDER[len(track_columns(through)) :])
 
 
 def moving_steps_in_blocks(reports: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -132,10 +139,10 @@ def moving_steps_in_blocks(reports: DataFrame, study: Study = DEFAULT_STUDY) ->
 
 
 def clean_points(
-    reports: DataFrame, study: Study = DEFAULT_STUDY, through: str = EVERY_COLUMN
+    reports: DataFrame, study: Study = DEFAULT_STUDY, through: str = EVERY_COLUMN, counted: bool = False
 ) -> DataFrame:
     """Typed reports that are valid, in the area, moving and free of jumps, as counted rows."""
-    return jump_gate(moving_steps(reports, study, through), study)
+    return jump_gate(moving_steps(reports, study, through, counted), study)
 
 
 def fixes_only(points: DataFrame) -> DataFrame:

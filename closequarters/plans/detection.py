@@ -9,7 +9,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.operators.candidates import CANDIDATE_COLUMNS, CANDIDATE_DETAIL, top_candidates, with_contact_columns
+from closequarters.operators.candidates import (
+    CANDIDATE_COLUMNS,
+    CANDIDATE_DETAIL,
+    contending_points,
+    tally_candidates,
+    top_candidates,
+    with_contact_columns,
+)
 from closequarters.operators.cleaning import clean_points, track_columns
 from closequarters.operators.copies import expand_copies, most_copies
 from closequarters.operators.maps import encounter_maps
@@ -35,6 +42,19 @@ class Detection:
         points = stage(clean_points(reports, study, CANDIDATE_DETAIL))
         return cls(study, points, top_candidates(points, study).select("encounter_rank", *CANDIDATE_COLUMNS))
 
+    @classmethod
+    def run_and_count(cls, counted: DataFrame, study: Study = DEFAULT_STUDY) -> tuple[Detection, DataFrame]:
+        """The same for counted reports, and one row with the number of all ``candidates_found``.
+
+        The search that counts needs only times and places. It also tells when the closest candidates occur,
+        so only the points of those times are shuffled with their details.
+        """
+        points = stage(clean_points(counted, study, CANDIDATE_DETAIL, counted=True))
+        tally = stage(tally_candidates(points, study))
+        top = top_candidates(stage(contending_points(points, tally, study)), study)
+        found = tally.selectExpr("coalesce(sum(candidates), 0) as candidates_found")
+        return cls(study, points, top.select("encounter_rank", *CANDIDATE_COLUMNS)), found
+
     def closest(self) -> DataFrame:
         """The closest candidate; no row if there is none."""
         return self.top.where("encounter_rank = 1")

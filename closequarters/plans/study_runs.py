@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.functions.geo import wrapped_degrees
-from closequarters.operators.candidates import CANDIDATE_DETAIL, find_candidates
+from closequarters.operators.candidates import CANDIDATE_DETAIL
 from closequarters.operators.cleaning import track_columns
+from closequarters.operators.copies import collapse_copies
 from closequarters.operators.filters import in_area_box, is_under_way, is_valid
 from closequarters.plans.concurrency import run_concurrently
 from closequarters.plans.detection import Detection
@@ -69,27 +70,28 @@ def load_study_runs(table: DataFrame) -> list[StudyRun]:
 def run_studies(reports: DataFrame, runs: list[StudyRun], output_dir: str) -> DataFrame:
     """Replace each run's outputs in ``run-<id>`` under ``output_dir``, and return one summary per run.
 
-    The reports are scanned once, for the rows that any run could use. Each run then cleans those anew,
-    because a report's predecessor depends on the run's own filters.
+    The reports are scanned once, for the rows that any run could use, and their copies are counted once.
+    Each run then cleans those anew, because a report's predecessor depends on the run's own filters.
     """
     no_results = empty_frame(reports.sparkSession, RESULT_SCHEMA)
     if not runs:
         return no_results
     usable = reduce(or_, (is_valid(run.study) & is_under_way(run.study) & in_area_box(run.study) for run in runs))
-    with staged(reports.where(usable).select("mmsi", *track_columns(CANDIDATE_DETAIL), "nav_status")) as shared:
+    counted = collapse_copies(reports.where(usable).select("mmsi", *track_columns(CANDIDATE_DETAIL), "nav_status"))
+    with staged(counted) as shared:
         results = run_concurrently(reports.sparkSession, [partial(_run, shared, run, output_dir) for run in runs])
     return reduce(DataFrame.unionByName, results, no_results)
 
 
-def _run(reports: DataFrame, run: StudyRun, output_dir: str) -> DataFrame:
+def _run(counted: DataFrame, run: StudyRun, output_dir: str) -> DataFrame:
     folder = f"{output_dir}/run-{run.run_id}"
-    detection = Detection.run(reports, run.study)
+    detection, candidates_found = Detection.run_and_count(counted, run.study)
     detection.write_candidates(folder)
     tracks = detection.write_tracks(folder)
     summary = detection.write_summary(
         folder,
         {"run_id": run.run_id, "run_name": run.run_name, **({"problem": run.problem} if run.problem else {})},
-        find_candidates(detection.points, run.study).selectExpr("coalesce(sum(copies), 0) as candidates_found"),
+        candidates_found,
         tracks.selectExpr("count(*) as track_points"),
     )
     return summary.withColumn("run_id", F.lit(run.run_id))

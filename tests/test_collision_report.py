@@ -10,7 +10,8 @@ import pytest
 
 from closequarters.cli import main
 from closequarters.operators.candidates import CANDIDATE_COLUMNS
-from closequarters.plans.study_runs import load_study_runs, run_studies
+from closequarters.operators.proximity import close_pairs
+from closequarters.plans.study_runs import StudyRun, load_study_runs, run_studies
 from closequarters.queries import detection
 from closequarters.queries.catalog import QUERIES
 from closequarters.queries.inputs import archive
@@ -19,7 +20,8 @@ from closequarters.sources.sinks import write_csv
 from closequarters.study import Study
 from tests import brute_force
 from tests.comparison import assert_same_rows, column, defined, grouped, records
-from tests.fleet import ALDER, BIRCH, CEDAR, csv_lines, place, report, sail, write_lines, write_tables
+from tests.fleet import ALDER, BIRCH, CEDAR, csv_lines, place, report, sail, typed, write_lines, write_tables
+from tests.metrics import watch_staging
 
 
 def written(folder: Path, pattern: str) -> list[str]:
@@ -189,3 +191,34 @@ def test_runs_without_limits_or_without_sense_keep_their_rows_and_disturb_no_oth
     found = detection.study_run_reports(spark, write_tables(tmp_path, ais_reports=reports, study_runs=runs))
     counts = found.select("run_id", "mmsi_a", "clean_points_processed", "candidates_found", "track_points")
     assert sorted(counts.collect()) == [(1, ALDER, 3, 1, 2), (2, ALDER, 4, 4, 4), (3, None, 0, 0, 0)]
+
+
+def test_study_runs_share_one_shuffle_that_counts_copies(spark, tmp_path, monkeypatch):
+    reports = [report(ALDER, 120 * no) for no in range(200)]
+    reports += [report(BIRCH, 120 * no, place(0.02 + no / 1000)) for no in range(200)]
+    runs = [StudyRun(length, "short list", Study(top_candidates=length)) for length in (1, 2)]
+    shuffled = watch_staging(monkeypatch)
+    found = run_studies(typed(spark, reports), runs, str(tmp_path))
+    assert sorted(found.select("candidate_pairs_reported", "candidates_found").collect()) == [(1, 200), (2, 200)]
+    assert sum(rows for keys, rows in shuffled.items() if "sog" in keys) == len(reports)
+
+
+def test_a_study_run_searches_with_details_only_around_its_closest_candidates(spark, tmp_path, monkeypatch):
+    reports = [report(ALDER, 120 * no) for no in range(200)]
+    reports += [report(BIRCH, 120 * no, place(0.02 + no / 1000)) for no in range(200)]
+    searches = []
+
+    def watched(points, *limits, **sizes):
+        searches.append((points.count(), "name" in points.columns))
+        return close_pairs(points, *limits, **sizes)
+
+    monkeypatch.setattr("closequarters.operators.candidates.close_pairs", watched)
+    run_studies(typed(spark, reports), [StudyRun(1, "short list", Study(top_candidates=3))], str(tmp_path))
+    assert searches == [(400, False), (6, True)]
+
+
+def test_a_study_run_gates_reports_that_differ_only_in_status_as_repeats(spark, tmp_path):
+    # Of the two reports after the short gap, the first is dropped and its repeat is kept.
+    reports = [report(ALDER, -10), report(ALDER, 0), report(ALDER, 0, nav_status="Fishing"), report(BIRCH, 0)]
+    found = run_studies(typed(spark, reports), [StudyRun(1, "defaults", Study())], str(tmp_path))
+    assert found.select("clean_points_processed", "candidates_found").collect() == [(3, 2)]

@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from closequarters.operators import grid, proximity
-from closequarters.operators.candidates import CANDIDATE_COLUMNS, find_candidates, rank_closest, top_candidates
+from closequarters.operators.candidates import (
+    CANDIDATE_COLUMNS,
+    contending_points,
+    find_candidates,
+    rank_closest,
+    tally_candidates,
+    top_candidates,
+)
 from closequarters.operators.cleaning import FIX_SCHEMA, clean_points
 from closequarters.operators.nearest import nearest_vessels
 from closequarters.operators.proximity import close_pairs
@@ -117,6 +124,18 @@ def test_a_pilot_never_changes_the_top_list(spark, monkeypatch, length):
     assert_same_rows(top_candidates(points, study), rank_closest(find_candidates(points, study), length))
 
 
+@pytest.mark.parametrize(("length", "max_seconds"), [(0, 60), (3, 60), (25, 200), (2000, 60)])
+def test_a_tally_counts_every_candidate_and_keeps_the_points_of_the_top_list(spark, length, max_seconds):
+    # Rounded coordinates make the least distances of many periods tie.
+    rows = [one | {"lat": round(one["lat"], 3), "lon": round(one["lon"], 3)} for one in cloud(600, 0.2, 9000)]
+    points = frame(spark, rows, POINT_SCHEMA).drop("id")
+    study = Study(top_candidates=length, max_time_delta_seconds=max_seconds)
+    tally = stage(tally_candidates(points, study))
+    assert sum(column(tally, "candidates")) == len(expected_id_pairs(rows, 0.25, max_seconds))
+    top = top_candidates(stage(contending_points(points, tally, study)), study)
+    assert_same_rows(top, rank_closest(find_candidates(points, study), length))
+
+
 @pytest.mark.parametrize("crowded_from", [10, 10**6])
 def test_nearest_vessel_is_the_same_in_one_search_or_widening_ones(spark, monkeypatch, crowded_from):
     monkeypatch.setattr(proximity, "CROWDED_CELL_POINTS", crowded_from)
